@@ -1,0 +1,45 @@
+"""Bootstrap samples that any task can redraw from a tree's key and a cell's id alone.
+
+Each row enters a tree's sample a Poisson(1) number of times, as in MLlib's forests, so a cell of n
+rows enters Poisson(n) times. The draw is looked up by a hash, which makes it the same in every
+pass and after a lost executor.
+"""
+
+import math
+from statistics import NormalDist
+
+import numpy as np
+
+from siltwind.ml.nodes import scramble
+
+LEVEL_BITS = 10
+LEVELS = (np.arange(2**LEVEL_BITS) + 0.5) / 2**LEVEL_BITS
+
+# Larger counts than this are drawn from the normal approximation.
+LARGEST_TABLED_MEAN = 32
+
+
+def _poisson_quantiles(mean: int) -> np.ndarray:
+    chances = [math.exp(-mean) * mean**k / math.factorial(k) for k in range(3 * mean + 10)]
+    return np.searchsorted(np.cumsum(chances), LEVELS).astype(np.uint8)
+
+
+POISSON_QUANTILES = np.stack([_poisson_quantiles(n) for n in range(LARGEST_TABLED_MEAN + 1)])
+NORMAL_QUANTILES = np.array([NormalDist().inv_cdf(level) for level in LEVELS])
+
+
+def resample(
+    tree_key: np.ndarray, cell: np.ndarray, n_rows: np.ndarray, n_positive: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """How many rows, and how many positive rows, each cell gives to each tree's sample."""
+    noise = scramble(tree_key ^ cell.view(np.uint64)).view(np.int64)
+    positives = _poisson(n_positive, noise)
+    return positives + _poisson(n_rows - n_positive, noise >> LEVEL_BITS), positives
+
+
+def _poisson(mean: np.ndarray, noise: np.ndarray) -> np.ndarray:
+    level = noise & (len(LEVELS) - 1)
+    drawn = POISSON_QUANTILES[np.minimum(mean, LARGEST_TABLED_MEAN), level].astype(float)
+    large = np.flatnonzero(mean > LARGEST_TABLED_MEAN)
+    drawn[large] = np.rint(mean[large] + np.sqrt(mean[large]) * NORMAL_QUANTILES[level[large]])
+    return drawn

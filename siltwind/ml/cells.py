@@ -1,0 +1,95 @@
+"""Reducing labelled rows to counts per cell of a quantile grid over the five features.
+
+A tree that splits between bins cannot tell the rows of one cell apart, so the counts are all that
+it needs. However many rows there are, the grid bounds the number of cells, and a search over
+hundreds of models scans the rows only to count them.
+"""
+
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from siltwind.ml.nodes import BIN_BITS, MAX_BINS
+from siltwind.operators.ordering import with_preceding
+from siltwind.schemas import MEASURES
+from siltwind.storage.scratch import materialize
+
+BIN_COLUMNS = [f"{name}_bin" for name in MEASURES]
+COUNTS = ("n_train", "n_train_positive", "n_test", "n_test_positive")
+
+
+def quantile_grid(rows: DataFrame, n_bins: int) -> Bucketizer:
+    """Cut each feature into at most ``n_bins`` bins of about equally many rows.
+
+    Edges lie midway between neighbouring values. They come from exact ranks rather than a sketch,
+    so the same rows give the same grid, and the same models, however they are partitioned.
+    """
+    if not 2 <= n_bins <= MAX_BINS:
+        raise ValueError(f"a grid takes 2 to {MAX_BINS} bins, not {n_bins}")
+    values = rows.unpivot([], list(MEASURES), "feature", "value")
+    counts = materialize(values.groupBy("feature", "value").count(), "value-counts")
+    ranked = with_preceding(
+        counts,
+        ["value"],
+        by=["feature"],
+        totals={"below": F.col("count")},
+        latest={"previous": F.col("value")},
+    )
+    quantile = F.floor((F.col("below") + F.col("count") / 2) * n_bins / max(rows.count(), 1))
+    edges = (
+        ranked.groupBy("feature", quantile)
+        .agg(F.min_by((F.col("previous") + F.col("value")) / 2, "value").alias("edge"))
+        .where(F.col("edge").isNotNull())
+        .collect()
+    )
+
+    def splits(name: str) -> list[float]:
+        inner = sorted({row.edge for row in edges if row.feature == name})
+        return [float("-inf"), *(inner or [0.0]), float("inf")]
+
+    return Bucketizer(
+        splitsArray=[splits(name) for name in MEASURES],
+        inputCols=list(MEASURES),
+        outputCols=BIN_COLUMNS,
+        handleInvalid="keep",
+    )
+
+
+def with_code(rows: DataFrame, grid: Bucketizer) -> DataFrame:
+    """Add ``code``: the row's five bins, packed into one number with a byte for each."""
+    code = sum(
+        F.shiftleft(F.col(name).cast("bigint"), BIN_BITS * place)
+        for place, name in enumerate(BIN_COLUMNS)
+    )
+    return grid.transform(rows).withColumn("code", code).drop(*BIN_COLUMNS)
+
+
+def fold_cells(coded: DataFrame, n_folds: int) -> DataFrame:
+    """Per fold and cell, the ``COUNTS`` of rows outside the fold (train) and inside it (test)."""
+    return _count(coded, "code", [F.col("fold") == fold for fold in range(n_folds)])
+
+
+def split_cells(coded: DataFrame, cell: str = "code") -> DataFrame:
+    """Per cell, the ``COUNTS`` of a train and test split, as fold 0.
+
+    With ``cell="sample_id"`` every row stays a cell of its own.
+    """
+    return _count(coded, cell, [F.col("split") == "test"])
+
+
+def _count(coded: DataFrame, cell: str, held_out: list[Column]) -> DataFrame:
+    positive = F.col("label") == 1
+
+    def counts(is_test: Column) -> Column:
+        n_test, n_test_positive = F.count_if(is_test), F.count_if(is_test & positive)
+        n_train, n_train_positive = F.count("*") - n_test, F.count_if(positive) - n_test_positive
+        values = (n_train, n_train_positive, n_test, n_test_positive)
+        return F.struct(*(value.alias(name) for value, name in zip(values, COUNTS)))
+
+    cells = (
+        coded.groupBy(F.col(cell).alias("cell"), "code")
+        .agg(F.array(*map(counts, held_out)).alias("folds"))
+        .select("cell", "code", F.posexplode("folds").alias("fold", "counts"))
+        .select("fold", "cell", "code", "counts.*")
+    )
+    return materialize(cells, "cells")

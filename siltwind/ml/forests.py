@@ -1,0 +1,315 @@
+"""Growing and scoring many forests in one set of Spark jobs.
+
+MLlib fits one model at a time, hides its bootstrap samples and gathers every node in one process.
+That suits a model to be saved (see ``models``), but not a search over thousands of trees, votes
+out of bag, or trees without a depth limit, which grow with the data. Those are grown here, in the
+manner of PLANET (Panda et al., VLDB 2009):
+
+1. While a node holds more cells than one task should, it is split by histograms that Spark sums
+   over all partitions. One pass serves a level of every tree.
+2. The cells of the remaining, bounded nodes are shuffled into packs. A task finishes its pack's
+   subtrees, scores the cells in them and discards the subtrees.
+3. Spark sums the votes per forest and cell.
+
+A tree cut off at a depth is the tree that this depth limit would have grown, so one deep forest is
+scored at many depths.
+"""
+
+import copy
+import math
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from siltwind.defaults import SEED
+from siltwind.ml import nodes
+from siltwind.ml.bagging import resample
+from siltwind.ml.cells import COUNTS
+from siltwind.ml.nodes import MAX_BINS, N_FEATURES, Nodes, TreeRules
+from siltwind.operators.partitioning import for_heavy_groups, spread
+from siltwind.storage.scratch import materialize
+
+# The most cells in a node that one task finishes.
+NODE_CELLS = 200_000
+# The most tree tops' nodes that travel with the tasks of one pass.
+TOP_NODES = 1_000_000
+# Pairs of a tree and a cell in one task's pack, and in one step of array operations.
+PACK_PAIRS = 4_000_000
+STEP_PAIRS = 100_000
+
+# Votes are whole numbers of this unit, so their sums do not depend on the order of adding.
+FULL_VOTE = 2**30
+
+CELL_COLUMNS = ", ".join(f"{name} bigint" for name in ("cell", *COUNTS))
+HISTOGRAMS = "top int, slot bigint, size double, weight double, total double"
+SPLITS = (
+    "top int, node bigint, value double, found boolean, feature bigint, cut bigint, "
+    "left_size bigint"
+)
+
+
+@dataclass(frozen=True)
+class Forest:
+    """Trees to grow on one fold's training counts; by default one tree on all of them."""
+
+    rules: TreeRules = TreeRules()
+    fold: int = 0
+    n_trees: int = 1
+    bootstrap: bool = False
+    seed: int = SEED
+
+
+def forest_votes(
+    cells: DataFrame,
+    forests: Sequence[Forest],
+    depths: Sequence[int] | None = None,
+    scored: str = "all",
+    node_cells: int = NODE_CELLS,
+    top_nodes: int = TOP_NODES,
+) -> DataFrame:
+    """Grow the forests and return one row per forest and scored cell.
+
+    Rows have ``forest``, its place in ``forests``; the cell and its counts; ``n_voters``; and
+    ``probabilities``, the voting trees' mean share of label 1 when cut off at each of ``depths``.
+
+    Args:
+        cells: counts from ``fold_cells`` or ``split_cells``.
+        depths: ascending depths to score at; by default only the full depth.
+        scored: ``all`` cells; only ``test`` cells, those with test rows; or ``out_of_bag``, where
+            a tree votes on just the cells that its sample lacks.
+    """
+    depths = list(depths or [max(forest.rules.max_depth for forest in forests)])
+    n_cells = cells.where(F.col("fold") == 0).count()
+    cells = spread(cells)
+    trees_per_pass = max(1, top_nodes // (4 * math.ceil(max(n_cells, 1) / node_cells)))
+    passes = list(_passes(forests, n_cells, trees_per_pass))
+    parts = []
+    while passes:
+        tops = passes.pop()
+        _grow_tops(cells, tops, node_cells)
+        votes = _finish_and_vote(cells, tops, depths, scored, node_cells)
+        parts.append(materialize(votes, "votes") if passes else votes)
+    n_voters = F.sum("n_voters")
+    shares = (F.sum(f"votes_{depth}") / (n_voters * FULL_VOTE) for depth in depths)
+    return (
+        reduce(DataFrame.unionByName, parts)
+        .groupBy("forest", "cell", *COUNTS)
+        .agg(n_voters.cast("int").alias("n_voters"), F.array(*shares).alias("probabilities"))
+    )
+
+
+class _Top:
+    """The upper levels of some of a forest's trees, and the number of cells in each node."""
+
+    def __init__(self, number: int, forest: Forest, trees: range, n_cells: int):
+        self.number, self.forest = number, forest
+        seed = nodes.scramble(np.array([forest.seed]).astype(np.uint64))
+        self.nodes = Nodes(nodes.scramble(seed + np.array(trees, np.uint64)))
+        self.roots = np.arange(len(trees))
+        self.size = np.full(len(trees), n_cells)
+        self.newest = self.roots
+
+    def pairs(self, cells: pa.Table, roots: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """In steps, each pair of a tree and a cell: its root, its row and the node that it reaches."""
+        code = cells["code"].to_numpy()
+        for step in np.array_split(roots, math.ceil(len(roots) * len(code) / STEP_PAIRS)):
+            if len(step):
+                root, row = step.repeat(len(code)), np.tile(np.arange(len(code)), len(step))
+                yield root, row, self.nodes.descend(root, code[row])
+
+    def sample(self, cells: pa.Table, root: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The weight and total with which each pair's cell enters its tree."""
+        counts = [cells[name].to_numpy()[row] for name in ("n_train", "n_train_positive")]
+        if self.forest.bootstrap:
+            return resample(self.nodes.key[root], cells["cell"].to_numpy()[row], *counts)
+        return tuple(count.astype(float) for count in counts)
+
+    def lay_out(self, first_pack: int, pack_pairs: int, node_cells: int) -> int:
+        """Line the leaves up tree by tree, cut the line into packs and return the next pack."""
+        size = np.where(self.nodes.left == np.arange(len(self.nodes)), self.size, 0)
+        order = self.nodes.tree.argsort(kind="stable")
+        self.start = np.empty_like(size)
+        self.start[order] = size[order].cumsum() - size[order]
+        # A leaf that is still large cannot split, so its cells may be dealt out over several packs.
+        self.stretch = np.where(size > node_cells, size, 1).astype(np.uint64)
+        self.packs = range(first_pack, first_pack + max(1, math.ceil(size.sum() / pack_pairs)))
+        self.pack_pairs = max(1, math.ceil(size.sum() / len(self.packs)))
+        return self.packs.stop
+
+    def pack_of(self, cells: pa.Table, row: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """The pack that each pair belongs to."""
+        place = self.start[at]
+        if self.stretch.max() > 1:
+            noise = nodes.scramble(cells["cell"].to_numpy().view(np.uint64))
+            place = place + (noise[row] % self.stretch[at]).view(np.int64)
+        return self.packs.start + place // self.pack_pairs
+
+    def roots_in(self, pack: int) -> np.ndarray:
+        """The trees that a pack can hold leaves of."""
+        first, tree_pairs = (pack - self.packs.start) * self.pack_pairs, self.size[0]
+        return self.roots[first // tree_pairs : (first + self.pack_pairs - 1) // tree_pairs + 1]
+
+
+def _passes(forests: Sequence[Forest], n_cells: int, trees_per_pass: int) -> Iterator[list[_Top]]:
+    """Share the trees out so that no pass has more tops than its tasks should carry."""
+    tops, room = [], trees_per_pass
+    for number, forest in enumerate(forests):
+        trees = range(forest.n_trees)
+        while trees:
+            tops.append(_Top(number, forest, trees[:room], n_cells))
+            trees, room = trees[room:], room - len(trees[:room])
+            if room == 0:
+                yield tops
+                tops, room = [], trees_per_pass
+    if tops:
+        yield tops
+
+
+def _cells_of_tops(
+    batches: Iterable[pa.RecordBatch], tops: list[_Top]
+) -> Iterator[tuple[int, _Top, pa.RecordBatch]]:
+    for batch in batches:
+        for place, top in enumerate(tops):
+            cells = batch.filter(pc.equal(batch["fold"], top.forest.fold))
+            if len(cells):
+                yield place, top, cells
+
+
+def _grow_tops(cells: DataFrame, tops: list[_Top], node_cells: int) -> None:
+    """Split, level by level, every node that holds more than ``node_cells`` cells."""
+    slots_per_group = 32 * N_FEATURES * MAX_BINS
+    while any((top.size[top.newest] > node_cells).any() for top in tops):
+        histograms = (
+            cells.mapInArrow(lambda batches: _histograms(batches, tops, node_cells), HISTOGRAMS)
+            .groupBy("top", "slot")
+            .agg(*(F.sum(name).alias(name) for name in ("size", "weight", "total")))
+            .withColumn("group", F.floor(F.col("slot") / slots_per_group))
+        )
+        groups = for_heavy_groups(histograms, ["top", "group"])
+        splits = groups.applyInArrow(lambda slots: _splits(slots, tops), SPLITS).toArrow()
+        for place, top in enumerate(tops):
+            own = splits.filter(pc.equal(splits["top"], place)).sort_by("node")
+            top.nodes.value[own["node"].to_numpy()] = own["value"].to_numpy()
+            found = own.filter(own["found"]).select(["node", "feature", "cut", "left_size"])
+            ids, feature, cut, left_size = (column.to_numpy() for column in found.columns)
+            top.newest = top.nodes.split(ids, feature, cut)
+            top.size = np.append(top.size, np.column_stack([left_size, top.size[ids] - left_size]))
+
+
+def _histograms(
+    batches: Iterable[pa.RecordBatch], tops: list[_Top], node_cells: int
+) -> Iterator[pa.RecordBatch]:
+    """Cells, weight and total per slot, being one bin of one feature in one node to be split."""
+    for place, top, cells in _cells_of_tops(batches, tops):
+        to_split = np.zeros(len(top.nodes), bool)
+        to_split[top.newest] = top.size[top.newest] > node_cells
+        roots = np.unique(top.nodes.tree[to_split])
+        for root, row, at in top.pairs(cells, roots) if len(roots) else ():
+            root, row, at = (values[to_split[at]] for values in (root, row, at))
+            amounts = (np.ones(len(row)), *top.sample(cells, root, row))
+            code = cells["code"].to_numpy()[row]
+            for feature in range(N_FEATURES) if len(row) else ():
+                slots = (at * N_FEATURES + feature) * MAX_BINS + nodes.bin_of(code, feature)
+                slots, *sums = nodes.tally(slots, *amounts)
+                columns = [np.full(len(slots), place, np.int32), slots, *sums]
+                yield pa.record_batch(columns, ["top", "slot", "size", "weight", "total"])
+
+
+def _splits(slots: pa.Table, tops: list[_Top]) -> pa.Table:
+    """Each node's value and best split, from its complete histograms."""
+    place = slots["top"][0].as_py()
+    tree, rules = tops[place].nodes, tops[place].forest.rules
+    size, weight, total = (slots[name].to_numpy() for name in ("size", "weight", "total"))
+    rest, bins = np.divmod(slots["slot"].to_numpy(), MAX_BINS)
+    at, feature = np.divmod(rest, N_FEATURES)
+    ids, node = np.unique(at, return_inverse=True)
+    node_weight, node_total = (np.bincount(node, amount) / N_FEATURES for amount in (weight, total))
+
+    merit, cut = np.full(len(ids) * N_FEATURES, -np.inf), np.zeros(len(ids) * N_FEATURES, np.int64)
+    if weight.any():
+        sampled = (values[weight > 0] for values in (node * N_FEATURES + feature, bins, weight, total))
+        merit, cut = nodes.best_cuts(*sampled, len(merit), rules)
+    order = nodes.feature_order(tree.key[ids], rules)
+    in_order = (np.take_along_axis(by_feature.reshape(order.shape), order, 1) for by_feature in (merit, cut))
+    found, chosen, cut = nodes.choose_splits(order, *in_order, rules)
+    goes_left = (feature == chosen[node]) & (bins <= cut[node])
+    return pa.table(
+        {
+            "top": np.full(len(ids), place, np.int32),
+            "node": ids,
+            "value": node_total / np.maximum(node_weight, 1),
+            "found": found & rules.allow_split(tree.depth[ids], node_weight, node_total),
+            "feature": chosen,
+            "cut": cut,
+            "left_size": np.bincount(node, size * goes_left).astype(np.int64),
+        }
+    )
+
+
+def _finish_and_vote(
+    cells: DataFrame, tops: list[_Top], depths: list[int], scored: str, node_cells: int
+) -> DataFrame:
+    cores = cells.sparkSession.sparkContext.defaultParallelism
+    n_pairs = sum(int(top.size[top.roots].sum()) for top in tops)
+    pack_pairs = max(1, min(PACK_PAIRS, math.ceil(n_pairs / cores)))
+    n_packs = 0
+    for top in tops:
+        n_packs = top.lay_out(n_packs, pack_pairs, node_cells)
+    n_tasks = min(n_packs, max(cores, n_pairs // PACK_PAIRS))
+    packed = f"{CELL_COLUMNS}, code bigint, pack int"
+    votes = ", ".join(f"votes_{depth} bigint" for depth in depths)
+    return (
+        cells.mapInArrow(lambda batches: _into_packs(batches, tops), packed)
+        .repartitionById(n_tasks, "pack")
+        .groupBy("pack")
+        .applyInArrow(
+            lambda pack: _votes_of_pack(pack, tops, depths, scored),
+            f"{CELL_COLUMNS}, forest int, n_voters bigint, {votes}",
+        )
+    )
+
+
+def _into_packs(batches: Iterable[pa.RecordBatch], tops: list[_Top]) -> Iterator[pa.RecordBatch]:
+    """Each cell once for every pack in which one of its trees' leaves lies."""
+    for _, top, cells in _cells_of_tops(batches, tops):
+        previous = np.full(len(cells), -1)
+        for _, row, at in top.pairs(cells, top.roots):
+            # Packs ascend from tree to tree, so a repeat can only follow its equal.
+            packs = np.concatenate([previous, top.pack_of(cells, row, at)])
+            current, previous = packs[len(cells) :], packs[-len(cells) :]
+            new = current != packs[: -len(cells)]
+            sent = cells.select(["cell", *COUNTS, "code"]).take(row[new])
+            yield sent.append_column("pack", pa.array(current[new], pa.int32()))
+
+
+def _votes_of_pack(cells: pa.Table, tops: list[_Top], depths: list[int], scored: str) -> pa.Table:
+    """Finish the subtrees of one pack, and sum their votes per cell."""
+    cells, pack = cells.combine_chunks(), cells["pack"][0].as_py()
+    top = next(top for top in tops if pack in top.packs)
+    code, has_test_rows = cells["code"].to_numpy(), cells["n_test"].to_numpy() > 0
+    n_voters, votes = np.zeros(len(cells), np.int64), np.zeros((len(depths), len(cells)))
+    for root, row, at in top.pairs(cells, top.roots_in(pack)):
+        own = top.pack_of(cells, row, at) == pack
+        root, row, at = root[own], row[own], at[own]
+        weight, total = top.sample(cells, root, row)
+        drawn = weight > 0
+        trees = copy.deepcopy(top.nodes)
+        trees.grow(at[drawn], code[row[drawn]], weight[drawn], total[drawn], top.forest.rules)
+
+        voting = {"all": slice(None), "test": has_test_rows[row], "out_of_bag": ~drawn}[scored]
+        at, row = root[voting], row[voting]
+        n_voters += np.bincount(row, minlength=len(cells))
+        ballots = np.rint(trees.value * FULL_VOTE)
+        for place, levels in enumerate(np.diff(np.minimum(depths, trees.depth.max()), prepend=0)):
+            at = trees.descend(at, code[row], levels)
+            votes[place] += np.bincount(row, ballots[at], len(cells))
+    columns = {name: cells[name] for name in ("cell", *COUNTS)}
+    columns |= {"forest": np.full(len(cells), top.number, np.int32), "n_voters": n_voters}
+    columns |= {f"votes_{depth}": sums.astype(np.int64) for depth, sums in zip(depths, votes)}
+    return pa.table(columns).filter(n_voters > 0)
