@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siltwind.ml.cells import fold_cells, quantile_grid, with_code
-from siltwind.ml.nodes import Nodes, TreeRules
+from siltwind.ml.nodes import N_FEATURES, bin_of
 
 SEARCH_BINS = 16
 
@@ -74,19 +74,42 @@ def staged_margins(
     counts: pa.Table, max_depth: int, learning_rates: Sequence[float], n_trees: int
 ) -> Iterator[np.ndarray]:
     """After each further tree, every cell's half log-odds, with one row per learning rate."""
-    rules, n_rates = TreeRules(max_depth, criterion="variance"), len(learning_rates)
     code, n_rows, n_positive = (
-        np.tile(counts[name].to_numpy(), n_rates)
+        np.tile(counts[name].to_numpy(), len(learning_rates))
         for name in ("code", "n_train", "n_train_positive")
     )
-    root, trained = np.arange(n_rates).repeat(len(counts)), n_rows > 0
-    cells = root[trained], code[trained], n_rows[trained].astype(float)
+    bins = np.stack([bin_of(code, feature) for feature in range(N_FEATURES)])
+    root = np.arange(len(learning_rates)).repeat(len(counts))
+    weight, rate = n_rows.astype(float), np.array(learning_rates)[root]
     # The first tree fits the labels as -1 and 1 at full weight; the others fit the loss's slope.
-    margin, residual, step = 0.0, 2.0 * n_positive - n_rows, 1.0
+    margin, residual, step = 0.0, 2 * n_positive - weight, 1.0
     for _ in range(n_trees):
-        trees = Nodes(np.zeros(n_rates, np.uint64))
-        trees.grow(*cells, residual[trained], rules)
-        margin = margin + step * trees.value[trees.descend(root, code)]
-        yield margin.reshape(n_rates, -1)
-        residual = 4 * n_positive - 2 * n_rows * (1 + np.tanh(margin))
-        step = np.array(learning_rates)[root]
+        margin = margin + step * _leaf_means(root, bins, weight, residual, max_depth)
+        yield margin.reshape(len(learning_rates), -1)
+        residual, step = 4 * n_positive - 2 * weight * (1 + np.tanh(margin)), rate
+
+
+def _leaf_means(
+    node: np.ndarray, bins: np.ndarray, weight: np.ndarray, residual: np.ndarray, max_depth: int
+) -> np.ndarray:
+    """Grow least-squares trees from the cells' nodes, and give each cell its leaf's mean."""
+    cells, n_nodes = np.arange(len(node)), node[-1] + 1
+    for _ in range(max_depth):
+        slots = node * SEARCH_BINS + bins
+        left_weight, left_sum = (
+            np.stack([np.bincount(row, amount, n_nodes * SEARCH_BINS) for row in slots])
+            .reshape(N_FEATURES, n_nodes, SEARCH_BINS)
+            .swapaxes(0, 1)
+            .cumsum(axis=2)
+            for amount in (weight, residual)
+        )
+        right_weight, right_sum = left_weight[..., -1:] - left_weight, left_sum[..., -1:] - left_sum
+        merit = left_sum**2 / left_weight.clip(1) + right_sum**2 / right_weight.clip(1)
+        merit = np.where(left_weight * right_weight > 0, merit, -1).reshape(n_nodes, -1)
+        feature, cut = np.divmod(merit.argmax(axis=1), SEARCH_BINS)
+        splits = merit.max(axis=1) >= 0
+        cut[~splits] = SEARCH_BINS
+        left = np.arange(n_nodes) + splits.cumsum() - splits
+        node = left[node] + (bins.take((feature * len(cells))[node] + cells) > cut[node])
+        n_nodes += splits.sum()
+    return (np.bincount(node, residual) / np.bincount(node, weight).clip(1))[node]

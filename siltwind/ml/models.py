@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from siltwind.defaults import N_TREES, SEED
 from siltwind.functions.labels import has_all_measures, predicted_label
 from siltwind.ml.cells import BIN_COLUMNS, quantile_grid
-from siltwind.operators.partitioning import task_count
+from siltwind.operators.partitioning import spread, task_count
 from siltwind.schemas import DOUBLE, INT, MEASURES, STRING, record
 from siltwind.storage import files
 from siltwind.storage.scratch import materialize
@@ -52,6 +52,7 @@ def fit_forest(
         maxDepth=max_depth,
         featureSubsetStrategy=str(max_features),
         maxBins=DEFAULT_BINS,
+        cacheNodeIds=True,
         seed=seed,
     )
     return _fit(forest, rows, MEASURES, ["sample_id"])
@@ -83,7 +84,7 @@ def fit_boosting(
     # Without their metadata the bins are ordered numbers to the trees, not categories.
     plain = {name: F.col(name).alias(name, metadata={}) for name in BIN_COLUMNS}
     counts = materialize(counts.select(*plain.values(), "label", "count"), "weighted-cells")
-    fitted = _fit(boosting, counts, BIN_COLUMNS, [*BIN_COLUMNS, "label"], fewest_rows=50_000)
+    fitted = _fit(boosting, counts, BIN_COLUMNS, [*BIN_COLUMNS, "label"], fewest_rows=10_000)
     return PipelineModel([grid, *fitted.stages])
 
 
@@ -91,10 +92,11 @@ def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Add ``probability`` of an exceedance and ``prediction``; both null if a feature is missing."""
     probability = F.when(has_all_measures(), vector_to_array(F.col("probability"))[1])
     return (
-        model.transform(rows)
-        .withColumn("probability", probability)
+        model.transform(spread(rows))
+        # Behind a generator the model runs once per row, however often later steps use its answer.
+        .withColumn("probability", F.explode(F.array(probability)))
         .withColumn("prediction", predicted_label(F.col("probability")))
-        .drop("features", "rawPrediction", *BIN_COLUMNS)
+        .drop("features", *BIN_COLUMNS)
     )
 
 
@@ -141,13 +143,17 @@ def _details_path(folder: str) -> str:
 def _fit(
     estimator: Estimator, rows: DataFrame, features, keys: list[str], fewest_rows: int = 500
 ) -> PipelineModel:
-    """Fit on rows arranged by their keys, since MLlib's random draws follow the partitioning."""
+    """Fit on rows in a fixed arrangement, since MLlib's random draws follow the partitioning.
+
+    Similar rows are put next to each other. They take the same paths, which suits the CPU's caches.
+    """
     n_rows = rows.count()
     if n_rows == 0:
         raise ValueError("there are no rows with all five features to fit a model on")
     n_tasks = task_count(rows.sparkSession, n_rows, fewest_rows, most_rows=500_000)
-    arranged = rows.repartition(n_tasks, *keys).sortWithinPartitions(*keys)
+    arranged = rows.repartition(n_tasks, *keys).sortWithinPartitions(*features[::-1], *keys)
     labelled = arranged.withColumn("label", F.col("label").cast("double"))
     assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")
+    estimator = estimator.setParams(predictionCol="", rawPredictionCol="")
     fitted = estimator.fit(assembler.transform(labelled.withMetadata("label", TWO_CLASSES)))
     return PipelineModel([assembler, fitted])

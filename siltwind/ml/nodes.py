@@ -1,7 +1,7 @@
 """The arithmetic that tasks do on tree nodes: weighing splits and sending cells down them.
 
 A cell enters a node with a ``weight``, its number of rows, and a ``total``, the sum of their
-targets. All nodes of a level are handled together in a few array operations.
+labels. All nodes of a level are handled together in a few array operations.
 """
 
 from dataclasses import dataclass
@@ -17,7 +17,7 @@ MAX_BINS = 2**BIN_BITS
 
 @dataclass(frozen=True)
 class TreeRules:
-    """How a tree grows. ``criterion`` is ``gini`` or ``entropy``, or ``variance`` for regression."""
+    """How a tree grows. ``criterion`` is ``gini`` or ``entropy``."""
 
     max_depth: int = 64
     max_features: int = N_FEATURES
@@ -29,14 +29,14 @@ class TreeRules:
             self.max_depth >= 1
             and 1 <= self.max_features <= N_FEATURES
             and self.min_samples_leaf >= 1
-            and self.criterion in ("gini", "entropy", "variance")
+            and self.criterion in ("gini", "entropy")
         )
         if not valid:
             raise ValueError(f"no tree can grow by {self}")
 
     def allow_split(self, depth: np.ndarray, weight: np.ndarray, total: np.ndarray) -> np.ndarray:
         """Which nodes are shallow, large and mixed enough to split."""
-        mixed = self.criterion == "variance" or (total > 0) & (total < weight)
+        mixed = (total > 0) & (total < weight)
         return (depth < self.max_depth) & (weight >= 2 * self.min_samples_leaf) & mixed
 
 

@@ -6,10 +6,8 @@ window runs inside each block, and what a series brings along from earlier block
 """
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -53,14 +51,15 @@ def with_preceding(
     totals, latest = totals or {}, latest or {}
     parts = [F.col(part) if isinstance(part, str) else part for part in (*by, *order)]
     key = F.struct(*(part.alias(f"k{place}") for place, part in enumerate(parts)))
-    bounds, n_blocks = _block_bounds(rows, key, n_blocks)
-    blocked = rows.withColumn("block", _block_of(key, bounds, n_blocks))
+    series = F.xxhash64(F.lit(0), *by)
+    bounds = _block_bounds(rows, key, series, n_blocks)
+    blocked = _with_block(rows, key, bounds)
 
-    # Only a block's first and last series can reach into another block, so this table has at most
-    # two rows per block and is safe to broadcast.
+    # Only a series that holds a bound can reach into another block, so this table has at most two
+    # rows per block and is safe to broadcast.
     earlier_blocks = _before(Window.partitionBy(*by).orderBy("block"))
     carried = (
-        blocked.where(_touches_bound(by, bounds))
+        blocked.where(series.isin({bound.series for bound in bounds}))
         .groupBy("block", *by)
         .agg(
             *(F.sum(value).alias(name) for name, value in totals.items()),
@@ -89,7 +88,7 @@ def with_preceding(
         for name, value in latest.items()
     }
     return (
-        blocked.repartitionById(n_blocks, "block")
+        blocked.repartitionById(len(bounds) + 1, "block")
         .join(F.broadcast(carried), F.struct("block", *by) == F.col("carried_to"), "left")
         .withColumns(sums | values)
         .drop("block", "carried_to", "carried")
@@ -114,43 +113,39 @@ def _before(window):
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _block_bounds(rows: DataFrame, key: Column, n_blocks: int | None) -> tuple[Column, int]:
-    """A constant, sorted array of the keys between blocks, and the number of blocks.
+def _block_bounds(rows: DataFrame, key: Column, series: Column, n_blocks: int | None) -> list[Row]:
+    """The keys between blocks in order, each as JSON ``text`` with the hash of its ``series``.
 
     The bounds come from a few drawn keys per block. They decide how even the blocks are, and have
     no bearing on the result.
     """
     n_rows = rows.count()
     wanted = n_blocks or task_count(rows.sparkSession, n_rows, FEWEST_BLOCK_ROWS, MOST_BLOCK_ROWS)
-    wanted = min(wanted, MAX_BLOCKS)
-    keys = rows.select(key.alias("key"))
-    chosen = []
-    if wanted > 1 and n_rows > 0:
-        drawn = keys.sample(min(1.0, wanted * KEYS_DRAWN_PER_BLOCK / n_rows), seed=0)
-        in_order = drawn.orderBy("key").limit(2 * wanted * KEYS_DRAWN_PER_BLOCK)
-        texts = [text for (text,) in in_order.select(F.to_json("key", EXACT_JSON)).collect()]
-        chosen = [texts[len(texts) * block // wanted] for block in range(1, wanted) if texts]
-    array_type = ArrayType(keys.schema["key"].dataType)
-    bounds = F.from_json(F.lit(f"[{','.join(chosen)}]"), array_type, EXACT_JSON)
-    return F.sort_array(bounds), len(chosen) + 1
-
-
-def _block_of(key: Column, bounds: Column, n_blocks: int) -> Column:
-    """How many bounds lie below the key, by binary search."""
-    steps = [2**power for power in reversed(range(max(1, (n_blocks - 1).bit_length())))]
-
-    def advance(block: Column, step: Column) -> Column:
-        return F.when(F.get(bounds, block + step - 1) < key, block + step).otherwise(block)
-
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
-
+    wanted = min(wanted, MAX_BLOCKS, n_rows)
+    if wanted <= 1:
+        return []
+    n_keys = wanted * KEYS_DRAWN_PER_BLOCK
+    drawn = (
+        rows.sample(min(1.0, n_keys / n_rows), seed=0)
+        .select(key.alias("key"), series.alias("series"))
+        .orderBy("key")
+        .limit(2 * n_keys)
+        .select(F.to_json("key", EXACT_JSON).alias("text"), "series")
+        .collect()
+    )
+    return [drawn[len(drawn) * block // wanted] for block in range(1, wanted) if drawn]
 
-def _touches_bound(by: Sequence[str], bounds: Column) -> Column:
-    """Whether a row's series is that of its block's lower or upper bound."""
 
-    def same_series(bound: Column) -> Column:
-        matches = (bound[f"k{place}"].eqNullSafe(F.col(name)) for place, name in enumerate(by))
-        return reduce(and_, matches, bound.isNotNull())
+def _with_block(rows: DataFrame, key: Column, bounds: list[Row]) -> DataFrame:
+    """Add ``block``: how many bounds lie below the row's key.
 
-    block = F.col("block")
-    return same_series(F.get(bounds, block - 1)) | same_series(F.get(bounds, block))
+    The binary search is unrolled into one projection per step, which keeps it in generated code.
+    """
+    array_type = ArrayType(rows.select(key).schema[0].dataType)
+    text = f"[{','.join(bound.text for bound in bounds)}]"
+    keys, block = F.from_json(F.lit(text), array_type, EXACT_JSON), F.col("block")
+    rows = rows.withColumns({"block": F.lit(0), "sort_key": key})
+    for power in reversed(range(len(bounds).bit_length())):
+        beyond = F.get(keys, block + (2**power - 1)) < F.col("sort_key")
+        rows = rows.withColumn("block", block + F.when(beyond, 2**power).otherwise(0))
+    return rows.drop("sort_key")

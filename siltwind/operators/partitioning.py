@@ -13,16 +13,16 @@ def task_count(spark: SparkSession, n_rows: int, fewest_rows: int, most_rows: in
     return max(1, worthwhile, math.ceil(n_rows / most_rows))
 
 
-def spread(bodies: DataFrame) -> DataFrame:
-    """Deal raw bodies out over all cores if they lie in too few files to be read by all.
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal stored rows out over all cores if they lie in too few, too small files to reach them all.
 
-    Bodies compress well and are slow to parse, so a few small files can hold a lot of work. A feed
-    of many files is left as it is.
+    This is for rows that are costly to parse or score, where a few megabytes hold a lot of work. A
+    table that already fills the cluster is left as it is.
     """
-    cores = bodies.sparkSession.sparkContext.defaultParallelism
-    if len(bodies.inputFiles()) >= cores:
-        return bodies
-    return bodies.repartition(max(cores, bodies.rdd.getNumPartitions()))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if len(rows.inputFiles()) >= cores or rows.rdd.getNumPartitions() > cores:
+        return rows
+    return rows.repartition(cores)
 
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -1,13 +1,14 @@
 """Maintaining and inspecting the stored readings table."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from siltwind.functions.numbers import finite, is_finite, nan_to_null
+from siltwind.functions.numbers import finite, nan_to_null
 from siltwind.operators.daily import by_station_day
 from siltwind.operators.ordering import nulls_last, with_preceding, with_row_number
 from siltwind.operators.partitioning import look_up
 from siltwind.schemas import DOUBLE, MEASURES, READING_MEASURES, STATION_TIME
+from siltwind.storage.scratch import materialize
 
 QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 
@@ -51,7 +52,7 @@ def with_serial_numbers(readings: DataFrame) -> DataFrame:
     """Number readings by time: ``row_id`` from 1 overall, ``station_index`` from 0 per station."""
     order = [*nulls_last("date_time"), "reading_id"]
     numbered = with_row_number(readings, "station_index", order, by=["station_id"])
-    return with_row_number(numbered, "row_id", order, start=1)
+    return with_row_number(materialize(numbered, "numbered"), "row_id", order, start=1)
 
 
 def mark_double_loads(readings: DataFrame) -> DataFrame:
@@ -117,17 +118,23 @@ def missing_day_runs(readings: DataFrame) -> DataFrame:
 
 def measure_quantiles(readings: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """Per station and measure: the exact count and range, and quantiles from mergeable sketches."""
-    sketch = F.percentile_approx("value", list(QUANTILES.values()), round(1 / rank_error))
-    return (
-        readings.unpivot("station_id", list(MEASURES), "measure", "value")
-        .where(is_finite(F.col("value")))
-        .groupBy("station_id", "measure")
-        .agg(
-            F.count("*").alias("n"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
+
+    def summary(name: str) -> Column:
+        value = finite(F.col(name)).cast("double")
+        sketch = F.percentile_approx(value, list(QUANTILES.values()), round(1 / rank_error))
+        return F.struct(
+            F.lit(name).alias("measure"),
+            F.count(value).alias("n"),
+            F.min(value).alias("min_value"),
+            F.max(value).alias("max_value"),
             sketch.alias("quantiles"),
         )
+
+    return (
+        readings.groupBy("station_id")
+        .agg(F.array(*map(summary, MEASURES)).alias("measures"))
+        .select("station_id", F.inline("measures"))
+        .where(F.col("n") > 0)
         .withColumns({name: F.col("quantiles")[place] for place, name in enumerate(QUANTILES)})
         .drop("quantiles")
     )
