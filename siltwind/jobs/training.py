@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 
 from siltwind.defaults import SEED
 from siltwind.ml import models, search
-from siltwind.ml.boosting import SEARCH_BINS
-from siltwind.ml.cells import quantile_grid, split_cells, with_code
 from siltwind.ml.datasets import report_incomplete
-from siltwind.ml.forests import Forest, forest_votes
 from siltwind.ml.metrics import accuracy, vote_accuracy
 from siltwind.ml.neighbors import nearest_neighbor
-from siltwind.ml.nodes import MAX_BINS
 from siltwind.ml.search import BoostingGrid, ForestGrid, TreeRanges
 from siltwind.ml.splits import SPLITS, train_rows
+from siltwind.ml.trees.boosting import SEARCH_BINS
+from siltwind.ml.trees.cells import quantile_grid, split_cells, with_code
+from siltwind.ml.trees.forests import forest_votes
+from siltwind.ml.trees.nodes import MAX_BINS
+from siltwind.ml.trees.tops import Forest
 from siltwind.operators.daily import daily_weather
 from siltwind.schemas import (
     BOOSTING_SEARCH,

@@ -119,7 +119,7 @@ def roc_auc_of_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def threshold_metrics(rows: DataFrame, score: str, label: str = "label") -> DataFrame:
-    """For each distinct score as ``threshold``: how well "at least this much" predicts the label."""
+    """Confusion counts and rates of predicting 1 from each distinct score (``threshold``) up."""
     counts = score_counts(rows, score, label).where(F.col("score").isNotNull())
     counts = materialize(counts, "scores")
     sizes = counts.agg(F.sum("n_positive"), F.sum("n_negative")).first()

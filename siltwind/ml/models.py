@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from siltwind.defaults import N_TREES, SEED
 from siltwind.functions.labels import has_all_measures, predicted_label
-from siltwind.ml.cells import BIN_COLUMNS, quantile_grid
+from siltwind.ml.trees.cells import BIN_COLUMNS, quantile_grid
 from siltwind.operators.partitioning import spread, task_count
 from siltwind.schemas import DOUBLE, INT, MEASURES, STRING, record
 from siltwind.storage import files
@@ -34,8 +34,8 @@ IMPORTANCES = record(feature=STRING, importance=DOUBLE, rank=INT)
 
 
 def fit_tree(rows: DataFrame, max_depth: int = 3, seed: int = SEED) -> PipelineModel:
-    """A Gini tree. Its predictions also name each row's ``leaf``."""
-    tree = DecisionTreeClassifier(maxDepth=max_depth, maxBins=256, leafCol="leaf", seed=seed)
+    """A single Gini tree."""
+    tree = DecisionTreeClassifier(maxDepth=max_depth, maxBins=256, seed=seed)
     return _fit(tree, rows, MEASURES, ["sample_id"])
 
 
@@ -89,7 +89,7 @@ def fit_boosting(
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Add ``probability`` of an exceedance and ``prediction``; both null if a feature is missing."""
+    """Add an exceedance's ``probability`` and the ``prediction``; null if a feature is missing."""
     probability = F.when(has_all_measures(), vector_to_array(F.col("probability"))[1])
     return (
         model.transform(spread(rows))
@@ -153,7 +153,7 @@ def _fit(
     n_tasks = task_count(rows.sparkSession, n_rows, fewest_rows, most_rows=500_000)
     arranged = rows.repartition(n_tasks, *keys).sortWithinPartitions(*features[::-1], *keys)
     labelled = arranged.withColumn("label", F.col("label").cast("double"))
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")
-    estimator = estimator.setParams(predictionCol="", rawPredictionCol="")
+    assembler = VectorAssembler(inputCols=[*features], outputCol="features", handleInvalid="keep")
+    estimator.setPredictionCol("").setRawPredictionCol("")
     fitted = estimator.fit(assembler.transform(labelled.withMetadata("label", TWO_CLASSES)))
     return PipelineModel([assembler, fitted])

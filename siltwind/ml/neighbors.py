@@ -128,7 +128,7 @@ def _match_in_regions(
     n_asked = dict(asked.groupBy("region").count().collect())
 
     def parts(sizes: dict[int, int]):
-        crowded = {region: math.ceil(n / group_rows) for region, n in sizes.items() if n > group_rows}
+        crowded = {key: math.ceil(n / group_rows) for key, n in sizes.items() if n > group_rows}
         pairs = ", ".join(f"{region}L, {count}" for region, count in {-1: 1, **crowded}.items())
         return F.coalesce(F.try_element_at(F.expr(f"map({pairs})"), "region"), F.lit(1))
 

@@ -1,10 +1,12 @@
 """A shallow decision tree with exact thresholds, for people to read as rules."""
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from siltwind.functions.labels import predicted_label
 from siltwind.operators.ordering import with_preceding
 from siltwind.schemas import BIGINT, DOUBLE, INT, MEASURES, STRING, record
 from siltwind.storage.scratch import materialize
@@ -22,7 +24,9 @@ RULES = record(
 
 
 @dataclass
-class _Node:
+class Rule:
+    """A node of the tree: the condition for being in it, its rows, and how it splits, if at all."""
+
     holds: Column
     n_rows: int
     n_positive: int
@@ -30,78 +34,104 @@ class _Node:
     threshold: float | None = None
 
 
-def exact_tree(rows: DataFrame, max_depth: int = 3) -> DataFrame:
-    """One row per node of the Gini tree that tries every midpoint between a feature's values.
+def fit_rules(rows: DataFrame, max_depth: int = 3) -> dict[int, Rule]:
+    """The nodes of the Gini tree that tries every midpoint between a feature's values.
 
     The root is node 1; rows at or below node k's threshold go to 2k, the others to 2k + 1. Ties go
-    to the earlier feature, then the lower threshold. Each level takes one scan of the rows.
+    to the earlier feature, then the lower threshold. Each level takes one scan of the rows. MLlib
+    would try only bin edges, and would merge sibling leaves that predict the same class.
     """
-    nodes = {1: _Node(F.lit(True), *rows.agg(F.count("*"), F.count_if(F.col("label") == 1)).first())}
+    tree = {1: Rule(F.lit(True), *rows.agg(F.count("*"), F.count_if(F.col("label") == 1)).first())}
     for depth in range(max_depth):
         mixed = {
-            number: node
-            for number, node in nodes.items()
-            if number >= 2**depth and 0 < node.n_positive < node.n_rows
+            node: rule
+            for node, rule in tree.items()
+            if node >= 2**depth and 0 < rule.n_positive < rule.n_rows
         }
-        for split in _best_splits(rows, mixed) if mixed else ():
-            node = nodes[split.node]
-            node.feature, node.threshold = MEASURES[split.feature], (split.below + split.value) / 2
-            left = F.col(node.feature) <= split.below
-            nodes[2 * split.node] = _Node(node.holds & left, split.n_left, split.n_left_positive)
-            nodes[2 * split.node + 1] = _Node(
-                node.holds & ~left,
-                node.n_rows - split.n_left,
-                node.n_positive - split.n_left_positive,
+        if not mixed:
+            break
+        for split in _best_splits(rows, mixed):
+            rule = tree[split.node]
+            rule.feature, rule.threshold = MEASURES[split.feature], split.threshold
+            left = F.col(rule.feature) <= rule.threshold
+            tree[2 * split.node] = Rule(rule.holds & left, split.n_left, split.p_left)
+            tree[2 * split.node + 1] = Rule(
+                rule.holds & ~left, rule.n_rows - split.n_left, rule.n_positive - split.p_left
             )
-    table = [
-        vars(node)
+    return tree
+
+
+def rules_table(spark: SparkSession, tree: dict[int, Rule]) -> DataFrame:
+    """One row per node, with its majority label as ``prediction``; 0 on a tie."""
+    rows = [
+        vars(rule)
         | {
-            "node": number,
-            "depth": number.bit_length() - 1,
-            "prediction": int(2 * node.n_positive > node.n_rows),
+            "node": node,
+            "depth": node.bit_length() - 1,
+            "prediction": int(2 * rule.n_positive > rule.n_rows),
         }
-        for number, node in sorted(nodes.items())
+        for node, rule in sorted(tree.items())
     ]
-    return small_table(rows.sparkSession, table, RULES)
+    return small_table(spark, rows, RULES)
 
 
-def _best_splits(rows: DataFrame, nodes: dict[int, _Node]) -> list[Row]:
-    """The best split of each node in which some feature varies."""
-    home = F.coalesce(
-        *(
-            F.when(node.holds, F.lit([number, node.n_rows, node.n_positive]))
-            for number, node in nodes.items()
-        )
+def apply_rules(tree: dict[int, Rule], rows: DataFrame) -> DataFrame:
+    """Add each row's ``leaf``, that leaf's share of label 1 as ``probability``, and its class."""
+    leaves = {node: rule for node, rule in tree.items() if rule.feature is None}
+    share = _of_home(leaves, lambda _, rule: rule.n_positive / max(rule.n_rows, 1))
+    return rows.withColumns(
+        {
+            "leaf": _of_home(leaves, lambda node, _: node),
+            "probability": share,
+            "prediction": predicted_label(share),
+        }
     )
+
+
+def _of_home(rules: dict[int, Rule], value: Callable[[int, Rule], float]) -> Column:
+    """A value of the one node among these that holds the row."""
+    return F.coalesce(*(F.when(rule.holds, value(node, rule)) for node, rule in rules.items()))
+
+
+def _best_splits(rows: DataFrame, rules: dict[int, Rule]) -> list[Row]:
+    """The best split of each node in which a feature varies. n counts rows and p positive rows."""
     counts = (
-        rows.select(*(home[place].alias(name) for place, name in enumerate(("node", "n", "p"))), "*")
+        rows.withColumn("node", _of_home(rules, lambda node, _: node))
         .where(F.col("node").isNotNull())
-        .select("*", F.posexplode(F.array(*MEASURES)).alias("feature", "value"))
-        .groupBy("node", "n", "p", "feature", "value")
-        .agg(F.count("*").alias("n_rows"), F.sum("label").alias("n_positive"))
+        .select("node", "label", F.posexplode(F.array(*MEASURES)).alias("feature", "value"))
+        .groupBy("node", "feature", "value")
+        .agg(F.count("*").alias("n_value"), F.sum("label").alias("p_value"))
     )
     candidates = with_preceding(
         materialize(counts, "value-counts"),
         ["value"],
         by=["node", "feature"],
-        totals={"n_left": F.col("n_rows"), "n_left_positive": F.col("n_positive")},
+        totals={"n_left": F.col("n_value"), "p_left": F.col("p_value")},
         latest={"below": F.col("value")},
     ).where(F.col("below").isNotNull())
-    split = F.struct(_impurity(), "feature", "below", "value", "n_left", "n_left_positive")
+
+    by_number = {node: replace(rule, holds=F.col("node") == node) for node, rule in rules.items()}
+    impurity = _impurity(
+        F.col("n_left"),
+        F.col("p_left"),
+        _of_home(by_number, lambda _, rule: rule.n_rows) - F.col("n_left"),
+        _of_home(by_number, lambda _, rule: rule.n_positive) - F.col("p_left"),
+    )
+    # Between two adjacent doubles the midpoint may be the upper one, which belongs on the right.
+    middle = (F.col("below") + F.col("value")) / 2
+    threshold = F.when(middle < F.col("value"), middle).otherwise(F.col("below"))
+    split = F.struct(impurity, "feature", threshold.alias("threshold"), "n_left", "p_left")
     best = candidates.groupBy("node").agg(F.min(split).alias("split"))
     return best.select("node", "split.*").collect()
 
 
-def _impurity() -> Column:
+def _impurity(*counts: Column) -> Column:
     """A sort key for a split's weighted Gini impurity under which equal impurities tie exactly.
 
     The impurity is a ratio of whole numbers. Adding two rounded quotients could break a tie at
     random, so the key is the ratio's whole part and its remainder's one correctly rounded quotient.
     """
-    n_left, p_left, n, p = (
-        F.col(name).cast("decimal(19, 0)") for name in ("n_left", "n_left_positive", "n", "p")
-    )
-    n_right, p_right = n - n_left, p - p_left
+    n_left, p_left, n_right, p_right = (count.cast("decimal(19, 0)") for count in counts)
     above = p_left * (n_left - p_left) * n_right + p_right * (n_right - p_right) * n_left
     below = n_left * n_right
     fraction = (above % below).cast("double") / below.cast("double")

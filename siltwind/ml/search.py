@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siltwind.defaults import N_TREES, SEED
-from siltwind.ml.boosting import held_out_margins
-from siltwind.ml.cells import fold_cells, quantile_grid, with_code
-from siltwind.ml.forests import Forest, forest_votes
 from siltwind.ml.metrics import roc_auc_of_counts, vote_accuracy
 from siltwind.ml.models import DEFAULT_BINS
-from siltwind.ml.nodes import N_FEATURES, TreeRules
 from siltwind.ml.splits import ticket, with_folds
+from siltwind.ml.trees.boosting import held_out_margins
+from siltwind.ml.trees.cells import fold_cells, quantile_grid, with_code
+from siltwind.ml.trees.forests import forest_votes
+from siltwind.ml.trees.nodes import N_FEATURES, TreeRules
+from siltwind.ml.trees.tops import Forest
 
 # The deepest tree that MLlib can refit.
 DEEPEST_REFIT = 30

@@ -1,0 +1,6 @@
+"""Growing very many trees in few Spark jobs.
+
+MLlib fits one model at a time, hides its bootstrap samples and gathers every node in one process.
+That suits a model to be saved (see ``siltwind.ml.models``), but not a search over thousands of
+trees, votes out of bag, or trees without a depth limit, whose size grows with the data.
+"""

@@ -10,7 +10,7 @@ from statistics import NormalDist
 
 import numpy as np
 
-from siltwind.ml.nodes import scramble
+from siltwind.ml.trees.nodes import scramble
 
 LEVEL_BITS = 10
 LEVELS = (np.arange(2**LEVEL_BITS) + 0.5) / 2**LEVEL_BITS

@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siltwind.ml.cells import fold_cells, quantile_grid, with_code
-from siltwind.ml.nodes import N_FEATURES, bin_of
+from siltwind.ml.trees.cells import fold_cells, quantile_grid, with_code
+from siltwind.ml.trees.nodes import N_FEATURES, bin_of
 
 SEARCH_BINS = 16
 

@@ -9,7 +9,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siltwind.ml.nodes import BIN_BITS, MAX_BINS
+from siltwind.ml.trees.nodes import BIN_BITS, MAX_BINS
 from siltwind.operators.ordering import with_preceding
 from siltwind.schemas import MEASURES
 from siltwind.storage.scratch import materialize

@@ -1,0 +1,81 @@
+"""Growing and scoring many forests together, in the manner of PLANET (Panda et al., VLDB 2009).
+
+1. While a node holds more cells than one task should, it is split by histograms that Spark sums
+   over all partitions (``tops``).
+2. The cells of the remaining, bounded nodes are shuffled into ``packs``. A task finishes its pack's
+   subtrees, scores the cells in them and discards the subtrees.
+3. Spark sums the votes per forest and cell.
+
+A tree cut off at a depth is the tree that this depth limit would have grown, so one deep forest is
+scored at many depths.
+"""
+
+import math
+from collections.abc import Iterator, Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from siltwind.ml.trees.packs import CELL_COLUMNS, FULL_VOTE, Scored, finish_and_vote
+from siltwind.ml.trees.tops import Forest, Top, grow_tops
+from siltwind.operators.partitioning import spread
+from siltwind.storage.scratch import materialize
+
+NODE_CELLS = 200_000
+TOP_NODES = 1_000_000
+
+
+def forest_votes(
+    cells: DataFrame,
+    forests: Sequence[Forest],
+    depths: Sequence[int] | None = None,
+    scored: Scored = "all",
+    node_cells: int = NODE_CELLS,
+    top_nodes: int = TOP_NODES,
+) -> DataFrame:
+    """Grow the forests and return one row per forest and scored cell.
+
+    Rows have ``forest``, its place in ``forests``; the cell and its counts; ``n_voters``; and
+    ``probabilities``, the voting trees' mean share of label 1 when cut off at each of ``depths``.
+
+    Args:
+        cells: counts from ``fold_cells`` or ``split_cells``.
+        depths: ascending depths to score at; by default only the full depth.
+        scored: ``all`` cells; only ``test`` cells, those with test rows; or ``out_of_bag``, where
+            a tree votes on just the cells that its sample lacks.
+        node_cells: the most cells in a node that one task finishes.
+        top_nodes: about how many upper nodes tasks may be sent; beyond it, trees take turns.
+    """
+    depths = list(depths or [max(forest.rules.max_depth for forest in forests)])
+    n_cells = cells.where(F.col("fold") == 0).count()
+    nodes_per_top = 4 * math.ceil(max(n_cells, 1) / node_cells)
+    cells, parts = spread(cells), []
+    for tops in _turns(forests, n_cells, max(1, top_nodes // nodes_per_top)):
+        if parts:
+            parts[-1] = materialize(parts[-1], "votes")
+        grow_tops(cells, tops, node_cells)
+        parts.append(finish_and_vote(cells, tops, depths, scored, node_cells))
+    n_voters = F.sum("n_voters")
+    shares = (F.sum(f"votes_{depth}") / (n_voters * FULL_VOTE) for depth in depths)
+    return (
+        reduce(DataFrame.unionByName, parts)
+        .groupBy("forest", *CELL_COLUMNS)
+        .agg(n_voters.cast("int").alias("n_voters"), F.array(*shares).alias("probabilities"))
+    )
+
+
+def _turns(forests: Sequence[Forest], n_cells: int, trees_per_turn: int) -> Iterator[list[Top]]:
+    """The roots of all trees, at most ``trees_per_turn`` at a time."""
+    tops, room = [], trees_per_turn
+    for number, forest in enumerate(forests):
+        waiting = range(forest.n_trees)
+        while waiting:
+            taken, waiting = waiting[:room], waiting[room:]
+            tops.append(Top(number, forest, taken, n_cells))
+            room -= len(taken)
+            if room == 0:
+                yield tops
+                tops, room = [], trees_per_turn
+    if tops:
+        yield tops

@@ -71,7 +71,7 @@ class Nodes:
         return children.left
 
     def descend(self, at: np.ndarray, code: np.ndarray, levels: int | None = None) -> np.ndarray:
-        """Move cells down from the nodes that they are ``at``, by some levels or to their leaves."""
+        """Move cells down from the nodes they are ``at``, by some levels or to their leaves."""
         for _ in range(self.depth.max() if levels is None else levels):
             at = self.left[at] + (bin_of(code, self.feature[at]) > self.cut[at])
         return at
@@ -123,7 +123,7 @@ def feature_order(keys: np.ndarray, rules: TreeRules) -> np.ndarray:
 
 def tally(slots: np.ndarray, *amounts: np.ndarray) -> tuple[np.ndarray, ...]:
     """The distinct slots in order, and each amount's sum per slot. The first amount is positive."""
-    if slots.max() < 4 * len(slots):
+    if slots.max(initial=-1) < 4 * len(slots):
         sums = [np.bincount(slots, amount) for amount in amounts]
         used = np.flatnonzero(sums[0] > 0)
         return used, *(summed[used] for summed in sums)

@@ -1,0 +1,120 @@
+"""The lower levels of trees: their cells are shuffled into bounded packs and finished there."""
+
+import copy
+import math
+from collections.abc import Iterable, Iterator
+from typing import Literal
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from siltwind.ml.trees.cells import COUNTS
+from siltwind.ml.trees.nodes import scramble
+from siltwind.ml.trees.tops import Pairs, Top, cells_of_tops
+
+# The most pairs of a tree and a cell in one pack, and the most vote sums that it may give.
+PACK_PAIRS = 2_000_000
+PACK_VOTES = 20_000_000
+
+# Votes are whole numbers of this unit, so their sums do not depend on the order of adding.
+FULL_VOTE = 2**30
+
+CELL_COLUMNS = ["cell", *COUNTS]
+
+Scored = Literal["all", "test", "out_of_bag"]
+
+
+class _Layout:
+    """A top's leaves lined up tree by tree, and that line cut into packs of equal length."""
+
+    def __init__(self, top: Top, first_pack: int, pack_pairs: int, node_cells: int):
+        self.top = top
+        size = np.where(top.nodes.left == np.arange(len(top.nodes)), top.size, 0)
+        order = top.nodes.tree.argsort(kind="stable")
+        self.start = np.empty_like(size)
+        self.start[order] = size[order].cumsum() - size[order]
+        # A leaf that is still large cannot split, so its cells may be dealt out over several packs.
+        self.stretch = np.where(size > node_cells, size, 1).astype(np.uint64)
+        self.packs = range(first_pack, first_pack + max(1, math.ceil(size.sum() / pack_pairs)))
+        self.length = max(1, math.ceil(size.sum() / len(self.packs)))
+
+    def pack_of(self, cells: pa.Table, pairs: Pairs) -> np.ndarray:
+        """The pack that each pair belongs to."""
+        place = self.start[pairs.node]
+        if self.stretch.max() > 1:
+            noise = scramble(cells["cell"].to_numpy().view(np.uint64))[pairs.row]
+            place += (noise % self.stretch[pairs.node]).view(np.int64)
+        return self.packs.start + place // self.length
+
+    def roots_in(self, pack: int) -> np.ndarray:
+        """The trees that a pack can hold leaves of."""
+        first, n_cells = (pack - self.packs.start) * self.length, self.top.size[0]
+        return self.top.roots[first // n_cells : (first + self.length - 1) // n_cells + 1]
+
+
+def finish_and_vote(
+    cells: DataFrame, tops: list[Top], depths: list[int], scored: Scored, node_cells: int
+) -> DataFrame:
+    """Per pack, forest and scored cell: ``n_voters``, and their ``votes_<depth>`` for label 1."""
+    cores = cells.sparkSession.sparkContext.defaultParallelism
+    n_pairs = sum(int(top.size[top.roots].sum()) for top in tops)
+    largest = min(PACK_PAIRS, PACK_VOTES // len(depths))
+    pack_pairs = max(1, min(largest, math.ceil(n_pairs / cores)))
+    layouts, n_packs = [], 0
+    for top in tops:
+        layouts.append(_Layout(top, n_packs, pack_pairs, node_cells))
+        n_packs = layouts[-1].packs.stop
+
+    counts = [f"{name} bigint" for name in CELL_COLUMNS]
+    packed = ", ".join([*counts, "code bigint", "pack int"])
+    votes = [*counts, "forest int", "n_voters bigint", *(f"votes_{d} bigint" for d in depths)]
+    return (
+        cells.mapInArrow(lambda batches: _into_packs(batches, layouts), packed)
+        .repartitionById(min(n_packs, max(cores, n_pairs // largest)), "pack")
+        .groupBy("pack")
+        .applyInArrow(lambda pack: _votes_of_pack(pack, layouts, depths, scored), ", ".join(votes))
+    )
+
+
+def _into_packs(
+    batches: Iterable[pa.RecordBatch], layouts: list[_Layout]
+) -> Iterator[pa.RecordBatch]:
+    """Each cell once for every pack that holds one of its leaves."""
+    for place, cells in cells_of_tops(batches, [layout.top for layout in layouts]):
+        layout, previous = layouts[place], np.full((1, len(cells)), -1)
+        for pairs in layout.top.pairs(cells, layout.top.roots):
+            packs = layout.pack_of(cells, pairs).reshape(-1, len(cells))
+            # A cell's packs ascend from tree to tree, so a repeat can only follow its equal.
+            tree, row = np.diff(packs, axis=0, prepend=previous).nonzero()
+            sent, previous = cells.select([*CELL_COLUMNS, "code"]).take(row), packs[-1:]
+            yield from sent.append_column("pack", [packs[tree, row].astype(np.int32)]).to_batches()
+
+
+def _votes_of_pack(
+    cells: pa.Table, layouts: list[_Layout], depths: list[int], scored: Scored
+) -> pa.Table:
+    """Finish the subtrees of one pack, and sum their votes per cell."""
+    cells, pack = cells.combine_chunks(), cells["pack"][0].as_py()
+    layout = next(layout for layout in layouts if pack in layout.packs)
+    top, code = layout.top, cells["code"].to_numpy()
+    wanted = cells["n_test"].to_numpy() > 0 if scored == "test" else np.ones(len(cells), bool)
+    n_voters, votes = np.zeros(len(cells), np.int64), np.zeros((len(depths), len(cells)))
+    for reached in top.pairs(cells, layout.roots_in(pack)):
+        pairs = reached.where(layout.pack_of(cells, reached) == pack)
+        weight, total = top.sample(cells, pairs)
+        grows = (weight > 0) & (layout.stretch[pairs.node] == 1)
+        trees, (_, row, at) = copy.deepcopy(top.nodes), pairs.where(grows)
+        trees.grow(at, code[row], weight[grows], total[grows], top.forest.rules)
+
+        at, row, _ = pairs.where(weight == 0 if scored == "out_of_bag" else wanted[pairs.row])
+        n_voters += np.bincount(row, minlength=len(cells))
+        ballots = np.rint(trees.value * FULL_VOTE)
+        for place, levels in enumerate(np.diff(np.minimum(depths, trees.depth.max()), prepend=0)):
+            at = trees.descend(at, code[row], levels)
+            votes[place] += np.bincount(row, ballots[at], len(cells))
+
+    columns = {name: cells[name] for name in CELL_COLUMNS}
+    columns |= {"forest": np.full(len(cells), top.number, np.int32), "n_voters": n_voters}
+    columns |= {f"votes_{depth}": sums.astype(np.int64) for depth, sums in zip(depths, votes)}
+    return pa.table(columns).filter(n_voters > 0)

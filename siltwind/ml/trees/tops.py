@@ -1,0 +1,173 @@
+"""The upper levels of trees, split by histograms that Spark sums over all partitions."""
+
+import math
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from itertools import batched
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from siltwind.defaults import SEED
+from siltwind.ml.trees import nodes
+from siltwind.ml.trees.bagging import resample
+from siltwind.ml.trees.nodes import MAX_BINS, N_FEATURES, Nodes, TreeRules
+from siltwind.operators.partitioning import for_heavy_groups
+
+BATCHES_PER_STEP = 100
+PAIRS_PER_STEP = 100_000
+NODES_PER_GROUP = 32
+
+# A slot is one bin of one feature in one node.
+SLOTS_PER_NODE = N_FEATURES * MAX_BINS
+SLOT_SUMS = ("size", "weight", "total")
+
+HISTOGRAMS = "top bigint, slot bigint, size double, weight double, total double"
+SPLITS = (
+    "top bigint, node bigint, value double, found boolean, feature bigint, cut bigint, "
+    "left_size bigint"
+)
+
+
+@dataclass(frozen=True)
+class Forest:
+    """Trees to grow on one fold's training counts; by default one tree on all of them."""
+
+    rules: TreeRules = TreeRules()
+    fold: int = 0
+    n_trees: int = 1
+    bootstrap: bool = False
+    seed: int = SEED
+
+
+class Pairs(NamedTuple):
+    """Pairs of a tree and a cell: the tree's root, the cell's row, and the node where it ends."""
+
+    root: np.ndarray
+    row: np.ndarray
+    node: np.ndarray
+
+    def where(self, wanted: np.ndarray) -> "Pairs":
+        """The pairs that are wanted."""
+        return self if wanted.all() else Pairs(*(values[wanted] for values in self))
+
+
+class Top:
+    """What has been grown so far of some of a forest's trees, with each node's number of cells."""
+
+    def __init__(self, number: int, forest: Forest, trees: range, n_cells: int):
+        self.number, self.forest = number, forest
+        seed = nodes.scramble(np.array([forest.seed]).astype(np.uint64))
+        self.nodes = Nodes(nodes.scramble(seed + np.array(trees, np.uint64)))
+        self.size = np.full(len(trees), n_cells)
+        self.roots = self.newest = np.arange(len(trees))
+
+    def too_large(self, node_cells: int) -> np.ndarray:
+        """The nodes of the newest level that hold more cells than that."""
+        return self.newest[self.size[self.newest] > node_cells]
+
+    def pairs(self, cells: pa.Table, roots: np.ndarray) -> Iterator[Pairs]:
+        """Send the cells down the given trees, a few trees at a time."""
+        code, trees_per_step = cells["code"].to_numpy(), math.ceil(PAIRS_PER_STEP / len(cells))
+        for step in batched(roots, trees_per_step):
+            root, row = np.repeat(step, len(cells)), np.tile(np.arange(len(cells)), len(step))
+            yield Pairs(root, row, self.nodes.descend(root, code[row]))
+
+    def sample(self, cells: pa.Table, pairs: Pairs) -> tuple[np.ndarray, np.ndarray]:
+        """The weight and total with which each pair's cell enters its tree."""
+        n_rows = cells["n_train"].to_numpy()[pairs.row]
+        n_positive = cells["n_train_positive"].to_numpy()[pairs.row]
+        if not self.forest.bootstrap:
+            return n_rows.astype(float), n_positive.astype(float)
+        cell = cells["cell"].to_numpy()[pairs.row]
+        return resample(self.nodes.key[pairs.root], cell, n_rows, n_positive)
+
+    def add_level(self, splits: pa.Table) -> None:
+        """Record the examined nodes' values, and give children to those that found a split."""
+        self.nodes.value[splits["node"].to_numpy()] = splits["value"].to_numpy()
+        found = splits.filter(splits["found"]).sort_by("node")
+        ids, feature, cut, left_size = (
+            found[name].to_numpy() for name in ("node", "feature", "cut", "left_size")
+        )
+        self.newest = self.nodes.split(ids, feature, cut)
+        self.size = np.append(self.size, np.column_stack([left_size, self.size[ids] - left_size]))
+
+
+def grow_tops(cells: DataFrame, tops: list[Top], node_cells: int) -> None:
+    """Split every node of more than ``node_cells`` cells. One pass adds a level to all trees."""
+    while any(len(top.too_large(node_cells)) for top in tops):
+        histograms = (
+            cells.mapInArrow(lambda batches: _histograms(batches, tops, node_cells), HISTOGRAMS)
+            .groupBy("top", "slot")
+            .agg(*(F.sum(name).alias(name) for name in SLOT_SUMS))
+            .withColumn("group", F.floor(F.col("slot") / (NODES_PER_GROUP * SLOTS_PER_NODE)))
+        )
+        groups = for_heavy_groups(histograms, ["top", "group"])
+        splits = groups.applyInArrow(lambda slots: _splits(slots, tops), SPLITS).toArrow()
+        for place, top in enumerate(tops):
+            top.add_level(splits.filter(pc.field("top") == place))
+
+
+def cells_of_tops(
+    batches: Iterable[pa.RecordBatch], tops: list[Top]
+) -> Iterator[tuple[int, pa.Table]]:
+    """A partition in pieces, each as the cells of one top's fold together with that top's place."""
+    for step in batched(batches, BATCHES_PER_STEP):
+        piece = pa.Table.from_batches(step).combine_chunks()
+        for place, top in enumerate(tops):
+            cells = piece.filter(pc.equal(piece["fold"], top.forest.fold))
+            if len(cells):
+                yield place, cells
+
+
+def _histograms(
+    batches: Iterable[pa.RecordBatch], tops: list[Top], node_cells: int
+) -> Iterator[pa.RecordBatch]:
+    """One partition's part of the histograms of all nodes that are too large."""
+    for place, cells in cells_of_tops(batches, tops):
+        top = tops[place]
+        large = top.too_large(node_cells)
+        for reached in top.pairs(cells, np.unique(top.nodes.tree[large])):
+            pairs = reached.where(np.isin(reached.node, large))
+            code = cells["code"].to_numpy()[pairs.row]
+            amounts = (np.ones(len(code)), *top.sample(cells, pairs))
+            for feature in range(N_FEATURES):
+                first_slot = pairs.node * SLOTS_PER_NODE + feature * MAX_BINS
+                slots, *sums = nodes.tally(first_slot + nodes.bin_of(code, feature), *amounts)
+                if len(slots):
+                    columns = [np.full(len(slots), place), slots, *sums]
+                    yield pa.record_batch(columns, ["top", "slot", *SLOT_SUMS])
+
+
+def _splits(slots: pa.Table, tops: list[Top]) -> pa.Table:
+    """Some nodes' values and best splits, from their complete histograms."""
+    place = slots["top"][0].as_py()
+    grown, rules = tops[place].nodes, tops[place].forest.rules
+    size, weight, total = (slots[name].to_numpy() for name in SLOT_SUMS)
+    node_id, slot_in_node = np.divmod(slots["slot"].to_numpy(), SLOTS_PER_NODE)
+    feature, bins = np.divmod(slot_in_node, MAX_BINS)
+    ids, node = np.unique(node_id, return_inverse=True)
+
+    order = nodes.feature_order(grown.key[ids], rules)
+    group, drawn = node * N_FEATURES + order.argsort(axis=1)[node, feature], weight > 0
+    histograms = (values[drawn] for values in (group, bins, weight, total))
+    cuts = nodes.best_cuts(*histograms, order.size, rules)
+    found, chosen, cut = nodes.choose_splits(order, *(a.reshape(order.shape) for a in cuts), rules)
+
+    node_weight, node_total = (np.bincount(node, amount) / N_FEATURES for amount in (weight, total))
+    goes_left = (feature == chosen[node]) & (bins <= cut[node])
+    return pa.table(
+        {
+            "top": np.full(len(ids), place),
+            "node": ids,
+            "value": node_total / node_weight.clip(1),
+            "found": found & rules.allow_split(grown.depth[ids], node_weight, node_total),
+            "feature": chosen,
+            "cut": cut,
+            "left_size": np.bincount(node, size * goes_left).astype(np.int64),
+        }
+    )

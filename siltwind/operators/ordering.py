@@ -57,11 +57,12 @@ def with_preceding(
 
     # Only a series that holds a bound can reach into another block, so this table has at most two
     # rows per block and is safe to broadcast.
-    earlier_blocks = _before(Window.partitionBy(*by).orderBy("block"))
+    earlier_blocks = _before(Window.partitionBy("series_hash", *by).orderBy("block"))
     carried = (
         blocked.where(series.isin({bound.series for bound in bounds}))
         .groupBy("block", *by)
         .agg(
+            F.max(series).alias("series_hash"),
             *(F.sum(value).alias(name) for name, value in totals.items()),
             *(
                 F.max_by(value, F.when(value.isNotNull(), key)).alias(name)

@@ -14,7 +14,7 @@ def task_count(spark: SparkSession, n_rows: int, fewest_rows: int, most_rows: in
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal stored rows out over all cores if they lie in too few, too small files to reach them all.
+    """Deal stored rows out over all cores if their files are too few and small to reach them all.
 
     This is for rows that are costly to parse or score, where a few megabytes hold a lot of work. A
     table that already fills the cluster is left as it is.

@@ -61,7 +61,8 @@ def site_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 def site_trends_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's correlations and lines, straight from laboratory replies and logger exports."""
     replies = read_feed(spark, data_dir, "lab_payloads")
-    return explore_sites(Lake.scratch(spark), replies, read_feed(spark, data_dir, "history_exports"))
+    exports = read_feed(spark, data_dir, "history_exports")
+    return explore_sites(Lake.scratch(spark), replies, exports)
 
 
 def gust_trend_bands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,6 +80,12 @@ def feature_pair_grids(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.pair_grids(_labelled_archive(spark, data_dir), "label")
 
 
+def site_pair_grids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site's samples counted on a grid for every pair among the features and PM10."""
+    archive = read_table(spark, data_dir, "model_archive")
+    return distributions.pair_grids(archive, "sitio", [*MEASURES, "valor"])
+
+
 def feature_density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smooth density curves of each feature by class."""
     return distributions.density_curves(_labelled_archive(spark, data_dir))

@@ -51,6 +51,31 @@ def _by_site(samples: str) -> str:
     return _pair_statistics(named, f"valor, {MEASURES}", "a.sitio,")
 
 
+def _binned(variables: str) -> str:
+    return f"""
+    WITH archive AS ({LABELLED_ARCHIVE})
+    SELECT sample_id, label, sitio, name, place,
+           CASE WHEN lo = hi THEN 0 WHEN value = hi THEN 19
+                ELSE floor(20 * (value - lo) / (hi - lo))::INT END AS bin,
+           lo + bin * (hi - lo) / 20 AS bin_low
+    FROM (
+        SELECT *, min(value) OVER same_name AS lo, max(value) OVER same_name AS hi
+        FROM ({long_form("archive", variables)})
+        WHERE value IS NOT NULL
+        WINDOW same_name AS (PARTITION BY name)
+    )
+    """
+
+
+def _pair_grids(hue: str, variables: str) -> str:
+    return f"""
+    WITH binned AS ({_binned(variables)})
+    SELECT a.name AS x, b.name AS y, a.{hue}, a.bin AS x_bin, b.bin AS y_bin, count(*) AS n
+    FROM binned AS a JOIN binned AS b ON a.sample_id = b.sample_id AND a.place < b.place
+    GROUP BY ALL
+    """
+
+
 TABLE_PROFILES = " UNION ALL ".join(
     map(_profile, ("weather_readings", "dust_samples", "model_archive"))
 )
@@ -87,32 +112,16 @@ FROM ({_by_site(_RAW_SAMPLES_WITH_ANY_WEATHER)})
 WHERE y = 'valor' AND x != 'valor'
 """
 
-_BINNED = f"""
-WITH archive AS ({LABELLED_ARCHIVE})
-SELECT sample_id, label, sitio, name, place,
-       CASE WHEN lo = hi THEN 0 WHEN value = hi THEN 19
-            ELSE floor(20 * (value - lo) / (hi - lo))::INT END AS bin,
-       lo + bin * (hi - lo) / 20 AS bin_low
-FROM (
-    SELECT *, min(value) OVER (PARTITION BY name) AS lo, max(value) OVER (PARTITION BY name) AS hi
-    FROM ({long_form("archive")})
-    WHERE value IS NOT NULL
-)
-"""
-
 FEATURE_HISTOGRAMS = f"""
 SELECT hue, hue_value, name AS feature, bin, bin_low, count(*) AS n
 FROM (
     SELECT *, unnest(['label', 'sitio']) AS hue, unnest([label::TEXT, sitio]) AS hue_value
-    FROM ({_BINNED})
+    FROM ({_binned(MEASURES)})
 )
 WHERE hue_value IS NOT NULL
 GROUP BY ALL
 """
 
-FEATURE_PAIR_GRIDS = f"""
-WITH binned AS ({_BINNED})
-SELECT a.name AS x, b.name AS y, a.label, a.bin AS x_bin, b.bin AS y_bin, count(*) AS n
-FROM binned AS a JOIN binned AS b ON a.sample_id = b.sample_id AND a.place < b.place
-GROUP BY ALL
-"""
+FEATURE_PAIR_GRIDS = _pair_grids("label", MEASURES)
+
+SITE_PAIR_GRIDS = _pair_grids("sitio", f"{MEASURES}, valor")

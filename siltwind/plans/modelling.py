@@ -1,18 +1,17 @@
-"""Plans that fit, tune, judge and apply exceedance classifiers."""
+"""Plans that fit, tune, evaluate and apply exceedance classifiers."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siltwind.defaults import AS_OF
+from siltwind.defaults import AS_OF, SEED
 from siltwind.functions.labels import has_all_measures
 from siltwind.jobs import training
 from siltwind.jobs.daily_run import run_daily
 from siltwind.jobs.model_input import store_sets
-from siltwind.ml import metrics, models, validation
+from siltwind.ml import metrics, models, rules, validation
 from siltwind.ml.datasets import examples, report_incomplete, with_label
 from siltwind.ml.neighbors import nearest_neighbor
-from siltwind.ml.rules import exact_tree
-from siltwind.ml.splits import train_rows, with_split
+from siltwind.ml.splits import draw_rows, train_rows, with_split
 from siltwind.operators.daily import daily_weather
 from siltwind.schemas import MEASURES, STATION_DAY
 from siltwind.sources.inputs import read_table
@@ -59,13 +58,13 @@ def tune_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
 def tree_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sample's leaf, probability and class under a depth-3 tree."""
     split = _split(spark, data_dir)
-    predicted = models.predict(models.fit_tree(train_rows(split)), split)
-    return predicted.select(*SAMPLE_COLUMNS, F.col("leaf").cast("int"), "probability", "prediction")
+    predicted = rules.apply_rules(rules.fit_rules(train_rows(split)), split)
+    return predicted.select(*SAMPLE_COLUMNS, "leaf", "probability", "prediction")
 
 
 def tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readable exceedance rules: a depth-3 tree with exact thresholds over all samples."""
-    return exact_tree(_examples(spark, data_dir))
+    return rules.rules_table(spark, rules.fit_rules(_examples(spark, data_dir)))
 
 
 def forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,6 +134,13 @@ def forest_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.confusion_matrix(models.predict(models.fit_forest(train_rows(split)), test))
 
 
+def spot_check(spark: SparkSession, data_dir: str, n: int = 1, seed: int = SEED) -> DataFrame:
+    """Randomly drawn test rows with a forest's probability and class, to see a model at work."""
+    split = _split(spark, data_dir).drop("fecha")
+    drawn = draw_rows(split.where(F.col("split") == "test").drop("split"), n, seed)
+    return models.predict(models.fit_forest(train_rows(split)), drawn)
+
+
 def feature_roc_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact ROC area of each feature when it alone is used as the score."""
     values = with_label(_archive(spark, data_dir)).unpivot("label", [*MEASURES], "feature", "value")

@@ -3,7 +3,7 @@
 from siltwind.plans.history_sql import CLEAN_HISTORY
 from siltwind.plans.shared_sql import JSON_OBJECT, MEASURES, READINGS_WITHOUT_NAN, daily_weather
 
-_ZONE = "CASE WHEN time_zone IN (SELECT name FROM pg_timezone_names()) THEN time_zone ELSE 'UTC' END"
+_ZONE = "if(time_zone IN (SELECT name FROM pg_timezone_names()), time_zone, 'UTC')"
 
 _REPLIES = f"""
 SELECT *, json_extract(reply, '$.sensors') AS sensors,

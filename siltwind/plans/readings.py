@@ -32,6 +32,11 @@ def earliest_readings(spark: SparkSession, data_dir: str, n: int = 5) -> DataFra
     return readings.without_nan(first_rows(_readings(spark, data_dir), n, order, "position"))
 
 
+def reading_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct days that each station has readings of, with the day's last time."""
+    return readings.reading_days(_readings(spark, data_dir))
+
+
 def reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of missing days behind each station's last day, which no daily poll asks for again."""
     return readings.missing_day_runs(_readings(spark, data_dir))

@@ -33,6 +33,13 @@ FROM ({READINGS_WITHOUT_NAN})
 QUALIFY position < 5
 """
 
+READING_DAYS = """
+SELECT station_id, date_time::DATE AS fecha, max(date_time) AS last_time
+FROM weather_readings
+WHERE date_time IS NOT NULL
+GROUP BY 1, 2
+"""
+
 READING_GAPS = """
 SELECT station_id, fecha + 1 AS gap_start, next_day - 1 AS gap_end,
        (next_day - fecha - 1)::INT AS n_days

@@ -1,8 +1,8 @@
 """Tables in a SQL database, through Spark's JDBC connector."""
 
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -11,6 +11,7 @@ from siltwind.storage.scratch import runs_locally
 from siltwind.storage.tables import no_rows
 
 URL_SETTING = "spark.siltwind.jdbc.url"
+EMBEDDED_URL = "jdbc:derby:memory:siltwind;create=true"
 
 ROWS_PER_TRIP = 10_000
 
@@ -28,7 +29,7 @@ class Database:
     def from_session(cls, spark: SparkSession) -> "Database":
         """The database named by ``spark.siltwind.jdbc.url``.
 
-        A local session without the setting gets a new embedded Derby database in its own memory.
+        A local session without the setting gets an embedded Derby database in its own memory.
         No other process can see that one, so a cluster must name a real database.
         """
         url = spark.conf.get(URL_SETTING, None)
@@ -36,7 +37,7 @@ class Database:
             return cls(spark, url)
         if not runs_locally(spark):
             raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
-        return cls(spark, f"jdbc:derby:memory:siltwind_{uuid4().hex};create=true")
+        return cls(spark, EMBEDDED_URL)
 
     def recreate(self, table: str, schema: StructType) -> None:
         """Drop the table if it exists, and create it empty with the schema's types."""
@@ -47,6 +48,14 @@ class Database:
         options = self._options(batchsize=ROWS_PER_TRIP, numPartitions=self.connections)
         rows.write.jdbc(self.url, table, "append", options)
 
+    def execute(self, statement: str) -> None:
+        """Run a statement that returns no rows, such as ``CREATE INDEX``."""
+        jvm = self.spark._jvm
+        properties = jvm.java.util.Properties()
+        properties.putAll(dict(self.properties))
+        with closing(jvm.java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            connection.createStatement().executeUpdate(statement)
+
     def query(self, sql: str, split_by: tuple[str, int, int] | None = None) -> DataFrame:
         """The database's answer to a query.
 

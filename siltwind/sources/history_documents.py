@@ -62,3 +62,9 @@ def parse_documents(documents: DataFrame, columns: Mapping[str, str] = LOGGER_CO
             F.when(bad_index, F.to_json("row")).otherwise(F.col("content")).alias("content"),
         )
     )
+
+
+def parse_series(documents: DataFrame, name: str) -> DataFrame:
+    """Like ``parse_documents``, for documents that are one bare column: ``{row index: cell}``."""
+    as_table = F.concat(F.lit('{"column":'), "body", F.lit("}"))
+    return parse_documents(documents.withColumn("body", as_table), {"column": name})

@@ -6,14 +6,17 @@ credential of any service: the caller's fetch function does the talking.
 
 from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
+from itertools import count
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from siltwind.defaults import AIR_MATRIX, PM10_PARAMETER
 from siltwind.operators.partitioning import look_up
 from siltwind.operators.versions import last_per_key
-from siltwind.schemas import BIGINT, STRING, TIMESTAMP, record
+from siltwind.schemas import BIGINT, INT, STRING, TIMESTAMP, record
+from siltwind.storage.scratch import materialize
 
 ReplySource = Callable[[DataFrame], DataFrame]
 
@@ -22,6 +25,7 @@ WINDOW_KEYS = ("station_id", "start_ts")
 FETCHED_WINDOWS = record(
     station_id=BIGINT, start_ts=BIGINT, end_ts=BIGINT, fetched_at=TIMESTAMP, body=STRING
 )
+FETCHED_PAGES = record(station_id=BIGINT, page=INT, fetched_at=TIMESTAMP, body=STRING)
 
 
 def recorded_station_service(replies: DataFrame) -> ReplySource:
@@ -46,7 +50,7 @@ def live_station_service(
     def request(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for windows in batches:
             bodies = [fetch(*window) for window in windows.itertuples(index=False)]
-            yield windows.assign(fetched_at=datetime.now(UTC).replace(tzinfo=None), body=bodies)
+            yield windows.assign(fetched_at=_now(), body=bodies)
 
     def answer(windows: DataFrame) -> DataFrame:
         return (
@@ -58,3 +62,35 @@ def live_station_service(
         )
 
     return answer
+
+
+def fetch_lab_replies(
+    stations: DataFrame,
+    fetch: Callable[[int, int, int, int], str | None],
+    matrix: int = AIR_MATRIX,
+    parameter: int = PM10_PARAMETER,
+    connections: int = 8,
+) -> DataFrame:
+    """Page through each station's results, and return the replies as ``lab_payloads`` rows.
+
+    ``fetch(station_id, matrix, parameter, page)`` is called on the executors for pages from 1 until
+    it returns ``None``. The replies are materialized, so using them again asks for nothing.
+    """
+
+    def request(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for station_id in (station for batch in batches for station in batch["station_id"]):
+            for page in count(1):
+                body = fetch(station_id, matrix, parameter, page)
+                if body is None:
+                    break
+                yield pd.DataFrame([(station_id, page, _now(), body)], columns=FETCHED_PAGES.names)
+
+    ids = stations.select("station_id").repartition(connections, "station_id")
+    pages = ids.mapInPandas(request, FETCHED_PAGES)
+    codes = {"matriz": F.lit(matrix), "parametro": F.lit(parameter)}
+    payload_id = F.xxhash64("station_id", "page", "fetched_at")
+    return materialize(pages.withColumns(codes | {"payload_id": payload_id}), "lab-replies")
+
+
+def _now() -> datetime:
+    return datetime.now(UTC).replace(tzinfo=None)

@@ -2,6 +2,7 @@
 
 from contextlib import closing
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -13,7 +14,7 @@ class MissingInputError(FileNotFoundError):
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder lies at the path."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
@@ -25,30 +26,31 @@ def require(spark: SparkSession, path: str, what: str) -> None:
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path is a single file rather than a folder."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.getFileStatus(location).isFile()
 
 
 def finished_folders(spark: SparkSession, path: str) -> list[str]:
     """Names of the path's subfolders that Spark has written to the end."""
-    system, pattern = _locate(spark, f"{path}/*/{SUCCESS_MARKER}")
+    system, pattern = locate(spark, f"{path}/*/{SUCCESS_MARKER}")
     return [marker.getPath().getParent().getName() for marker in system.globStatus(pattern) or ()]
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     with closing(system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file, creating its folder if need be."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     with closing(system.create(location)) as stream:
         stream.write(text.encode())
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that a path belongs to, and the path as that system takes it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

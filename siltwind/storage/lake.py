@@ -43,6 +43,7 @@ class Lake:
         self.sets = Table(spark, f"{root}/sets", schemas.SPLIT_SETS, partition_by=("split",))
         self.model_folder = f"{root}/model"
         self.evaluation = Table(spark, f"{root}/evaluation", schemas.EVALUATION, "json")
+        self.daily_scores = Table(spark, f"{root}/daily_scores", schemas.DAILY_SCORES)
         self.progress_folder = f"{root}/progress"
 
     @classmethod

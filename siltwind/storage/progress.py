@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 from siltwind.storage import files
+from siltwind.storage.scratch import scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -36,7 +37,8 @@ def resumable_run(spark: SparkSession, folder: str, *arguments: object) -> Itera
             log.info("stage %s had already finished", name)
             return
         log.info("stage %s starts", name)
-        work()
+        with scratch_scope(spark):
+            work()
         finished.append(name)
         save(ended=False)
 

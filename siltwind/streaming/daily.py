@@ -26,7 +26,7 @@ def roll_up_days(readings: DataFrame, folder: str, every: str | None = None) ->
 def score_days(
     readings: DataFrame, model_folder: str, folder: str, every: str | None = None
 ) -> StreamRun:
-    """Rescore with a saved model the days that each batch changes. Outputs: ``scores``, ``daily``."""
+    """Rescore each batch's days with a saved model. Outputs: ``scores`` and ``daily``."""
     spark = readings.sparkSession
     model = load_model(spark, model_folder)
     daily = KeyedTable(spark, f"{folder}/daily", DAILY_TOTALS, STATION_DAY)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from siltwind.storage import files
+from siltwind.storage.scratch import scratch_scope
 
 
 @dataclass(frozen=True)
@@ -43,6 +44,11 @@ def start(
         raise files.MissingInputError(
             f"{folder} holds batches but no checkpoint; a new stream needs a new folder"
         )
+
+    def apply_and_tidy(rows: DataFrame, batch: int) -> None:
+        with scratch_scope(spark):
+            apply(rows, batch)
+
     writer = stream.writeStream.option("checkpointLocation", checkpoint)
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return StreamRun(writer.trigger(**trigger).foreachBatch(apply).start(), outputs)
+    return StreamRun(writer.trigger(**trigger).foreachBatch(apply_and_tidy).start(), outputs)

@@ -11,7 +11,16 @@ from siltwind.session import build_session
 from siltwind.storage.lake import Lake
 from tests.support import data_folder, land_file
 
-NEVER_NULL = {"station_id", "matriz", "parametro", "page", "fetched_at", "start_ts", "end_ts"}
+NEVER_NULL = {
+    "station_id",
+    "matriz",
+    "parametro",
+    "page",
+    "fetched_at",
+    "start_ts",
+    "end_ts",
+    "model_archive.fecha",
+}
 
 
 @pytest.fixture(scope="session")
@@ -51,7 +60,7 @@ def medium_data():
 
 @pytest.fixture(scope="session")
 def troubled_data(tmp_path_factory, small_data):
-    """The small tables made worse: nulls, NaN, infinity, and one row's copies as a third of each."""
+    """The small tables with made-up faults: nulls, NaN, infinity, and a third of rows as copies."""
     folder, chance = tmp_path_factory.mktemp("troubled"), random.Random(1)
     for name, schema in INPUT_TABLES.items():
         rows, key = pq.read_table(f"{small_data}/{name}.parquet").to_pylist(), schema.names[0]
@@ -61,7 +70,7 @@ def troubled_data(tmp_path_factory, small_data):
         for row in rows:
             luck = random.Random(row[key])
             for field in schema.fields[1:]:
-                promised = field.name in NEVER_NULL or (name, field.name) == ("model_archive", "fecha")
+                promised = NEVER_NULL & {field.name, f"{name}.{field.name}"}
                 if not promised and luck.random() < 0.03:
                     odd = [None, math.nan, math.inf] if field.dataType == DOUBLE else [None]
                     row[field.name] = luck.choice(odd[:2] if field.name == "valor" else odd)

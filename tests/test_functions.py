@@ -32,7 +32,8 @@ def test_halves_go_away_from_zero(spark):
 
 
 def test_the_limit_itself_is_an_exceedance_and_a_missing_value_is_not(spark):
-    check(spark, lambda _: exceedance_label(), "double", {149.99: 0, 150.0: 1, None: 0, math.nan: 0})
+    expected = {149.99: 0, 150.0: 1, None: 0, math.nan: 0}
+    check(spark, lambda _: exceedance_label(), "double", expected)
 
 
 def test_iso_dates_must_be_real_and_exact(spark):

@@ -1,4 +1,4 @@
-"""What ingest jobs leave in the lake. The replies here, broken or not, are made up for the tests."""
+"""What ingest jobs leave in the lake. The replies, broken or not, are made up for the tests."""
 
 import json
 import logging
@@ -11,6 +11,7 @@ from siltwind.jobs.samples import adopt_samples, clean_samples, land_lab_replies
 from siltwind.plans.model_input_sql import LABELLED_SAMPLES
 from siltwind.plans.shared_sql import HAS_ALL_MEASURES, MEASURES
 from siltwind.sources.inputs import read_table
+from siltwind.sources.services import fetch_lab_replies
 from tests.support import assert_same_table, input_table, run_sql, values
 
 
@@ -45,6 +46,19 @@ def test_landing_keeps_the_newest_readable_reply_unchanged(spark, lake):
     ]
 
 
+def test_fetched_pages_can_be_landed_and_cleaned(spark, lake):
+    def fetch(station_id, matrix, parameter, page):
+        found = {"id": 10 * station_id + page, "representar_valor": parameter}
+        body = json.dumps({"results": [found | {"limite_deteccion": False}]})
+        return body if page <= station_id else None
+
+    stations = input_table(spark, "weather_stations", [{"station_id": n} for n in range(3)])
+    replies = fetch_lab_replies(stations, fetch)
+    assert values(land_lab_replies(lake, replies), "station_id", "page") == [(1, 1), (2, 1), (2, 2)]
+    samples = clean_samples(lake, replies)
+    assert values(samples, "sample_id", "valor") == [(11, 308), (21, 308), (22, 308)]
+
+
 def test_cleaning_settles_versions_before_it_drops_flags(spark, lake, caplog):
     rows = [
         reply(1, 2, [result(1, 10, flagged=True), result(2, 20), result(2, "21"), result(None, 1)]),
@@ -84,7 +98,8 @@ def test_history_stops_at_the_cutoff_and_quarantines_with_reasons(spark, lake):
     body = json.dumps({name: dict(enumerate(cells)) for name, cells in columns.items()})
     rows = [{"document_id": 1, "station_id": 1, "body": body}, {"document_id": 2, "station_id": 1}]
     for _ in range(2):
-        stored = clean_history(lake, input_table(spark, "history_documents", rows), date(2020, 1, 2))
+        documents = input_table(spark, "history_documents", rows)
+        stored = clean_history(lake, documents, cutoff=date(2020, 1, 2))
     assert values(stored, "origin_row", "date_time", "wind_speed_avg") == [
         (0, datetime(2020, 1, 1, 23, 59), 12),
         (1, datetime(2020, 1, 1), 12),
@@ -99,10 +114,11 @@ def test_history_stops_at_the_cutoff_and_quarantines_with_reasons(spark, lake):
 
 def test_exports_quarantine_only_data_lines(spark, lake):
     body = "\tTemp\nDate\tTime\tOut\n1/1/99\t1:00 p\t2\n\nDate\tTime\tOut\n---\t1:00 p\n1/1/99\t1:"
-    exports = input_table(spark, "history_exports", [{"export_id": 1, "station_id": 1, "body": body}])
+    exports = input_table(spark, "history_exports", [{"export_id": 1, "body": body}])
     assert values(clean_exports(lake, exports), "date_time") == [(datetime(1999, 1, 1, 13),)]
     rejects = lake.quarantine("history_exports").read()
-    assert values(rejects, "origin_row", "reason") == [(6, "unreadable_date"), (7, "unreadable_time")]
+    reasons = dict(values(rejects, "origin_row", "reason"))
+    assert reasons == {6: "unreadable_date", 7: "unreadable_time"}
 
 
 def test_repair_keeps_every_row_somewhere_and_leaves_nothing_to_repair(spark, lake, troubled_data):
@@ -127,7 +143,8 @@ def test_model_input_files_are_in_date_order(spark, lake, medium_data, tmp_path)
 
 def test_training_sets_hold_the_complete_samples(spark, lake, troubled_data, caplog):
     caplog.set_level(logging.INFO, "siltwind")
-    tables = (read_table(spark, troubled_data, name) for name in ("dust_samples", "weather_readings"))
+    names = ("dust_samples", "weather_readings")
+    tables = (read_table(spark, troubled_data, name) for name in names)
     sets = build_training_sets(lake, *tables)
     sql = f"SELECT sample_id, {MEASURES}, label FROM ({LABELLED_SAMPLES}) WHERE {HAS_ALL_MEASURES}"
     assert_same_table(sets.drop("split"), run_sql(sql, troubled_data))

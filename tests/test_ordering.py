@@ -84,7 +84,8 @@ def test_no_signal_takes_the_previous_real_cell_even_if_that_is_null(spark):
 
 def test_no_signal_can_stay_missing(spark):
     typed = no_signal_as_null(logger_cells(spark, ["5", "---", " ---"]))
-    assert values(typed, "line", "hum_out", "n_sentinels") == [(0, 5, 0), (1, None, 5), (2, None, 0)]
+    expected = [(0, 5, 0), (1, None, 5), (2, None, 0)]
+    assert values(typed, "line", "hum_out", "n_sentinels") == expected
 
 
 def test_runs_of_no_signal_cross_downloads_and_end_at_any_other_cell(spark):

@@ -50,6 +50,7 @@ SQL_OF_PLAN = {
     readings.filled_readings: readings_sql.FILLED_READINGS,
     readings.numbered_readings: readings_sql.NUMBERED_READINGS,
     readings.earliest_readings: readings_sql.EARLIEST_READINGS,
+    readings.reading_days: readings_sql.READING_DAYS,
     readings.reading_gaps: readings_sql.READING_GAPS,
     readings.repair_double_loads: readings_sql.DOUBLE_LOADS,
     model_input.labelled_samples: model_input_sql.LABELLED_SAMPLES,
@@ -70,6 +71,7 @@ SQL_OF_PLAN = {
     exploration.site_trends_from_raw: exploration_sql.SITE_TRENDS_FROM_RAW,
     exploration.feature_histograms: exploration_sql.FEATURE_HISTOGRAMS,
     exploration.feature_pair_grids: exploration_sql.FEATURE_PAIR_GRIDS,
+    exploration.site_pair_grids: exploration_sql.SITE_PAIR_GRIDS,
     modelling.tree_rules: modelling_sql.TREE_RULES,
     modelling.feature_roc_areas: modelling_sql.FEATURE_ROC_AREAS,
     modelling.gust_thresholds: modelling_sql.GUST_THRESHOLDS,

@@ -76,7 +76,8 @@ def test_sorting_replies_stores_both_kinds(lake, inputs):
 
 
 def test_a_live_source_is_asked_once_per_window(spark, lake):
-    stations = [{"station_id": 1}, {"station_id": 2}, {"station_id": 3, "first_day": date(1970, 1, 5)}]
+    first_days = {1: None, 2: None, 3: date(1970, 1, 5)}
+    stations = [{"station_id": number, "first_day": day} for number, day in first_days.items()]
     readings = [{"station_id": 1, "date_time": datetime(1970, 1, 2, 15)}]
     calls = spark.sparkContext.accumulator(0)
 

@@ -8,7 +8,7 @@ import pytest
 
 from siltwind.jobs.database import query_daily_join, refresh_tables
 from siltwind.sources.database import Database
-from siltwind.sources.history_documents import parse_documents
+from siltwind.sources.history_documents import parse_documents, parse_series
 from siltwind.sources.history_exports import parse_exports
 from siltwind.sources.inputs import read_feed_files, read_table, stream_table
 from siltwind.sources.lab_replies import parse_results
@@ -20,7 +20,7 @@ from tests.support import input_table, values
 
 def feed(spark, name, bodies):
     ids = ("payload_id", "document_id", "export_id")
-    rows = (dict.fromkeys(ids, n) | {"station_id": 1, "body": body} for n, body in enumerate(bodies))
+    rows = (dict.fromkeys(ids, number) | {"body": body} for number, body in enumerate(bodies))
     return input_table(spark, name, rows)
 
 
@@ -69,7 +69,7 @@ def test_lab_results_are_typed_field_by_field(spark):
         {"id": 3, "muestra": "lost", "representar_valor": 7.25, "limite_deteccion": "false"},
         {"ID": 4},
     ]
-    bodies = [json.dumps({"results": results}, indent=1), '{"results": []}', '{"detail": "no"}', "{"]
+    bodies = [json.dumps({"results": results}, indent=1), '{"results": []}', '{"code": 1}', "{"]
     parsed = parse_results(feed(spark, "lab_payloads", bodies))
     assert values(usable(parsed), "sample_id", "valor", "fecha", "sitio", "limite_deteccion") == [
         (1, 150.0, date(2022, 11, 10), 'Peña "A" ', False),
@@ -110,6 +110,11 @@ def test_a_long_document_is_read_whole_in_the_wanted_columns(spark):
     assert rows.where("gust = CAST(row_index AS STRING)").count() == 100_000
 
 
+def test_a_bare_column_reads_as_rows(spark):
+    rows = usable(parse_series(feed(spark, "history_documents", ['{"7": 1, "3": 0}']), "target"))
+    assert values(rows, "row_index", "target") == [(3, "0"), (7, "1")]
+
+
 def test_exports_follow_their_own_headers(spark):
     first = "\tWind\r\nSpeed\tDate\tSpeed\tOut\r\n1\t2/1/08\t3\t ---\r\n\r\n\tWind\r\n"
     first += "Speed\tDate\tSpeed\tOut\r\n\t31/2/08\r\n4\t3/1"

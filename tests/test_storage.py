@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from siltwind.schemas import BIGINT, DATE, TIMESTAMP, record
 from siltwind.sources.database import Database
 from siltwind.storage.batches import KeyedTable
-from siltwind.storage.files import MissingInputError
+from siltwind.storage.files import MissingInputError, exists
 from siltwind.storage.progress import resumable_run
-from siltwind.storage.scratch import materialize, shared_folder
+from siltwind.storage.scratch import materialize, scratch_scope, shared_folder
 from siltwind.storage.tables import ReadingsTable, Table, small_table
 from tests.support import values
 
@@ -61,7 +61,8 @@ def test_merges_add_up_across_snapshots_and_replays(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path / "table"), COUNTS, ("key",), snapshot_every=3)
     assert values(table.read()) == []
     expected = {}
-    for batch, change in enumerate([{1: 1, 20: 1}, {20: 2, 3: 1}, {}, {3: 4}, {1: 8}, {1: 1, 4: 1}]):
+    changes = [{1: 1, 20: 1}, {20: 2, 3: 1}, {}, {3: 4}, {1: 8}, {1: 1, 4: 1}]
+    for batch, change in enumerate(changes):
         for _ in range(2):
             table.merge(batch, counts(spark, change), add_up)
         expected |= {key: expected.get(key, 0) + n for key, n in change.items()}
@@ -88,6 +89,15 @@ def test_scratch_tables_lie_in_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    outer = materialize(spark.range(3), "outer")
+    with scratch_scope(spark):
+        (file,) = materialize(outer.coalesce(1), "inner").inputFiles()
+        assert exists(spark, file)
+    assert not exists(spark, file)
+    assert outer.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 @pytest.mark.parametrize("needs_sharing", [shared_folder, Database.from_session])
 def test_a_cluster_gets_nothing_that_only_one_machine_sees(master, needs_sharing):
