@@ -1,5 +1,8 @@
 """Strict JSON parsing that never fails a run and loses no more of a body than is wrong."""
 
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,6 +22,11 @@ NEXT_NUMBER = (
 )
 
 
+def constant_array(values: Sequence[float], element: T.DataType) -> Column:
+    """An array of numbers as a single literal, where ``F.lit`` would build one per element."""
+    return F.from_json(F.lit(json.dumps(values)), T.ArrayType(element))
+
+
 def quote_numbers(body: Column) -> Column:
     """Put JSON numbers in quotes, so that ``12.50`` is read as written and not as ``12.5``."""
     return F.regexp_replace(body, NEXT_NUMBER, '$1"$2"')

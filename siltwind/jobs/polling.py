@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from siltwind.functions.times import on_days
 from siltwind.jobs.screening import quarantine, screened_readings
 from siltwind.operators import polling
-from siltwind.operators.daily import daily_weather, with_day
+from siltwind.operators.daily import daily_weather, day_span, with_day
 from siltwind.operators.partitioning import look_up
 from siltwind.operators.readings import reading_days, with_origin
 from siltwind.schemas import MEASURES, STATION_DAY, STATION_TIME
@@ -26,8 +26,9 @@ def fetch_station_replies(
 
     Returns one row per window, with a ``status`` of ``fetched`` or ``missing``.
     """
-    outstanding = polling.daily_windows(polling.with_start_day(stations, readings), as_of)
-    windows = materialize(outstanding.select(*WINDOW_KEYS, "end_ts"), "windows")
+    starts = polling.with_start_day(stations, polling.last_times(readings))
+    outstanding = polling.daily_windows(starts, as_of).select(*WINDOW_KEYS, "end_ts")
+    windows = materialize(outstanding, "windows")
     landed = lake.raw_station_replies.replace(source(windows))
     status = F.when(F.col("payload_id").isNull(), "missing").otherwise("fetched")
     return windows.join(landed.drop("end_ts"), list(WINDOW_KEYS), "left").select(
@@ -54,33 +55,23 @@ def sort_station_replies(lake: Lake, replies: DataFrame) -> DataFrame:
 
 def append_all_readings(lake: Lake, replies: DataFrame) -> DataFrame:
     """Append every reading of every reply, repeats included, and return the whole table."""
-    lake.readings.append(_as_table_rows(polling.as_stored(screened_readings(lake, replies))))
+    _append(lake, _as_table_rows(polling.as_stored(screened_readings(lake, replies))))
     return lake.readings.read()
 
 
 def update_weather(lake: Lake, stations: DataFrame, replies: DataFrame, as_of: date) -> DataFrame:
     """Append each station's readings from its last stored day to the day before ``as_of``.
 
-    No station and time is loaded twice. An append that stops half-way moves stations' last days
-    past readings that it did not write, so the start days stay on record until it has finished,
-    and the next run goes back to them. Returns the readings that this run appended.
+    No station and time is loaded twice. Stations' last times are kept on record, so only the first
+    update scans the whole table. They advance after the append, so that a run that stopped half-way
+    is redone from the same days. Returns the readings that this run appended.
     """
-    polls = lake.open_polls
-    batch = polls.next_batch()
-    earliest = (
-        polling.with_start_day(stations, lake.readings.read())
-        .select("station_id", "start_day")
-        .unionByName(polls.read_batch(batch - 1))
-        .groupBy("station_id")
-        .agg(F.min("start_day").alias("start_day"))
-    )
-    starts = polls.write(batch, earliest)
-
+    if not lake.last_times.batches():
+        lake.last_times.write(0, polling.last_times(lake.readings.read()))
+    starts = polling.with_start_day(stations, lake.last_times.read_last_batch())
     polled = screened_readings(lake, polling.replies_in_gap(replies, starts, as_of))
-    stored = lake.readings.read_days(*polling.day_span(polled))
-    new = _new_readings(polled, stored)
-    lake.readings.append(new)
-    polls.write(batch + 1, starts.limit(0))
+    new = _new_readings(polled, lake.readings.read_days(*day_span(polled)))
+    _append(lake, new)
     return new
 
 
@@ -101,7 +92,7 @@ def refresh_daily_weather(lake: Lake, stored: DataFrame, replies: DataFrame) ->
     known = (
         stored.select(*columns)
         .unionByName(lake.late_readings.read_or_empty().select(*columns))
-        .where(on_days(F.col("date_time"), *polling.day_span(polled)))
+        .where(on_days(F.col("date_time"), *day_span(polled)))
     )
     new = _new_readings(polled, known)
     of_touched_days = look_up(with_day(known), reading_days(new), STATION_DAY, "left_semi")
@@ -122,3 +113,11 @@ def _new_readings(polled: DataFrame, stored: DataFrame) -> DataFrame:
 
 def _as_table_rows(polled: DataFrame) -> DataFrame:
     return with_origin(polled, "api", *station_replies.ORIGIN)
+
+
+def _append(lake: Lake, readings: DataFrame) -> None:
+    """Append to the readings table, and then advance its last times if they are on record."""
+    lake.readings.append(readings)
+    if lake.last_times.batches():
+        times = lake.last_times.read_last_batch().unionByName(readings.select(*STATION_TIME))
+        lake.last_times.write(lake.last_times.next_batch(), polling.last_times(times))

@@ -10,25 +10,22 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siltwind.ml.regions import Regions, squared_distance
+from siltwind.functions.json_text import constant_array
+from siltwind.ml.regions import Boxes, Regions, nearest_points
 from siltwind.operators.partitioning import for_heavy_groups, task_count
 from siltwind.operators.versions import first_per_key
 from siltwind.schemas import BIGINT, DOUBLE, INT, MEASURES, record
 from siltwind.storage.scratch import materialize
 
-# The most candidates, and the most queries, that are to meet in one group.
+# About the most candidates, and the most queries, that meet in one group.
 GROUP_ROWS = 200_000
+FEWEST_REGION_POINTS = 500
 MAX_REGIONS = 16_384
 POINTS_DRAWN_PER_REGION = 64
 
-# Within a group: candidates per block of distances, and queries per step.
-BLOCK_POINTS = 64
-STEP_QUERIES = 20_000
-
-NO_NEIGHBOR = np.iinfo(np.int64).max
 MATCH = {"squared": DOUBLE, "neighbor_id": BIGINT, "prediction": INT}
 
 
@@ -51,147 +48,115 @@ def nearest_neighbor(
         slack: above 1, fewer regions are visited, and every distance is at most that many times
             the true nearest distance.
     """
-    keys = [name for name in queries.columns if name not in MEASURES]
-    distinct = candidates.groupBy(*by, *MEASURES).agg(
+    points = candidates.groupBy(*by, *MEASURES).agg(
         F.min("sample_id").alias("neighbor_id"), F.min_by("label", "sample_id").alias("prediction")
     )
-    regions, points, n_points = _partition(materialize(distinct, "candidates"), group_rows)
+    points = materialize(points, "candidates")
+    regions = _choose_regions(points, group_rows)
+    points = _with_region(points, regions)
+    extents = _extents(points)
+    lows, highs = _matrix(extents, "low_"), _matrix(extents, "high_")
+    boxes = Boxes(regions, extents["region"].to_numpy(), lows, highs)
+    shards = _parts_of_region(extents, regions, group_rows)
 
     def match(asked: DataFrame) -> DataFrame:
-        return _match_in_regions(asked, points, n_points, by, keys, slack, group_rows)
+        lanes = _parts_of_region(asked.groupBy("region").count().toArrow(), regions, group_rows)
+        return _match_in_regions(asked, lanes, points, shards, by, slack)
 
     def onward(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, region = regions.within(_matrix(batch), batch["squared"].to_numpy() / slack**2)
-            away = region != batch["region"].to_numpy()[rows]
+            reach = batch["squared"].to_numpy() / slack**2
+            rows, region = boxes.others_within(_matrix(batch), reach)
             place = batch.schema.get_field_index("region")
-            yield batch.take(rows[away]).set_column(place, "region", pa.array(region[away]))
+            yield batch.take(rows).set_column(place, "region", pa.array(region, pa.int32()))
 
     unmatched = _with_region(queries, regions).withColumn("squared", F.lit(math.inf))
     at_home = materialize(match(unmatched), "first-matches")
     visits = materialize(at_home.mapInArrow(onward, at_home.schema), "visits")
+    keys = [name for name in queries.columns if name not in MEASURES]
     matches = at_home.unionByName(match(visits)).select(*keys, *MATCH)
-    found = F.col("squared") < math.inf
+    distance = F.when(F.col("neighbor_id").isNotNull(), F.sqrt("squared"))
     return first_per_key(matches, keys, ["squared", "neighbor_id"]).select(
-        *keys,
-        F.when(found, F.col("neighbor_id")).alias("neighbor_id"),
-        F.when(found, F.sqrt("squared")).alias("distance"),
-        F.when(found, F.col("prediction")).alias("prediction"),
+        *keys, "neighbor_id", distance.alias("distance"), "prediction"
     )
 
 
-def _partition(points: DataFrame, group_rows: int) -> tuple[Regions, DataFrame, dict[int, int]]:
-    """The regions, the points with their ``region``, and the number of points in each region.
-
-    The cuts come from a few drawn points per region; the boxes and counts come from all points.
-    """
+def _choose_regions(points: DataFrame, group_rows: int) -> Regions:
+    """Cut by a few drawn points per region. The cuts even out the work and sway no exact result."""
     n_points = points.count()
-    wanted = min(task_count(points.sparkSession, n_points, 500, group_rows), MAX_REGIONS)
-    drawn = points.sample(min(1.0, wanted * POINTS_DRAWN_PER_REGION / max(n_points, 1)), seed=0)
-    regions = Regions(_matrix(drawn.select(*MEASURES).toArrow()), wanted)
-    placed = _with_region(points, regions)
-    boxes = (
-        placed.groupBy("region")
-        .agg(
-            F.count("*").alias("count"),
-            *(F.min(name).alias(f"low_{name}") for name in MEASURES),
-            *(F.max(name).alias(f"high_{name}") for name in MEASURES),
-        )
-        .toArrow()
-    )
-    regions.enclose(boxes["region"].to_numpy(), _matrix(boxes, "low_"), _matrix(boxes, "high_"))
-    return regions, placed, dict(zip(boxes["region"].to_pylist(), boxes["count"].to_pylist()))
+    wanted = task_count(points.sparkSession, n_points, FEWEST_REGION_POINTS, group_rows)
+    wanted = min(wanted, MAX_REGIONS)
+    # Drawing by hash makes the cuts, and with them approximate answers, the same in every run.
+    chance = F.xxhash64("neighbor_id") / 2.0**64 + 0.5
+    drawn = points.where(chance * n_points <= wanted * POINTS_DRAWN_PER_REGION).toArrow()
+    return Regions(_matrix(drawn.sort_by("neighbor_id")), wanted)
 
 
 def _with_region(rows: DataFrame, regions: Regions) -> DataFrame:
-    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.append_column("region", pa.array(regions.locate(_matrix(batch))))
+    """Add ``region`` by following the cuts, with one projection per level."""
+    point, region = F.array(*(F.col(name).cast("double") for name in MEASURES)), F.col("region")
+    rows = rows.withColumn("region", F.lit(0))
+    for level in range(regions.depth):
+        nodes = slice(2**level, 2 ** (level + 1))
+        axis = F.get(constant_array(regions.axis[nodes].tolist(), INT), region)
+        cut = F.get(constant_array(regions.cut[nodes].tolist(), DOUBLE), region)
+        beyond = F.when(F.get(point, axis) > cut, 1).otherwise(0)
+        rows = rows.withColumn("region", 2 * region + beyond)
+    return rows
+
 
-    return rows.mapInArrow(locate, record(*rows.schema, region=BIGINT))
+def _extents(points: DataFrame) -> pa.Table:
+    """One row per region: its number of points and their range in each measure."""
+    lows = (F.min(name).alias(f"low_{name}") for name in MEASURES)
+    highs = (F.max(name).alias(f"high_{name}") for name in MEASURES)
+    return points.groupBy("region").agg(F.count("*").alias("count"), *lows, *highs).toArrow()
+
+
+def _parts_of_region(counts: pa.Table, regions: Regions, group_rows: int) -> Column:
+    """Into how many parts the rows of a row's region must be dealt to fit into groups."""
+    parts = np.ones(regions.count, np.int64)
+    parts[counts["region"].to_numpy()] = np.ceil(counts["count"].to_numpy() / group_rows)
+    return F.get(constant_array(parts.tolist(), INT), F.col("region"))
 
 
 def _match_in_regions(
     asked: DataFrame,
+    lanes: Column,
     points: DataFrame,
-    n_points: dict[int, int],
+    shards: Column,
     by: Sequence[str],
-    keys: Sequence[str],
     slack: float,
-    group_rows: int,
 ) -> DataFrame:
     """Each query's best match among the points of the region that it is addressed to.
 
-    A region with too many queries deals them into lanes, and one with too many points deals those
-    into shards. Every lane meets every shard, so no group outgrows a task and no pair is missed.
+    A crowded region deals its queries into lanes and its points into shards. Every lane meets every
+    shard, so no group outgrows a task and no candidate is missed.
     """
-    n_asked = dict(asked.groupBy("region").count().collect())
-
-    def parts(sizes: dict[int, int]):
-        crowded = {key: math.ceil(n / group_rows) for key, n in sizes.items() if n > group_rows}
-        pairs = ", ".join(f"{region}L, {count}" for region, count in {-1: 1, **crowded}.items())
-        return F.coalesce(F.try_element_at(F.expr(f"map({pairs})"), "region"), F.lit(1))
-
-    def dealt(rows: DataFrame, ids: Sequence[str], one_of: str, all_of: str):
-        counts = {"lane": parts(n_asked), "shard": parts(n_points)}
-        rows = rows.withColumn(one_of, F.pmod(F.xxhash64(*ids), counts[one_of]).cast("int"))
-        rows = rows.withColumn(all_of, F.explode(F.sequence(F.lit(0), counts[all_of] - 1)))
-        return for_heavy_groups(rows, [*by, "region", "lane", "shard"])
-
-    kept = [asked.schema[name] for name in (*keys, *MEASURES, "region")]
-    names = [field.name for field in kept]
+    kept = {field.name: field.dataType for field in asked.schema if field.name not in MATCH}
 
     def search(queries: pa.Table, candidates: pa.Table) -> pa.Table:
-        matched = _nearest_in_group(queries, candidates.sort_by("neighbor_id"), slack)
-        return pa.table({name: queries[name] for name in names} | dict(zip(MATCH, matched)))
-
+        candidates, known = candidates.sort_by("neighbor_id"), queries["squared"].to_numpy()
+        squared, row = nearest_points(_matrix(queries), _matrix(candidates), known, slack)
+        found = candidates.take(pa.array(row, mask=row == len(candidates)))
+        matched = dict(zip(MATCH, (squared, found["neighbor_id"], found["prediction"])))
+        return pa.table({name: queries[name] for name in kept} | matched)
+
+    asked = asked.withColumn("lane", _one_of(lanes, kept)).withColumn("shard", _each_of(shards))
+    points = points.withColumn("shard", _one_of(shards, ["neighbor_id"]))
+    groups = [*by, "region", "lane", "shard"]
     return (
-        dealt(asked, keys, one_of="lane", all_of="shard")
-        .cogroup(dealt(points, ["neighbor_id"], one_of="shard", all_of="lane"))
-        .applyInArrow(search, record(**{field.name: field.dataType for field in kept}, **MATCH))
+        for_heavy_groups(asked, groups)
+        .cogroup(for_heavy_groups(points.withColumn("lane", _each_of(lanes)), groups))
+        .applyInArrow(search, record(**kept, **MATCH))
     )
 
 
-def _nearest_in_group(
-    queries: pa.Table, candidates: pa.Table, slack: float
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each query's squared distance, neighbour and label, by the same two visits on small blocks.
+def _one_of(n_parts: Column, ids: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*ids), n_parts).cast("int")
 
-    Candidates must be sorted by id. Blocks beyond a query's earlier match are not looked at.
-    """
-    points, targets = _matrix(candidates), _matrix(queries)
-    best, choice = np.full(len(targets), np.inf), np.full(len(targets), len(points))
-    if len(points) and len(targets):
-        blocks = Regions(points, len(points) / BLOCK_POINTS)
-        block_of = blocks.locate(points)
-        blocks.enclose(block_of, points, points)
-        members = dict(_grouped(np.arange(len(points)), block_of))
-
-        def visit(rows: np.ndarray, visited: np.ndarray) -> None:
-            for block, row in _grouped(rows, visited):
-                if block in members:
-                    squared = squared_distance(targets[row, None], points[members[block]])
-                    least, found = squared.min(axis=1), members[block][squared.argmin(axis=1)]
-                    wins = (least < best[row]) | ((least == best[row]) & (found < choice[row]))
-                    best[row[wins]], choice[row[wins]] = least[wins], found[wins]
-
-        earlier = queries["squared"].to_numpy()
-        for step in np.array_split(np.arange(len(targets)), math.ceil(len(targets) / STEP_QUERIES)):
-            home = blocks.locate(targets[step])
-            visit(step, home)
-            reach = np.minimum(best[step], earlier[step]) / slack**2
-            rows, near = blocks.within(targets[step], reach)
-            away = near != home[rows]
-            visit(step[rows[away]], near[away])
-    ids = np.append(candidates["neighbor_id"].to_numpy(), NO_NEIGHBOR)
-    labels = np.append(candidates["prediction"].to_numpy(), 0).astype(np.int32)
-    return best, ids[choice], labels[choice]
-
-
-def _grouped(values: np.ndarray, groups: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    order = groups.argsort(kind="stable")
-    names, starts = np.unique(groups[order], return_index=True)
-    return zip(names.tolist(), np.split(values[order], starts[1:]))
+
+def _each_of(n_parts: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), n_parts - 1))
 
 
 def _matrix(rows: pa.Table | pa.RecordBatch, prefix: str = "") -> np.ndarray:

@@ -1,9 +1,13 @@
-"""A k-d partition of feature space, used to route rows between tasks and within one."""
+"""A k-d partition of feature space. It routes rows between tasks, and narrows the search in one."""
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 
+BLOCK_POINTS = 64
+STEP_QUERIES = 20_000
+
 
 class Regions:
     """Cuts space into ``count`` regions that hold about equally many of the given points.
@@ -14,8 +18,7 @@ class Regions:
     def __init__(self, points: np.ndarray, at_least: float):
         self.depth = math.ceil(math.log2(max(at_least, 1)))
         self.count = 2**self.depth
-        self.axis = np.zeros(self.count, np.int64)
-        self.cut = np.full(self.count, np.inf)
+        self.axis, self.cut = np.zeros(self.count, np.int64), np.zeros(self.count)
         members = {1: points}
         for node in range(1, self.count):
             own = members.pop(node)
@@ -34,29 +37,72 @@ class Regions:
             node = 2 * node + (points[rows, self.axis[node]] > self.cut[node])
         return node - self.count
 
-    def enclose(self, region: np.ndarray, low: np.ndarray, high: np.ndarray) -> None:
-        """Record boxes that together cover all candidates, each with the region that it lies in."""
-        self.low = np.full((2 * self.count, low.shape[1]), np.inf)
+
+class Boxes:
+    """The bounding box of the points in each region, and of those under each cut."""
+
+    def __init__(self, regions: Regions, region: np.ndarray, low: np.ndarray, high: np.ndarray):
+        self.regions = regions
+        self.low = np.full((2 * regions.count, low.shape[1]), np.inf)
         self.high = -self.low
-        np.minimum.at(self.low, region + self.count, low)
-        np.maximum.at(self.high, region + self.count, high)
-        for level in reversed(range(self.depth)):
+        np.minimum.at(self.low, region + regions.count, low)
+        np.maximum.at(self.high, region + regions.count, high)
+        for level in reversed(range(regions.depth)):
             node = np.arange(2**level, 2 ** (level + 1))
             self.low[node] = np.minimum(self.low[2 * node], self.low[2 * node + 1])
             self.high[node] = np.maximum(self.high[2 * node], self.high[2 * node + 1])
 
-    def within(self, points: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a point's row and a region whose box is within that squared distance of it."""
+    def others_within(self, points: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a point's row and a region, not its own, within that squared distance of it."""
         rows, node = np.arange(len(points)), np.ones(len(points), np.int64)
-        for _ in range(self.depth):
+        for _ in range(self.regions.depth):
             rows, node = np.tile(rows, 2), np.concatenate([2 * node, 2 * node + 1])
             low, high, own = self.low[node], self.high[node], points[rows]
             gap = squared_distance(own, np.minimum(np.maximum(own, low), high))
             near = (gap <= reach[rows]) & (low[:, 0] <= high[:, 0])
             rows, node = rows[near], node[near]
-        return rows, node - self.count
+        region = node - self.regions.count
+        away = region != self.regions.locate(points)[rows]
+        return rows[away], region[away]
 
 
 def squared_distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Summed axis by axis in a fixed order, so that equal distances come out exactly equal."""
     return sum((a[..., axis] - b[..., axis]) ** 2 for axis in range(a.shape[-1]))
+
+
+def nearest_points(
+    queries: np.ndarray, points: np.ndarray, known: np.ndarray, slack: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each query's squared distance to its nearest point, and the first such point's row.
+
+    Points that cannot beat a ``known`` squared distance by ``slack`` may go unseen. A query that
+    sees none gets infinity and the row after the last.
+    """
+    blocks = Regions(points, len(points) / BLOCK_POINTS)
+    block_of = blocks.locate(points)
+    boxes = Boxes(blocks, block_of, points, points)
+    members = dict(_grouped(np.arange(len(points)), block_of))
+    best, choice = np.full(len(queries), np.inf), np.full(len(queries), len(points))
+
+    def visit(rows: np.ndarray, visited: np.ndarray) -> None:
+        for block, row in _grouped(rows, visited):
+            if block in members:
+                squared = squared_distance(queries[row, None], points[members[block]])
+                least, found = squared.min(axis=1), members[block][squared.argmin(axis=1)]
+                wins = (least < best[row]) | ((least == best[row]) & (found < choice[row]))
+                best[row[wins]], choice[row[wins]] = least[wins], found[wins]
+
+    for start in range(0, len(queries), STEP_QUERIES):
+        step = np.arange(start, min(start + STEP_QUERIES, len(queries)))
+        visit(step, blocks.locate(queries[step]))
+        reach = np.minimum(best[step], known[step]) / slack**2
+        rows, near = boxes.others_within(queries[step], reach)
+        visit(step[rows], near)
+    return best, choice
+
+
+def _grouped(values: np.ndarray, groups: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    order = groups.argsort(kind="stable")
+    names, starts = np.unique(groups[order], return_index=True)
+    return zip(names.tolist(), np.split(values[order], starts[1:]))

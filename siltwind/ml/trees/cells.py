@@ -6,14 +6,15 @@ hundreds of models scans the rows only to count them.
 """
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siltwind.ml.trees.nodes import BIN_BITS, MAX_BINS
-from siltwind.operators.ordering import with_preceding
 from siltwind.schemas import MEASURES
 from siltwind.storage.scratch import materialize
 
+LEADING_BITS = 11
+
 BIN_COLUMNS = [f"{name}_bin" for name in MEASURES]
 COUNTS = ("n_train", "n_train_positive", "n_test", "n_test_positive")
 
@@ -21,24 +22,28 @@ COUNTS = ("n_train", "n_train_positive", "n_test", "n_test_positive")
 def quantile_grid(rows: DataFrame, n_bins: int) -> Bucketizer:
     """Cut each feature into at most ``n_bins`` bins of about equally many rows.
 
-    Edges lie midway between neighbouring values. They come from exact ranks rather than a sketch,
-    so the same rows give the same grid, and the same models, however they are partitioned.
+    Edges lie midway between neighbouring values. They come from counts of values that agree in
+    their leading binary digits, of which there are only so many however large the table. Unlike a
+    sketch, this gives the same grid, and so the same models, however the rows are partitioned.
     """
     if not 2 <= n_bins <= MAX_BINS:
         raise ValueError(f"a grid takes 2 to {MAX_BINS} bins, not {n_bins}")
-    values = rows.unpivot([], list(MEASURES), "feature", "value")
-    counts = materialize(values.groupBy("feature", "value").count(), "value-counts")
-    ranked = with_preceding(
-        counts,
-        ["value"],
-        by=["feature"],
-        totals={"below": F.col("count")},
-        latest={"previous": F.col("value")},
-    )
-    quantile = F.floor((F.col("below") + F.col("count") / 2) * n_bins / max(rows.count(), 1))
+    value, feature = F.col("value"), Window.partitionBy("feature")
+    exponent = F.floor(F.log2(F.abs(value)))
+    leading_digits = F.floor(value / F.pow(2, exponent) * 2**LEADING_BITS)
+    middle_rank = F.sum("n").over(feature.orderBy("low")) - F.col("n") / 2
     edges = (
-        ranked.groupBy("feature", quantile)
-        .agg(F.min_by((F.col("previous") + F.col("value")) / 2, "value").alias("edge"))
+        rows.unpivot([], list(MEASURES), "feature", "value")
+        .groupBy("feature", exponent, leading_digits)
+        .agg(F.count("*").alias("n"), F.min(value).alias("low"), F.max(value).alias("high"))
+        .withColumns(
+            {
+                "bin": F.floor(middle_rank * n_bins / F.sum("n").over(feature)),
+                "edge": (F.lag("high").over(feature.orderBy("low")) + F.col("low")) / 2,
+            }
+        )
+        .groupBy("feature", "bin")
+        .agg(F.min_by("edge", "low").alias("edge"))
         .where(F.col("edge").isNotNull())
         .collect()
     )

@@ -1,5 +1,7 @@
 """Rolling readings up by station and day, and giving samples their day's weather."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -24,6 +26,13 @@ def with_day(readings: DataFrame) -> DataFrame:
     return readings.withColumn("fecha", F.col("date_time").cast("date"))
 
 
+def day_span(rows: DataFrame, column: str = "date_time") -> tuple[date, date]:
+    """The first and last day in a column; without any, a span that holds no day."""
+    day = F.col(column).cast("date")
+    first, last = rows.agg(F.min(day), F.max(day)).first()
+    return (first, last) if first else (date(1970, 1, 2), date(1970, 1, 1))
+
+
 def by_station_day(readings: DataFrame) -> GroupedData:
     """The readings that have a time, grouped by station and calendar day."""
     return with_day(readings.where(F.col("date_time").isNotNull())).groupBy(*STATION_DAY)

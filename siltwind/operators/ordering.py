@@ -13,7 +13,7 @@ from pyspark.sql.types import ArrayType
 
 from siltwind.operators.partitioning import task_count
 
-FEWEST_BLOCK_ROWS = 2_000
+FEWEST_BLOCK_ROWS = 10_000
 MOST_BLOCK_ROWS = 2_000_000
 MAX_BLOCKS = 16_384
 KEYS_DRAWN_PER_BLOCK = 48
@@ -122,7 +122,7 @@ def _block_bounds(rows: DataFrame, key: Column, series: Column, n_blocks: int |
     """
     n_rows = rows.count()
     wanted = n_blocks or task_count(rows.sparkSession, n_rows, FEWEST_BLOCK_ROWS, MOST_BLOCK_ROWS)
-    wanted = min(wanted, MAX_BLOCKS, n_rows)
+    wanted = min(max(wanted, 2), MAX_BLOCKS, n_rows)
     if wanted <= 1:
         return []
     n_keys = wanted * KEYS_DRAWN_PER_BLOCK
@@ -141,12 +141,13 @@ def _with_block(rows: DataFrame, key: Column, bounds: list[Row]) -> DataFrame:
     """Add ``block``: how many bounds lie below the row's key.
 
     The binary search is unrolled into one projection per step, which keeps it in generated code.
+    A step holds just the bounds that it may compare with, so the plan holds each bound once.
     """
-    array_type = ArrayType(rows.select(key).schema[0].dataType)
-    text = f"[{','.join(bound.text for bound in bounds)}]"
-    keys, block = F.from_json(F.lit(text), array_type, EXACT_JSON), F.col("block")
+    array_type, block = ArrayType(rows.select(key).schema[0].dataType), F.col("block")
     rows = rows.withColumns({"block": F.lit(0), "sort_key": key})
     for power in reversed(range(len(bounds).bit_length())):
-        beyond = F.get(keys, block + (2**power - 1)) < F.col("sort_key")
-        rows = rows.withColumn("block", block + F.when(beyond, 2**power).otherwise(0))
+        texts = ",".join(bound.text for bound in bounds[2**power - 1 :: 2 ** (power + 1)])
+        bound = F.get(F.from_json(F.lit(f"[{texts}]"), array_type, EXACT_JSON), block)
+        beyond = F.when(bound < F.col("sort_key"), 1).otherwise(0)
+        rows = rows.withColumn("block", 2 * block + beyond)
     return rows.drop("sort_key")

@@ -87,8 +87,13 @@ def correlation_matrix(
     """Each group's full correlation matrix in long form. One half is computed and then mirrored."""
     half = pair_statistics(rows, list(combinations_with_replacement(variables, 2)), by)
     both_ways = F.array_distinct(F.array(F.array("x", "y"), F.array("y", "x")))
+    on_diagonal, correlation = F.col("x") == F.col("y"), F.col("correlation")
     return half.withColumn("names", F.explode(both_ways)).select(
-        *by, F.col("names")[0].alias("x"), F.col("names")[1].alias("y"), "n_pairs", "correlation"
+        *by,
+        F.col("names")[0].alias("x"),
+        F.col("names")[1].alias("y"),
+        "n_pairs",
+        F.when(on_diagonal, F.signum(correlation)).otherwise(correlation).alias("correlation"),
     )
 
 

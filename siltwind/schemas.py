@@ -110,7 +110,7 @@ LANDED_LAB_PAGES = record(
     n_results=INT,
     body=STRING,
 )
-POLL_STARTS = record(station_id=BIGINT, start_day=DATE)
+LAST_TIMES = record(station_id=BIGINT, date_time=TIMESTAMP)
 DAILY_WEATHER = record(station_id=BIGINT, fecha=DATE, n_readings=BIGINT, **DAILY_MEASURES)
 DAILY_TOTALS = record(
     *DAILY_WEATHER,

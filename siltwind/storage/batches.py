@@ -17,6 +17,8 @@ from siltwind.storage import files
 from siltwind.storage.scratch import materialize
 from siltwind.storage.tables import conform, no_rows
 
+MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 @dataclass(frozen=True)
 class BatchTable:
@@ -43,6 +45,10 @@ class BatchTable:
         """The rows of one batch; none for the batch before the first."""
         return self._scan([batch] if batch >= 0 else []).drop("batch")
 
+    def read_last_batch(self) -> DataFrame:
+        """The rows of the newest finished batch, if there is one."""
+        return self.read_batch(self.next_batch() - 1)
+
     def read(self) -> DataFrame:
         """The rows of all finished batches."""
         return self._scan(self.batches()).drop("batch")
@@ -53,7 +59,8 @@ class BatchTable:
 
     def _write_once(self, folder: str, rows: DataFrame) -> None:
         if not files.exists(self.spark, f"{self.path}/{folder}/{files.SUCCESS_MARKER}"):
-            conform(rows, self.schema).write.mode("overwrite").parquet(f"{self.path}/{folder}")
+            writer = conform(rows, self.schema).write.option(MARK_SUCCESS, "true")
+            writer.mode("overwrite").parquet(f"{self.path}/{folder}")
 
     def _scan(self, batches: list[int]) -> DataFrame:
         schema = record(*self.schema, batch=BIGINT)

@@ -22,8 +22,8 @@ class Lake:
 
         self.samples = Table(spark, f"{root}/tables/samples", schemas.SAMPLES)
         self.readings = ReadingsTable(spark, f"{root}/tables/readings", schemas.READINGS)
-        # Hidden inside the readings table, so that replacing the table also forgets its polls.
-        self.open_polls = BatchTable(spark, f"{self.readings.path}/_polls", schemas.POLL_STARTS)
+        # Hidden inside the readings table, so that replacing the table also forgets them.
+        self.last_times = BatchTable(spark, f"{self.readings.path}/_last_times", schemas.LAST_TIMES)
         self.polled_readings = ReadingsTable(
             spark, f"{root}/tables/polled_readings", schemas.READINGS
         )

@@ -56,7 +56,7 @@ def close_days(
 
     outputs = {
         "published": published.read,
-        "open": lambda: waiting.read_batch(waiting.next_batch() - 1),
+        "open": waiting.read_last_batch,
         "diverted": diverted.read,
     }
     return start(readings, apply, folder, every, **outputs)

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from siltwind import schemas
 from siltwind.defaults import AIR_MATRIX, PM10_PARAMETER
 from siltwind.functions.times import on_days
-from siltwind.operators.daily import daily_totals, with_day
+from siltwind.operators.daily import daily_totals, day_span, with_day
 from siltwind.operators.partitioning import look_up, spread
-from siltwind.operators.polling import as_stored, day_span, first_versions
+from siltwind.operators.polling import as_stored, first_versions
 from siltwind.operators.readings import reading_days
 from siltwind.operators.samples import current_versions, measured
 from siltwind.schemas import BIGINT, INT, STATION_DAY, STATION_TIME, TIMESTAMP, record

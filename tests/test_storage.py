@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from siltwind.schemas import BIGINT, DATE, TIMESTAMP, record
 from siltwind.sources.database import Database
-from siltwind.storage.batches import KeyedTable
+from siltwind.storage.batches import MARK_SUCCESS, KeyedTable
 from siltwind.storage.files import MissingInputError, exists
 from siltwind.storage.progress import resumable_run
 from siltwind.storage.scratch import materialize, scratch_scope, shared_folder
@@ -76,8 +76,7 @@ def test_an_unfinished_batch_is_invisible_and_can_be_redone(spark, tmp_path):
     table.write(0, counts(spark, {1: 1, 2: 1}))
     with pytest.raises(PySparkException):
         table.write(1, spark.range(3).selectExpr("id AS key", "6 DIV (2 - id) AS n"))
-    unmarked = counts(spark, {1: 99}).write.mode("append")
-    unmarked.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    unmarked = counts(spark, {1: 99}).write.mode("append").option(MARK_SUCCESS, "false")
     unmarked.parquet(f"{table.path}/batch=1")
     assert values(table.read()) == [(1, 1), (2, 1)]
     table.write(table.next_batch(), counts(spark, {2: 5}))
