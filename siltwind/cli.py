@@ -4,6 +4,7 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from functools import partial
 from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,7 +50,7 @@ OPTIONS = {
     },
     "--every": {"help": 'keep running with this interval, such as "10 minutes"'},
     "--out": {"help": "new Parquet folder for the result, which is otherwise shown"},
-    "stream": {"choices": STREAMS},
+    "stream": {"choices": [*STREAMS, "scores"]},
     "plan": {"type": find_plan, "help": "such as readings.reading_gaps"},
 }
 
@@ -98,9 +99,10 @@ def predict(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Follow an input table's new files, going on from the last checkpoint."""
-    table, start = STREAMS[args.stream]
+    score_days = partial(daily.score_days, model_folder=Lake(spark, args.root).model_folder)
+    table, start = (STREAMS | {"scores": ("weather_readings", score_days)})[args.stream]
     folder = f"{args.root}/streams/{args.stream}"
-    start(stream_table(spark, args.data, table), folder, args.every).finish()
+    start(stream_table(spark, args.data, table), folder=folder, every=args.every).finish()
 
 
 def plan(spark: SparkSession, args: argparse.Namespace) -> None:

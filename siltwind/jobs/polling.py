@@ -55,7 +55,10 @@ def sort_station_replies(lake: Lake, replies: DataFrame) -> DataFrame:
 
 def append_all_readings(lake: Lake, replies: DataFrame) -> DataFrame:
     """Append every reading of every reply, repeats included, and return the whole table."""
-    _append(lake, _as_table_rows(polling.as_stored(screened_readings(lake, replies))))
+    polled = screened_readings(lake, replies)
+    lake.readings.append(_as_table_rows(polling.as_stored(polled)))
+    if lake.last_times.batches():
+        _advance_last_times(lake, polled)
     return lake.readings.read()
 
 
@@ -67,11 +70,12 @@ def update_weather(lake: Lake, stations: DataFrame, replies: DataFrame, as_of: d
     is redone from the same days. Returns the readings that this run appended.
     """
     if not lake.last_times.batches():
-        lake.last_times.write(0, polling.last_times(lake.readings.read()))
+        _advance_last_times(lake, lake.readings.read())
     starts = polling.with_start_day(stations, lake.last_times.read_last_batch())
     polled = screened_readings(lake, polling.replies_in_gap(replies, starts, as_of))
     new = _new_readings(polled, lake.readings.read_days(*day_span(polled)))
-    _append(lake, new)
+    lake.readings.append(new)
+    _advance_last_times(lake, polled)
     return new
 
 
@@ -87,6 +91,7 @@ def refresh_daily_weather(lake: Lake, stored: DataFrame, replies: DataFrame) ->
     later runs count them and a stopped run finds them new again. Returns the touched days, with
     ``n_new`` and an ``action`` of ``inserted`` or ``updated``.
     """
+    store_daily_weather(lake, stored)
     columns = [*STATION_TIME, *MEASURES]
     polled = screened_readings(lake, replies)
     known = (
@@ -115,9 +120,6 @@ def _as_table_rows(polled: DataFrame) -> DataFrame:
     return with_origin(polled, "api", *station_replies.ORIGIN)
 
 
-def _append(lake: Lake, readings: DataFrame) -> None:
-    """Append to the readings table, and then advance its last times if they are on record."""
-    lake.readings.append(readings)
-    if lake.last_times.batches():
-        times = lake.last_times.read_last_batch().unionByName(readings.select(*STATION_TIME))
-        lake.last_times.write(lake.last_times.next_batch(), polling.last_times(times))
+def _advance_last_times(lake: Lake, stored: DataFrame) -> None:
+    times = lake.last_times.read_last_batch().unionByName(stored.select(*STATION_TIME))
+    lake.last_times.write(lake.last_times.next_batch(), polling.last_times(times))

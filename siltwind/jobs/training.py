@@ -27,6 +27,7 @@ from siltwind.schemas import (
     SPLIT_SETS,
     TREE_SEARCH,
 )
+from siltwind.session import side_by_side
 from siltwind.storage import files
 from siltwind.storage.scratch import materialize
 from siltwind.storage.tables import Table, small_table
@@ -64,18 +65,21 @@ def evaluate_model(spark: SparkSession, model_folder: str, sets_folder: str) ->
 
 
 def compare_models(sets: DataFrame) -> DataFrame:
-    """Train and test accuracy of a tree, a nearest neighbour, a forest and boosted trees."""
+    """Train and test accuracy of a tree, a nearest neighbour, a forest and boosted trees.
+
+    The four are fitted side by side, since boosting's many small jobs leave most cores idle.
+    """
     rows = sets.select("sample_id", "split", "label", *MEASURES)
     train = train_rows(rows)
-    predictions = {
-        "tree": models.predict(models.fit_tree(train), rows),
-        "knn": nearest_neighbor(rows, train),
-        "forest": models.predict(models.fit_forest(train), rows),
-        "boosting": models.predict(models.fit_boosting(train), rows),
+    families = {
+        "tree": lambda: models.predict(models.fit_tree(train), rows),
+        "knn": lambda: nearest_neighbor(rows, train),
+        "forest": lambda: models.predict(models.fit_forest(train), rows),
+        "boosting": lambda: models.predict(models.fit_boosting(train), rows),
     }
     verdicts = (
         predicted.select(F.lit(name).alias("model"), "split", "label", "prediction")
-        for name, predicted in predictions.items()
+        for name, predicted in zip(families, side_by_side(sets.sparkSession, families.values()))
     )
     return accuracy(reduce(DataFrame.unionByName, verdicts), ["model", "split"])
 

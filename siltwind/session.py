@@ -1,7 +1,10 @@
-"""A Spark session with the settings that the jobs work best under."""
+"""Starting a Spark session with suitable settings, and running several things in it at once."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -22,3 +25,11 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def side_by_side[T](spark: SparkSession, calls: Collection[Callable[[], T]]) -> list[T]:
+    """Make the calls in threads that keep the caller's job group and scratch scope."""
+    targets = [inheritable_thread_target(spark)(call) for call in calls]
+    with ThreadPoolExecutor(len(calls)) as pool:
+        futures = [pool.submit(copy_context().run, target) for target in targets]
+    return [future.result() for future in futures]

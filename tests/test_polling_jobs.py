@@ -9,11 +9,12 @@ from siltwind.defaults import AS_OF
 from siltwind.jobs import polling
 from siltwind.jobs.readings import adopt_readings
 from siltwind.operators.daily import daily_weather
+from siltwind.operators.polling import last_times
 from siltwind.plans.polling_sql import APPENDED_READINGS
 from siltwind.schemas import MEASURES, STATION_TIME
 from siltwind.sources.inputs import read_table
 from siltwind.sources.services import live_station_service
-from siltwind.storage.tables import Table
+from siltwind.storage.tables import ReadingsTable, Table
 from tests.support import assert_same_table, input_table, run_sql, values
 
 COLUMNS = [*STATION_TIME, *MEASURES]
@@ -47,6 +48,18 @@ def test_an_update_that_stops_in_mid_append_resumes_whole(lake, inputs, small_da
     assert table.where("source = 'stored'").count() == readings.count()
 
 
+def test_later_updates_start_from_recorded_times_without_a_full_scan(lake, inputs, monkeypatch):
+    stations, readings, replies = inputs
+    adopt_readings(lake, readings)
+    polling.update_weather(lake, stations, replies, date(2022, 11, 15))
+    with monkeypatch.context() as patch:
+        patch.setattr(ReadingsTable, "read", None)
+        assert not polling.update_weather(lake, stations, replies, AS_OF).isEmpty()
+    assert values(lake.last_times.read_last_batch()) == values(last_times(lake.readings.read()))
+    adopt_readings(lake, readings)
+    assert lake.last_times.batches() == []
+
+
 def test_an_empty_gap_appends_nothing(lake, inputs):
     stations, readings, replies = inputs
     adopt_readings(lake, readings)
@@ -55,7 +68,6 @@ def test_an_empty_gap_appends_nothing(lake, inputs):
 
 def test_refreshes_add_up_to_a_full_rollup_and_repeat_without_effect(lake, inputs):
     _, readings, replies = inputs
-    polling.store_daily_weather(lake, readings)
     polling.refresh_daily_weather(lake, readings, replies.where("payload_id % 2 = 0"))
     touched = polling.refresh_daily_weather(lake, readings, replies)
     assert lake.daily_weather.read_batch(2).count() == touched.count() > 0
