@@ -24,12 +24,13 @@ def fetch_station_replies(
 ) -> DataFrame:
     """Ask ``source`` once for each outstanding station and day, and land its replies unchanged.
 
-    Returns one row per window, with a ``status`` of ``fetched`` or ``missing``.
+    They are added to the earlier landings. Returns one row per window, with a ``status`` of
+    ``fetched`` or ``missing``.
     """
     starts = polling.with_start_day(stations, polling.last_times(readings))
     outstanding = polling.daily_windows(starts, as_of).select(*WINDOW_KEYS, "end_ts")
     windows = materialize(outstanding, "windows")
-    landed = lake.raw_station_replies.replace(source(windows))
+    landed = lake.raw_station_replies.write(lake.raw_station_replies.next_batch(), source(windows))
     status = F.when(F.col("payload_id").isNull(), "missing").otherwise("fetched")
     return windows.join(landed.drop("end_ts"), list(WINDOW_KEYS), "left").select(
         *windows.columns, status.alias("status"), "payload_id", "body"

@@ -67,7 +67,8 @@ def merge_lab_results(
     """
     table = lake.merged_samples
     known = table.read().select("sample_id", F.lit(True).alias("known"))
-    results = screened_results(lake, lab_replies.replies_for(replies, matrix, parameter))
+    wanted = lab_replies.replies_for(replies, matrix, parameter)
+    results = screened_results(lake, wanted, incremental=True)
     incoming = table.write(table.next_batch(), current_versions(results))
     actions = incoming.join(known, "sample_id", "left").select(
         "sample_id", F.when(F.col("known"), "updated").otherwise("inserted").alias("action")

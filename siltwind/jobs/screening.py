@@ -14,29 +14,37 @@ from siltwind.storage.scratch import materialize
 log = logging.getLogger(__name__)
 
 
-def quarantine(lake: Lake, feed: str, parsed: DataFrame, origin: tuple[str, str]) -> DataFrame:
+def quarantine(
+    lake: Lake, feed: str, parsed: DataFrame, origin: tuple[str, str], incremental: bool = False
+) -> DataFrame:
     """Write a parsed feed's rejects to its quarantine table and log their reasons.
 
+    A run over the whole feed replaces the table; an ``incremental`` one adds what it lacks.
     Returns all parsed rows, materialized, so that nothing parses the feed again.
     """
     parsed = materialize(parsed, feed)
-    rejects = lake.quarantine(feed).replace(rejected(parsed, origin))
+    table, rejects = lake.quarantine(feed), rejected(parsed, origin)
+    if incremental:
+        table.append(rejects.subtract(table.read_or_empty()))
+    else:
+        table.replace(rejects)
     if log.isEnabledFor(logging.INFO):
         counts = dict(sorted(rejects.groupBy("reason").count().collect()))
         log.info("%s: quarantined %s", feed, counts or "nothing")
     return parsed
 
 
-def screened_results(lake: Lake, replies: DataFrame) -> DataFrame:
+def screened_results(lake: Lake, replies: DataFrame, incremental: bool = False) -> DataFrame:
     """Every version of every laboratory result that has an id."""
     parsed = lab_replies.parse_results(replies)
-    return usable(quarantine(lake, "lab_results", parsed, lab_replies.ORIGIN))
+    return usable(quarantine(lake, "lab_results", parsed, lab_replies.ORIGIN, incremental))
 
 
 def screened_readings(lake: Lake, replies: DataFrame) -> DataFrame:
-    """Every timed reading of the station replies, repeats included."""
+    """Every timed reading of newly polled station replies, repeats included."""
     parsed = station_replies.parse_readings(replies)
-    return usable(quarantine(lake, "station_replies", parsed, station_replies.ORIGIN))
+    parsed = quarantine(lake, "station_replies", parsed, station_replies.ORIGIN, incremental=True)
+    return usable(parsed)
 
 
 def screened_documents(lake: Lake, documents: DataFrame) -> DataFrame:

@@ -103,9 +103,16 @@ def tune_tree(
 
 
 def tune_boosting(
-    sets: DataFrame, grid: BoostingGrid = BoostingGrid(), n_folds: int = 10, seed: int = SEED
+    sets: DataFrame,
+    grid: BoostingGrid = BoostingGrid(),
+    n_folds: int = 10,
+    seed: int = SEED,
+    model_folder: str | None = None,
 ) -> DataFrame:
-    """Search the boosting grid on the train rows; refit the best and give its two accuracies."""
+    """Search the boosting grid on the train rows; refit the best and give its two accuracies.
+
+    With a ``model_folder``, the refitted model replaces the one saved there.
+    """
     train = train_rows(sets)
     candidates = search.search_boosting(train, grid, n_folds, seed)
     best = search.winner(candidates)
@@ -114,6 +121,8 @@ def tune_boosting(
     )
     for scores in accuracy(models.predict(model, sets), ["split"]).collect():
         best[f"{scores.split}_accuracy"] = scores.accuracy
+    if model_folder:
+        models.save_model(sets.sparkSession, model, model_folder, best)
     return small_table(sets.sparkSession, _with_size(candidates, train), BOOSTING_SEARCH)
 
 

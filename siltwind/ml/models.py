@@ -6,7 +6,7 @@ carries its own feature order.
 
 import json
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, RandomForestClassifier
@@ -82,8 +82,8 @@ def fit_boosting(
         seed=seed,
     )
     # Without their metadata the bins are ordered numbers to the trees, not categories.
-    plain = {name: F.col(name).alias(name, metadata={}) for name in BIN_COLUMNS}
-    counts = materialize(counts.select(*plain.values(), "label", "count"), "weighted-cells")
+    plain = (F.col(name).alias(name, metadata={}) for name in BIN_COLUMNS)
+    counts = materialize(counts.select(*plain, "label", "count"), "weighted-cells")
     fitted = _fit(boosting, counts, BIN_COLUMNS, [*BIN_COLUMNS, "label"], fewest_rows=10_000)
     return PipelineModel([grid, *fitted.stages])
 
@@ -141,7 +141,11 @@ def _details_path(folder: str) -> str:
 
 
 def _fit(
-    estimator: Estimator, rows: DataFrame, features, keys: list[str], fewest_rows: int = 500
+    estimator: Estimator,
+    rows: DataFrame,
+    features: Sequence[str],
+    keys: Sequence[str],
+    fewest_rows: int = 500,
 ) -> PipelineModel:
     """Fit on rows in a fixed arrangement, since MLlib's random draws follow the partitioning.
 

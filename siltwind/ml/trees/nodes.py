@@ -178,7 +178,15 @@ def choose_splits(
     return merit[nodes, best] > -np.inf, order[nodes, best], cut[nodes, best]
 
 
-def _search(keys, node, code, weight, total, rules):
+def _search(
+    keys: np.ndarray,
+    node: np.ndarray,
+    code: np.ndarray,
+    weight: np.ndarray,
+    total: np.ndarray,
+    rules: TreeRules,
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``choose_splits`` from the cells, tallying further features only for nodes that need them."""
     order = feature_order(keys, rules)
     merit, cut = np.full(order.shape, -np.inf), np.zeros(order.shape, np.int64)
     for place in range(N_FEATURES):
@@ -192,7 +200,7 @@ def _search(keys, node, code, weight, total, rules):
     return choose_splits(order, merit, cut, rules)
 
 
-def _purity(weight, total, rules):
+def _purity(weight: np.ndarray, total: np.ndarray, rules: TreeRules) -> np.ndarray:
     """Minus one side's weighted impurity, up to a term that all cuts of a node share."""
     mean = total / np.maximum(weight, 1)
     if rules.criterion != "entropy":
@@ -201,7 +209,9 @@ def _purity(weight, total, rules):
     return total * np.log(mean + tiny) + (weight - total) * np.log(1 - mean + tiny)
 
 
-def _only(wanted, ids, node, *columns):
+def _only(
+    wanted: np.ndarray, ids: np.ndarray, node: np.ndarray, *columns: np.ndarray
+) -> tuple[np.ndarray, ...]:
     """Keep the wanted nodes and their cells, and number those nodes from 0 again."""
     if wanted.all():
         return ids, node, *columns
@@ -209,5 +219,5 @@ def _only(wanted, ids, node, *columns):
     return ids[wanted], (wanted.cumsum() - 1)[node[kept]], *(column[kept] for column in columns)
 
 
-def _run_starts(values):
+def _run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate(([True], values[1:] != values[:-1])))

@@ -7,7 +7,7 @@ window runs inside each block, and what a series brings along from earlier block
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -110,7 +110,7 @@ def first_rows(rows: DataFrame, n: int, order: Order, name: str, start: int = 0)
     return rows.orderBy(*order).limit(n).select(number.alias(name), "*")
 
 
-def _before(window):
+def _before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 

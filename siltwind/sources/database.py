@@ -1,8 +1,9 @@
 """Tables in a SQL database, through Spark's JDBC connector."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -56,22 +57,24 @@ class Database:
         with closing(jvm.java.sql.DriverManager.getConnection(self.url, properties)) as connection:
             connection.createStatement().executeUpdate(statement)
 
-    def query(self, sql: str, split_by: tuple[str, int, int] | None = None) -> DataFrame:
+    def query(self, sql: str, parts: Sequence[str] = ()) -> DataFrame:
         """The database's answer to a query.
 
-        ``split_by`` is a numeric column with its lowest and highest value. With it, each connection
-        fetches one stretch of that range; rows outside the range are still read.
+        ``parts`` are conditions of which every row meets exactly one. Each gets its own connection.
         """
         options = self._options(fetchsize=ROWS_PER_TRIP, preferTimestampNTZ="true")
-        if split_by:
-            column, low, high = split_by
-            options |= self._options(
-                partitionColumn=column,
-                lowerBound=low,
-                upperBound=high,
-                numPartitions=self.connections,
-            )
-        return self.spark.read.jdbc(self.url, f"({sql}) answer", properties=options)
+        return self.spark.read.jdbc(
+            self.url, f"({sql}) answer", predicates=list(parts) or None, properties=options
+        )
 
     def _options(self, **options: object) -> dict[str, str]:
         return {**self.properties, **{name: str(value) for name, value in options.items()}}
+
+
+def ranges(column: str, bounds: Iterable[int]) -> list[str]:
+    """Conditions that cut a whole-number column at the bounds; nulls go with the first."""
+    cuts = sorted(set(bounds))
+    if not cuts:
+        return []
+    between = (f'"{column}" > {low} AND "{column}" <= {high}' for low, high in pairwise(cuts))
+    return [f'"{column}" <= {cuts[0]} OR "{column}" IS NULL', *between, f'"{column}" > {cuts[-1]}']

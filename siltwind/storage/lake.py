@@ -16,7 +16,7 @@ class Lake:
         self.root = root = root.rstrip("/")
 
         self.raw_lab_pages = Table(spark, f"{root}/raw/lab_pages", schemas.LANDED_LAB_PAGES)
-        self.raw_station_replies = Table(
+        self.raw_station_replies = BatchTable(
             spark, f"{root}/raw/station_replies", schemas.INPUT_TABLES["sensor_payloads"]
         )
 
@@ -52,5 +52,5 @@ class Lake:
         return cls(spark, new_folder(spark, "lake"))
 
     def quarantine(self, feed: str) -> Table:
-        """The input of one feed that its latest run could not use, with reasons."""
+        """The input of one feed that could not be used, with reasons."""
         return Table(self.spark, f"{self.root}/quarantine/{feed}", schemas.REJECTS)

@@ -114,6 +114,15 @@ def test_the_boosting_search_refits_only_its_winner(spark, medium_data, pass_mar
     assert [(row.train_accuracy, row.test_accuracy) for row in others] == [(None, None)] * 95
 
 
+def test_a_tuned_boosting_model_can_be_saved_and_evaluated(spark, small_data, lake):
+    sets = store_sets(lake, read_table(spark, small_data, "model_archive").dropna())
+    grid = BoostingGrid([2], [3], [0.1])
+    best = training.tune_boosting(sets, grid, n_folds=2, model_folder=lake.model_folder).first()
+    scores = training.evaluate_model(spark, lake.model_folder, lake.sets.path)
+    expected = [("test", best.test_accuracy), ("train", best.train_accuracy)]
+    assert values(scores, "split", "accuracy") == expected
+
+
 def test_held_out_rows_sway_neither_search_nor_refit(spark, small_data, lake):
     split = with_split(examples(read_table(spark, small_data, "model_archive")))
     garbled = split.withColumns(

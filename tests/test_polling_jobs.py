@@ -60,6 +60,15 @@ def test_later_updates_start_from_recorded_times_without_a_full_scan(lake, input
     assert lake.last_times.batches() == []
 
 
+def test_rejects_of_earlier_updates_stay_and_are_not_repeated(lake, inputs):
+    stations, readings, replies = inputs
+    adopt_readings(lake, readings)
+    polling.update_weather(lake, stations, replies, AS_OF)
+    rejects = values(lake.quarantine("station_replies").read())
+    polling.update_weather(lake, stations, replies, AS_OF)
+    assert rejects and values(lake.quarantine("station_replies").read()) == rejects
+
+
 def test_an_empty_gap_appends_nothing(lake, inputs):
     stations, readings, replies = inputs
     adopt_readings(lake, readings)
