@@ -5,15 +5,18 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from functools import partial
-from pkgutil import resolve_name
+from importlib import import_module
+from inspect import getmembers, isfunction, signature
+from pkgutil import iter_modules
 
 from pyspark.sql import DataFrame, SparkSession
 
+from siltwind import plans
 from siltwind.defaults import HISTORY_CUTOFF
 from siltwind.jobs import daily_run, polling, training
 from siltwind.session import build_session
 from siltwind.sources.inputs import read_feed, read_table, stream_table
-from siltwind.storage.files import MissingInputError
+from siltwind.storage.files import MissingInputError, plain_path
 from siltwind.storage.lake import Lake
 from siltwind.storage.scratch import scratch_scope
 from siltwind.streaming import closing, daily, replies
@@ -29,15 +32,21 @@ STREAMS = {
 
 def find_plan(name: str) -> Callable[[SparkSession, str], DataFrame]:
     """The plan with a name such as ``readings.reading_gaps``."""
-    try:
-        return resolve_name(f"siltwind.plans.{name}")
-    except (AttributeError, ValueError) as error:
-        raise argparse.ArgumentTypeError(f"there is no plan {name}") from error
+    known = {}
+    for listed in iter_modules(plans.__path__):
+        module = import_module(f"{plans.__name__}.{listed.name}")
+        for function_name, function in getmembers(module, isfunction):
+            is_own = function.__module__ == module.__name__ and not function_name.startswith("_")
+            if is_own and signature(function).return_annotation is DataFrame:
+                known[f"{listed.name}.{function_name}"] = function
+    if name not in known:
+        raise argparse.ArgumentTypeError(f"there is no plan {name}; try {', '.join(known)}")
+    return known[name]
 
 
 OPTIONS = {
     "--data": {"required": True, "help": "folder of the input tables"},
-    "--root": {"required": True, "help": "folder that the outputs go under"},
+    "--root": {"required": True, "type": plain_path, "help": "folder that the outputs go under"},
     "--as-of": {
         "type": date.fromisoformat,
         "default": datetime.now(UTC).date(),

@@ -6,12 +6,20 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
+PATTERN_CHARACTERS = "*?[]{}"
 
 
 class MissingInputError(FileNotFoundError):
     """A table, folder or model that a job needs is not there."""
 
 
+def plain_path(path: str) -> str:
+    """The path, unless Spark would write to it as a name but read it back as a pattern."""
+    if set(path) & set(PATTERN_CHARACTERS):
+        raise ValueError(f"an output path may hold none of {PATTERN_CHARACTERS}: {path}")
+    return path
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder lies at the path."""
     system, location = locate(spark, path)

@@ -4,6 +4,7 @@ from pyspark.sql import SparkSession
 
 from siltwind import schemas
 from siltwind.storage.batches import BatchTable, KeyedTable
+from siltwind.storage.files import plain_path
 from siltwind.storage.scratch import new_folder
 from siltwind.storage.tables import ReadingsTable, Table
 
@@ -13,7 +14,7 @@ class Lake:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root = root.rstrip("/")
+        self.root = root = plain_path(root).rstrip("/")
 
         self.raw_lab_pages = Table(spark, f"{root}/raw/lab_pages", schemas.LANDED_LAB_PAGES)
         self.raw_station_replies = BatchTable(

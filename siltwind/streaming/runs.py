@@ -39,7 +39,7 @@ def start(
     With ``every``, such as ``"10 minutes"``, the stream runs until it is stopped. Without, it works
     through what has landed and ends, and the next start goes on from there.
     """
-    spark, checkpoint = stream.sparkSession, f"{folder}/checkpoint"
+    spark, checkpoint = stream.sparkSession, f"{files.plain_path(folder)}/checkpoint"
     if not files.exists(spark, checkpoint) and files.finished_folders(spark, f"{folder}/*"):
         raise files.MissingInputError(
             f"{folder} holds batches but no checkpoint; a new stream needs a new folder"

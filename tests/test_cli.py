@@ -37,7 +37,11 @@ def test_plans_and_streams_write_where_they_are_told(spark, small_data, tmp_path
 
 @pytest.mark.parametrize(
     ("plan", "complaint"),
-    [("readings.rainbows", "there is no plan"), ("readings.reading_gaps", "no weather_readings")],
+    [
+        ("readings", "there is no plan"),
+        ("readings.rainbows", "readings.reading_gaps"),
+        ("readings.reading_gaps", "no weather_readings"),
+    ],
 )
 def test_mistakes_are_explained(spark, tmp_path, capsys, plan, complaint):
     with pytest.raises(SystemExit):

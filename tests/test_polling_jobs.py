@@ -14,7 +14,7 @@ from siltwind.plans.polling_sql import APPENDED_READINGS
 from siltwind.schemas import MEASURES, STATION_TIME
 from siltwind.sources.inputs import read_table
 from siltwind.sources.services import live_station_service
-from siltwind.storage.tables import ReadingsTable, Table
+from siltwind.storage.tables import ReadingsTable
 from tests.support import assert_same_table, input_table, run_sql, values
 
 COLUMNS = [*STATION_TIME, *MEASURES]
@@ -29,14 +29,14 @@ def inputs(spark, small_data):
 def test_an_update_that_stops_in_mid_append_resumes_whole(lake, inputs, small_data, monkeypatch):
     stations, readings, replies = inputs
     adopt_readings(lake, readings)
-    append = Table.append
+    append = ReadingsTable.append
 
     def append_the_last_day_and_stop(table, rows):
         append(table, rows.where("date_time >= '2022-11-17'"))
         raise ConnectionError
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(Table, "append", append_the_last_day_and_stop)
+        patch.setattr(ReadingsTable, "append", append_the_last_day_and_stop)
         polling.update_weather(lake, stations, replies, AS_OF)
     assert lake.readings.read().count() > readings.count()
 

@@ -13,6 +13,7 @@ from siltwind.schemas import BIGINT, DATE, TIMESTAMP, record
 from siltwind.sources.database import Database
 from siltwind.storage.batches import MARK_SUCCESS, KeyedTable
 from siltwind.storage.files import MissingInputError, exists
+from siltwind.storage.lake import Lake
 from siltwind.storage.progress import resumable_run
 from siltwind.storage.scratch import materialize, scratch_scope, shared_folder
 from siltwind.storage.tables import ReadingsTable, Table, small_table
@@ -83,6 +84,11 @@ def test_an_unfinished_batch_is_invisible_and_can_be_redone(spark, tmp_path):
     assert values(table.read()) == [(1, 1), (2, 5)]
 
 
+def test_a_root_that_reads_as_a_pattern_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="output path"):
+        Lake(spark, str(tmp_path / "lake[1]"))
+
+
 def test_scratch_tables_lie_in_the_configured_folder(spark):
     (file,) = materialize(spark.range(3).coalesce(1), "numbers").inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in file
