@@ -1,10 +1,11 @@
 """The daily run, from raw feeds to an evaluated model, and its two shorter forms.
 
-Stages run in order and hand over through the lake. A failed stage ends the run, and calling the
-same function with the same arguments again goes on from that stage.
+Stages hand over through the lake, and the laboratory's run beside the weather's. A failed stage
+ends the run, and calling the same function with the same arguments again does only what is left.
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from siltwind.jobs.training import evaluate_model, train_model
 from siltwind.ml.datasets import report_incomplete, with_label
 from siltwind.ml.models import model_details
 from siltwind.ml.search import ForestGrid
+from siltwind.session import side_by_side
 from siltwind.sources.inputs import read_feed, read_table
 from siltwind.storage.lake import Lake
 from siltwind.storage.progress import Stage, resumable_run
@@ -69,7 +71,6 @@ def run_daily(
 
     arguments = (data_dir, as_of, cutoff, threshold, grid, n_folds)
     with resumable_run(spark, lake.progress_folder, "daily", *arguments) as stage:
-        stage("land", lambda: land_lab_replies(lake, read_feed(spark, data_dir, "lab_payloads")))
         _input_stages(stage, lake, data_dir, as_of, cutoff)
         stage("sets", split)
         stage("model", lambda: train_model(lake.sets.read(), lake.model_folder, grid, n_folds))
@@ -92,6 +93,12 @@ def _weather_stages(stage: Stage, lake: Lake, data_dir: str, as_of: date, cutoff
 
 
 def _input_stages(stage: Stage, lake: Lake, data_dir: str, as_of: date, cutoff: date) -> None:
-    stage("samples", lambda: clean_samples(lake, read_feed(lake.spark, data_dir, "lab_payloads")))
-    _weather_stages(stage, lake, data_dir, as_of, cutoff)
+    replies = read_feed(lake.spark, data_dir, "lab_payloads")
+
+    def laboratory_stages() -> None:
+        stage("land", lambda: land_lab_replies(lake, replies))
+        stage("samples", lambda: clean_samples(lake, replies))
+
+    weather_stages = partial(_weather_stages, stage, lake, data_dir, as_of, cutoff)
+    side_by_side(lake.spark, [laboratory_stages, weather_stages])
     stage("join", lambda: publish_model_input(lake, lake.samples.read(), lake.readings.read()))

@@ -4,6 +4,7 @@ import json
 import logging
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Event, Lock
 
 from pyspark.sql import SparkSession
 
@@ -20,27 +21,36 @@ def resumable_run(spark: SparkSession, folder: str, *arguments: object) -> Itera
     """Give ``stage(name, work)``, which does the work unless the stopped run had finished it.
 
     A run resumes only the folder's latest run, and only if that had the same arguments and did not
-    reach its end. Any other run starts over, because the input may have changed since.
+    reach its end. Any other run starts over, because the input may have changed since. Stages may
+    run in several threads; once one has failed, no other starts.
     """
     path = f"{folder}/run.json"
     identity = [str(argument) for argument in arguments]
     previous = _load(spark, path)
     resuming = previous.get("arguments") == identity and not previous["ended"]
     finished = previous["finished"] if resuming else []
+    saving, failed = Lock(), Event()
 
     def save(ended: bool) -> None:
         state = {"arguments": identity, "finished": finished, "ended": ended}
         files.write_text(spark, path, json.dumps(state, indent=2))
 
     def stage(name: str, work: Callable[[], object]) -> None:
+        if failed.is_set():
+            return
         if name in finished:
             log.info("stage %s had already finished", name)
             return
         log.info("stage %s starts", name)
-        with scratch_scope(spark):
-            work()
-        finished.append(name)
-        save(ended=False)
+        try:
+            with scratch_scope(spark):
+                work()
+        except Exception:
+            failed.set()
+            raise
+        with saving:
+            finished.append(name)
+            save(ended=False)
 
     save(ended=False)
     yield stage

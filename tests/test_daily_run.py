@@ -12,16 +12,16 @@ from siltwind.plans.model_input_sql import MODEL_INPUT_FROM_RAW
 from siltwind.plans.polling_sql import REBUILT_READINGS
 from tests.support import assert_same_table, run_sql, values
 
-STEPS = [
-    "land_lab_replies",
-    "clean_samples",
-    "clean_history",
-    "update_weather",
-    "publish_model_input",
-    "store_sets",
-    "train_model",
-    "evaluate_model",
-]
+NEEDS = {
+    "land_lab_replies": [],
+    "clean_samples": ["land_lab_replies"],
+    "clean_history": [],
+    "update_weather": ["clean_history"],
+    "publish_model_input": ["clean_samples", "update_weather"],
+    "store_sets": ["publish_model_input"],
+    "train_model": ["store_sets"],
+    "evaluate_model": ["train_model"],
+}
 
 
 def test_a_run_stopped_before_every_stage_ends_like_an_unbroken_one(
@@ -31,11 +31,13 @@ def test_a_run_stopped_before_every_stage_ends_like_an_unbroken_one(
 
     def stopping_once(name, step):
         def attempt(*arguments):
+            assert set(NEEDS[name]) <= set(done)
             if name not in stopped:
                 stopped.append(name)
                 raise ConnectionError
+            result = step(*arguments)
             done.append(name)
-            return step(*arguments)
+            return result
 
         return attempt
 
@@ -43,14 +45,14 @@ def test_a_run_stopped_before_every_stage_ends_like_an_unbroken_one(
         grid = ForestGrid(max_depths=[4, 6], max_features=[0, 2], n_trees=10)
         return daily_run.run_daily(spark, medium_data, lake.root, AS_OF, grid=grid, n_folds=3)
 
-    for name in STEPS:
+    for name in NEEDS:
         monkeypatch.setattr(daily_run, name, stopping_once(name, getattr(daily_run, name)))
-    for n_done in range(len(STEPS)):
+    while len(stopped) < len(NEEDS):
         with pytest.raises(ConnectionError):
             run()
-        assert done == STEPS[:n_done]
+        assert stopped[-1] not in done
     scores = {row.split: row for row in run().collect()}
-    assert done == STEPS
+    assert sorted(done) == sorted(NEEDS)
 
     readings = lake.readings.read().drop("origin_id", "origin_row")
     assert_same_table(readings, run_sql(REBUILT_READINGS, medium_data))

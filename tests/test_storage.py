@@ -3,6 +3,7 @@
 import json
 from datetime import date, datetime
 from pathlib import Path
+from threading import Event
 from unittest.mock import MagicMock
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from siltwind.schemas import BIGINT, DATE, TIMESTAMP, record
+from siltwind.session import side_by_side
 from siltwind.sources.database import Database
 from siltwind.storage.batches import MARK_SUCCESS, KeyedTable
 from siltwind.storage.files import MissingInputError, exists
@@ -131,3 +133,21 @@ def test_only_a_stopped_run_with_the_same_arguments_resumes(spark, tmp_path):
     assert run("tuesday") == ["first", "second", "third"]
     (tmp_path / "run.json").write_text("")
     assert run("tuesday") == ["first", "second", "third"]
+
+
+def test_no_stage_starts_once_a_stage_beside_it_has_failed(spark, tmp_path):
+    has_failed, started = Event(), []
+
+    def fail(stage):
+        try:
+            stage("broken", lambda: 1 / 0)
+        finally:
+            has_failed.set()
+
+    def follow(stage):
+        has_failed.wait()
+        stage("later", lambda: started.append("later"))
+
+    with pytest.raises(ZeroDivisionError), resumable_run(spark, str(tmp_path)) as stage:
+        side_by_side(spark, [lambda: follow(stage), lambda: fail(stage)])
+    assert started == []
