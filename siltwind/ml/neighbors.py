@@ -10,12 +10,12 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from siltwind.functions.json_text import constant_array
 from siltwind.ml.regions import Boxes, Regions, nearest_points
-from siltwind.operators.partitioning import for_heavy_groups, task_count
+from siltwind.operators.partitioning import task_count
 from siltwind.operators.versions import first_per_key
 from siltwind.schemas import BIGINT, DOUBLE, INT, MEASURES, record
 from siltwind.storage.scratch import materialize
@@ -112,18 +112,18 @@ def _extents(points: DataFrame) -> pa.Table:
     return points.groupBy("region").agg(F.count("*").alias("count"), *lows, *highs).toArrow()
 
 
-def _parts_of_region(counts: pa.Table, regions: Regions, group_rows: int) -> Column:
-    """Into how many parts the rows of a row's region must be dealt to fit into groups."""
+def _parts_of_region(counts: pa.Table, regions: Regions, group_rows: int) -> np.ndarray:
+    """Into how many parts each region's rows must be dealt to fit into groups."""
     parts = np.ones(regions.count, np.int64)
     parts[counts["region"].to_numpy()] = np.ceil(counts["count"].to_numpy() / group_rows)
-    return F.get(constant_array(parts.tolist(), INT), F.col("region"))
+    return parts
 
 
 def _match_in_regions(
     asked: DataFrame,
-    lanes: Column,
+    lanes: np.ndarray,
     points: DataFrame,
-    shards: Column,
+    shards: np.ndarray,
     by: Sequence[str],
     slack: float,
 ) -> DataFrame:
@@ -141,12 +141,23 @@ def _match_in_regions(
         matched = dict(zip(MATCH, (squared, found["neighbor_id"], found["prediction"])))
         return pa.table({name: queries[name] for name in kept} | matched)
 
-    asked = asked.withColumn("lane", _one_of(lanes, kept)).withColumn("shard", _each_of(shards))
-    points = points.withColumn("shard", _one_of(shards, ["neighbor_id"]))
-    groups = [*by, "region", "lane", "shard"]
+    n_groups = lanes * shards
+    n_lanes, n_shards, first_group = (
+        F.get(constant_array(by_region.tolist(), INT), F.col("region"))
+        for by_region in (lanes, shards, n_groups.cumsum() - n_groups)
+    )
+
+    def grouped(rows: DataFrame, lane: Column, shard: Column) -> GroupedData:
+        return (
+            rows.select("*", lane.alias("lane"), shard.alias("shard"))
+            .withColumn("group", first_group + F.col("lane") * n_shards + F.col("shard"))
+            .repartitionById(int(n_groups.sum()), "group")
+            .groupBy("group", *by)
+        )
+
     return (
-        for_heavy_groups(asked, groups)
-        .cogroup(for_heavy_groups(points.withColumn("lane", _each_of(lanes)), groups))
+        grouped(asked, _one_of(n_lanes, kept), _each_of(n_shards))
+        .cogroup(grouped(points, _each_of(n_lanes), _one_of(n_shards, ["neighbor_id"])))
         .applyInArrow(search, record(**kept, **MATCH))
     )
 
