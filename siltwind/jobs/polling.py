@@ -73,6 +73,7 @@ def update_weather(lake: Lake, stations: DataFrame, replies: DataFrame, as_of: d
     if not lake.last_times.batches():
         _advance_last_times(lake, lake.readings.read())
     starts = polling.with_start_day(stations, lake.last_times.read_last_batch())
+    starts = materialize(starts, "start-days")
     polled = screened_readings(lake, polling.replies_in_gap(replies, starts, as_of))
     new = _new_readings(polled, lake.readings.read_days(*day_span(polled)))
     lake.readings.append(new)

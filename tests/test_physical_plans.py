@@ -5,9 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from siltwind.defaults import AS_OF
 from siltwind.ml.datasets import examples
 from siltwind.ml.splits import with_split
 from siltwind.operators.partitioning import look_up, spread
+from siltwind.operators.polling import last_times, replies_in_gap, with_start_day
 from siltwind.plans import exploration, history, laboratory, model_input, polling, readings
 from siltwind.sources.inputs import read_table
 
@@ -51,6 +53,15 @@ def test_filters_and_column_choices_reach_the_scan(spark, small_data):
     assert two_columns in plan_text(polling.high_water_marks(spark, small_data))
 
 
+def test_replies_in_the_gap_are_narrowed_in_the_scan_and_never_broadcast(spark, small_data):
+    stations = read_table(spark, small_data, "weather_stations")
+    starts = with_start_day(stations, last_times(read_table(spark, small_data, "weather_readings")))
+    replies = read_table(spark, small_data, "sensor_payloads")
+    text = plan_text(replies_in_gap(replies, starts, AS_OF))
+    assert "BuildLeft" not in text.splitlines()[1]
+    assert "GreaterThanOrEqual(start_ts," in text
+
+
 def test_the_split_shuffles_nothing(spark, small_data):
     split = with_split(examples(read_table(spark, small_data, "model_archive")))
     assert "Exchange" not in plan_text(split)
