@@ -19,7 +19,7 @@ WATCHED_SITE = "Alto Quenivo (QV1)"
 
 
 def table_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each typed table's size, and every column's type and number of present values."""
+    """How complete the readings, samples and archive are, column by column."""
     profiles = (
         statistics.profile(read_table(spark, data_dir, name)).select(
             F.lit(name).alias("table_name"), "*"
@@ -66,12 +66,12 @@ def site_trends_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gust_trend_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each archived site's line of PM10 on gust speed, with its 95% bootstrap band."""
+    """How steeply dust rises with gusts at each archived site, and how sure that trend is."""
     return bootstrap.trend_bands(read_table(spark, data_dir, "model_archive"))
 
 
 def feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feature's values counted in shared bins, by class and by site."""
+    """Histograms that show how weather differs between dusty and clean days, and between sites."""
     return distributions.histograms(_labelled_archive(spark, data_dir), ["label", "sitio"])
 
 

@@ -51,7 +51,7 @@ def daily_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per station and logger column, how much history is no-signal, missing or unreadable."""
+    """How far each logger's columns can be trusted, and how long filling has to bridge."""
     columns = {
         name: cell
         for name, cell in history_documents.LOGGER_COLUMNS.items()

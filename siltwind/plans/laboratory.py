@@ -83,7 +83,7 @@ def result_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_sites(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sampling sites, with how often and when each was sampled."""
+    """Every spelling of a site name with its span of samples, which brings near-twins to light."""
     return samples.site_summary(read_table(spark, data_dir, "dust_samples"))
 
 

@@ -22,7 +22,7 @@ SAMPLE_COLUMNS = ("sample_id", "label", "split")
 
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole daily run: raw feeds in; tables, a tuned saved forest and its accuracies out."""
+    """Go from the raw feeds to a saved forest, and return how well it does on both sets."""
     return run_daily(spark, data_dir, Lake.scratch(spark).root, AS_OF)
 
 
@@ -63,7 +63,7 @@ def tree_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readable exceedance rules: a depth-3 tree with exact thresholds over all samples."""
+    """Three questions about the weather that tell a person on site whether to expect dust."""
     return rules.rules_table(spark, rules.fit_rules(_examples(spark, data_dir)))
 
 
@@ -128,7 +128,7 @@ def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forest_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A forest's test predictions by true and predicted class: its misses and false alarms."""
+    """Which way a forest errs on held-out samples, which accuracy alone hides."""
     split = _split(spark, data_dir)
     test = split.where(F.col("split") == "test")
     return metrics.confusion_matrix(models.predict(models.fit_forest(train_rows(split)), test))
@@ -148,7 +148,7 @@ def feature_roc_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gust_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well every possible gust threshold predicts: the baseline that a model must beat."""
+    """What a plain alarm on gust speed would achieve at each setting, without any model."""
     return metrics.threshold_metrics(with_label(_archive(spark, data_dir)), "wind_speed_hi")
 
 
@@ -163,12 +163,12 @@ def neighbor_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def depth_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A tree's train and test accuracy at each depth from 1 to 49."""
+    """Where a deepening tree stops learning and starts memorizing, on one hold-out."""
     return _all_supported(validation.depth_sweep(_split(spark, data_dir)))
 
 
 def depth_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean and deviation of a tree's accuracies over five folds, at each depth to 49."""
+    """The depth sweep over five folds, which also shows how much of a difference is chance."""
     return _all_supported(validation.depth_curve(_examples(spark, data_dir)))
 
 

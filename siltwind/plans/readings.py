@@ -38,7 +38,7 @@ def reading_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs of missing days behind each station's last day, which no daily poll asks for again."""
+    """Holes in stations' past. Polling only looks forward, so these need fetching by hand."""
     return readings.missing_day_runs(_readings(spark, data_dir))
 
 
@@ -48,7 +48,7 @@ def repair_double_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distribution of every measure at every station, to spot faulty sensors."""
+    """Ranges and quantiles per station and measure, in which a stuck or wild sensor stands out."""
     return readings.measure_quantiles(_readings(spark, data_dir))
 
 
