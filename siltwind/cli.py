@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from siltwind import plans
 from siltwind.defaults import HISTORY_CUTOFF
-from siltwind.jobs import daily_run, polling, training
+from siltwind.jobs import daily_run, polling, readings, samples, training
 from siltwind.session import build_session
 from siltwind.sources.inputs import read_feed, read_table, stream_table
 from siltwind.storage.files import MissingInputError, plain_path
@@ -87,6 +87,28 @@ def update_weather(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"appended {appended.count()} readings")
 
 
+def refresh_daily(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Update the daily weather of those days for which replies bring new readings."""
+    stored = read_table(spark, args.data, "weather_readings")
+    polled = read_feed(spark, args.data, "sensor_payloads")
+    days = polling.refresh_daily_weather(Lake(spark, args.root), stored, polled)
+    days.groupBy("action").count().show()
+
+
+def merge_results(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Upsert late and corrected laboratory results into a copy of the stored samples."""
+    lake = Lake(spark, args.root)
+    samples.adopt_samples(lake, read_table(spark, args.data, "dust_samples"))
+    merged = samples.merge_lab_results(lake, read_feed(spark, args.data, "lab_payloads"))
+    merged.groupBy("action").count().show()
+
+
+def repair_readings(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace the readings table with the stored readings less their double loads."""
+    stored = read_table(spark, args.data, "weather_readings")
+    print(f"repaired {readings.repair_readings(Lake(spark, args.root), stored).count()} days")
+
+
 def train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Tune a forest on the stored training set and save it."""
     lake = Lake(spark, args.root)
@@ -128,6 +150,9 @@ COMMANDS = {
     rebuild_model_input: ("--data", "--root", "--as-of", "--cutoff"),
     rebuild_weather: ("--data", "--root", "--as-of", "--cutoff"),
     update_weather: ("--data", "--root", "--as-of"),
+    refresh_daily: ("--data", "--root"),
+    merge_results: ("--data", "--root"),
+    repair_readings: ("--data", "--root"),
     train: ("--root",),
     evaluate: ("--root",),
     predict: ("--root",),

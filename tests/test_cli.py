@@ -5,7 +5,7 @@ import pytest
 from siltwind.cli import main
 from siltwind.ml.datasets import examples
 from siltwind.ml.models import fit_tree, save_model
-from siltwind.plans import polling_sql, readings_sql
+from siltwind.plans import laboratory_sql, polling_sql, readings_sql
 from siltwind.plans.shared_sql import daily_weather
 from siltwind.sources.inputs import read_table
 from tests.support import assert_same_table, run_sql
@@ -26,6 +26,17 @@ def test_load_update_and_predict(spark, small_data, lake, capsys):
     assert_same_table(scores, days.drop_columns("n_readings"))
 
 
+def test_upkeep_commands_share_one_lake(spark, small_data, lake, capsys):
+    for command in ("merge-results", "refresh-daily", "repair-readings"):
+        main([command, "--data", small_data, "--root", lake.root])
+    merged = run_sql(laboratory_sql.MERGED_SAMPLES, small_data)
+    assert_same_table(lake.merged_samples.read(), merged.drop_columns("action"))
+    days = run_sql(polling_sql.REFRESHED_DAYS, small_data)
+    assert_same_table(lake.daily_weather.read_last_batch(), days.drop_columns(["action", "n_new"]))
+    n_repaired = len(run_sql(readings_sql.DOUBLE_LOADS, small_data))
+    assert capsys.readouterr().out.endswith(f"repaired {n_repaired} days\n")
+
+
 def test_plans_and_streams_write_where_they_are_told(spark, small_data, tmp_path):
     main(["plan", "readings.daily_weather", "--data", small_data, "--out", str(tmp_path / "out")])
     main(["stream", "daily", "--data", small_data, "--root", str(tmp_path)])
