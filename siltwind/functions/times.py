@@ -68,12 +68,23 @@ def utc_to_local(moment: Column, zone: Column) -> Column:
     return F.convert_timezone(F.lit("UTC"), zone, moment)
 
 
+def to_instant(moment: Column, zone: Column) -> Column:
+    """The instant at which the wall clock of ``zone`` first shows that time."""
+    since_epoch = F.convert_timezone(zone, F.lit("UTC"), moment) - _epoch()
+    return F.timestamp_seconds(since_epoch.cast("decimal(18, 6)"))
+
+
+def to_wall_clock(instant: Column, zone: Column) -> Column:
+    """What the wall clock of ``zone`` shows at that instant."""
+    since_epoch = F.unix_micros(instant) * F.expr("INTERVAL '0.000001' SECOND")
+    return utc_to_local(_epoch() + since_epoch, zone)
+
+
 def day_start_epoch(day: Column, zone: Column | None = None) -> Column:
     """Epoch seconds of the day's first instant in ``zone``, or in UTC without one."""
     if zone is None:
         return F.unix_date(day).cast("bigint") * SECONDS_PER_DAY
-    in_utc = F.convert_timezone(zone, F.lit("UTC"), day.cast("timestamp_ntz"))
-    return F.timestamp_diff("SECOND", _epoch(), in_utc)
+    return F.unix_seconds(to_instant(day.cast("timestamp_ntz"), zone))
 
 
 def on_days(moment: Column, first: date, last: date) -> Column:

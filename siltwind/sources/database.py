@@ -1,13 +1,15 @@
 """Tables in a SQL database, through Spark's JDBC connector."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass, field
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from siltwind.functions.times import to_instant, to_wall_clock
 from siltwind.storage.scratch import runs_locally
 from siltwind.storage.tables import no_rows
 
@@ -47,6 +49,7 @@ class Database:
     def append(self, table: str, rows: DataFrame) -> None:
         """Insert rows by column name, in batches and over several connections."""
         options = self._options(batchsize=ROWS_PER_TRIP, numPartitions=self.connections)
+        rows = self._convert_times(rows, "timestamp_ntz", to_instant)
         rows.write.jdbc(self.url, table, "append", options)
 
     def execute(self, statement: str) -> None:
@@ -62,10 +65,22 @@ class Database:
 
         ``parts`` are conditions of which every row meets exactly one. Each gets its own connection.
         """
-        options = self._options(fetchsize=ROWS_PER_TRIP, preferTimestampNTZ="true")
-        return self.spark.read.jdbc(
+        options = self._options(fetchsize=ROWS_PER_TRIP)
+        answer = self.spark.read.jdbc(
             self.url, f"({sql}) answer", predicates=list(parts) or None, properties=options
         )
+        return self._convert_times(answer, "timestamp", to_wall_clock)
+
+    def _convert_times(
+        self, rows: DataFrame, kind: str, convert: Callable[[Column, Column], Column]
+    ) -> DataFrame:
+        """Convert the columns of one type by the JVM's zone, in which JDBC states every time.
+
+        Left to itself, Spark shifts zoneless times by that zone's offset for most databases.
+        """
+        zone = F.lit(self.spark._jvm.java.util.TimeZone.getDefault().getID())
+        names = (name for name, own_kind in rows.dtypes if own_kind == kind)
+        return rows.withColumns({name: convert(F.col(name), zone) for name in names})
 
     def _options(self, **options: object) -> dict[str, str]:
         return {**self.properties, **{name: str(value) for name, value in options.items()}}

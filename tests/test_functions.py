@@ -87,6 +87,13 @@ def test_only_exact_zone_names_count(spark):
     check(spark, times.zone_or_utc, "string", expected)
 
 
+def test_day_starts_ignore_clock_changes_in_the_sessions_own_zone(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", "America/Santiago")
+    day = F.lit(date(2022, 9, 11))
+    check(session, lambda zone: times.day_start_epoch(day, zone), "string", {"UTC": 1662854400})
+
+
 def test_a_day_without_a_midnight_starts_when_its_clocks_do(spark):
     midnight = 1662854400
     expected = {"UTC": midnight, "America/Santiago": midnight + 4 * 3600}

@@ -177,3 +177,20 @@ def test_the_database_keeps_values_and_is_refreshed_not_appended_to(spark):
         )
     assert values(query_daily_join(database)) == [(1, 1, day, None, 1.5, None, None, 9, None, site)]
     assert values(database.query('SELECT "date_time" FROM weather_readings')) == [(night,)] * 2
+
+
+@pytest.fixture
+def machine_in_denver(spark):
+    zones = spark._jvm.java.util.TimeZone
+    original = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("America/Denver"))
+    yield
+    zones.setDefault(original)
+
+
+def test_the_database_gets_wall_clock_times_in_any_machine_zone(spark, machine_in_denver):
+    time, database = datetime(2022, 7, 1, 0, 30, 0, 5), Database.from_session(spark)
+    readings = input_table(spark, "weather_readings", [{"date_time": time}, {}])
+    refresh_tables(database, input_table(spark, "dust_samples", []), readings)
+    sql = 'SELECT "date_time", CAST("date_time" AS VARCHAR(26)) AS "text" FROM weather_readings'
+    assert values(database.query(sql)) == [(None, None), (time, "2022-07-01 00:30:00.000005")]
