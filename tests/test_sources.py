@@ -3,6 +3,7 @@
 import json
 import math
 from datetime import date, datetime
+from itertools import filterfalse
 
 import pytest
 
@@ -102,6 +103,24 @@ def test_documents_without_rows_are_rejects(spark):
     assert reasons == ["invalid_json"] * 4 + ["no_rows", "unreadable_index"]
 
 
+def test_a_damaged_document_is_invalid_exactly_when_pythons_parser_says_so(spark):
+    whole = r'{"Out": {"0": -1.50e+2, "1": "a\"1,\\", "2": null},"Hum":{"0":0}}'
+    places = range(len(whole) + 1)
+    bodies = [whole[:place] for place in places]
+    for filler in ("", *'"\\{}[],:-0. e'):
+        bodies += [whole[:at] + filler + whole[at + skip :] for at in places for skip in (0, 1)]
+
+    def is_object(body):
+        try:
+            return isinstance(json.loads(body), dict)
+        except ValueError:
+            return False
+
+    parsed = parse_documents(feed(spark, "history_documents", bodies))
+    refused = values(parsed.where("reason = 'invalid_json'"), "document_id")
+    assert [bodies[number] for (number,) in refused] == list(filterfalse(is_object, bodies))
+
+
 def test_a_long_document_is_read_whole_in_the_wanted_columns(spark):
     cells = {str(index): "NW" for index in range(100_000)}
     body = json.dumps({"Dir": cells, "Gust": {index: int(index) for index in reversed(cells)}})
