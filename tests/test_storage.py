@@ -105,14 +105,26 @@ def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
     assert outer.count() == 3
 
 
+def unconfigured_session(master):
+    session = MagicMock()
+    session.sparkContext.master = master
+    session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
+    return session
+
+
+def test_a_local_session_falls_back_on_a_temporary_folder(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    session = unconfigured_session("local[4]")
+    folder = shared_folder(session)
+    assert Path(folder).parent == tmp_path
+    session.sparkContext.setCheckpointDir.assert_called_once_with(folder)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 @pytest.mark.parametrize("needs_sharing", [shared_folder, Database.from_session])
 def test_a_cluster_gets_nothing_that_only_one_machine_sees(master, needs_sharing):
-    cluster = MagicMock()
-    cluster.sparkContext.master = master
-    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
     with pytest.raises(RuntimeError, match="all executors"):
-        needs_sharing(cluster)
+        needs_sharing(unconfigured_session(master))
 
 
 def test_only_a_stopped_run_with_the_same_arguments_resumes(spark, tmp_path):
