@@ -6,6 +6,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from siltwind.storage import files
+
+# Spark can read a large file in parts of about this size, the usual one of a Parquet row group.
+SPLIT_BYTES = 128 << 20
+
 
 def task_count(spark: SparkSession, n_rows: int, fewest_rows: int, most_rows: int) -> int:
     """One task per core, but fewer if they would be tiny and more if they would be too large."""
@@ -19,8 +24,9 @@ def spread(rows: DataFrame) -> DataFrame:
     This is for rows that are costly to parse or score, where a few megabytes hold a lot of work. A
     table that already fills the cluster is left as it is.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if len(rows.inputFiles()) >= cores or rows.rdd.getNumPartitions() > cores:
+    spark, paths = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if len(paths) >= cores or sum(files.size(spark, path) for path in paths) > cores * SPLIT_BYTES:
         return rows
     return rows.repartition(cores)
 

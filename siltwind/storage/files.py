@@ -1,6 +1,7 @@
 """Looking at paths, and keeping small text files, on any file system that Spark can reach."""
 
 from contextlib import closing
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -38,6 +39,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.getFileStatus(location).isFile()
 
 
+def size(spark: SparkSession, uri: str) -> int:
+    """The bytes of a file that is named as ``DataFrame.inputFiles`` names it."""
+    system, location = locate(spark, unquote(uri))
+    return system.getFileStatus(location).getLen()
+
+
 def finished_folders(spark: SparkSession, path: str) -> list[str]:
     """Names of the path's subfolders that Spark has written to the end."""
     system, pattern = locate(spark, f"{path}/*/{SUCCESS_MARKER}")
