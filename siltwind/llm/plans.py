@@ -3,7 +3,7 @@
 The results hold ids, counts and digests, not texts, so that they are cheap to store and compare.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siltwind.llm import (
@@ -13,6 +13,7 @@ from siltwind.llm import (
     language_id,
     multi_index,
     packing,
+    secret_scan,
     sharding,
     token_counts,
 )
@@ -50,6 +51,26 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document's secrets lie, with counts and a digest of those that patterns find."""
+    docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        fields = ("kind", "start", "end")
+        texts = F.transform(spans, lambda span: F.concat_ws(":", *(span[name] for name in fields)))
+        return F.array_join(texts, ",")
+
+    return secret_scan.scan(docs, secret_scan.fit_tagger(docs)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.PATTERNS),
+        F.sha2(listed(of_kinds(*secret_scan.PATTERNS)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest among all embeddings, for those whose id is a multiple of fifty."""
     vectors = read_corpus_table(spark, data_dir, "embeddings")
