@@ -113,6 +113,7 @@ def _harmless(chance: random.Random, vocabulary: list[str]) -> str:
         lambda: f"{number(4)}-{number(2)}-{number(2)}T{number(2)}:{number(2)}",
         lambda: "-".join(_string(chance, HEX, n, n) for n in (8, 4, 4, 4, 12)),
         lambda: chance.choice(["", "#", "0x"]) + _string(chance, HEX, 6, 8),
+        lambda: chance.choice(["", one]) + chance.choice("==--_*#+/.~") * chance.randint(3, 30),
     )
     return chance.choice(formats)()
 
