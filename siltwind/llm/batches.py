@@ -14,16 +14,30 @@ from siltwind.operators.partitioning import spread
 SLICE_BYTES = 1 << 20
 SLICE_ROWS = 1 << 12
 
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
 
 def whole_text() -> Column:
     """The ``text`` column with null as empty, and bytes that are not UTF-8 as U+FFFD."""
     return F.coalesce(F.make_valid_utf8("text"), F.lit(""))
 
 
+def for_tasks(rows: DataFrame) -> DataFrame:
+    """The rows spread over all cores, to reach Python in batches of a few megabytes.
+
+    Spark's default batch is sized for narrow rows, and both the JVM and the worker hold copies of
+    it. This lowers the session's limit, unless the session has chosen one.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(BATCH_SETTING, None) is None:
+        settings.set(BATCH_SETTING, str(BATCH_BYTES))
+    return spread(rows)
+
+
 def id_and_text(docs: DataFrame) -> DataFrame:
     """``doc_id`` and the whole text of each document that has an id, spread over all cores."""
     named = docs.where(F.col("doc_id").isNotNull())
-    return spread(named.select(F.col("doc_id").cast("long"), whole_text().alias("text")))
+    return for_tasks(named.select(F.col("doc_id").cast("long"), whole_text().alias("text")))
 
 
 def text_slices(texts: pa.Array) -> Iterator[slice]:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from siltwind.llm.batches import id_and_text
 from siltwind.llm.groups import with_group_totals
+from siltwind.llm.membership import not_among
 from siltwind.llm.scratch import settle, settle_result
 
 WIDEST_DIGIT = 1 << 24
@@ -54,7 +55,7 @@ def duplicate_groups(
 def without_duplicates(docs: DataFrame, normalize: bool = True) -> DataFrame:
     """The documents that ``duplicate_groups`` keeps, with all their columns unchanged."""
     dropped = duplicate_groups(docs, normalize).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
+    return not_among(docs, dropped)
 
 
 def _partition(texts: DataFrame, width: int, growth: int) -> DataFrame:

@@ -23,6 +23,7 @@ from siltwind.llm import jaccard_candidates, parity_sketches
 from siltwind.llm.batches import as_binaries, byte_view, id_and_text, text_slices
 from siltwind.llm.components import smallest_reachable
 from siltwind.llm.groups import salted_look_up, with_group_totals
+from siltwind.llm.membership import not_among, possibly_among
 from siltwind.llm.scratch import settle, settle_result
 from siltwind.operators.partitioning import for_heavy_groups
 
@@ -44,8 +45,7 @@ def similarity_classes(docs: DataFrame, n_words: int = 5, threshold: float = 0.8
 
 def without_near_duplicates(docs: DataFrame, n_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """The document with the smallest id of each similarity class, with all its columns."""
-    dropped = later_members(docs, n_words, threshold)
-    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
+    return not_among(docs, later_members(docs, n_words, threshold).select("doc_id"))
 
 
 def later_members(
@@ -83,7 +83,8 @@ def _links(
         raise ValueError("shingles need a word, and the threshold must lie above 0 and up to 1")
     texts, threshold = id_and_text(docs), Fraction(similarity).limit_denominator()
     blocks = settle(jaccard_candidates.shared_blocks(texts, n_words, threshold), "shared-blocks")
-    suspects = texts.join(settle(blocks.select("doc_id").distinct(), "suspects"), "doc_id", "semi")
+    ids = settle(blocks.select("doc_id").distinct(), "suspects")
+    suspects = possibly_among(texts, ids).join(ids, "doc_id", "semi")
     sets = settle(suspects.select("doc_id", _shingle_set(n_words).alias("shingles")), "sets")
 
     size = (F.length("shingles") / 8).cast("long").alias("size")
@@ -120,8 +121,8 @@ def _try_leaders(followers: DataFrame, sets: DataFrame, threshold: Fraction) ->
             ids = batch.select(["leader", "doc_id", "size"])
             yield ids.append_column("similar", pa.array(similar, pa.bool_()))
 
-    leaders = sets.toDF("leader", "leading")
-    both = salted_look_up(followers.join(sets, "doc_id"), leaders, "leader", "doc_id")
+    leaders = possibly_among(sets, followers.select("leader")).toDF("leader", "leading")
+    both = salted_look_up(_with_sets(followers, sets), leaders, "leader", "doc_id")
     return both.mapInArrow(verify, "leader long, doc_id long, size long, similar boolean")
 
 
@@ -149,7 +150,8 @@ def _tiles(followers: DataFrame, sets: DataFrame, tile_shingles: int) -> DataFra
         .otherwise(F.pmod(draw, n_open))
         .alias("strip"),
         F.when(settled, n_open).otherwise(n_open + n_settled).alias("n_crossed"),
-    ).join(sets, "doc_id")
+    )
+    strips = _with_sets(settle(strips, "strips"), sets)
     crossing = strips.withColumn("crossed", F.explode(F.sequence(F.lit(0), F.col("n_crossed") - 1)))
     tile = {"row": F.least("strip", "crossed"), "column": F.greatest("strip", "crossed")}
     return crossing.withColumns(tile).drop("n_crossed", "crossed")
@@ -177,6 +179,10 @@ def _tile_links(
                     component[component == component[other]] = component[one]
 
 
+def _with_sets(rows: DataFrame, sets: DataFrame) -> DataFrame:
+    return rows.join(possibly_among(sets, rows.select("doc_id")), "doc_id")
+
+
 def _shingle_set(n_words: int) -> Column:
     @F.arrow_udf("binary")
     def shingle_set(texts: pa.Array) -> pa.Array:

@@ -15,8 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siltwind.llm.batches import offsets_of, owners, run_starts, text_slices, whole_text
-from siltwind.operators.partitioning import spread
+from siltwind.llm.batches import for_tasks, offsets_of, owners, run_starts, text_slices, whole_text
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 3
@@ -52,7 +51,7 @@ def fit(docs: DataFrame, smoothing: float = 0.5) -> LanguageModel:
         raise ValueError(f"lang has more than {MOST_LANGUAGES} values")
     languages = tuple(sorted(n_docs))
 
-    partial = spread(labelled).mapInArrow(_count_ngrams, "lang string, bucket int, uses long")
+    partial = for_tasks(labelled).mapInArrow(_count_ngrams, "lang string, bucket int, uses long")
     totals = partial.groupBy("lang", "bucket").agg(F.sum("uses").alias("uses")).toArrow()
     rows = pc.index_in(totals["lang"], pa.array(languages, pa.string()))
     counts = np.zeros((len(languages), N_BUCKETS))
@@ -75,7 +74,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     row gives one row, repeated or not.
     """
     guess = _guess(docs.sparkSession, model)
-    return spread(docs).withColumns({"lang_pred": guess["lang"], "score": guess["score"]})
+    return for_tasks(docs).withColumns({"lang_pred": guess["lang"], "score": guess["score"]})
 
 
 def identifiable(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
@@ -86,7 +85,7 @@ def identifiable(docs: DataFrame, model: LanguageModel, min_score: float = 0.5)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     guess = _guess(docs.sparkSession, model)
-    return spread(docs).where((guess["lang"] != UNDETERMINED) & (guess["score"] >= min_score))
+    return for_tasks(docs).where((guess["lang"] != UNDETERMINED) & (guess["score"] >= min_score))
 
 
 def _guess(spark: SparkSession, model: LanguageModel) -> Column:

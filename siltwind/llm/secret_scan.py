@@ -15,10 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siltwind.llm import crf, secret_examples
-from siltwind.llm.batches import text_slices, whole_text
+from siltwind.llm.batches import for_tasks, text_slices, whole_text
 from siltwind.llm.groups import bounded_sample
 from siltwind.llm.secret_features import N_FEATURES, Tokens
-from siltwind.operators.partitioning import spread
 
 # By kind: a pattern whose last group is the secret, and the fewest characters that count as one.
 PATTERNS = {
@@ -74,7 +73,7 @@ def scan(docs: DataFrame, tagger: crf.Tagger) -> DataFrame:
     in ``KINDS``; those of different kinds may overlap. A null or empty text has an empty array.
     Each row gives one row, repeated or not.
     """
-    return spread(docs).withColumn("secrets", _secrets(docs.sparkSession, tagger))
+    return for_tasks(docs).withColumn("secrets", _secrets(docs.sparkSession, tagger))
 
 
 def redact(docs: DataFrame, tagger: crf.Tagger, mask: str = "<SECRET>") -> DataFrame:
@@ -90,7 +89,7 @@ def redact(docs: DataFrame, tagger: crf.Tagger, mask: str = "<SECRET>") -> DataF
         changed = (_masked(text.as_py(), spans, mask) if spans else None for text, spans in found)
         return pa.array(changed, pa.string())
 
-    return spread(docs).withColumn("text", F.coalesce(masked_text(whole_text()), "text"))
+    return for_tasks(docs).withColumn("text", F.coalesce(masked_text(whole_text()), "text"))
 
 
 def find_spans(texts: pa.Array, tagger: crf.Tagger) -> list[list[Span]]:
