@@ -2,12 +2,13 @@
 
 import json
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from siltwind.schemas import BOOLEAN, STRING, record
+from siltwind.schemas import STRING, record
 
 STRICT_OPTIONS = {
     "allowSingleQuotes": "false",
@@ -15,11 +16,10 @@ STRICT_OPTIONS = {
     "columnNameOfCorruptRecord": "misfit",
 }
 
-# From the end of the previous match: whole strings and punctuation, then one number in value place.
-NEXT_NUMBER = (
-    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)'
-    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,}\]])"
-)
+NUMBER = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,}\]])"
+
+# From the end of the previous match: whole strings and punctuation, up to the next number.
+UP_TO_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)'
 
 
 def constant_array(values: Sequence[float], element: T.DataType) -> Column:
@@ -27,9 +27,10 @@ def constant_array(values: Sequence[float], element: T.DataType) -> Column:
     return F.from_json(F.lit(json.dumps(values)), T.ArrayType(element))
 
 
-def quote_numbers(body: Column) -> Column:
-    """Put JSON numbers in quotes, so that ``12.50`` is read as written and not as ``12.5``."""
-    return F.regexp_replace(body, NEXT_NUMBER, '$1"$2"')
+def quote_numbers(body: Column, key: str | None = None) -> Column:
+    """Put JSON numbers, or those under one key, in quotes: ``12.50`` is then not read as ``12.5``."""
+    before = rf'("{key}"\s*+:\s*+)' if key else UP_TO_NUMBER
+    return F.regexp_replace(body, before + NUMBER, '$1"$2"')
 
 
 def with_parsed_object(
@@ -39,18 +40,29 @@ def with_parsed_object(
 
     A value of the wrong type becomes null on its own. ``from_json`` would drop a whole array for
     one element of the wrong shape, so the few bodies that it flags are reshaped as variants and
-    read again. It would also ignore text after the object, so the body is put in an envelope whose
-    last field is reached only if nothing follows.
+    read again. A variant cannot hold a repeated key; such a body keeps its first reading if it is
+    well formed. ``from_json`` would also ignore text after the object, so the body is put in an
+    array whose second element must turn out to be a marker that no body can know.
     """
-    envelope = F.concat(F.lit('{"value":'), body, F.lit(',"whole":true}'))
-    declared = record(value=schema, whole=BOOLEAN, misfit=STRING)
-    reshaped = F.try_parse_json(envelope).try_cast(record(value=_shape(schema), whole=BOOLEAN))
-    second_try = F.from_json(F.to_json(reshaped), declared, STRICT_OPTIONS)
+    secret, marker = f"end_{uuid4().hex}", T.MapType(STRING, STRING)
+    envelope = F.concat(F.lit(f'{{"{secret}":['), body, F.lit(f',{{"{secret}":{{}}}}]}}'))
+    element = record(*schema, **{secret: marker}) if isinstance(schema, T.StructType) else schema
+
+    def holding(kind: T.DataType) -> T.StructType:
+        return record(**{secret: T.ArrayType(kind)})
+
+    def read(text: Column, kind: T.DataType) -> Column:
+        return F.from_json(text, record(*holding(kind), misfit=STRING), STRICT_OPTIONS)
+
     parsed = F.col(name)
+    reshaped = F.to_json(F.try_parse_json(envelope).try_cast(_shape(holding(element))))
+    well_formed = read(envelope, record(**{secret: marker}))["misfit"].isNull()
+    second_try = F.coalesce(read(reshaped, element), F.when(well_formed, parsed))
+    first, second = (F.get(parsed[secret], place) for place in range(2))
     return (
-        rows.withColumn(name, F.from_json(envelope, declared, STRICT_OPTIONS))
+        rows.withColumn(name, read(envelope, element))
         .withColumn(name, F.when(parsed["misfit"].isNull(), parsed).otherwise(second_try))
-        .withColumn(name, F.when(parsed["whole"], parsed["value"]))
+        .withColumn(name, F.when(second[secret].isNotNull(), first))
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siltwind.functions.json_text import quote_numbers, with_parsed_object
-from siltwind.schemas import HISTORY_BODY
+from siltwind.schemas import HISTORY_BODY, record
 
 ORIGIN = ("document_id", "row_index")
 
@@ -67,4 +67,6 @@ def parse_documents(documents: DataFrame, columns: Mapping[str, str] = LOGGER_CO
 def parse_series(documents: DataFrame, name: str) -> DataFrame:
     """Like ``parse_documents``, for documents that are one bare column: ``{row index: cell}``."""
     as_table = F.concat(F.lit('{"column":'), "body", F.lit("}"))
-    return parse_documents(documents.withColumn("body", as_table), {"column": name})
+    checked = with_parsed_object(documents, "table", F.col("body"), record())
+    body = F.when(F.col("table").isNotNull(), as_table).otherwise(F.col("body"))
+    return parse_documents(checked.withColumn("body", body), {"column": name})

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siltwind.defaults import AIR_MATRIX, PM10_PARAMETER
-from siltwind.functions.json_text import with_parsed_object
+from siltwind.functions.json_text import quote_numbers, with_parsed_object
 from siltwind.functions.numbers import parse_number
 from siltwind.functions.times import parse_iso_date
 from siltwind.schemas import LAB_BODY
@@ -24,7 +24,7 @@ def open_replies(replies: DataFrame) -> DataFrame:
     reply = F.col("reply")
     reason = F.when(reply.isNull(), "invalid_json").when(reply["results"].isNull(), "no_results")
     return (
-        with_parsed_object(replies, "reply", F.col("body"), LAB_BODY)
+        with_parsed_object(replies, "reply", quote_numbers(F.col("body"), "valor"), LAB_BODY)
         .withColumns(
             {
                 "results": reply["results"],

@@ -213,3 +213,30 @@ def test_the_database_gets_wall_clock_times_in_any_machine_zone(spark, machine_i
     refresh_tables(database, input_table(spark, "dust_samples", []), readings)
     sql = 'SELECT "date_time", CAST("date_time" AS VARCHAR(26)) AS "text" FROM weather_readings'
     assert values(database.query(sql)) == [(None, None), (time, "2022-07-01 00:30:00.000005")]
+
+
+def test_text_after_the_object_makes_any_body_invalid(spark):
+    # Made-up damage that would read as further keys or elements if the body were pasted into JSON.
+    endings = [',"error":"x"', ',"whole":true}<html>', ",{}", ',{}],"x":[1', "]}", "{}", " \n"]
+    parsers = {
+        "lab_payloads": (parse_results, '{"results":[{"id":1}]}'),
+        "sensor_payloads": (parse_readings, '{"sensors":[{"data":[{"ts":1}]}]}'),
+        "history_documents": (parse_documents, '{"Date":{"0":"2020-01-01"}}'),
+    }
+    for table, (parse, body) in parsers.items():
+        rows = [{"station_id": n, "body": body + ending} for n, ending in enumerate(endings)]
+        reasons = values(parse(input_table(spark, table, rows)), "station_id", "reason")
+        assert reasons == list(enumerate(["invalid_json"] * 6 + [None]))
+
+
+def test_a_repeated_key_beside_a_mistyped_value_is_still_valid(spark):
+    body = '{"note":1,"note":2,"sensors":[{"data":[{"ts":"soon"},{"ts":%s}]}]}'
+    rows = [{"payload_id": n, "body": body % ts} for n, ts in enumerate(("60", "NaN"))]
+    parsed = parse_readings(input_table(spark, "sensor_payloads", rows))
+    assert values(parsed, "payload_id", "reason") == [(0, None), (0, "no_time"), (1, "invalid_json")]
+
+
+def test_a_numeric_display_value_keeps_its_digits(spark):
+    body = '{"results":[{"id":1,"valor" : 12.50,"parametro_nombre":"\\"valor\\": 1.0,"}]}'
+    parsed = parse_results(input_table(spark, "lab_payloads", [{"body": body}]))
+    assert values(parsed, "display_text", "parametro_nombre") == [("12.50", '"valor": 1.0,')]
