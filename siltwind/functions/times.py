@@ -1,7 +1,9 @@
 """Dates and wall-clock times as the feeds write them. Unreadable input gives null."""
 
+from collections.abc import Collection, Sequence
 from datetime import date
 from functools import cache
+from itertools import groupby
 from zoneinfo import available_timezones
 
 from pyspark.sql import Column
@@ -94,6 +96,19 @@ def on_days(moment: Column, first: date, last: date) -> Column:
     return (moment >= start) & (moment < end)
 
 
+def near_days(moment: Column, days: Collection[date]) -> Column:
+    """Like ``on_days`` for scattered days. One span per month keeps a stray day from widening it."""
+    months = (list(month) for _, month in groupby(sorted(days), lambda day: day.replace(day=1)))
+    return any_of([on_days(moment, month[0], month[-1]) for month in months])
+
+
+def any_of(conditions: Sequence[Column]) -> Column:
+    """The conditions joined by OR, as a balanced tree so that many of them make no deep plan."""
+    if len(conditions) <= 1:
+        return conditions[0] if conditions else F.lit(False)
+    return any_of(conditions[::2]) | any_of(conditions[1::2])
+
+
 def zone_or_utc(name: Column) -> Column:
     """The name if it is exactly an IANA zone that Spark can convert with, else ``UTC``."""
     listed = F.array_contains(F.split(F.lit(_zone_names()), ","), name)

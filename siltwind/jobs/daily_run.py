@@ -15,13 +15,14 @@ from siltwind.functions.labels import has_all_measures
 from siltwind.jobs.history import clean_history
 from siltwind.jobs.model_input import publish_model_input, store_sets
 from siltwind.jobs.polling import update_weather
-from siltwind.jobs.samples import clean_samples, land_lab_replies
+from siltwind.jobs.samples import clean_landed_samples, clean_samples, land_lab_replies
 from siltwind.jobs.training import evaluate_model, train_model
 from siltwind.ml.datasets import report_incomplete, with_label
 from siltwind.ml.models import model_details
 from siltwind.ml.search import ForestGrid
 from siltwind.session import side_by_side
 from siltwind.sources.inputs import read_feed, read_table
+from siltwind.sources.services import LabRequest, LabSource
 from siltwind.storage.lake import Lake
 from siltwind.storage.progress import Stage, resumable_run
 
@@ -60,8 +61,14 @@ def run_daily(
     threshold: float = PM10_LIMIT,
     grid: ForestGrid = ForestGrid(),
     n_folds: int = 10,
+    lab_source: LabSource | None = None,
+    request: LabRequest = LabRequest(),
 ) -> DataFrame:
-    """Rebuild every table, tune and save a forest, and return its train and test accuracy."""
+    """Rebuild every table, tune and save a forest, and return its train and test accuracy.
+
+    With a ``lab_source``, the samples come from its landed answers to the ``request``, and the data
+    folder needs no laboratory replies.
+    """
     lake = Lake(spark, root)
 
     def split() -> None:
@@ -69,9 +76,9 @@ def run_daily(
         report_incomplete(model_input, "samples")
         store_sets(lake, model_input.where(has_all_measures()), threshold)
 
-    arguments = (data_dir, as_of, cutoff, threshold, grid, n_folds)
+    arguments = (data_dir, as_of, cutoff, threshold, grid, n_folds, lab_source and request)
     with resumable_run(spark, lake.progress_folder, "daily", *arguments) as stage:
-        _input_stages(stage, lake, data_dir, as_of, cutoff)
+        _input_stages(stage, lake, data_dir, as_of, cutoff, lab_source, request)
         stage("sets", split)
         stage("model", lambda: train_model(lake.sets.read(), lake.model_folder, grid, n_folds))
         scores = evaluate_model(spark, lake.model_folder, lake.sets.path)
@@ -92,12 +99,24 @@ def _weather_stages(stage: Stage, lake: Lake, data_dir: str, as_of: date, cutoff
     stage("poll", poll)
 
 
-def _input_stages(stage: Stage, lake: Lake, data_dir: str, as_of: date, cutoff: date) -> None:
-    replies = read_feed(lake.spark, data_dir, "lab_payloads")
-
+def _input_stages(
+    stage: Stage,
+    lake: Lake,
+    data_dir: str,
+    as_of: date,
+    cutoff: date,
+    lab_source: LabSource | None = None,
+    request: LabRequest = LabRequest(),
+) -> None:
     def laboratory_stages() -> None:
-        stage("land", lambda: land_lab_replies(lake, replies))
-        stage("samples", lambda: clean_samples(lake, replies))
+        codes = request.matrix, request.parameter
+        if lab_source:
+            stage("land", lambda: land_lab_replies(lake, lab_source(request), *codes))
+            stage("samples", lambda: clean_landed_samples(lake))
+        else:
+            replies = read_feed(lake.spark, data_dir, "lab_payloads")
+            stage("land", lambda: land_lab_replies(lake, replies, *codes))
+            stage("samples", lambda: clean_samples(lake, replies, *codes))
 
     weather_stages = partial(_weather_stages, stage, lake, data_dir, as_of, cutoff)
     side_by_side(lake.spark, [laboratory_stages, weather_stages])

@@ -44,10 +44,14 @@ def store_sets(
 
     Features and label stay in one row under their ``sample_id``. Returns the stored sets.
     """
-    sets = lake.sets.replace(with_split(with_label(model_input, threshold), test_share, seed))
-    # An empty set gets its folder too, which tells it from one that has gone missing.
+    return replace_sets(lake, with_split(with_label(model_input, threshold), test_share, seed))
+
+
+def replace_sets(lake: Lake, split_rows: DataFrame) -> DataFrame:
+    """Store labelled, split rows. An empty set gets a folder too, unlike one that has gone missing."""
+    sets, folder = lake.sets.replace(split_rows), lake.sets.folder()
     for split in SPLITS:
-        files.write_text(lake.spark, f"{lake.sets.path}/split={split}/{files.SUCCESS_MARKER}", "")
+        files.write_text(lake.spark, f"{folder}/split={split}/{files.SUCCESS_MARKER}", "")
     return sets
 
 

@@ -5,10 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siltwind.functions.times import on_days
+from siltwind.functions.times import near_days
 from siltwind.jobs.screening import quarantine, screened_readings
 from siltwind.operators import polling
-from siltwind.operators.daily import daily_weather, day_span, with_day
+from siltwind.operators.daily import daily_weather, distinct_days, with_day
 from siltwind.operators.partitioning import look_up
 from siltwind.operators.readings import reading_days, with_origin
 from siltwind.schemas import MEASURES, STATION_DAY, STATION_TIME
@@ -75,7 +75,7 @@ def update_weather(lake: Lake, stations: DataFrame, replies: DataFrame, as_of: d
     starts = polling.with_start_day(stations, lake.last_times.read_last_batch())
     starts = materialize(starts, "start-days")
     polled = screened_readings(lake, polling.replies_in_gap(replies, starts, as_of))
-    new = _new_readings(polled, lake.readings.read_days(*day_span(polled)))
+    new = _new_readings(polled, lake.readings.read_near(distinct_days(polled)))
     lake.readings.append(new)
     _advance_last_times(lake, polled)
     return new
@@ -99,7 +99,7 @@ def refresh_daily_weather(lake: Lake, stored: DataFrame, replies: DataFrame) ->
     known = (
         stored.select(*columns)
         .unionByName(lake.late_readings.read_or_empty().select(*columns))
-        .where(on_days(F.col("date_time"), *day_span(polled)))
+        .where(near_days(F.col("date_time"), distinct_days(polled)))
     )
     new = _new_readings(polled, known)
     of_touched_days = look_up(with_day(known), reading_days(new), STATION_DAY, "left_semi")
@@ -114,7 +114,7 @@ def refresh_daily_weather(lake: Lake, stored: DataFrame, replies: DataFrame) ->
 
 
 def _new_readings(polled: DataFrame, stored: DataFrame) -> DataFrame:
-    new = polling.not_yet_stored(polling.first_versions(polling.as_stored(polled)), stored)
+    new = polling.first_versions(polling.not_yet_stored(polling.as_stored(polled), stored))
     return materialize(_as_table_rows(new), "new-readings")
 
 

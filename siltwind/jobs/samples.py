@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from siltwind.defaults import AIR_MATRIX, PM10_PARAMETER
 from siltwind.jobs.screening import quarantine, screened_results
+from siltwind.operators.partitioning import spread
 from siltwind.operators.samples import current_versions, measured, without_nan_values
 from siltwind.operators.versions import last_per_key
+from siltwind.schemas import DELIVERY
 from siltwind.sources import lab_replies
 from siltwind.sources.rejects import usable
+from siltwind.sources.services import LabRequest, LabSource
 from siltwind.storage.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -42,20 +45,30 @@ def clean_samples(
     Detection limits are dropped only after versions are settled, so a correction can withdraw a
     result. Returns the stored table.
     """
-    results = screened_results(lake, lab_replies.replies_for(replies, matrix, parameter))
-    unreadable = results.agg(
-        F.count_if(F.col("valor_text").isNotNull() & F.col("valor").isNull()),
-        F.count_if(F.col("fecha_text").isNotNull() & F.col("fecha").isNull()),
-    ).first()
-    log.info("lab_results: %d unreadable values and %d unreadable dates became null", *unreadable)
-    samples = lake.samples.replace(measured(current_versions(results)))
-    lake.samples_snapshot.replace(samples)
-    return samples
+    return _replace_samples(lake, lab_replies.replies_for(replies, matrix, parameter))
+
+
+def clean_landed_samples(lake: Lake) -> DataFrame:
+    """Like ``clean_samples``, from exactly the pages that lie in the raw folder."""
+    return _replace_samples(lake, spread(lake.raw_lab_pages.read()))
+
+
+def fetch_samples(lake: Lake, source: LabSource, request: LabRequest = LabRequest()) -> DataFrame:
+    """Ask the source once, land its answers, and rebuild the samples table from the landing.
+
+    Pages without a readable answer are quarantined, and the run goes on. Returns the stored table.
+    """
+    land_lab_replies(lake, source(request), request.matrix, request.parameter)
+    return clean_landed_samples(lake)
 
 
 def adopt_samples(lake: Lake, stored: DataFrame) -> None:
-    """Start the mergeable samples table as a copy of a stored one, unless it has been started."""
-    lake.merged_samples.write(0, without_nan_values(stored))
+    """Start the mergeable samples table as a copy of a stored one, unless it has been started.
+
+    Its rows have no delivery, which makes them older than any result that is merged.
+    """
+    undelivered = {name: F.lit(None).cast(kind) for name, kind in DELIVERY.items()}
+    lake.merged_samples.write(0, without_nan_values(stored).withColumns(undelivered))
 
 
 def merge_lab_results(
@@ -63,14 +76,26 @@ def merge_lab_results(
 ) -> DataFrame:
     """Upsert late and corrected results, flagged or not, as one all-or-nothing batch.
 
-    Returns the merged table, with an ``action`` of ``inserted``, ``updated`` or ``kept`` per row.
+    A result never replaces one that was fetched later, in whichever run that was merged. Returns
+    the merged table, with an ``action`` of ``inserted``, ``updated`` or ``kept`` per row.
     """
-    table = lake.merged_samples
-    known = table.read().select("sample_id", F.lit(True).alias("known"))
-    wanted = lab_replies.replies_for(replies, matrix, parameter)
-    results = screened_results(lake, wanted, incremental=True)
-    incoming = table.write(table.next_batch(), current_versions(results))
-    actions = incoming.join(known, "sample_id", "left").select(
-        "sample_id", F.when(F.col("known"), "updated").otherwise("inserted").alias("action")
-    )
-    return table.read().join(actions, "sample_id", "left").fillna({"action": "kept"})
+    table, wanted = lake.merged_samples, lab_replies.replies_for(replies, matrix, parameter)
+    incoming = current_versions(screened_results(lake, wanted, incremental=True))
+    known = table.read_near(incoming).select("sample_id", F.struct(*DELIVERY).alias("known"))
+    table.merge(table.next_batch(), incoming, current_versions)
+    action = F.when(F.col("known").isNull(), "inserted")
+    action = action.when(F.col("known") <= F.struct(*DELIVERY), "updated").alias("action")
+    actions = incoming.join(known, "sample_id", "left").select("sample_id", action)
+    return table.read().drop(*DELIVERY).join(actions, "sample_id", "left").fillna({"action": "kept"})
+
+
+def _replace_samples(lake: Lake, replies: DataFrame) -> DataFrame:
+    results = screened_results(lake, replies)
+    unreadable = results.agg(
+        F.count_if(F.col("valor_text").isNotNull() & F.col("valor").isNull()),
+        F.count_if(F.col("fecha_text").isNotNull() & F.col("fecha").isNull()),
+    ).first()
+    log.info("lab_results: %d unreadable values and %d unreadable dates became null", *unreadable)
+    samples = lake.samples.replace(measured(current_versions(results)))
+    lake.samples_snapshot.replace(samples)
+    return samples

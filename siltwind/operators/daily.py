@@ -26,11 +26,9 @@ def with_day(readings: DataFrame) -> DataFrame:
     return readings.withColumn("fecha", F.col("date_time").cast("date"))
 
 
-def day_span(rows: DataFrame, column: str = "date_time") -> tuple[date, date]:
-    """The first and last day in a column; without any, a span that holds no day."""
-    day = F.col(column).cast("date")
-    first, last = rows.agg(F.min(day), F.max(day)).first()
-    return (first, last) if first else (date(1970, 1, 2), date(1970, 1, 1))
+def distinct_days(rows: DataFrame, column: str = "date_time") -> list[date]:
+    """The days that occur in a column, of which the calendar allows only so many."""
+    return [day for (day,) in rows.select(F.col(column).cast("date")).dropna().distinct().collect()]
 
 
 def by_station_day(readings: DataFrame) -> GroupedData:
@@ -49,23 +47,23 @@ def daily_weather(readings: DataFrame, **extra: Column) -> DataFrame:
     return by_station_day(readings).agg(*(value.alias(name) for name, value in aggregates.items()))
 
 
-def daily_totals(readings: DataFrame) -> DataFrame:
+def daily_totals(readings: DataFrame, **extra: Column) -> DataFrame:
     """Daily weather with the sums and counts behind its means, so that parts of a day add up."""
     parts = {"last_time": F.max("date_time")}
     for name in AVERAGED_MEASURES:
         value = finite(F.col(name)).cast("double")
         parts |= {f"{name}_sum": F.sum(value), f"{name}_count": F.count(value)}
-    return daily_weather(readings, **parts)
+    return daily_weather(readings, **parts, **extra)
 
 
-def add_daily_totals(totals: DataFrame) -> DataFrame:
-    """Combine several ``daily_totals`` rows of a station and day into one."""
+def add_daily_totals(totals: DataFrame, *extra: str) -> DataFrame:
+    """Combine ``daily_totals`` rows of a station and day into one, adding up ``extra`` columns too."""
     parts = [f"{name}_{part}" for name in AVERAGED_MEASURES for part in ("sum", "count")]
     means = {name: F.try_divide(f"{name}_sum", f"{name}_count") for name in AVERAGED_MEASURES}
     return (
         totals.groupBy(*STATION_DAY)
         .agg(
-            *(F.sum(name).alias(name) for name in ("n_readings", "rainfall_mm", *parts)),
+            *(F.sum(name).alias(name) for name in ("n_readings", "rainfall_mm", *parts, *extra)),
             *(F.max(name).alias(name) for name in ("wind_speed_hi", "last_time")),
         )
         .withColumns(means)

@@ -22,13 +22,13 @@ def spread(rows: DataFrame) -> DataFrame:
     """Deal stored rows out over all cores if their files are too few and small to reach them all.
 
     This is for rows that are costly to parse or score, where a few megabytes hold a lot of work. A
-    table that already fills the cluster is left as it is.
+    table that already fills the cluster is left as it is, and so are rows that come from no file.
     """
     spark, paths = rows.sparkSession, rows.inputFiles()
     cores = spark.sparkContext.defaultParallelism
-    if len(paths) >= cores or sum(files.size(spark, path) for path in paths) > cores * SPLIT_BYTES:
-        return rows
-    return rows.repartition(cores)
+    if 0 < len(paths) < cores and sum(files.size(spark, p) for p in paths) <= cores * SPLIT_BYTES:
+        return rows.repartition(cores)
+    return rows
 
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +10,11 @@ from pyspark.sql import functions as F
 from siltwind.defaults import AIR_MATRIX, PM10_PARAMETER
 from siltwind.jobs import samples as jobs
 from siltwind.operators import samples
+from siltwind.session import side_by_side
 from siltwind.sources.inputs import read_feed, read_table
 from siltwind.sources.lab_replies import parse_results, replies_for
 from siltwind.sources.rejects import usable
+from siltwind.sources.services import LabRequest, recorded_lab_service
 from siltwind.storage.lake import Lake
 
 SCOPES = {
@@ -19,6 +22,7 @@ SCOPES = {
     "from": {"start": date(2022, 1, 1)},
     "sites": {"sites": ("Acopio Velumir (HV1)", "Loma Zoquine (HV2)")},
 }
+REQUESTS = {"all": LabRequest(), "range": LabRequest(date(2021, 11, 1), date(2023, 1, 14))}
 
 
 def scan_lab_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +53,19 @@ def clean_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.clean_samples(Lake.scratch(spark), _replies(spark, data_dir))
 
 
+def fetched_samples(
+    spark: SparkSession, data_dir: str, requests: Mapping[str, LabRequest] = REQUESTS
+) -> DataFrame:
+    """Fetch, land and clean the recorded replies once per named request; return each ``run``."""
+    source = recorded_lab_service(_replies(spark, data_dir))
+    runs = [partial(jobs.fetch_samples, Lake.scratch(spark), source, r) for r in requests.values()]
+    tables = (
+        table.select(F.lit(name).alias("run"), "*").drop("limite_deteccion")
+        for name, table in zip(requests, side_by_side(spark, runs))
+    )
+    return reduce(DataFrame.union, tables)
+
+
 def merge_late_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the replies' results into a copy of the stored samples and return the merged table."""
     lake = Lake.scratch(spark)

@@ -60,6 +60,19 @@ FROM ({_NEWEST_RESULTS})
 WHERE NOT limite_deteccion
 """
 
+FETCHED_SAMPLES = f"""
+SELECT run, sample_id, station_id, valor, fecha, sitio
+FROM (
+    SELECT * FROM (SELECT *, unnest(['all', 'range']) AS run FROM ({_PM10_RESULTS}))
+    WHERE sample_id IS NOT NULL AND payload_id IN (SELECT payload_id FROM ({LANDED_PAGES}))
+      AND (run = 'all' OR fecha BETWEEN '2021-11-01' AND '2023-01-14')
+    QUALIFY row_number() OVER (
+        PARTITION BY run, sample_id ORDER BY fetched_at DESC, payload_id DESC, position DESC
+    ) = 1
+)
+WHERE NOT limite_deteccion
+"""
+
 CURRENT_SAMPLES = f"""
 SELECT sample_id, station_id, fetched_at, valor, fecha, sitio
 FROM ({_NEWEST_RESULTS})

@@ -110,6 +110,10 @@ LANDED_LAB_PAGES = record(
     n_results=INT,
     body=STRING,
 )
+# The delivery that a version came with decides between it and versions that arrive later.
+DELIVERY = {"fetched_at": TIMESTAMP, "payload_id": BIGINT, "position": INT}
+DELIVERED_RESULTS = record(*SAMPLES, **DELIVERY)
+DELIVERED_READINGS = record(station_id=BIGINT, date_time=TIMESTAMP, **READING_MEASURES, **DELIVERY)
 LAST_TIMES = record(station_id=BIGINT, date_time=TIMESTAMP)
 DAILY_WEATHER = record(station_id=BIGINT, fecha=DATE, n_readings=BIGINT, **DAILY_MEASURES)
 DAILY_TOTALS = record(

@@ -4,23 +4,39 @@ A source is a function from requests to the replies it could give. The library h
 credential of any service: the caller's fetch function does the talking.
 """
 
-from collections.abc import Callable, Iterator
-from datetime import UTC, datetime
-from itertools import count
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from datetime import UTC, date, datetime
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siltwind.defaults import AIR_MATRIX, PM10_PARAMETER
+from siltwind.functions.times import parse_iso_date
 from siltwind.operators.partitioning import look_up
 from siltwind.operators.versions import last_per_key
 from siltwind.schemas import BIGINT, INT, STRING, TIMESTAMP, record
-from siltwind.storage.scratch import materialize
+from siltwind.sources.lab_replies import open_replies, replies_for
+
+
+@dataclass(frozen=True)
+class LabRequest:
+    """What to ask the laboratory for: its two codes, and optional inclusive sampling dates."""
+
+    start: date | None = None
+    end: date | None = None
+    matrix: int = AIR_MATRIX
+    parameter: int = PM10_PARAMETER
+
 
 ReplySource = Callable[[DataFrame], DataFrame]
 
+# Gives one ``lab_payloads`` row per station and page, without a body where it has no answer.
+LabSource = Callable[[LabRequest], DataFrame]
+
 WINDOW_KEYS = ("station_id", "start_ts")
+PAGE_KEYS = ("station_id", "page")
 
 FETCHED_WINDOWS = record(
     station_id=BIGINT, start_ts=BIGINT, end_ts=BIGINT, fetched_at=TIMESTAMP, body=STRING
@@ -64,32 +80,61 @@ def live_station_service(
     return answer
 
 
-def fetch_lab_replies(
+def recorded_lab_service(replies: DataFrame) -> LabSource:
+    """Answer each recorded page with its newest readable reply, less results outside the dates."""
+
+    def answer(request: LabRequest) -> DataFrame:
+        def wanted(result: Column) -> Column:
+            day = parse_iso_date(result["muestra"]["fecha"])
+            return day.between(request.start or day, request.end or day)
+
+        narrowed = F.to_json(F.struct(F.filter("results", wanted).alias("results")))
+        body = narrowed if request.start or request.end else F.col("body")
+        opened = open_replies(replies_for(replies, request.matrix, request.parameter))
+        readable = F.col("reason").isNull()
+        answers = opened.withColumns({"readable": readable, "body": F.when(readable, body)})
+        answers = answers.select(*replies.columns, "readable")
+        order = ["readable", "fetched_at", "payload_id"]
+        return last_per_key(answers, PAGE_KEYS, order).drop("readable")
+
+    return answer
+
+
+def live_lab_service(
     stations: DataFrame,
-    fetch: Callable[[int, int, int, int], str | None],
-    matrix: int = AIR_MATRIX,
-    parameter: int = PM10_PARAMETER,
+    list_pages: Callable[[int, LabRequest], Iterable[int]],
+    fetch: Callable[[int, int, LabRequest], str | None],
     connections: int = 8,
-) -> DataFrame:
-    """Page through each station's results, and return the replies as ``lab_payloads`` rows.
+) -> LabSource:
+    """Answer by calling ``list_pages(station_id, request)`` and ``fetch(station_id, page, request)``.
 
-    ``fetch(station_id, matrix, parameter, page)`` is called on the executors for pages from 1 until
-    it returns ``None``. The replies are materialized, so using them again asks for nothing.
+    Both run on the executors, and the pages of one station are shared among all ``connections``.
+    ``fetch`` returns the body or ``None``. An exception fails the task, which Spark then retries.
     """
 
-    def request(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for station_id in (station for batch in batches for station in batch["station_id"]):
-            for page in count(1):
-                body = fetch(station_id, matrix, parameter, page)
-                if body is None:
-                    break
-                yield pd.DataFrame([(station_id, page, _now(), body)], columns=FETCHED_PAGES.names)
-
-    ids = stations.select("station_id").repartition(connections, "station_id")
-    pages = ids.mapInPandas(request, FETCHED_PAGES)
-    codes = {"matriz": F.lit(matrix), "parametro": F.lit(parameter)}
-    payload_id = F.xxhash64("station_id", "page", "fetched_at")
-    return materialize(pages.withColumns(codes | {"payload_id": payload_id}), "lab-replies")
+    def answer(request: LabRequest) -> DataFrame:
+        def pages_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                ids = batch["station_id"]
+                pages = [(station, page) for station in ids for page in list_pages(station, request)]
+                yield pd.DataFrame(pages, columns=PAGE_KEYS)
+
+        def bodies_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for page in (page for batch in batches for page in batch.itertuples(index=False)):
+                reply = (*page, _now(), fetch(*page, request))
+                yield pd.DataFrame([reply], columns=FETCHED_PAGES.names)
+
+        ids = stations.select("station_id").repartition(connections, "station_id")
+        pages = ids.mapInPandas(pages_of, FETCHED_PAGES[:2]).repartition(connections, *PAGE_KEYS)
+        return pages.mapInPandas(bodies_of, FETCHED_PAGES).withColumns(
+            {
+                "matriz": F.lit(request.matrix),
+                "parametro": F.lit(request.parameter),
+                "payload_id": F.xxhash64(*PAGE_KEYS, "fetched_at"),
+            }
+        )
+
+    return answer
 
 
 def _now() -> datetime:

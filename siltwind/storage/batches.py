@@ -4,20 +4,27 @@ Each batch is one folder, and counts only once Spark has marked it finished. A s
 therefore leaves the old or the new table, and writing a batch number again changes nothing.
 """
 
-from collections.abc import Callable
+import re
+from collections import defaultdict
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from siltwind.operators.versions import last_per_key
-from siltwind.schemas import BIGINT, record
+from siltwind.schemas import BIGINT, BOOLEAN, record
 from siltwind.storage import files
 from siltwind.storage.scratch import materialize
 from siltwind.storage.tables import conform, no_rows
 
-MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+# Ways to partition a keyed table. Serial ids that are issued together share a partition.
+BY_DAY = "unix_date(date(date_time))"
+BY_MONTH = "100 * year(fecha) + month(fecha)"
+BY_SAMPLE_ID = "pmod(shiftright(sample_id, 18), 1024)"
+
+LAYER_FOLDER = re.compile(r"batch=(\d+)/part=(-?\d+)/whole=(\d)$")
 
 
 @dataclass(frozen=True)
@@ -30,95 +37,111 @@ class BatchTable:
 
     def batches(self) -> list[int]:
         """Numbers of the finished batches, ascending."""
-        return self._finished("batch")
+        return files.numbered_folders(self.spark, self.path, "batch", finished=True)
 
     def next_batch(self) -> int:
         """The number after the last finished batch."""
         return max(self.batches(), default=-1) + 1
 
     def write(self, batch: int, rows: DataFrame) -> DataFrame:
-        """Store rows as that batch, unless it is already finished, and return what it holds."""
-        self._write_once(f"batch={batch}", rows)
+        """Store rows as that batch, unless it is already finished, and return them as stored."""
+        folder = f"{self.path}/batch={batch}"
+        if not files.exists(self.spark, f"{folder}/{files.SUCCESS_MARKER}"):
+            self._writer(rows).option(files.MARK_SUCCESS, "true").mode("overwrite").parquet(folder)
         return self.read_batch(batch)
 
-    def read_batch(self, batch: int) -> DataFrame:
-        """The rows of one batch; none for the batch before the first."""
-        return self._scan([batch] if batch >= 0 else []).drop("batch")
+    def read_batch(self, *batches: int) -> DataFrame:
+        """The rows that were written as these batches."""
+        return self._scan([f"batch={batch}" for batch in batches], self.schema)
 
     def read_last_batch(self) -> DataFrame:
         """The rows of the newest finished batch, if there is one."""
-        return self.read_batch(self.next_batch() - 1)
+        return self.read_batch(*self.batches()[-1:])
 
     def read(self) -> DataFrame:
         """The rows of all finished batches."""
-        return self._scan(self.batches()).drop("batch")
-
-    def _finished(self, kind: str) -> list[int]:
-        names = (name.partition("=") for name in files.finished_folders(self.spark, self.path))
-        return sorted(int(number) for prefix, _, number in names if prefix == kind)
+        return self.read_batch(*self.batches())
 
-    def _write_once(self, folder: str, rows: DataFrame) -> None:
-        if not files.exists(self.spark, f"{self.path}/{folder}/{files.SUCCESS_MARKER}"):
-            writer = conform(rows, self.schema).write.option(MARK_SUCCESS, "true")
-            writer.mode("overwrite").parquet(f"{self.path}/{folder}")
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return conform(rows, self.schema).write
 
-    def _scan(self, batches: list[int]) -> DataFrame:
-        schema = record(*self.schema, batch=BIGINT)
-        if not batches:
+    def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
+        if not folders:
             return no_rows(self.spark, schema)
-        folders = [f"{self.path}/batch={batch}" for batch in batches]
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{name}" for name in folders)).select(*schema.names)
 
 
 @dataclass(frozen=True)
 class KeyedTable(BatchTable):
     """A table with one row per key, in which a batch's rows replace older rows of their keys.
 
-    An upsert writes only the keys that it touches. Every ``snapshot_every`` batches the whole table
-    is written out as ``snapshot=N``; readers start there, and folders numbered below N can expire.
+    ``partition`` is SQL that makes a whole number of the keys. A batch adds a layer to each
+    partition that it touches, and writes out whole those that have ``most_layers`` already. Other
+    partitions are neither read nor written. Layers below a whole one can be expired.
     """
 
     keys: tuple[str, ...]
-    snapshot_every: int = 32
-
-    def write(self, batch: int, rows: DataFrame) -> DataFrame:
-        """Upsert rows, one per key, as that batch and return them as stored."""
-        stored = super().write(batch, rows)
-        if batch > 0 and batch % self.snapshot_every == 0:
-            self._write_once(f"snapshot={batch}", self.read().sortWithinPartitions(self.keys[-1]))
-        return stored
+    partition: str
+    most_layers: int = 8
 
     def read(self) -> DataFrame:
-        """The current row of every key. Only changes since the last snapshot are aggregated."""
-        batches, snapshots = self.batches(), self._finished("snapshot")
-        if snapshots:
-            folder = f"{self.path}/snapshot={snapshots[-1]}"
-            base = self.spark.read.schema(self.schema).parquet(folder)
-            later = [batch for batch in batches if batch > snapshots[-1]]
-        else:
-            base, later = self._scan(batches[:1]).drop("batch"), batches[1:]
-        if not later:
-            return base
-        changes = self._scan(later)
-        untouched = base.join(changes, list(self.keys), "left_anti")
-        if len(later) > 1:
-            changes = last_per_key(changes, self.keys, ["batch"])
-        return untouched.unionByName(changes.drop("batch")).select(*self.schema.names)
+        """The current row of every key."""
+        return self._current(self._layers())
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The current rows of the partitions that these rows fall into."""
+        return self._current(self._touched(self._layers(), rows))
+
+    def read_batch(self, *batches: int) -> DataFrame:
+        """The rows that these batches upserted."""
+        stored = self._scan([f"batch={n}" for n in batches], record(*self.schema, upserted=BOOLEAN))
+        return stored.where("upserted").drop("upserted")
 
     def merge(
         self, batch: int, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:
         """Upsert rows, one per key, after combining them with the stored rows of their keys.
 
-        ``combine`` gets both kinds of row in one frame and returns one row per key. The range of
-        the last key column among the new rows is pushed into the scan of the stored ones.
+        ``combine`` gets both kinds of row in one frame and returns one row per key.
         """
         if not any(earlier < batch for earlier in self.batches()):
             return self.write(batch, rows)
         rows = materialize(conform(rows, self.schema), "changes")
-        low, high = rows.agg(
-            F.min(self.keys[-1]).cast("string"), F.max(self.keys[-1]).cast("string")
-        ).first()
-        nearby = self.read().where(F.col(self.keys[-1]).between(low, high))
-        stored = nearby.join(rows, list(self.keys), "left_semi")
+        stored = self.read_near(rows).join(rows, list(self.keys), "left_semi")
         return self.write(batch, combine(stored.unionByName(rows)))
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        rows = conform(rows, self.schema).withColumn("upserted", F.lit(True))
+        deep = {part: at for part, at in self._layers().items() if len(at) >= self.most_layers}
+        if deep := self._touched(deep, rows):
+            carried = self._current(deep).join(rows, list(self.keys), "left_anti")
+            rows = rows.unionByName(carried.withColumn("upserted", F.lit(False)))
+        part = F.expr(self.partition)
+        placed = rows.withColumns({"part": part, "whole": part.isin(*deep).cast("int")})
+        writer = placed.hint("rebalance", "part").write.option("partitionOverwriteMode", "static")
+        return writer.partitionBy("part", "whole")
+
+    def _layers(self) -> dict[int, list[str]]:
+        """Each partition's folders, from its last whole layer on."""
+        finished, layers = set(self.batches()), defaultdict(list)
+        found = files.matching(self.spark, f"{self.path}/batch=*/part=*/whole=*")
+        for layer in sorted(map(LAYER_FOLDER.search, found), key=lambda layer: int(layer[1])):
+            batch, part, whole = map(int, layer.groups())
+            if batch in finished:
+                layers[part] = [layer[0]] if whole else [*layers[part], layer[0]]
+        return layers
+
+    def _touched(self, layers: Mapping[int, list[str]], rows: DataFrame) -> dict[int, list[str]]:
+        parts = rows.select(F.expr(self.partition)).distinct().collect() if layers else ()
+        return {part: layers[part] for (part,) in parts if part in layers}
+
+    def _current(self, layers: Mapping[int, list[str]]) -> DataFrame:
+        """Only the layers above each partition's first are aggregated."""
+        base = self._scan([folders[0] for folders in layers.values()], self.schema)
+        later = [folder for folders in layers.values() for folder in folders[1:]]
+        if not later:
+            return base
+        changes = self._scan(later, record(*self.schema, batch=BIGINT))
+        newest = last_per_key(changes, self.keys, ["batch"]).drop("batch")
+        return newest.unionByName(base.join(changes, list(self.keys), "left_anti"))

@@ -7,6 +7,7 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
+MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 PATTERN_CHARACTERS = "*?[]{}"
 
 
@@ -45,10 +46,17 @@ def size(spark: SparkSession, uri: str) -> int:
     return system.getFileStatus(location).getLen()
 
 
-def finished_folders(spark: SparkSession, path: str) -> list[str]:
-    """Names of the path's subfolders that Spark has written to the end."""
-    system, pattern = locate(spark, f"{path}/*/{SUCCESS_MARKER}")
-    return [marker.getPath().getParent().getName() for marker in system.globStatus(pattern) or ()]
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that a pattern with wildcards matches."""
+    system, location = locate(spark, pattern)
+    return [status.getPath().toString() for status in system.globStatus(location) or ()]
+
+
+def numbered_folders(spark: SparkSession, path: str, name: str, finished: bool) -> list[int]:
+    """The numbers of the path's ``name=N`` folders, ascending: all, or those written to the end."""
+    marker = f"/{SUCCESS_MARKER}" if finished else ""
+    found = matching(spark, f"{path}/{name}=*{marker}")
+    return sorted(int(folder.removesuffix(marker).rpartition("=")[2]) for folder in found)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -1,14 +1,25 @@
 """The layout of everything that the batch jobs write under one output root."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from siltwind import schemas
-from siltwind.storage.batches import BatchTable, KeyedTable
+from siltwind.storage.batches import BY_MONTH, BY_SAMPLE_ID, BatchTable, KeyedTable
 from siltwind.storage.files import plain_path
 from siltwind.storage.scratch import new_folder
 from siltwind.storage.tables import ReadingsTable, Table
 
 
+def by_sample(spark: SparkSession, path: str, schema: StructType) -> KeyedTable:
+    """A table with one row per sample."""
+    return KeyedTable(spark, path, schema, ("sample_id",), BY_SAMPLE_ID)
+
+
+def by_day(spark: SparkSession, path: str, schema: StructType) -> KeyedTable:
+    """A table with one row per station and day."""
+    return KeyedTable(spark, path, schema, schemas.STATION_DAY, BY_MONTH)
+
+
 class Lake:
     """The tables under one root URI. Jobs write to these subfolders and to nothing else there."""
 
@@ -23,19 +34,15 @@ class Lake:
 
         self.samples = Table(spark, f"{root}/tables/samples", schemas.SAMPLES)
         self.readings = ReadingsTable(spark, f"{root}/tables/readings", schemas.READINGS)
-        # Hidden inside the readings table, so that replacing the table also forgets them.
-        self.last_times = BatchTable(spark, f"{self.readings.path}/_last_times", schemas.LAST_TIMES)
         self.polled_readings = ReadingsTable(
             spark, f"{root}/tables/polled_readings", schemas.READINGS
         )
         self.late_readings = ReadingsTable(spark, f"{root}/tables/late_readings", schemas.READINGS)
         self.removed_readings = Table(spark, f"{root}/tables/removed_readings", schemas.READINGS)
-        self.merged_samples = KeyedTable(
-            spark, f"{root}/tables/merged_samples", schemas.SAMPLES, ("sample_id",)
-        )
-        self.daily_weather = KeyedTable(
-            spark, f"{root}/tables/daily_weather", schemas.DAILY_WEATHER, schemas.STATION_DAY
+        self.merged_samples = by_sample(
+            spark, f"{root}/tables/merged_samples", schemas.DELIVERED_RESULTS
         )
+        self.daily_weather = by_day(spark, f"{root}/tables/daily_weather", schemas.DAILY_WEATHER)
 
         self.samples_snapshot = Table(spark, f"{root}/processed/samples", schemas.SAMPLES, "json")
         self.history_snapshot = Table(spark, f"{root}/processed/history", schemas.READINGS, "json")
@@ -52,6 +59,11 @@ class Lake:
         """An empty lake in the session's shared scratch space."""
         return cls(spark, new_folder(spark, "lake"))
 
+    @property
+    def last_times(self) -> BatchTable:
+        """Stations' last stored times, hidden among the readings so that a new version has none."""
+        return BatchTable(self.spark, f"{self.readings.folder()}/_last_times", schemas.LAST_TIMES)
+
     def quarantine(self, feed: str) -> Table:
         """The input of one feed that could not be used, with reasons."""
         return Table(self.spark, f"{self.root}/quarantine/{feed}", schemas.REJECTS)

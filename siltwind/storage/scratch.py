@@ -44,21 +44,27 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/siltwind/{application}/{name}-{uuid4().hex[:12]}"
 
 
+def scoped_folder(spark: SparkSession, name: str) -> str:
+    """A ``new_folder`` that the enclosing ``scratch_scope``, if there is one, will remove."""
+    path = new_folder(spark, name)
+    _written_in_scope.get([]).append(path)
+    return path
+
+
 def materialize(rows: DataFrame, name: str) -> DataFrame:
     """Compute the rows once into a scratch table and read them back.
 
     Later steps can scan them often, column by column, and a lost executor costs no recomputation.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, name)
+    path = scoped_folder(spark, name)
     rows.write.mode("errorifexists").parquet(path)
-    _written_in_scope.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """On leaving, remove the scratch tables that ``materialize`` created inside, and only those."""
+    """On leaving, remove the scratch tables that were created inside, and only those."""
     written: list[str] = []
     token = _written_in_scope.set(written)
     try:

@@ -1,6 +1,6 @@
 """Typed output tables: folders of Parquet or JSON Lines that are replaced or appended to."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from siltwind.functions.times import on_days
+from siltwind.functions.times import near_days
 from siltwind.schemas import INT, record
-from siltwind.storage import files
+from siltwind.storage import files, versions
 
 FORMAT_OPTIONS = {
     "parquet": {},
@@ -42,7 +42,7 @@ def small_table(spark: SparkSession, rows: Sequence[Mapping], schema: StructType
 
 @dataclass(frozen=True)
 class Table:
-    """A folder of files with a declared schema. Rows are written to it by column name."""
+    """Versions of a folder of files with a declared schema. Rows are written by column name."""
 
     spark: SparkSession
     path: str
@@ -50,52 +50,65 @@ class Table:
     file_format: str = "parquet"
     partition_by: tuple[str, ...] = ()
 
+    def exists(self) -> bool:
+        """Whether the table has ever been written to the end."""
+        return bool(files.numbered_folders(self.spark, self.path, "version", finished=True))
+
+    def folder(self) -> str:
+        """Where the current files lie; raises ``MissingInputError`` unless the table exists."""
+        return versions.current(self.spark, self.path, "table")
+
     def read(self) -> DataFrame:
-        """All rows; raises ``MissingInputError`` if the table was never written."""
+        """All rows; raises ``MissingInputError`` unless the table exists."""
         return self._scan(self.schema).select(*self.schema.names)
 
     def read_or_empty(self) -> DataFrame:
         """All rows, or none if the table was never written."""
-        if files.exists(self.spark, self.path):
-            return self.read()
-        return no_rows(self.spark, self.schema)
+        return self.read() if self.exists() else no_rows(self.spark, self.schema)
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        """Overwrite the table and return what it then holds."""
-        self._writer(rows).mode("overwrite").save(self.path, partitionOverwriteMode="static")
+        """Make the rows the table and return it. If that fails, the table is what it was."""
+        self._writer(rows).mode("errorifexists").save(versions.unused(self.spark, self.path))
         return self.read()
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, leaving the earlier ones in place."""
-        self._writer(rows).mode("append").save(self.path)
+        folder = self.folder() if self.exists() else versions.unused(self.spark, self.path)
+        self._writer(rows).mode("append").save(folder)
 
     def _scan(self, schema: StructType) -> DataFrame:
-        files.require(self.spark, self.path, "table")
         options = FORMAT_OPTIONS[self.file_format]
-        return self.spark.read.load(self.path, self.file_format, schema, **options)
+        return self.spark.read.load(self.folder(), self.file_format, schema, **options)
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         return conform(rows, self.schema)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        options = {files.MARK_SUCCESS: "true", **FORMAT_OPTIONS[self.file_format]}
         writer = self._arrange(rows).write.format(self.file_format)
-        return writer.options(**FORMAT_OPTIONS[self.file_format]).partitionBy(*self.partition_by)
+        return writer.options(**options).partitionBy(*self.partition_by)
 
 
 @dataclass(frozen=True)
 class ReadingsTable(Table):
-    """A table of readings with one folder per year, so that work on recent days skips the rest."""
+    """Readings in one folder per month and in time order, so that a few days are cheap to read.
+
+    The number of files follows from the months and their sizes, not from the tasks that write.
+    """
 
-    partition_by: tuple[str, ...] = ("year",)
+    partition_by: tuple[str, ...] = ("year", "month")
 
-    def read_days(self, first: date, last: date) -> DataFrame:
-        """The readings of the days from ``first`` to ``last``."""
+    def read_near(self, days: Collection[date]) -> DataFrame:
+        """The readings of those days, and of the days between two of them in one month."""
+        months = {100 * day.year + day.month for day in days}
         return (
-            self._scan(record(*self.schema, year=INT))
-            .where(F.col("year").between(first.year, last.year))
-            .where(on_days(F.col("date_time"), first, last))
-            .drop("year")
+            self._scan(record(*self.schema, year=INT, month=INT))
+            .where((100 * F.col("year") + F.col("month")).isin(months))
+            .where(near_days(F.col("date_time"), days))
+            .drop(*self.partition_by)
         )
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
-        return super()._arrange(rows).withColumn("year", F.year("date_time"))
+        folders = {"year": F.year("date_time"), "month": F.month("date_time")}
+        dated = super()._arrange(rows).withColumns(folders).hint("rebalance", *folders)
+        return dated.sortWithinPartitions(*folders, "date_time")

@@ -1,65 +1,124 @@
 """Publishing each station-day once, and diverting the readings that come too late for it.
 
-A day is complete when its station loads a reading timed at least a grace period after the day's
-end. This is a watermark, with two differences from Spark's own. Each station has its own, so a
-station that is behind or has a wrong clock affects no other. And it advances with ``reading_id``,
-the load order, rather than from batch to batch, so batch sizes do not change the result as long as
-files land in load order.
+The stream works in rounds. A round first gathers every file that had landed when it began, in
+however many micro-batches, and only then decides which days are complete. Neither batch sizes nor
+the way that readings are dealt over the files can therefore change what is published.
+
+A day is complete once several readings of its station are timed a grace period or more after its
+end. One wrong time is not enough, and times that lie in the future do not count at all.
 """
 
-from datetime import timedelta
+import time
+from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from siltwind.operators.daily import add_daily_totals, daily_totals, with_day
 from siltwind.operators.partitioning import look_up
-from siltwind.schemas import DAILY_TOTALS, INPUT_TABLES, MEASURES, STATION_DAY, STRING, record
+from siltwind.schemas import (
+    BIGINT,
+    DAILY_TOTALS,
+    DATE,
+    INPUT_TABLES,
+    MEASURES,
+    STATION_DAY,
+    STRING,
+    record,
+)
 from siltwind.storage.batches import BatchTable
-from siltwind.storage.scratch import materialize
 from siltwind.streaming.runs import StreamRun, start
 
 GRACE = timedelta(hours=6)
+WITNESSES = 3
 
+# ``n_past_grace`` counts the readings whose time of day is beyond the grace period's hours.
+OPEN_DAYS = record(*DAILY_TOTALS, n_past_grace=BIGINT)
+MARKS = record(station_id=BIGINT, last_published=DATE)
 DIVERTED_READINGS = record(*INPUT_TABLES["weather_readings"], reason=STRING)
 
-BEFORE_ANY_READING = -(2**63)
+
+class DayLedger:
+    """The tables of one stream. Those that a round writes take its last micro-batch's number."""
+
+    def __init__(self, spark: SparkSession, folder: str, grace: timedelta, witnesses: int):
+        self.grace, self.witnesses = grace, witnesses
+        self.gathered = BatchTable(spark, f"{folder}/gathered", OPEN_DAYS)
+        self.diverted = BatchTable(spark, f"{folder}/diverted", DIVERTED_READINGS)
+        self.published = BatchTable(spark, f"{folder}/published", DAILY_TOTALS)
+        self.waiting = BatchTable(spark, f"{folder}/open", OPEN_DAYS)
+        self.marks = BatchTable(spark, f"{folder}/marks", MARKS)
+
+    def gather(self, arrived: DataFrame, batch: int) -> None:
+        """Store a micro-batch's part of each unpublished day, and divert its other readings."""
+        reason = F.when(F.col("date_time").isNull(), "no_time")
+        reason = reason.when(F.col("fecha") <= F.col("last_published"), "late")
+        marked = look_up(with_day(arrived), self.marks.read_last_batch(), ["station_id"], "left")
+        self.diverted.write(batch, marked.withColumn("reason", reason).where(reason.isNotNull()))
+        hours = F.lit(self.grace % timedelta(days=1))
+        past_grace = F.count_if((F.col("date_time") - hours).cast("date") == F.col("fecha"))
+        in_time = marked.where(reason.isNull())
+        self.gathered.write(batch, daily_totals(in_time, n_past_grace=past_grace))
+
+    def publish(self, last_batch: int) -> None:
+        """End the round that reaches up to that micro-batch. Its marks are written last."""
+        previous = self.marks.batches()[-1:]
+        batches = range(max(previous, default=-1) + 1, last_batch + 1)
+        if not batches:
+            return
+        parts = self.waiting.read_batch(*previous).union(self.gathered.read_batch(*batches))
+        days = add_daily_totals(parts, "n_past_grace")
+        published = self.published.write(last_batch, self._complete(days))
+        self.waiting.write(last_batch, days.join(published, list(STATION_DAY), "left_anti"))
+        marks = self.marks.read_batch(*previous).union(published.select(*STATION_DAY))
+        newest = F.max("last_published").alias("last_published")
+        self.marks.write(last_batch, marks.groupBy("station_id").agg(newest))
+
+    def _complete(self, days: DataFrame) -> DataFrame:
+        """Readings have been reduced to days, so the calendar bounds the windows."""
+        tomorrow = datetime.now(UTC).date() + timedelta(days=1)
+        latest_first = Window.partitionBy("station_id").orderBy(F.desc("fecha"))
+        from_this_day = F.sum("n_readings").over(latest_first)
+        from_grace = from_this_day - F.col("n_readings") + F.col("n_past_grace")
+        reached = F.when(from_grace >= self.witnesses, F.col("fecha"))
+        reached = reached.when(from_this_day >= self.witnesses, F.date_sub("fecha", 1))
+        return (
+            days.where(F.col("fecha") <= tomorrow)
+            .withColumn("reached", reached)
+            .withColumn("reached", F.max("reached").over(latest_first))
+            .where(F.col("fecha") < F.date_sub("reached", self.grace.days))
+        )
 
 
 def close_days(
-    readings: DataFrame, folder: str, every: str | None = None, grace: timedelta = GRACE
+    readings: DataFrame,
+    folder: str,
+    every: str | None = None,
+    grace: timedelta = GRACE,
+    witnesses: int = WITNESSES,
 ) -> StreamRun:
     """Append each day's weather when the day is complete, never to change it again.
 
-    Outputs: ``published``; ``open``, the totals of days still waiting, at most a few per station;
-    and ``diverted``, the readings that were ``late`` or had ``no_time``.
+    This runs one round to its end or, with ``every``, one after each such pause until it is
+    interrupted. Outputs: ``published``; ``open``, the totals of days still waiting; and
+    ``diverted``, the readings that were ``late`` or had ``no_time``.
     """
     spark = readings.sparkSession
-    published = BatchTable(spark, f"{folder}/published", DAILY_TOTALS)
-    waiting = BatchTable(spark, f"{folder}/open", DAILY_TOTALS)
-    diverted = BatchTable(spark, f"{folder}/diverted", DIVERTED_READINGS)
-
-    def apply(arrived: DataFrame, batch: int) -> None:
-        arrived, open_days = with_day(arrived), waiting.read_batch(batch - 1)
-        closings = materialize(_closings(arrived, open_days, grace), "closings")
-        reason = F.when(F.col("date_time").isNull(), "no_time").when(
-            F.col("reading_id") > F.col("closed_by"), "late"
-        )
-        judged = look_up(arrived, closings, STATION_DAY, "left").withColumn("reason", reason)
-        diverted.write(batch, judged.where(F.col("reason").isNotNull()))
-
-        in_time = daily_totals(judged.where(F.col("reason").isNull()))
-        days = add_daily_totals(open_days.unionByName(in_time))
-        days = materialize(days.join(closings, list(STATION_DAY), "left"), "days")
-        published.write(batch, days.where(F.col("closed_by").isNotNull()))
-        waiting.write(batch, days.where(F.col("closed_by").isNull()))
-
+    ledger = DayLedger(spark, folder, grace, witnesses)
     outputs = {
-        "published": published.read,
-        "open": waiting.read_last_batch,
-        "diverted": diverted.read,
+        "published": ledger.published.read,
+        "open": lambda: ledger.waiting.read_last_batch().drop("n_past_grace"),
+        "diverted": ledger.diverted.read,
     }
-    return start(readings, apply, folder, every, **outputs)
+    # A round that stopped after publishing its days must record that before any more is read.
+    ledger.publish(ledger.published.next_batch() - 1)
+    while True:
+        run = start(readings, ledger.gather, folder, None, **outputs).finish()
+        ledger.publish(ledger.gathered.next_batch() - 1)
+        if not every:
+            return run
+        (pause,) = spark.range(1).select(F.expr(f"INTERVAL {every}")).first()
+        time.sleep(pause.total_seconds())
 
 
 def day_report(run: StreamRun) -> DataFrame:
@@ -79,31 +138,3 @@ def day_report(run: StreamRun) -> DataFrame:
         .fillna({"status": "missed", "n_readings": 0, "n_late": 0})
         .select(*STATION_DAY, "status", "n_readings", "n_late", *MEASURES)
     )
-
-
-def _closings(arrived: DataFrame, open_days: DataFrame, grace: timedelta) -> DataFrame:
-    """The complete days among the open and arriving ones, with the id that each is ``closed_by``.
-
-    Readings are reduced to days before the window, so the calendar bounds its size.
-    """
-    earlier = open_days.select(
-        *STATION_DAY,
-        F.col("last_time").alias("date_time"),
-        F.lit(BEFORE_ANY_READING).alias("reading_id"),
-    )
-    completes = F.date_sub((F.col("date_time") - F.lit(grace)).cast("date"), 1)
-    mentions = F.array(
-        F.struct("fecha", F.lit(None).cast("bigint").alias("closed_by")),
-        F.struct(completes.alias("fecha"), F.col("reading_id").alias("closed_by")),
-    )
-    this_day_or_later = Window.partitionBy("station_id").orderBy(F.desc("fecha"))
-    return (
-        arrived.where(F.col("date_time").isNotNull())
-        .select(*earlier.columns)
-        .unionByName(earlier)
-        .select("station_id", F.inline(mentions))
-        .groupBy(*STATION_DAY)
-        .agg(F.min("closed_by").alias("closed_by"))
-        .withColumn("closed_by", F.min("closed_by").over(this_day_or_later))
-        .where(F.col("closed_by").isNotNull())
-    )

@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame
 
 from siltwind.ml.models import load_model, predict
 from siltwind.operators.daily import add_daily_totals, daily_totals
-from siltwind.schemas import DAILY_SCORES, DAILY_TOTALS, STATION_DAY
-from siltwind.storage.batches import KeyedTable
+from siltwind.schemas import DAILY_SCORES, DAILY_TOTALS
+from siltwind.storage.lake import by_day
 from siltwind.streaming.runs import StreamRun, start
 
 
 def roll_up_days(readings: DataFrame, folder: str, every: str | None = None) -> StreamRun:
     """Add each batch of readings to its days' summaries. Output: ``daily``."""
-    daily = KeyedTable(readings.sparkSession, f"{folder}/daily", DAILY_TOTALS, STATION_DAY)
+    daily = by_day(readings.sparkSession, f"{folder}/daily", DAILY_TOTALS)
 
     def apply(arrived: DataFrame, batch: int) -> None:
         daily.merge(batch, daily_totals(arrived), add_daily_totals)
@@ -29,8 +29,8 @@ def score_days(
     """Rescore each batch's days with a saved model. Outputs: ``scores`` and ``daily``."""
     spark = readings.sparkSession
     model = load_model(spark, model_folder)
-    daily = KeyedTable(spark, f"{folder}/daily", DAILY_TOTALS, STATION_DAY)
-    scores = KeyedTable(spark, f"{folder}/scores", DAILY_SCORES, STATION_DAY)
+    daily = by_day(spark, f"{folder}/daily", DAILY_TOTALS)
+    scores = by_day(spark, f"{folder}/scores", DAILY_SCORES)
 
     def apply(arrived: DataFrame, batch: int) -> None:
         changed = daily.merge(batch, daily_totals(arrived), add_daily_totals)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from siltwind.defaults import PM10_LIMIT
 from siltwind.functions.labels import exceedance_label
-from siltwind.operators.daily import day_span, with_weather
+from siltwind.operators.daily import distinct_days, with_weather
 from siltwind.operators.samples import measured
 from siltwind.schemas import BIGINT, DAILY_MEASURES, DATE, INT, SAMPLES, record
 from siltwind.storage.batches import BatchTable
@@ -36,7 +36,7 @@ def label_samples(
     unmatched = BatchTable(spark, f"{folder}/without_weather", SAMPLES)
 
     def apply(arrived: DataFrame, batch: int) -> None:
-        days = read_daily().where(F.col("fecha").between(*day_span(arrived, "fecha")))
+        days = read_daily().where(F.col("fecha").isin(distinct_days(arrived, "fecha")))
         joined = with_weather(arrived, days, "left")
         joined = materialize(joined.withColumn("label", exceedance_label(threshold)), "labelled")
         has_weather = F.col("n_readings").isNotNull()

@@ -5,29 +5,64 @@ durable table is the state instead: each row remembers the delivery that it came
 is weighed against the stored rows of the keys that it touches.
 """
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from siltwind import schemas
 from siltwind.defaults import AIR_MATRIX, PM10_PARAMETER
-from siltwind.functions.times import on_days
-from siltwind.operators.daily import daily_totals, day_span, with_day
-from siltwind.operators.partitioning import look_up, spread
+from siltwind.operators.daily import daily_totals, with_day
+from siltwind.operators.partitioning import look_up
 from siltwind.operators.polling import as_stored, first_versions
 from siltwind.operators.readings import reading_days
 from siltwind.operators.samples import current_versions, measured
-from siltwind.schemas import BIGINT, INT, STATION_DAY, STATION_TIME, TIMESTAMP, record
+from siltwind.schemas import STATION_DAY, STATION_TIME
 from siltwind.sources import lab_replies, station_replies
 from siltwind.sources.rejects import rejected, usable
-from siltwind.storage.batches import BatchTable, KeyedTable
+from siltwind.storage.batches import BY_DAY, BatchTable, KeyedTable
+from siltwind.storage.lake import by_day, by_sample
 from siltwind.storage.scratch import materialize
 from siltwind.streaming.runs import StreamRun, start
 
-DELIVERY = {"fetched_at": TIMESTAMP, "payload_id": BIGINT, "position": INT}
-DELIVERED_READINGS = record(
-    station_id=BIGINT, date_time=TIMESTAMP, **schemas.READING_MEASURES, **DELIVERY
-)
-DELIVERED_RESULTS = record(*schemas.SAMPLES, **DELIVERY)
+
+class StationFeed:
+    """The tables that a stream keeps of station replies."""
+
+    def __init__(self, spark: SparkSession, folder: str, quarantine: str = "quarantine"):
+        self.readings = KeyedTable(
+            spark, f"{folder}/readings", schemas.DELIVERED_READINGS, STATION_TIME, BY_DAY
+        )
+        self.daily = by_day(spark, f"{folder}/daily", schemas.DAILY_TOTALS)
+        self.quarantine = BatchTable(spark, f"{folder}/{quarantine}", schemas.REJECTS)
+
+    def merge_readings(self, replies: DataFrame, batch: int) -> DataFrame:
+        """Upsert the replies' readings, and return the current version of each."""
+        parsed = materialize(station_replies.parse_readings(replies), "station-replies")
+        self.quarantine.write(batch, rejected(parsed, station_replies.ORIGIN))
+        return self.readings.merge(batch, first_versions(as_stored(usable(parsed))), first_versions)
+
+    def merge_days(self, replies: DataFrame, batch: int) -> DataFrame:
+        """Upsert the readings, and recompute and return the days that they touch.
+
+        An earlier version that arrives late displaces a stored reading, and a maximum cannot be
+        taken back, so days cannot simply be added to.
+        """
+        changed = self.merge_readings(replies, batch)
+        nearby = with_day(self.readings.read_near(changed))
+        touched = look_up(nearby, reading_days(changed), STATION_DAY, "left_semi")
+        return self.daily.write(batch, daily_totals(touched))
+
+
+class LabFeed:
+    """The tables that a stream keeps of laboratory replies."""
+
+    def __init__(self, spark: SparkSession, folder: str, quarantine: str = "quarantine"):
+        self.results = by_sample(spark, f"{folder}/results", schemas.DELIVERED_RESULTS)
+        self.quarantine = BatchTable(spark, f"{folder}/{quarantine}", schemas.REJECTS)
+
+    def merge_results(self, replies: DataFrame, batch: int) -> DataFrame:
+        """Upsert the replies' results, flagged or not, and return the current version of each."""
+        parsed = materialize(lab_replies.parse_results(replies), "lab-results")
+        self.quarantine.write(batch, rejected(parsed, lab_replies.ORIGIN))
+        return self.results.merge(batch, current_versions(usable(parsed)), current_versions)
 
 
 def ingest_readings(replies: DataFrame, folder: str, every: str | None = None) -> StreamRun:
@@ -35,31 +70,19 @@ def ingest_readings(replies: DataFrame, folder: str, every: str | None = None) -
 
     Outputs: ``readings`` and ``quarantine``.
     """
-    readings, quarantine = _reading_tables(replies, folder)
-
-    def apply(arrived: DataFrame, batch: int) -> None:
-        _merge_readings(arrived, batch, readings, quarantine)
-
-    return start(replies, apply, folder, every, readings=readings.read, quarantine=quarantine.read)
+    feed = StationFeed(replies.sparkSession, folder)
+    outputs = {"readings": feed.readings.read, "quarantine": feed.quarantine.read}
+    return start(replies, feed.merge_readings, folder, every, **outputs)
 
 
 def replies_to_daily(replies: DataFrame, folder: str, every: str | None = None) -> StreamRun:
     """Keep daily weather current from overlapping replies, counting each reading once.
 
-    An earlier version that arrives late displaces a stored reading, and a maximum cannot be taken
-    back, so touched days are recomputed. Outputs: ``daily``, ``readings`` and ``quarantine``.
+    Outputs: ``daily``, ``readings`` and ``quarantine``.
     """
-    readings, quarantine = _reading_tables(replies, folder)
-    daily = KeyedTable(replies.sparkSession, f"{folder}/daily", schemas.DAILY_TOTALS, STATION_DAY)
-
-    def apply(arrived: DataFrame, batch: int) -> None:
-        changed = _merge_readings(arrived, batch, readings, quarantine)
-        nearby = readings.read().where(on_days(F.col("date_time"), *day_span(changed)))
-        touched = look_up(with_day(nearby), reading_days(changed), STATION_DAY, "left_semi")
-        daily.write(batch, daily_totals(touched))
-
-    outputs = {"daily": daily.read, "readings": readings.read, "quarantine": quarantine.read}
-    return start(replies, apply, folder, every, **outputs)
+    feed = StationFeed(replies.sparkSession, folder)
+    outputs = {"readings": feed.readings.read, "quarantine": feed.quarantine.read}
+    return start(replies, feed.merge_days, folder, every, daily=feed.daily.read, **outputs)
 
 
 def ingest_lab_results(
@@ -74,31 +97,7 @@ def ingest_lab_results(
     A result that a correction flags leaves ``samples`` but stays stored, so that an older version
     arriving later cannot bring it back. Outputs: ``samples`` and ``quarantine``.
     """
-    spark = replies.sparkSession
-    results = KeyedTable(spark, f"{folder}/results", DELIVERED_RESULTS, ("sample_id",))
-    quarantine = BatchTable(spark, f"{folder}/quarantine", schemas.REJECTS)
-
-    def apply(arrived: DataFrame, batch: int) -> None:
-        parsed = materialize(lab_replies.parse_results(spread(arrived)), "lab-results")
-        quarantine.write(batch, rejected(parsed, lab_replies.ORIGIN))
-        results.merge(batch, current_versions(usable(parsed)), current_versions)
-
+    feed = LabFeed(replies.sparkSession, folder)
     wanted = lab_replies.replies_for(replies, matrix, parameter)
-    outputs = {"samples": lambda: measured(results.read()), "quarantine": quarantine.read}
-    return start(wanted, apply, folder, every, **outputs)
-
-
-def _reading_tables(replies: DataFrame, folder: str) -> tuple[KeyedTable, BatchTable]:
-    spark = replies.sparkSession
-    return (
-        KeyedTable(spark, f"{folder}/readings", DELIVERED_READINGS, STATION_TIME),
-        BatchTable(spark, f"{folder}/quarantine", schemas.REJECTS),
-    )
-
-
-def _merge_readings(
-    arrived: DataFrame, batch: int, readings: KeyedTable, quarantine: BatchTable
-) -> DataFrame:
-    parsed = materialize(station_replies.parse_readings(spread(arrived)), "station-replies")
-    quarantine.write(batch, rejected(parsed, station_replies.ORIGIN))
-    return readings.merge(batch, first_versions(as_stored(usable(parsed))), first_versions)
+    outputs = {"samples": lambda: measured(feed.results.read()), "quarantine": feed.quarantine.read}
+    return start(wanted, feed.merge_results, folder, every, **outputs)

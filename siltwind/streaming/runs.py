@@ -40,7 +40,8 @@ def start(
     through what has landed and ends, and the next start goes on from there.
     """
     spark, checkpoint = stream.sparkSession, f"{files.plain_path(folder)}/checkpoint"
-    if not files.exists(spark, checkpoint) and files.finished_folders(spark, f"{folder}/*"):
+    batches = f"{folder}/*/*/{files.SUCCESS_MARKER}"
+    if not files.exists(spark, checkpoint) and files.matching(spark, batches):
         raise files.MissingInputError(
             f"{folder} holds batches but no checkpoint; a new stream needs a new folder"
         )

@@ -7,6 +7,7 @@ from siltwind.ml.datasets import examples
 from siltwind.ml.models import fit_tree, save_model
 from siltwind.plans import laboratory_sql, polling_sql, readings_sql
 from siltwind.plans.shared_sql import daily_weather
+from siltwind.schemas import DELIVERY
 from siltwind.sources.inputs import read_table
 from tests.support import assert_same_table, run_sql
 
@@ -30,7 +31,7 @@ def test_upkeep_commands_share_one_lake(spark, small_data, lake, capsys):
     for command in ("merge-results", "refresh-daily", "repair-readings"):
         main([command, "--data", small_data, "--root", lake.root])
     merged = run_sql(laboratory_sql.MERGED_SAMPLES, small_data)
-    assert_same_table(lake.merged_samples.read(), merged.drop_columns("action"))
+    assert_same_table(lake.merged_samples.read().drop(*DELIVERY), merged.drop_columns("action"))
     days = run_sql(polling_sql.REFRESHED_DAYS, small_data)
     assert_same_table(lake.daily_weather.read_last_batch(), days.drop_columns(["action", "n_new"]))
     n_repaired = len(run_sql(readings_sql.DOUBLE_LOADS, small_data))

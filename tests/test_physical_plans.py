@@ -1,6 +1,7 @@
 """The physical plans that large tables depend on."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -41,9 +42,9 @@ def test_cleaning_and_statistics_stay_parallel_and_in_the_jvm(spark, medium_data
 @pytest.mark.parametrize(
     "plan", [laboratory.scan_lab_results, history.unfilled_history, polling.scan_station_replies]
 )
-def test_bodies_are_parsed_in_one_place_and_retried_in_one(spark, small_data, plan):
+def test_bodies_are_parsed_retried_and_checked_in_one_place_each(spark, small_data, plan):
     optimized = plan(spark, small_data)._jdf.queryExecution().optimizedPlan().toString()
-    assert optimized.count("from_json(") == 2
+    assert optimized.count("from_json(") == 3
 
 
 def test_filters_and_column_choices_reach_the_scan(spark, small_data):
@@ -62,6 +63,16 @@ def test_replies_in_the_gap_are_narrowed_in_the_scan_and_never_broadcast(spark,
     assert "GreaterThanOrEqual(start_ts," in text
 
 
+def test_a_dead_station_does_not_widen_the_scan_for_the_others(spark, small_data):
+    days = [(1, date(1970, 1, 2)), (2, date(1970, 4, 11)), (3, date(1970, 4, 11))]
+    starts = spark.createDataFrame(days, "station_id long, start_day date")
+    in_gap = replies_in_gap(read_table(spark, small_data, "sensor_payloads"), starts, AS_OF)
+    scan = in_gap._jdf.queryExecution().sparkPlan().collectLeaves().head()
+    dead_only = "And(EqualTo(station_id,1),GreaterThanOrEqual(start_ts,86400))"
+    pushed = scan.metadata().apply("PushedFilters")
+    assert f"Or(GreaterThanOrEqual(start_ts,8640000),{dead_only})" in pushed
+
+
 def test_the_split_shuffles_nothing(spark, small_data):
     split = with_split(examples(read_table(spark, small_data, "model_archive")))
     assert "Exchange" not in plan_text(split)

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from siltwind.schemas import BIGINT, DATE, TIMESTAMP, record
 from siltwind.session import side_by_side
 from siltwind.sources.database import Database
-from siltwind.storage.batches import MARK_SUCCESS, KeyedTable
-from siltwind.storage.files import MissingInputError, exists
+from siltwind.storage.batches import KeyedTable
+from siltwind.storage.files import MARK_SUCCESS, MissingInputError, exists
 from siltwind.storage.lake import Lake
 from siltwind.storage.progress import resumable_run
 from siltwind.storage.scratch import materialize, scratch_scope, shared_folder
@@ -42,11 +42,25 @@ def test_tables_are_written_by_column_name(spark, tmp_path):
     assert values(table.read()) == [(1, 10), (2, 20)]
 
 
+def test_a_failed_replace_leaves_the_table_as_it_was(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "table"), COUNTS)
+    failing = spark.range(3).selectExpr("id AS key", "6 DIV (2 - id) AS n")
+    with pytest.raises(PySparkException):
+        table.replace(failing)
+    with pytest.raises(MissingInputError):
+        table.read()
+    table.replace(counts(spark, {1: 10}))
+    with pytest.raises(PySparkException):
+        table.replace(failing)
+    assert values(table.read()) == [(1, 10)]
+    assert values(table.replace(table.read().withColumn("n", F.lit(11)))) == [(1, 11)]
+
+
 def test_json_tables_have_iso_dates_and_times_to_the_second(spark, tmp_path):
     schema = record(day=DATE, time=TIMESTAMP, n=BIGINT)
     row = {"day": date(2022, 1, 5), "time": datetime(2022, 1, 5, 13, 30)}
     Table(spark, str(tmp_path / "table"), schema, "json").replace(small_table(spark, [row], schema))
-    text = "".join(path.read_text() for path in (tmp_path / "table").glob("*.json"))
+    text = "".join(path.read_text() for path in (tmp_path / "table").glob("*/*.json"))
     assert json.loads(text) == {"day": "2022-01-05", "time": "2022-01-05T13:30:00", "n": None}
 
 
@@ -56,31 +70,60 @@ def test_readings_can_be_read_by_days(spark, tmp_path):
     rows = [{"date_time": time} for time in [*times, datetime(2022, 1, 2)]]
     table = ReadingsTable(spark, str(tmp_path / "table"), schema)
     assert table.replace(small_table(spark, rows, schema)).count() == 5
-    chosen = table.read_days(date(2021, 12, 31), date(2022, 1, 1))
+    chosen = table.read_near([date(2021, 12, 31), date(2022, 1, 1)])
     assert values(chosen, "date_time") == [(time,) for time in times[2:]]
 
 
-def test_merges_add_up_across_snapshots_and_replays(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path / "table"), COUNTS, ("key",), snapshot_every=3)
+def test_readings_take_one_file_a_month_however_many_tasks_write_them(spark, tmp_path):
+    time = "TIMESTAMP_NTZ '2021-11-01 00:00:00' + make_dt_interval(id % 120) AS date_time"
+    rows = spark.range(0, 4_000, 1, 16).selectExpr("id AS n", time)
+    table = ReadingsTable(spark, str(tmp_path / "table"), rows.schema)
+    assert len(table.replace(rows).inputFiles()) == 4
+    for file in Path(table.folder()).glob("*/month=12/*.parquet"):
+        # Spoiled on purpose: reading it would fail.
+        file.write_bytes(b"not Parquet")
+    days = table.read_near([date(2021, 11, 2), date(2022, 2, 2)]).select(F.to_date("date_time"))
+    assert days.distinct().count() == 2
+
+
+def test_merges_add_up_across_compactions_and_replays(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "table"), COUNTS, ("key",), "key DIV 10", most_layers=2)
     assert values(table.read()) == []
     expected = {}
     changes = [{1: 1, 20: 1}, {20: 2, 3: 1}, {}, {3: 4}, {1: 8}, {1: 1, 4: 1}]
     for batch, change in enumerate(changes):
+        upserted = {key: expected.get(key, 0) + n for key, n in change.items()}
         for _ in range(2):
-            table.merge(batch, counts(spark, change), add_up)
-        expected |= {key: expected.get(key, 0) + n for key, n in change.items()}
+            assert dict(values(table.merge(batch, counts(spark, change), add_up))) == upserted
+        expected |= upserted
         assert values(table.read()) == sorted(expected.items())
-    read_from = {Path(file).parent.name for file in table.read().inputFiles()}
-    assert read_from == {"snapshot=3", "batch=4", "batch=5"}
+    read_from = {"/".join(Path(file).parts[-4:-2]) for file in table.read().inputFiles()}
+    assert read_from == {"batch=5/part=0", "batch=0/part=2", "batch=1/part=2"}
+
+
+def test_an_upsert_neither_reads_nor_rewrites_other_partitions(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), COUNTS, ("key",), "key DIV 10")
+    table.write(0, counts(spark, {0: 1, 10: 1, 20: 1, 21: 1}))
+    (untouched,) = tmp_path.glob("*/part=1/*/*.parquet")
+    intact = untouched.read_bytes()
+    # Spoiled on purpose: reading it would fail.
+    untouched.write_bytes(b"not Parquet")
+    for batch in range(1, 34):
+        table.write(batch, counts(spark, {20: batch}))
+    table.merge(34, counts(spark, {0: 1, 20: 1}), add_up)
+    untouched.write_bytes(intact)
+    assert list(tmp_path.glob("*/part=1/*/*.parquet")) == [untouched]
+    assert values(table.read()) == [(0, 2), (10, 1), (20, 34), (21, 1)]
+    assert len(table.read().inputFiles()) <= 3 + table.most_layers
 
 
 def test_an_unfinished_batch_is_invisible_and_can_be_redone(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path / "table"), COUNTS, ("key",))
+    table = KeyedTable(spark, str(tmp_path / "table"), COUNTS, ("key",), "key DIV 10")
     table.write(0, counts(spark, {1: 1, 2: 1}))
     with pytest.raises(PySparkException):
         table.write(1, spark.range(3).selectExpr("id AS key", "6 DIV (2 - id) AS n"))
     unmarked = counts(spark, {1: 99}).write.mode("append").option(MARK_SUCCESS, "false")
-    unmarked.parquet(f"{table.path}/batch=1")
+    unmarked.parquet(f"{table.path}/batch=1/part=0/whole=1")
     assert values(table.read()) == [(1, 1), (2, 1)]
     table.write(table.next_batch(), counts(spark, {2: 5}))
     assert values(table.read()) == [(1, 1), (2, 5)]
