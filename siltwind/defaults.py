@@ -26,3 +26,9 @@ NO_SIGNAL = "---"
 TEST_SHARE = 0.3
 SEED = 42
 N_TREES = 100
+
+# The depth limit of forests that are saved and served without a search, which bounds their size.
+SERVED_DEPTH = 10
+
+# The laboratory takes at least this many days to report a result.
+LAB_DELAY_DAYS = 20

@@ -3,21 +3,18 @@
 import logging
 from functools import reduce
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siltwind.defaults import SEED
 from siltwind.ml import models, search
 from siltwind.ml.datasets import report_incomplete
-from siltwind.ml.metrics import accuracy, vote_accuracy
+from siltwind.ml.metrics import accuracy, confusion_matrix
+from siltwind.ml.models import TREE_BINS, Forest
 from siltwind.ml.neighbors import nearest_neighbor
 from siltwind.ml.search import BoostingGrid, ForestGrid, TreeRanges
 from siltwind.ml.splits import SPLITS, train_rows
-from siltwind.ml.trees.boosting import SEARCH_BINS
-from siltwind.ml.trees.cells import quantile_grid, split_cells, with_code
-from siltwind.ml.trees.forests import forest_votes
-from siltwind.ml.trees.nodes import MAX_BINS
-from siltwind.ml.trees.tops import Forest
 from siltwind.operators.daily import daily_weather
 from siltwind.schemas import (
     BOOSTING_SEARCH,
@@ -48,20 +45,20 @@ def train_model(
     no part. Returns one row per candidate, invalid ones included.
     """
     spark, train = sets.sparkSession, train_rows(sets)
-    candidates = _with_size(search.search_forests(train, grid, n_folds, seed), train)
-    best = search.winner(candidates)
-    log.info("best of %d forests: %s", len(candidates), best)
-    model = models.fit_forest(train, best["max_depth"], best["max_features"], grid.n_trees, seed)
-    models.save_model(spark, model, model_folder, best | {"n_trees": grid.n_trees, "seed": seed})
+    candidates, model = _best_forest(train, grid, n_folds, seed)
+    fixed = {"n_trees": grid.n_trees, "n_bins": grid.n_bins, "seed": seed}
+    models.save_model(spark, model, model_folder, search.winner(candidates) | fixed)
     return small_table(spark, candidates, FOREST_SEARCH)
 
 
 def evaluate_model(spark: SparkSession, model_folder: str, sets_folder: str) -> DataFrame:
     """The saved model's accuracy on the stored train and test sets. Nothing is fitted."""
     model = models.load_model(spark, model_folder)
+    sets = Table(spark, sets_folder, SPLIT_SETS)
+    folder = sets.folder() if sets.exists() else sets_folder
     for split in SPLITS:
-        files.require(spark, f"{sets_folder}/split={split}", f"{split} set")
-    return accuracy(models.predict(model, Table(spark, sets_folder, SPLIT_SETS).read()), ["split"])
+        files.require(spark, f"{folder}/split={split}", f"{split} set")
+    return accuracy(models.predict(model, sets.read()), ["split"])
 
 
 def compare_models(sets: DataFrame) -> DataFrame:
@@ -90,16 +87,41 @@ def tune_tree(
     n_draws: int = 10,
     n_folds: int = 5,
     seed: int = SEED,
+    n_bins: int = TREE_BINS,
 ) -> DataFrame:
     """Score randomly drawn trees on the train rows; refit the best and give its test accuracy."""
-    train, draws = train_rows(sets), ranges.draw(n_draws, seed)
-    coded = with_code(sets, quantile_grid(train, MAX_BINS))
-    candidates = search.search_trees(train_rows(coded), draws, n_folds, seed)
-    best = search.winner(candidates)
-    refit = Forest(draws[best["draw"] - 1], seed=seed)
-    scores = vote_accuracy(forest_votes(split_cells(coded), [refit])).first()
-    best["test_accuracy"] = scores.test_accuracy
-    return small_table(sets.sparkSession, _with_size(candidates, train), TREE_SEARCH)
+    draws = ranges.draw(n_draws, seed, n_bins)
+    candidates, model = _best_tree(train_rows(sets), draws, n_folds, seed)
+    for scores in accuracy(models.predict(model, sets), ["split"]).collect():
+        search.winner(candidates)[f"{scores.split}_accuracy"] = scores.accuracy
+    return small_table(sets.sparkSession, candidates, TREE_SEARCH)
+
+
+def review_tuned_models(
+    sets: DataFrame,
+    ranges: TreeRanges = TreeRanges(),
+    n_draws: int = 10,
+    tree_folds: int = 5,
+    grid: ForestGrid = ForestGrid(max_features=range(1, 6)),
+    forest_folds: int = 10,
+    seed: int = SEED,
+) -> DataFrame:
+    """Tune a tree and a forest on the train rows, and count how each winner errs on the test rows.
+
+    Each ``model`` has the four cells of its confusion matrix, with its parameters and its score.
+    """
+    train, test = train_rows(sets), sets.where(F.col("split") == "test")
+    searches = {
+        "tree": _best_tree(train, ranges.draw(n_draws, seed), tree_folds, seed),
+        "forest": _best_forest(train, grid, forest_folds, seed),
+    }
+
+    def reviewed(name: str, candidates: list[dict], model: PipelineModel) -> DataFrame:
+        best, cells = search.winner(candidates), confusion_matrix(models.predict(model, test))
+        chosen = (F.lit(best[c]).alias(c) for c in ("max_depth", "max_features", "mean_accuracy"))
+        return cells.select(F.lit(name).alias("model"), "*", *chosen)
+
+    return reduce(DataFrame.union, (reviewed(name, *found) for name, found in searches.items()))
 
 
 def tune_boosting(
@@ -117,7 +139,7 @@ def tune_boosting(
     candidates = search.search_boosting(train, grid, n_folds, seed)
     best = search.winner(candidates)
     model = models.fit_boosting(
-        train, best["max_depth"], best["n_trees"], best["learning_rate"], SEARCH_BINS, seed
+        train, best["max_depth"], best["n_trees"], best["learning_rate"], grid.n_bins, seed
     )
     for scores in accuracy(models.predict(model, sets), ["split"]).collect():
         best[f"{scores.split}_accuracy"] = scores.accuracy
@@ -134,6 +156,23 @@ def predict_days(readings: DataFrame, model_folder: str) -> DataFrame:
     return models.predict(model, days).select(*DAILY_SCORES.names)
 
 
+def _best_forest(
+    train: DataFrame, grid: ForestGrid, n_folds: int, seed: int
+) -> tuple[list[dict], PipelineModel]:
+    candidates = _with_size(search.search_forests(train, grid, n_folds, seed), train)
+    best = search.winner(candidates)
+    log.info("best of %d forests: %s", len(candidates), best)
+    forest = grid.forest(best["max_depth"], best["max_features"], seed)
+    return candidates, models.fit_forest(train, forest)
+
+
+def _best_tree(
+    train: DataFrame, draws: list[Forest], n_folds: int, seed: int
+) -> tuple[list[dict], PipelineModel]:
+    candidates = _with_size(search.search_trees(train, draws, n_folds, seed), train)
+    return candidates, models.fit_forest(train, draws[search.winner(candidates)["draw"] - 1])
+
+
 def _with_size(candidates: list[dict], train: DataFrame) -> list[dict]:
     n_train = train.count()
     return [candidate | {"n_train": n_train} for candidate in candidates]

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siltwind.functions.labels import predicted_label
 from siltwind.functions.numbers import finite
 from siltwind.ml.splits import LABELS, SPLITS
 from siltwind.operators.ordering import with_preceding
@@ -25,28 +24,15 @@ def accuracy(predicted: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def vote_accuracy(votes: DataFrame) -> DataFrame:
-    """From ``forest_votes``: counts and accuracy on the train and test rows of each forest.
-
-    There is one row per forest and ``stage``, the place of a scored depth from 0.
-    """
-    says_positive = predicted_label(F.col("probability")) == 1
-    sums, shares = [], {}
-    for side in ("train", "test"):
-        n_rows, n_positive = F.col(f"n_{side}"), F.col(f"n_{side}_positive")
-        n_correct = F.when(says_positive, n_positive).otherwise(n_rows - n_positive)
-        sums += [
-            F.sum(n_rows).alias(f"n_{side}"),
-            F.sum(n_positive).alias(f"n_{side}_positive"),
-            F.sum(n_correct).alias(f"n_{side}_correct"),
-        ]
-        shares[f"{side}_accuracy"] = F.try_divide(f"n_{side}_correct", n_rows)
-    return (
-        votes.select("*", F.posexplode("probabilities").alias("stage", "probability"))
-        .groupBy("forest", "stage")
-        .agg(*sums)
-        .withColumns(shares)
+def confusion_counts() -> list[Column]:
+    """The aggregates ``tp``, ``fp``, ``fn``, ``tn`` and ``accuracy`` over rows with a prediction."""
+    label, prediction = F.col("label"), F.col("prediction")
+    cells = {"tp": (1, 1), "fp": (0, 1), "fn": (1, 0), "tn": (0, 0)}
+    counts = (
+        F.count_if((label == truth) & (prediction == guess)).alias(name)
+        for name, (truth, guess) in cells.items()
     )
+    return [*counts, F.avg((label == prediction).cast("int")).alias("accuracy")]
 
 
 def with_fold_summary(folds: DataFrame) -> DataFrame:

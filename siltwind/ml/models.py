@@ -6,10 +6,12 @@ carries its own feature order.
 
 import json
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -17,15 +19,24 @@ from pyspark.sql import functions as F
 
 from siltwind.defaults import N_TREES, SEED
 from siltwind.functions.labels import has_all_measures, predicted_label
-from siltwind.ml.trees.cells import BIN_COLUMNS, quantile_grid
-from siltwind.operators.partitioning import spread, task_count
+from siltwind.ml.bins import BIN_COLUMNS, value_bins
+from siltwind.operators.partitioning import spread
 from siltwind.schemas import DOUBLE, INT, MEASURES, STRING, record
-from siltwind.storage import files
+from siltwind.storage import files, versions
 from siltwind.storage.scratch import materialize
 from siltwind.storage.tables import small_table
 
 SQRT_FEATURES = math.isqrt(len(MEASURES))
-DEFAULT_BINS = 32
+
+# The deepest tree that MLlib can grow.
+DEEPEST = 30
+
+# Default numbers of split candidates per feature. An ensemble averages coarse splits out.
+ENSEMBLE_BINS = 32
+TREE_BINS = 256
+
+ROWS_PER_PARTITION = 50_000
+PARALLEL_FITS = 8
 
 # Declares both classes, so that a model fitted on only one still gives two probabilities.
 TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -33,29 +44,80 @@ TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 IMPORTANCES = record(feature=STRING, importance=DOUBLE, rank=INT)
 
 
-def fit_tree(rows: DataFrame, max_depth: int = 3, seed: int = SEED) -> PipelineModel:
-    """A single Gini tree."""
-    tree = DecisionTreeClassifier(maxDepth=max_depth, maxBins=256, seed=seed)
-    return _fit(tree, rows, MEASURES, ["sample_id"])
+@dataclass(frozen=True)
+class Forest:
+    """The parameters of a random forest. A forest of one tree learns from all rows, not a bootstrap.
 
+    A feature with no more distinct values than ``n_bins`` can be split between any two of them.
+    """
 
-def fit_forest(
-    rows: DataFrame,
-    max_depth: int = 10,
-    max_features: int = SQRT_FEATURES,
-    n_trees: int = N_TREES,
-    seed: int = SEED,
+    max_depth: int = DEEPEST
+    max_features: int = SQRT_FEATURES
+    n_trees: int = N_TREES
+    min_samples_leaf: int = 1
+    criterion: str = "gini"
+    n_bins: int = ENSEMBLE_BINS
+    seed: int = SEED
+
+    @classmethod
+    def single_tree(cls, **parameters) -> "Forest":
+        """One tree that by default weighs all features, on fine bins."""
+        return cls(**{"max_features": len(MEASURES), "n_trees": 1, "n_bins": TREE_BINS} | parameters)
+
+    def estimator(self) -> RandomForestClassifier:
+        """MLlib's learner for these parameters."""
+        return RandomForestClassifier(
+            numTrees=self.n_trees,
+            bootstrap=self.n_trees > 1,
+            maxDepth=self.max_depth,
+            featureSubsetStrategy=str(self.max_features),
+            minInstancesPerNode=self.min_samples_leaf,
+            impurity=self.criterion,
+            maxBins=self.n_bins,
+            cacheNodeIds=self.n_trees > 1,
+            seed=self.seed,
+        )
+
+
+@contextmanager
+def prepared(
+    rows: DataFrame, features: Sequence[str] = MEASURES, keys: Sequence[str] = ("sample_id",)
+) -> Iterator[DataFrame]:
+    """The rows with a ``features`` vector, persisted for any number of fits.
+
+    MLlib's random draws follow the partitioning, so that is made to depend on the rows alone: not
+    on their files, nor on the cluster. Similar rows lie together, which suits the CPU's caches.
+    """
+    n_rows = rows.count()
+    if n_rows == 0:
+        raise ValueError("there are no rows with all five features to fit a model on")
+    dealt = rows.repartition(math.ceil(n_rows / ROWS_PER_PARTITION), *keys)
+    arranged = dealt.sortWithinPartitions(*features[::-1], *keys).withMetadata("label", TWO_CLASSES)
+    assembled = _assembler(features).transform(arranged).persist()
+    try:
+        assembled.count()
+        yield assembled
+    finally:
+        assembled.unpersist()
+
+
+def fit_prepared(
+    estimator: Estimator, rows: DataFrame, features: Sequence[str] = MEASURES
 ) -> PipelineModel:
-    """A random forest of Gini trees on bootstrap samples. The depth limit bounds its size."""
-    forest = RandomForestClassifier(
-        numTrees=n_trees,
-        maxDepth=max_depth,
-        featureSubsetStrategy=str(max_features),
-        maxBins=DEFAULT_BINS,
-        cacheNodeIds=True,
-        seed=seed,
-    )
-    return _fit(forest, rows, MEASURES, ["sample_id"])
+    """Fit on ``prepared`` rows, or on a selection of them."""
+    fitted = estimator.setPredictionCol("").setRawPredictionCol("").fit(rows)
+    return PipelineModel([_assembler(features), fitted])
+
+
+def fit_forest(rows: DataFrame, forest: Forest = Forest()) -> PipelineModel:
+    """A random forest, by default of a hundred trees that grow as deep as MLlib lets them."""
+    with prepared(rows) as train:
+        return fit_prepared(forest.estimator(), train)
+
+
+def fit_tree(rows: DataFrame, max_depth: int = 3, n_bins: int = TREE_BINS) -> PipelineModel:
+    """A single Gini tree."""
+    return fit_forest(rows, Forest.single_tree(max_depth=max_depth, n_bins=n_bins))
 
 
 def fit_boosting(
@@ -63,16 +125,16 @@ def fit_boosting(
     max_depth: int = 2,
     n_trees: int = N_TREES,
     learning_rate: float = 0.1,
-    n_bins: int = DEFAULT_BINS,
+    n_bins: int = ENSEMBLE_BINS,
     seed: int = SEED,
 ) -> PipelineModel:
     """Gradient-boosted trees with logistic loss.
 
-    Boosting makes hundreds of passes, so it is given one weighted row per grid cell and label
+    Boosting makes hundreds of passes, so it is given one weighted row per cell of bins and label
     instead of the rows themselves.
     """
-    grid = quantile_grid(rows, n_bins)
-    counts = grid.transform(rows).groupBy(*BIN_COLUMNS, "label").count()
+    bins = value_bins(rows, n_bins)
+    counts = bins.transform(rows).groupBy(*BIN_COLUMNS, "label").count()
     boosting = GBTClassifier(
         maxIter=n_trees,
         maxDepth=max_depth,
@@ -84,8 +146,8 @@ def fit_boosting(
     # Without their metadata the bins are ordered numbers to the trees, not categories.
     plain = (F.col(name).alias(name, metadata={}) for name in BIN_COLUMNS)
     counts = materialize(counts.select(*plain, "label", "count"), "weighted-cells")
-    fitted = _fit(boosting, counts, BIN_COLUMNS, [*BIN_COLUMNS, "label"], fewest_rows=10_000)
-    return PipelineModel([grid, *fitted.stages])
+    with prepared(counts, BIN_COLUMNS, [*BIN_COLUMNS, "label"]) as train:
+        return PipelineModel([bins, *fit_prepared(boosting, train, BIN_COLUMNS).stages])
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -114,50 +176,24 @@ def feature_importances(spark: SparkSession, model: PipelineModel) -> DataFrame:
 def save_model(
     spark: SparkSession, model: PipelineModel, folder: str, details: Mapping | None = None
 ) -> None:
-    """Replace the model in ``folder``. Its details are written last and mark it as complete."""
-    model.write().overwrite().save(_pipeline_path(folder))
+    """Make this the model in ``folder``. Until it is saved in full, the earlier one is served."""
+    version = versions.unused(spark, folder)
+    model.save(f"{version}/pipeline")
     text = json.dumps({"features": MEASURES, **(details or {})}, indent=2)
-    files.write_text(spark, _details_path(folder), text)
+    files.write_text(spark, f"{version}/details.json", text)
+    files.write_text(spark, f"{version}/{files.SUCCESS_MARKER}", "")
 
 
 def load_model(spark: SparkSession, folder: str) -> PipelineModel:
-    """The saved model; raises ``MissingInputError`` unless its save has finished."""
-    files.require(spark, _details_path(folder), "completely saved model")
-    return PipelineModel.load(_pipeline_path(folder))
+    """The saved model; raises ``MissingInputError`` unless some save has finished."""
+    return PipelineModel.load(f"{versions.current(spark, folder, 'model')}/pipeline")
 
 
 def model_details(spark: SparkSession, folder: str) -> dict:
     """The feature order, parameters and score that were saved with the model."""
-    files.require(spark, _details_path(folder), "completely saved model")
-    return json.loads(files.read_text(spark, _details_path(folder)))
-
-
-def _pipeline_path(folder: str) -> str:
-    return f"{folder}/pipeline"
-
-
-def _details_path(folder: str) -> str:
-    return f"{_pipeline_path(folder)}/details.json"
+    version = versions.current(spark, folder, "model")
+    return json.loads(files.read_text(spark, f"{version}/details.json"))
 
 
-def _fit(
-    estimator: Estimator,
-    rows: DataFrame,
-    features: Sequence[str],
-    keys: Sequence[str],
-    fewest_rows: int = 500,
-) -> PipelineModel:
-    """Fit on rows in a fixed arrangement, since MLlib's random draws follow the partitioning.
-
-    Similar rows are put next to each other. They take the same paths, which suits the CPU's caches.
-    """
-    n_rows = rows.count()
-    if n_rows == 0:
-        raise ValueError("there are no rows with all five features to fit a model on")
-    n_tasks = task_count(rows.sparkSession, n_rows, fewest_rows, most_rows=500_000)
-    arranged = rows.repartition(n_tasks, *keys).sortWithinPartitions(*features[::-1], *keys)
-    labelled = arranged.withColumn("label", F.col("label").cast("double"))
-    assembler = VectorAssembler(inputCols=[*features], outputCol="features", handleInvalid="keep")
-    estimator.setPredictionCol("").setRawPredictionCol("")
-    fitted = estimator.fit(assembler.transform(labelled.withMetadata("label", TWO_CLASSES)))
-    return PipelineModel([assembler, fitted])
+def _assembler(features: Sequence[str]) -> VectorAssembler:
+    return VectorAssembler(inputCols=[*features], outputCol="features", handleInvalid="keep")

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from siltwind.functions.json_text import constant_array
 from siltwind.ml.regions import Boxes, Regions, nearest_points
-from siltwind.operators.partitioning import task_count
 from siltwind.operators.versions import first_per_key
 from siltwind.schemas import BIGINT, DOUBLE, INT, MEASURES, record
 from siltwind.storage.scratch import materialize
@@ -84,9 +83,9 @@ def nearest_neighbor(
 def _choose_regions(points: DataFrame, group_rows: int) -> Regions:
     """Cut by a few drawn points per region. The cuts even out the work and sway no exact result."""
     n_points = points.count()
-    wanted = task_count(points.sparkSession, n_points, FEWEST_REGION_POINTS, group_rows)
-    wanted = min(wanted, MAX_REGIONS)
-    # Drawing by hash makes the cuts, and with them approximate answers, the same in every run.
+    balanced = math.isqrt(n_points // FEWEST_REGION_POINTS) + 1
+    wanted = min(max(balanced, math.ceil(n_points / group_rows)), MAX_REGIONS)
+    # Drawing by hash makes the cuts, and with them approximate answers, the same on any cluster.
     chance = F.xxhash64("neighbor_id") / 2.0**64 + 0.5
     drawn = points.where(chance * n_points <= wanted * POINTS_DRAWN_PER_REGION).toArrow()
     return Regions(_matrix(drawn.sort_by("neighbor_id")), wanted)

@@ -1,31 +1,30 @@
 """Cross-validated searches for a model's parameters.
 
-Each search takes the training rows only, scores all its candidates on the same stratified folds in
-one go, and returns one record per candidate with its score and ``rank``.
+Each search takes the training rows only, scores all its candidates on the same stratified folds,
+and returns one record per candidate with its score and ``rank``.
 """
 
 import random
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from itertools import product
+from functools import partial
+from itertools import batched, product
 from statistics import fmean
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siltwind.defaults import N_TREES, SEED
-from siltwind.ml.metrics import roc_auc_of_counts, vote_accuracy
-from siltwind.ml.models import DEFAULT_BINS
-from siltwind.ml.splits import ticket, with_folds
-from siltwind.ml.trees.boosting import held_out_margins
-from siltwind.ml.trees.cells import fold_cells, quantile_grid, with_code
-from siltwind.ml.trees.forests import forest_votes
-from siltwind.ml.trees.nodes import N_FEATURES, TreeRules
-from siltwind.ml.trees.tops import Forest
-
-# The deepest tree that MLlib can refit.
-DEEPEST_REFIT = 30
+from siltwind.ml import models
+from siltwind.ml.boosting import held_out_margins
+from siltwind.ml.depths import Trial, predict_by_depth
+from siltwind.ml.metrics import accuracy, roc_auc_of_counts
+from siltwind.ml.models import DEEPEST, ENSEMBLE_BINS, TREE_BINS, Forest
+from siltwind.ml.splits import fold_parts, ticket, with_folds
+from siltwind.schemas import MEASURES
+from siltwind.session import side_by_side
+from siltwind.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -35,15 +34,22 @@ class ForestGrid:
     max_depths: Sequence[int] = range(10, 15)
     max_features: Sequence[int] = range(0, 5)
     n_trees: int = N_TREES
+    n_bins: int = ENSEMBLE_BINS
+
+    def forest(self, max_depth: int, max_features: int, seed: int) -> Forest:
+        """One candidate."""
+        return Forest(max_depth, max_features, self.n_trees, n_bins=self.n_bins, seed=seed)
 
 
 @dataclass(frozen=True)
 class BoostingGrid:
-    """Boosted ensembles to try."""
+    """Boosted ensembles to try. In the search, each learns from at most ``fit_rows`` drawn rows."""
 
     max_depths: Sequence[int] = range(2, 10)
     n_trees: Sequence[int] = (60, 100, 140, 180)
     learning_rates: Sequence[float] = (0.1, 0.01, 0.05)
+    n_bins: int = ENSEMBLE_BINS
+    fit_rows: int = 500_000
 
 
 @dataclass(frozen=True)
@@ -55,49 +61,59 @@ class TreeRanges:
     min_samples_leaf: Sequence[int] = range(1, 9)
     criterion: Sequence[str] = ("gini", "entropy")
 
-    def draw(self, n_draws: int, seed: int) -> list[TreeRules]:
+    def draw(self, n_draws: int, seed: int, n_bins: int = TREE_BINS) -> list[Forest]:
         """Pick every parameter uniformly and independently, ``n_draws`` times."""
         chance = random.Random(seed)
-        return [
-            TreeRules(**{name: chance.choice(values) for name, values in vars(self).items()})
-            for _ in range(n_draws)
-        ]
+        ranges = vars(self).items()
+        draws = [{name: chance.choice(values) for name, values in ranges} for _ in range(n_draws)]
+        return [Forest.single_tree(**drawn, n_bins=n_bins, seed=seed) for drawn in draws]
 
 
 def search_forests(
     train: DataFrame, grid: ForestGrid = ForestGrid(), n_folds: int = 10, seed: int = SEED
 ) -> list[dict]:
     """Rank forests by ``mean_accuracy``; ties go to the shallower, then to fewer features."""
-    depths = sorted({depth for depth in grid.max_depths if 1 <= depth <= DEEPEST_REFIT})
-    widths = sorted({width for width in grid.max_features if 1 <= width <= N_FEATURES})
+    depths = sorted({depth for depth in grid.max_depths if 1 <= depth <= DEEPEST})
+    widths = sorted({width for width in grid.max_features if 1 <= width <= len(MEASURES)})
     if not depths or not widths:
         raise ValueError(f"{grid} has no valid candidate")
-    forests = [
-        Forest(TreeRules(depths[-1], width), fold, grid.n_trees, bootstrap=True, seed=seed + fold)
-        for width, fold in product(widths, range(n_folds))
-    ]
-    coded = with_code(_shuffled_folds(train, n_folds, seed), quantile_grid(train, DEFAULT_BINS))
-    accuracies = _fold_accuracies(coded, forests, n_folds, depths)
+    with models.prepared(_shuffled_folds(train, n_folds, seed)) as rows:
+        trials = [
+            Trial(grid.forest(depths[-1], width, seed), *parts)
+            for width, parts in product(widths, fold_parts(rows, n_folds))
+        ]
+        scores = accuracy(predict_by_depth(trials, depths), ["trial", "max_depth"])
+    accuracies = defaultdict(list)
+    for score in sorted(scores.collect()):
+        accuracies[trials[score.trial].forest.max_features, score.max_depth].append(score.accuracy)
 
     candidates = []
     for depth, width in product(grid.max_depths, grid.max_features):
         candidate = {"max_depth": depth, "max_features": width, "status": "invalid"}
         if depth in depths and width in widths:
-            folds = accuracies[widths.index(width), depths.index(depth)]
+            folds = accuracies[width, depth]
             candidate |= {"status": "ok", "fold_accuracy": folds, "mean_accuracy": fmean(folds)}
         candidates.append(candidate)
     return _ranked(candidates, "mean_accuracy", "max_depth", "max_features")
 
 
 def search_trees(
-    coded: DataFrame, draws: Sequence[TreeRules], n_folds: int = 5, seed: int = SEED
+    train: DataFrame, draws: Sequence[Forest], n_folds: int = 5, seed: int = SEED
 ) -> list[dict]:
-    """Rank single trees on coded rows by ``mean_accuracy``; ties go to the earlier ``draw``."""
-    trees = [Forest(rules, fold, seed=seed) for rules, fold in product(draws, range(n_folds))]
-    accuracies = _fold_accuracies(_shuffled_folds(coded, n_folds, seed), trees, n_folds)
+    """Rank single trees by ``mean_accuracy``; ties go to the earlier ``draw``."""
+
+    def score(tree: Forest, others: DataFrame, fold: DataFrame) -> float | None:
+        model = models.fit_prepared(tree.estimator(), others)
+        predicted = models.predict(model, fold.drop("features"))
+        return predicted.agg(F.avg((F.col("label") == F.col("prediction")).cast("int"))).first()[0]
+
+    with models.prepared(_shuffled_folds(train, n_folds, seed)) as rows:
+        fits = [partial(score, tree, *p) for tree, p in product(draws, fold_parts(rows, n_folds))]
+        scores = side_by_side(train.sparkSession, fits, models.PARALLEL_FITS)
+    means = [fmean(s for s in folds if s is not None) for folds in batched(scores, n_folds)]
     candidates = [
-        {"draw": place + 1, **asdict(rules), "mean_accuracy": fmean(accuracies[place, 0])}
-        for place, rules in enumerate(draws)
+        {"draw": place + 1, **asdict(tree), "mean_accuracy": means[place]}
+        for place, tree in enumerate(draws)
     ]
     return _ranked(candidates, "mean_accuracy", "draw")
 
@@ -111,8 +127,9 @@ def search_boosting(
     """
     names = ("max_depth", "n_trees", "learning_rate")
     axes = [sorted(set(axis)) for axis in (grid.max_depths, grid.n_trees, grid.learning_rates)]
+    folded = materialize(_shuffled_folds(train, n_folds, seed), "folds")
     counts = (
-        held_out_margins(_shuffled_folds(train, n_folds, seed), n_folds, *axes)
+        held_out_margins(folded, n_folds, *axes, grid.n_bins, grid.fit_rows)
         .groupBy(*names, "fold", "score")
         .agg(*(F.sum(name).alias(name) for name in ("n_positive", "n_negative")))
     )
@@ -132,18 +149,6 @@ def _shuffled_folds(train: DataFrame, n_folds: int, seed: int) -> DataFrame:
     return with_folds(train, n_folds, [ticket(seed)])
 
 
-def _fold_accuracies(
-    coded: DataFrame, forests: list[Forest], n_folds: int, depths: list[int] | None = None
-) -> dict[tuple[int, int], list[float]]:
-    """Held-out accuracies in fold order, per run of ``n_folds`` forests and scored depth."""
-    votes = forest_votes(fold_cells(coded, n_folds), forests, depths, scored="test")
-    scores = vote_accuracy(votes).select("forest", "stage", "test_accuracy")
-    accuracies = defaultdict(list)
-    for forest, stage, share in sorted(scores.collect()):
-        accuracies[forest // n_folds, stage].append(share)
-    return accuracies
-
-
 def _ranked(candidates: list[dict], score: str, *ties: str) -> list[dict]:
     def standing(candidate: dict) -> tuple:
         return -(candidate[score] or 0), *(candidate[name] for name in ties)

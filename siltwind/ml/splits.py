@@ -64,6 +64,12 @@ def with_folds(rows: DataFrame, n_folds: int, order: Order = DATE_ORDER) -> Data
     return ranked.withColumn("fold", fold_of_rank(n_folds)).drop("class_rank", "class_size")
 
 
+def fold_parts(rows: DataFrame, n_folds: int) -> list[tuple[DataFrame, DataFrame]]:
+    """For each fold, the rows of all other folds and its own."""
+    fold = F.col("fold")
+    return [(rows.where(fold != number), rows.where(fold == number)) for number in range(n_folds)]
+
+
 def draw_rows(rows: DataFrame, n: int = 1, seed: int = SEED) -> DataFrame:
     """Draw ``n`` rows without replacement, numbered from 1 in ``draw``."""
     return first_rows(rows, n, [ticket(seed)], "draw", start=1)

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siltwind.defaults import AS_OF, SEED
+from siltwind.defaults import AS_OF, SEED, SERVED_DEPTH
 from siltwind.functions.labels import has_all_measures
-from siltwind.jobs import training
+from siltwind.jobs import monitoring, training
 from siltwind.jobs.daily_run import run_daily
 from siltwind.jobs.model_input import store_sets
 from siltwind.ml import metrics, models, rules, validation
@@ -19,6 +19,7 @@ from siltwind.storage.lake import Lake
 from siltwind.storage.scratch import materialize
 
 SAMPLE_COLUMNS = ("sample_id", "label", "split")
+SERVED_FOREST = models.Forest(max_depth=SERVED_DEPTH)
 
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +36,7 @@ def evaluate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sets and a forest, then load both and report train and test accuracy."""
     lake = Lake.scratch(spark)
     sets = store_sets(lake, _archive(spark, data_dir).where(has_all_measures()))
-    models.save_model(spark, models.fit_forest(train_rows(sets)), lake.model_folder)
+    models.save_model(spark, models.fit_forest(train_rows(sets), SERVED_FOREST), lake.model_folder)
     return training.evaluate_model(spark, lake.model_folder, lake.sets.path)
 
 
@@ -55,6 +56,21 @@ def tune_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.tune_boosting(_split(spark, data_dir))
 
 
+def review_tuned_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The missed exceedances and false alarms of the best tree and of the best forest."""
+    return training.review_tuned_models(_split(spark, data_dir))
+
+
+def backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each year would have been predicted from the results that were known when it began."""
+    return monitoring.backtest(_examples(spark, data_dir), SERVED_FOREST)
+
+
+def monitor_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A saved forest's estimates against the results that came in later, by station and month."""
+    return monitoring.monitor_model(spark, save_archive_forest(spark, data_dir), data_dir)
+
+
 def tree_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sample's leaf, probability and class under a depth-3 tree."""
     split = _split(spark, data_dir)
@@ -69,8 +85,8 @@ def tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sample's class and both class probabilities under a fully grown forest."""
-    probability = F.col("probability")
-    return validation.forest_predictions(_split(spark, data_dir)).select(
+    split, probability = _split(spark, data_dir), F.col("probability")
+    return models.predict(models.fit_forest(train_rows(split)), split).select(
         *SAMPLE_COLUMNS,
         (1 - probability).alias("probability_0"),
         probability.alias("probability_1"),
@@ -114,7 +130,7 @@ def model_before_and_after_saving(spark: SparkSession, data_dir: str) -> DataFra
     """Save a forest over an older model; score every sample with the fitted and the loaded one."""
     rows, folder = _examples(spark, data_dir), Lake.scratch(spark).model_folder
     models.save_model(spark, models.fit_tree(rows, max_depth=1), folder)
-    fitted = models.fit_forest(rows)
+    fitted = models.fit_forest(rows, SERVED_FOREST)
     models.save_model(spark, fitted, folder)
     for moment, model in (("before", fitted), ("after", models.load_model(spark, folder))):
         names = {name: f"{name}_{moment}" for name in ("probability", "prediction")}
@@ -131,14 +147,15 @@ def forest_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which way a forest errs on held-out samples, which accuracy alone hides."""
     split = _split(spark, data_dir)
     test = split.where(F.col("split") == "test")
-    return metrics.confusion_matrix(models.predict(models.fit_forest(train_rows(split)), test))
+    forest = models.fit_forest(train_rows(split), SERVED_FOREST)
+    return metrics.confusion_matrix(models.predict(forest, test))
 
 
 def spot_check(spark: SparkSession, data_dir: str, n: int = 1, seed: int = SEED) -> DataFrame:
     """Randomly drawn test rows with a forest's probability and class, to see a model at work."""
     split = _split(spark, data_dir).drop("fecha")
     drawn = draw_rows(split.where(F.col("split") == "test").drop("split"), n, seed)
-    return models.predict(models.fit_forest(train_rows(split)), drawn)
+    return models.predict(models.fit_forest(train_rows(split), SERVED_FOREST), drawn)
 
 
 def feature_roc_areas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,26 +181,21 @@ def neighbor_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def depth_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where a deepening tree stops learning and starts memorizing, on one hold-out."""
-    return _all_supported(validation.depth_sweep(_split(spark, data_dir)))
+    return validation.depth_sweep(_split(spark, data_dir))
 
 
 def depth_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The depth sweep over five folds, which also shows how much of a difference is chance."""
-    return _all_supported(validation.depth_curve(_examples(spark, data_dir)))
+    return validation.depth_curve(_examples(spark, data_dir))
 
 
 def save_archive_forest(spark: SparkSession, data_dir: str) -> str:
     """Fit a forest on the whole archive, save it in scratch space and return its folder."""
     folder = Lake.scratch(spark).model_folder
-    models.save_model(spark, models.fit_forest(_examples(spark, data_dir)), folder)
+    models.save_model(spark, models.fit_forest(_examples(spark, data_dir), SERVED_FOREST), folder)
     return folder
 
 
-def _all_supported(depths: DataFrame) -> DataFrame:
-    """Mark every depth as supported: these trees are not held to MLlib's limit of 30."""
-    return depths.select("max_depth", F.lit(True).alias("supported"), *depths.columns[1:])
-
-
 def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "model_archive")
 

@@ -29,9 +29,11 @@ def build_session(
     return builder.getOrCreate()
 
 
-def side_by_side[T](spark: SparkSession, calls: Collection[Callable[[], T]]) -> list[T]:
+def side_by_side[T](
+    spark: SparkSession, calls: Collection[Callable[[], T]], at_once: int | None = None
+) -> list[T]:
     """Make the calls in threads that keep the caller's job group and scratch scope."""
     targets = [inheritable_thread_target(spark)(call) for call in calls]
-    with ThreadPoolExecutor(len(calls)) as pool:
+    with ThreadPoolExecutor(at_once or max(len(calls), 1)) as pool:
         futures = [pool.submit(copy_context().run, target) for target in targets]
     return [future.result() for future in futures]

@@ -8,8 +8,12 @@ from siltwind.ml.datasets import examples
 from siltwind.ml.models import model_details
 from siltwind.ml.search import ForestGrid
 from siltwind.ml.splits import with_split
+from siltwind.plans import modelling
+from siltwind.plans.laboratory_sql import FETCHED_SAMPLES
 from siltwind.plans.model_input_sql import MODEL_INPUT_FROM_RAW
 from siltwind.plans.polling_sql import REBUILT_READINGS
+from siltwind.sources.inputs import read_table
+from siltwind.sources.services import recorded_lab_service
 from tests.support import assert_same_table, run_sql, values
 
 NEEDS = {
@@ -65,3 +69,17 @@ def test_a_run_stopped_before_every_stage_ends_like_an_unbroken_one(
     assert test.accuracy >= 1 - test.n_positive / test.n_rows + 0.03
     assert (test.max_depth, test.max_features) == (saved["max_depth"], 2)
     assert saved["n_train"] == scores["train"].n_rows
+
+
+def test_the_ready_made_run_searches_the_whole_grid(spark, medium_data):
+    test = modelling.daily_run(spark, medium_data).where("split = 'test'").first()
+    assert test.accuracy >= 1 - test.n_positive / test.n_rows + 0.03
+    assert 10 <= test.max_depth <= 14 and 1 <= test.max_features <= 4
+
+
+def test_a_run_can_fetch_its_laboratory_results(spark, lake, small_data):
+    source = recorded_lab_service(read_table(spark, small_data, "lab_payloads"))
+    search = {"grid": ForestGrid([2], [2], n_trees=2), "n_folds": 2}
+    daily_run.run_daily(spark, small_data, lake.root, AS_OF, lab_source=source, **search)
+    landed = run_sql(f"SELECT * EXCLUDE run FROM ({FETCHED_SAMPLES}) WHERE run = 'all'", small_data)
+    assert_same_table(lake.samples.read().drop("limite_deteccion"), landed)

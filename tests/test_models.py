@@ -1,11 +1,13 @@
 """Fitted models beat the majority class on held-out rows, and searches keep those rows out."""
 
+from datetime import date, datetime
 from statistics import fmean, pstdev
 
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
-from siltwind.jobs import training
+from siltwind.jobs import monitoring, training
 from siltwind.jobs.model_input import store_sets
 from siltwind.ml import metrics, models
 from siltwind.ml.datasets import examples
@@ -15,7 +17,9 @@ from siltwind.plans import modelling, readings, streams
 from siltwind.schemas import MEASURES
 from siltwind.sources.inputs import read_table
 from siltwind.storage.files import MissingInputError
-from tests.support import assert_same_table, values
+from tests.support import assert_same_table, input_table, land_file, values
+
+SMALL_FOREST = models.Forest(max_depth=3, n_trees=3)
 
 
 @pytest.fixture(scope="module")
@@ -73,13 +77,16 @@ def test_out_of_bag_votes_estimate_test_accuracy(spark, medium_data, split, pass
 
 def test_deeper_trees_fit_better_and_then_generalize_worse(spark, medium_data, pass_mark):
     sweep = modelling.depth_sweep(spark, medium_data).orderBy("max_depth").toPandas()
-    assert sweep.max_depth.tolist() == list(range(1, 50)) and sweep.supported.all()
+    assert sweep.max_depth.tolist() == list(range(1, 50))
+    assert sweep.supported.equals(sweep.max_depth <= 30)
+    assert sweep.supported.equals(sweep.test_accuracy.notna())
+    sweep = sweep[sweep.supported]
     assert sweep.train_accuracy.is_monotonic_increasing
     assert sweep.test_accuracy.max() > max(pass_mark, sweep.test_accuracy.iloc[-1])
 
 
 def test_the_validation_curve_ends_at_the_fully_grown_tree(spark, medium_data, split, pass_mark):
-    curve = modelling.depth_curve(spark, medium_data).orderBy("max_depth").toPandas()
+    curve = modelling.depth_curve(spark, medium_data).where("supported").sort("max_depth").toPandas()
     folds = modelling.tree_fold_scores(spark, medium_data).toPandas()
     assert curve.train_mean.is_monotonic_increasing and curve.test_mean.max() >= pass_mark
     assert set(curve.n_rows) == {folds.n_rows.sum()} == {split.count()}
@@ -188,12 +195,83 @@ def test_days_are_scored_alike_in_batch_and_stream(spark, small_data):
 
 def test_a_model_depends_on_the_rows_and_not_on_their_layout(split):
     layouts = (split, split.repartition(3))
-    first, second = (models.fit_forest(rows, max_depth=3, n_trees=3) for rows in layouts)
+    first, second = (models.fit_forest(rows, SMALL_FOREST) for rows in layouts)
     assert values(models.predict(first, split)) == values(models.predict(second, split))
 
 
+def test_a_forest_does_not_depend_on_the_clusters_size(split, monkeypatch):
+    def fitted(cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        return models.fit_forest(split, SMALL_FOREST).stages[-1].toDebugString.splitlines()[1:]
+
+    monkeypatch.setattr(models, "ROWS_PER_PARTITION", 1_000)
+    assert fitted(2) == fitted(1_000)
+
+
+def test_a_failed_save_leaves_the_served_model(spark, lake, split):
+    model = models.fit_tree(split)
+    models.save_model(spark, model, lake.model_folder, {"name": "served"})
+    with pytest.raises(TypeError):
+        models.save_model(spark, models.fit_tree(split, 1), lake.model_folder, {"name": object()})
+    assert models.model_details(spark, lake.model_folder)["name"] == "served"
+    loaded = models.load_model(spark, lake.model_folder)
+    assert loaded.stages[-1].totalNumNodes == model.stages[-1].totalNumNodes > 3
+
+
+def test_the_review_counts_the_tuned_winners_own_predictions(spark, lake, split):
+    grid = ForestGrid([2, 4], [1, 5], n_trees=5)
+    review = training.review_tuned_models(split, n_draws=2, tree_folds=2, grid=grid, forest_folds=2)
+    cells = review.toPandas()
+    correct = cells[cells.label == cells.prediction].groupby("model").n.sum()
+    test = split.where("split = 'test'")
+    assert len(cells) == 8 and cells.n.sum() == 2 * test.count()
+    tree = training.tune_tree(split, n_draws=2, n_folds=2).where("rank = 1").first()
+    assert correct["tree"] / test.count() == tree.test_accuracy
+    best = cells[cells.model == "forest"].iloc[0]
+    forest = models.fit_forest(split.where("split = 'train'"), grid.forest(best.max_depth, best.max_features, 42))
+    assert correct["forest"] == models.predict(forest, test).where("label = prediction").count()
+
+
+def gusty(gust, **others):
+    return dict.fromkeys(MEASURES, 1) | {"wind_speed_hi": gust} | others
+
+
+def test_a_backtest_knows_only_results_that_are_old_enough(spark):
+    # Gusts bring dust in 2020. From too late in that year to be known, it is the other way round.
+    history = [(date(2020, 6, 1), 10, 0), (date(2020, 12, 12), 50, 200)]
+    history += [(date(2020, 12, 13), 10, 200), (date(2020, 12, 13), 50, 0)] * 3
+    history += [(date(2021, 3, 1), 10, 200), (date(2021, 3, 2), 50, 0), (date(2023, 1, 1), 10, 200)]
+    rows = [gusty(g, sample_id=n, fecha=day, valor=v) for n, (day, g, v) in enumerate(history)]
+    archive = examples(input_table(spark, "model_archive", rows))
+    assert values(monitoring.backtest(archive, models.Forest.single_tree())) == [
+        (2020, 0, 8, 4, None, None, None, None, None),
+        (2021, 2, 2, 1, 0, 1, 1, 0, 0.0),
+        (2023, 10, 1, 1, 1, 0, 0, 0, 1.0),
+    ]
+
+
+def test_monitoring_scores_the_samples_that_have_weather(spark, lake, tmp_path):
+    days = [gusty(g, station_id=1, date_time=datetime(2022, 1, d)) for d, g in ((1, 10), (2, 50))]
+    taken = [((1, 1), 0, False), ((1, 2), 0, False), ((1, 2), 150, False), ((1, 2), 9, True)]
+    samples = [
+        {"station_id": 1, "fecha": date(2022, *day), "valor": value, "limite_deteccion": flag}
+        for day, value, flag in [*taken, ((1, 3), 200, False), ((2, 1), 200, False)]
+    ]
+    land_file(tmp_path, "weather_readings", days)
+    land_file(tmp_path, "dust_samples", samples)
+    with pytest.raises(MissingInputError, match="model"):
+        monitoring.monitor_model(spark, lake.model_folder, str(tmp_path))
+    taught = [gusty(10, sample_id=1, valor=0), gusty(50, sample_id=2, valor=200)]
+    model = models.fit_tree(examples(input_table(spark, "model_archive", taught)))
+    models.save_model(spark, model, lake.model_folder)
+    assert values(monitoring.monitor_model(spark, lake.model_folder, str(tmp_path))) == [
+        (1, date(2022, 1, 1), 4, 3, 1, 1, 1, 0, 1, 2 / 3, 1 / 3),
+        (1, date(2022, 2, 1), 1, 0, 0, 0, 0, 0, 0, None, None),
+    ]
+
+
 def test_one_class_can_be_fitted_but_no_rows_cannot(split):
-    model = models.fit_forest(split.where("label = 0"), n_trees=2)
+    model = models.fit_forest(split.where("label = 0"), SMALL_FOREST)
     assert values(models.predict(model, split).select("probability").distinct()) == [(0.0,)]
     with pytest.raises(ValueError, match="no rows"):
         models.fit_tree(split.limit(0))

@@ -1,6 +1,7 @@
-"""Trees grown together agree with a brute-force tree, with MLlib, and however the work is cut."""
+"""Shortcuts in the searches give what MLlib gives, and exact rules are the brute-force rules."""
 
 import math
+from dataclasses import replace
 from fractions import Fraction
 from itertools import pairwise
 
@@ -9,15 +10,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from siltwind.ml import models
+from siltwind.ml.bins import value_bins
+from siltwind.ml.boosting import held_out_margins
 from siltwind.ml.datasets import examples
+from siltwind.ml.depths import Trial, predict_by_depth
+from siltwind.ml.models import Forest
 from siltwind.ml.rules import fit_rules, rules_table
-from siltwind.ml.splits import train_rows, with_split
-from siltwind.ml.trees.bagging import resample
-from siltwind.ml.trees.boosting import SEARCH_BINS, staged_margins
-from siltwind.ml.trees.cells import quantile_grid, split_cells, with_code
-from siltwind.ml.trees.forests import forest_votes
-from siltwind.ml.trees.nodes import TreeRules, bin_of, scramble
-from siltwind.ml.trees.tops import Forest
+from siltwind.ml.splits import ticket, train_rows, with_split
+from siltwind.ml.validation import fold_models
 from siltwind.schemas import MEASURES
 from siltwind.sources.inputs import read_table
 from tests.support import input_table, values
@@ -28,94 +28,49 @@ def split(spark, medium_data):
     return with_split(examples(read_table(spark, medium_data, "model_archive")))
 
 
-@pytest.fixture(scope="module")
-def cells(split):
-    return split_cells(with_code(split, quantile_grid(train_rows(split), models.DEFAULT_BINS)))
-
-
 def gini(labels):
     return Fraction(int(labels.sum()) * int(len(labels) - labels.sum()), len(labels))
 
 
-def entropy(labels):
-    return -sum(n * math.log(n / len(labels)) for n in np.bincount(labels) if n)
-
-
-def best_split(points, labels, impurity=gini, min_leaf=1):
+def best_split(points, labels):
     """Try every midpoint of every feature; give the feature and threshold, or nothing."""
     tried = []
     for feature, column in enumerate(points.T if 0 < labels.sum() < len(labels) else ()):
         for low, high in pairwise(np.unique(column)):
             left = column <= low
-            if min(left.sum(), (~left).sum()) >= min_leaf:
-                cost = impurity(labels[left]) + impurity(labels[~left])
-                tried.append((cost, feature, (low + high) / 2))
+            tried.append((gini(labels[left]) + gini(labels[~left]), feature, (low + high) / 2))
     return min(tried)[1:] if tried else None
 
 
-def leaf_shares(points, labels, depth, **rules):
-    shares = np.full(len(labels), labels.mean())
-    if depth and (chosen := best_split(points, labels, **rules)):
-        left = points[:, chosen[0]] <= chosen[1]
-        for side in (left, ~left):
-            shares[side] = leaf_shares(points[side], labels[side], depth - 1, **rules)
-    return shares
-
-
-@pytest.mark.parametrize(("impurity", "min_leaf"), [(gini, 1), (entropy, 20)])
-def test_a_tree_cut_off_at_each_depth_is_the_brute_force_tree(cells, impurity, min_leaf):
-    rows = [
-        (cell.code, int(copy < cell.n_train_positive))
-        for cell in cells.collect()
-        for copy in range(cell.n_train)
-    ]
-    codes, labels = np.array(rows).T
-    points = np.column_stack([bin_of(codes, feature) for feature in range(len(MEASURES))])
-    depths, rules = [1, 2, 5], TreeRules(5, min_samples_leaf=min_leaf, criterion=impurity.__name__)
-    votes = dict(values(forest_votes(cells, [Forest(rules)], depths), "cell", "probabilities"))
-    for place, depth in enumerate(depths):
-        expected = leaf_shares(points, labels, depth, impurity=impurity, min_leaf=min_leaf)
-        assert [votes[code][place] for code in codes] == pytest.approx(expected, abs=1e-8)
-
-
-@pytest.mark.parametrize("scored", ["all", "test", "out_of_bag"])
-def test_votes_do_not_depend_on_where_histograms_hand_over_to_tasks(cells, scored):
-    forests = [
-        Forest(TreeRules(max_features=2), n_trees=5, bootstrap=True),
-        Forest(TreeRules(max_depth=1)),
-        Forest(TreeRules(6, 1, 30, "entropy"), n_trees=2, bootstrap=True, seed=1),
-    ]
-    in_tasks = forest_votes(cells, forests, [1, 3, 40], scored)
-    by_histograms = forest_votes(cells, forests, [1, 3, 40], scored, node_cells=300, top_nodes=90)
-    assert values(by_histograms) == values(in_tasks)
-
-
-def test_a_forest_estimates_what_mllibs_does(split, cells):
-    train = train_rows(split)
-    votes = forest_votes(cells, [Forest(TreeRules(6, 2), n_trees=100, bootstrap=True)])
-    coded = with_code(split, quantile_grid(train, models.DEFAULT_BINS))
-    both = models.predict(models.fit_forest(train, 6), coded).join(votes, F.expr("code = cell"))
-    assert both.agg(F.expr("avg(abs(probability - probabilities[0]))")).first()[0] < 0.04
-
-
-def test_boosting_from_counts_gives_mllibs_probabilities(split):
-    train = train_rows(split)
-    coded = with_code(train, quantile_grid(train, SEARCH_BINS))
-    counts = split_cells(coded).toArrow()
-    *_, margins = staged_margins(counts, max_depth=3, learning_rates=[0.01, 0.1], n_trees=12)
-    expected = dict(zip(counts["code"].to_pylist(), 1 / (1 + np.exp(-2 * margins[1]))))
-    model = models.fit_boosting(train, max_depth=3, n_trees=12, n_bins=SEARCH_BINS)
-    predicted = models.predict(model, coded)
-    assert dict(values(predicted, "code", "probability")) == pytest.approx(expected)
-
-
-@pytest.mark.parametrize("n_rows", [1, 6, 500])
-def test_bootstrap_weights_are_poisson(n_rows):
-    trees, counts = scramble(np.arange(50_000, dtype=np.uint64)), np.full(50_000, n_rows)
-    weight, total = resample(trees, np.full(50_000, 7), counts, counts // 2)
-    assert (weight.mean(), weight.var()) == pytest.approx((n_rows, n_rows), rel=0.03)
-    assert total.mean() == pytest.approx(n_rows // 2, rel=0.03)
-    assert (weight == 0).mean() == pytest.approx(math.exp(-n_rows), abs=0.01)
+@pytest.mark.parametrize("forest", [Forest(n_trees=4), Forest.single_tree()], ids=["forest", "tree"])
+def test_a_deep_fit_cut_short_is_what_mllib_fits_under_that_limit(split, forest):
+    depths = [2, 10, 14]
+    with models.prepared(train_rows(split)) as train:
+        cut = predict_by_depth([Trial(forest, train, split)], depths).collect()
+        for depth in depths:
+            model = models.fit_prepared(replace(forest, max_depth=depth).estimator(), train)
+            fitted = dict(values(models.predict(model, split), "sample_id", "probability"))
+            found = {row.sample_id: row.probability for row in cut if row.max_depth == depth}
+            assert found == pytest.approx(fitted)
+
+
+def test_a_folds_own_features_have_no_part_in_its_tree(split):
+    folded = split.withColumn("fold", F.expr("int(split = 'test')"))
+    garbled = folded.withColumn("hum_out", F.expr("IF(fold = 1, hum_out / 3 + 1, hum_out)"))
+    trees = [fold_models(rows, Forest.single_tree(max_depth=6)) for rows in (folded, garbled)]
+    for fold, same in ((0, False), (1, True)):
+        one, other = (fits[fold].stages[-1].toDebugString.splitlines()[1:] for fits in trees)
+        assert (one == other) == same
+
+
+@pytest.mark.parametrize(("depth", "n_trees", "fit_rows"), [(3, 12, 10_000), (2, 3, 500)])
+def test_the_boosting_search_scores_a_fold_as_mllib_does(split, depth, n_trees, fit_rows):
+    folded = split.withColumn("fold", F.expr("int(split = 'train')"))
+    cells = held_out_margins(folded, 1, [depth], [n_trees], [0.1], models.ENSEMBLE_BINS, fit_rows).toPandas()
+    searched = np.repeat(1 / (1 + np.exp(-2 * cells.score)), cells.n_positive + cells.n_negative)
+    train = train_rows(split).orderBy(ticket(0)).limit(fit_rows)
+    fitted = models.predict(models.fit_boosting(train, depth, n_trees), folded.where("fold = 0"))
+    assert sorted(searched) == pytest.approx([p for (p,) in values(fitted, "probability")])
 
 
 def archive(spark, rows):
@@ -126,9 +81,11 @@ def archive(spark, rows):
     return examples(input_table(spark, "model_archive", records))
 
 
-def test_the_grid_separates_a_rare_value_and_copes_with_constants(spark):
-    grid = quantile_grid(archive(spark, [(0, 1, 1, 1, 1, 0)] + [(4, 1, 1, 1, 1, 1)] * 99), 4)
-    assert grid.getSplitsArray()[0] == [-math.inf, 2, math.inf]
+def test_bins_keep_few_values_apart_share_out_many_and_cope_with_constants(spark):
+    rows = [(min(n, 3) * 2, n, 1, 1, 1, 0) for n in range(100)]
+    few, many, constant, *_ = value_bins(archive(spark, rows), 4).getSplitsArray()
+    assert few == [-math.inf, 1, 3, 5, math.inf]
+    assert many[1:-1] == [24.5, 49.5, 74.5] and len(constant) == 3
 
 
 @pytest.mark.parametrize("seed", range(2))
