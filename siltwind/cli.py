@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from siltwind import plans
 from siltwind.defaults import HISTORY_CUTOFF
-from siltwind.jobs import daily_run, polling, readings, samples, training
+from siltwind.jobs import daily_run, imports, monitoring, polling, readings, samples, training
 from siltwind.session import build_session
 from siltwind.sources.inputs import read_feed, read_table, stream_table
 from siltwind.storage.files import MissingInputError, plain_path
 from siltwind.storage.lake import Lake
 from siltwind.storage.scratch import scratch_scope
-from siltwind.streaming import closing, daily, replies
+from siltwind.storage.tables import Table
+from siltwind.streaming import closing, daily, model_input, replies
 
 STREAMS = {
     "readings": ("sensor_payloads", replies.ingest_readings),
@@ -57,9 +58,10 @@ OPTIONS = {
         "default": HISTORY_CUTOFF,
         "help": "load history before this day (default: %(default)s)",
     },
+    "--files": {"required": True, "help": "folder of column-oriented JSON files"},
     "--every": {"help": 'keep running with this interval, such as "10 minutes"'},
     "--out": {"help": "new Parquet folder for the result, which is otherwise shown"},
-    "stream": {"choices": [*STREAMS, "scores"]},
+    "stream": {"choices": [*STREAMS, "scores", "model-input"]},
     "plan": {"type": find_plan, "help": "such as readings.reading_gaps"},
 }
 
@@ -128,11 +130,27 @@ def predict(spark: SparkSession, args: argparse.Namespace) -> None:
     lake.daily_scores.replace(training.predict_days(lake.readings.read(), lake.model_folder))
 
 
+def monitor(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store, by station and month, how the saved model's estimates compare with the samples."""
+    lake = Lake(spark, args.root)
+    report = monitoring.monitor_model(spark, lake.model_folder, args.data)
+    Table(spark, f"{lake.root}/monitoring", report.schema).replace(report)
+
+
+def import_model_files(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace the model input and both sets with column-oriented JSON files."""
+    imports.import_model_files(Lake(spark, args.root), args.files).groupBy("split").count().show()
+
+
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Follow an input table's new files, going on from the last checkpoint."""
+    folder = f"{args.root}/streams/{args.stream}"
+    if args.stream == "model-input":
+        feeds = (stream_table(spark, args.data, name) for name in ("lab_payloads", "sensor_payloads"))
+        model_input.join_feeds(*feeds, folder, args.every).finish()
+        return
     score_days = partial(daily.score_days, model_folder=Lake(spark, args.root).model_folder)
     table, start = (STREAMS | {"scores": ("weather_readings", score_days)})[args.stream]
-    folder = f"{args.root}/streams/{args.stream}"
     start(stream_table(spark, args.data, table), folder=folder, every=args.every).finish()
 
 
@@ -156,6 +174,8 @@ COMMANDS = {
     train: ("--root",),
     evaluate: ("--root",),
     predict: ("--root",),
+    monitor: ("--data", "--root"),
+    import_model_files: ("--files", "--root"),
     stream: ("stream", "--data", "--root", "--every"),
     plan: ("plan", "--data", "--out"),
 }

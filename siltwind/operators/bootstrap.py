@@ -5,6 +5,8 @@ agree, without talking, on how many of a resample's draws each one makes, so thi
 bootstrap with replacement and equal size, however large the site.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,16 +16,17 @@ from siltwind.defaults import SEED
 from siltwind.functions.numbers import is_finite
 from siltwind.operators.ordering import with_row_number
 from siltwind.operators.partitioning import for_heavy_groups, look_up
+from siltwind.schemas import MEASURES
 from siltwind.storage.scratch import materialize
 
 CHUNK_ROWS = 1_000
 
 MOMENTS = ("x", "y", "xx", "xy")
 RESAMPLE_SUMS = (
-    "sitio string, resample bigint, low double, high double, "
+    "series string, resample bigint, low double, high double, "
     "x double, y double, xx double, xy double"
 )
-BAND = "sitio string, point int, x double, fitted double, lower double, upper double"
+BAND = "series string, point int, n_pairs long, x double, fitted double, lower double, upper double"
 
 
 def trend_bands(
@@ -39,39 +42,64 @@ def trend_bands(
 
     Sites, and resamples, in which the measure does not vary have no line and are left out.
     """
-    points = samples.select(
-        "sitio", "sample_id", F.col(measure).cast("double").alias("x"), F.col("valor").alias("y")
-    ).where(F.col("sitio").isNotNull() & is_finite(F.col("x")) & is_finite(F.col("y")))
+    x, y = F.col(measure).cast("double").alias("x"), F.col("valor").alias("y")
+    points = samples.select(F.col("sitio").alias("series"), "sample_id", x, y)
+    bands = _bands(points, n_resamples, n_points, confidence, seed, chunk_rows)
+    return bands.withColumnRenamed("series", "sitio").drop("n_pairs")
+
+
+def trend_bands_by_measure(
+    samples: DataFrame,
+    measures: Sequence[str] = MEASURES,
+    n_resamples: int = 1_000,
+    n_points: int = 100,
+    confidence: float = 0.95,
+    seed: int = SEED,
+) -> DataFrame:
+    """``trend_bands`` for each site and ``measure`` at once, with the ``n_pairs`` behind each."""
+    named = materialize(samples.select("sitio", "sample_id", "valor", *measures), "samples")
+    long = named.unpivot(["sitio", "sample_id", F.col("valor").alias("y")], [*measures], "name", "x")
+    points = long.withColumn("series", F.concat("name", F.lit(":"), "sitio")).drop("name", "sitio")
+    bands = _bands(points, n_resamples, n_points, confidence, seed, CHUNK_ROWS)
+    names = F.split("series", ":", 2)
+    return bands.select(names[1].alias("sitio"), names[0].alias("measure"), *bands.columns[1:])
+
+
+def _bands(
+    points: DataFrame, n_resamples: int, n_points: int, confidence: float, seed: int, chunk_rows: int
+) -> DataFrame:
+    usable = F.col("series").isNotNull() & is_finite(F.col("x")) & is_finite(F.col("y"))
+    points = points.where(usable)
     sites = materialize(_site_lines(points), "site-lines")
 
-    ranked = with_row_number(points, "rank", ["sample_id"], by=["sitio"])
-    centred = look_up(ranked, sites, ["sitio"], "inner").select(
-        "sitio",
+    ranked = with_row_number(points, "rank", ["sample_id"], by=["series"])
+    centred = look_up(ranked, sites, ["series"], "inner").select(
+        "series",
         "n",
         "rank",
         F.floor(F.col("rank") / chunk_rows).alias("chunk"),
-        F.shiftrightunsigned(F.xxhash64("sitio", F.lit(seed)), 1).alias("site_seed"),
+        F.shiftrightunsigned(F.xxhash64("series", F.lit(seed)), 1).alias("site_seed"),
         (F.col("x") - F.col("x_mean")).alias("x"),
         (F.col("y") - F.col("y_mean")).alias("y"),
     )
-    sums = for_heavy_groups(centred, ["sitio", "chunk"]).applyInArrow(
+    sums = for_heavy_groups(centred, ["series", "chunk"]).applyInArrow(
         lambda chunk: _resample_chunk(chunk, n_resamples, chunk_rows), RESAMPLE_SUMS
     )
 
     x, y = F.col("x"), F.col("y")
     slope = F.try_divide(F.col("xy") - x * y, F.col("xx") - x * x)
     lines = (
-        sums.groupBy("sitio", "resample")
+        sums.groupBy("series", "resample")
         .agg(
             (F.min("low") < F.max("high")).alias("varies"),
             *(F.sum(name).alias(name) for name in MOMENTS),
         )
         .where("varies")
-        .select("sitio", slope.alias("tilt"), (y - slope * x).alias("shift"))
+        .select("series", slope.alias("tilt"), (y - slope * x).alias("shift"))
     )
     return (
-        for_heavy_groups(sites, ["sitio"])
-        .cogroup(for_heavy_groups(lines, ["sitio"]))
+        for_heavy_groups(sites, ["series"])
+        .cogroup(for_heavy_groups(lines, ["series"]))
         .applyInArrow(lambda site, drawn: _band(site, drawn, n_points, confidence), BAND)
     )
 
@@ -100,7 +128,7 @@ def draws_of_chunk(
 
 def _site_lines(points: DataFrame) -> DataFrame:
     return (
-        points.groupBy("sitio")
+        points.groupBy("series")
         .agg(
             F.count("*").alias("n"),
             F.min("x").alias("low"),
@@ -115,7 +143,7 @@ def _site_lines(points: DataFrame) -> DataFrame:
 
 def _resample_chunk(rows: pa.Table, n_resamples: int, chunk_rows: int) -> pa.Table:
     """One chunk's part of each resample's means of x, y, x² and xy, and of its range of x."""
-    site, n, chunk, seed = (rows[name][0].as_py() for name in ("sitio", "n", "chunk", "site_seed"))
+    site, n, chunk, seed = (rows[name][0].as_py() for name in ("series", "n", "chunk", "site_seed"))
     rows = rows.sort_by("rank")
     draws = draws_of_chunk(chunk, n, chunk_rows, n_resamples, seed)
     picks = np.random.default_rng([seed, chunk, chunk + 1]).integers(len(rows), size=draws.sum())
@@ -125,7 +153,7 @@ def _resample_chunk(rows: pa.Table, n_resamples: int, chunk_rows: int) -> pa.Tab
     means = (np.add.reduceat(values, starts) / n for values in (x, y, x * x, x * y))
     return pa.table(
         {
-            "sitio": pa.repeat(site, len(resamples)),
+            "series": pa.repeat(site, len(resamples)),
             "resample": resamples,
             "low": np.minimum.reduceat(x, starts),
             "high": np.maximum.reduceat(x, starts),
@@ -147,8 +175,9 @@ def _band(sites: pa.Table, lines: pa.Table, n_points: int, confidence: float) ->
         lower = upper = pa.nulls(n_points, pa.float64())
     return pa.table(
         {
-            "sitio": pa.repeat(site["sitio"], n_points),
+            "series": pa.repeat(site["series"], n_points),
             "point": np.arange(n_points, dtype=np.int32),
+            "n_pairs": np.full(n_points, site["n"]),
             "x": x,
             "fitted": site["y_mean"] + site["slope"] * offset,
             "lower": lower,

@@ -70,6 +70,11 @@ def gust_trend_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return bootstrap.trend_bands(read_table(spark, data_dir, "model_archive"))
 
 
+def site_trend_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site's line of PM10 on every measure of its daily weather, with a bootstrap band."""
+    return bootstrap.trend_bands_by_measure(samples_with_any_weather(spark, data_dir))
+
+
 def feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histograms that show how weather differs between dusty and clean days, and between sites."""
     return distributions.histograms(_labelled_archive(spark, data_dir), ["label", "sitio"])
@@ -82,8 +87,8 @@ def feature_pair_grids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_pair_grids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's samples counted on a grid for every pair among the features and PM10."""
-    archive = read_table(spark, data_dir, "model_archive")
-    return distributions.pair_grids(archive, "sitio", [*MEASURES, "valor"])
+    named = read_table(spark, data_dir, "model_archive").where(F.col("sitio").isNotNull())
+    return distributions.pair_grids(named, "sitio", [*MEASURES, "valor"])
 
 
 def feature_density_curves(spark: SparkSession, data_dir: str) -> DataFrame:

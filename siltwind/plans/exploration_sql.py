@@ -124,4 +124,6 @@ GROUP BY ALL
 
 FEATURE_PAIR_GRIDS = _pair_grids("label", MEASURES)
 
-SITE_PAIR_GRIDS = _pair_grids("sitio", f"{MEASURES}, valor")
+SITE_PAIR_GRIDS = f"""
+SELECT * FROM ({_pair_grids("sitio", f"{MEASURES}, valor")}) WHERE sitio IS NOT NULL
+"""

@@ -1,7 +1,7 @@
 """The results of the model-input plans, stated in DuckDB's SQL."""
 
 from siltwind.plans.laboratory_sql import CLEAN_SAMPLES
-from siltwind.plans.polling_sql import REBUILT_READINGS
+from siltwind.plans.polling_sql import DAILY_WEATHER_OF_REPLIES, REBUILT_READINGS
 from siltwind.plans.readings_sql import DAILY_WEATHER
 from siltwind.plans.shared_sql import (
     HAS_ALL_MEASURES,
@@ -35,6 +35,11 @@ SELECT sample_id, row_number() OVER (ORDER BY fecha, sample_id) - 1 AS position,
 FROM ({SAMPLES_WITH_WEATHER})
 """
 
+MODEL_INPUT_OF_REPLIES = f"""
+SELECT sample_id, station_id, fecha, n_readings, {MEASURES}, valor, sitio, {LABEL} AS label
+FROM ({CLEAN_SAMPLES}) JOIN ({DAILY_WEATHER_OF_REPLIES}) USING (station_id, fecha)
+"""
+
 MODEL_INPUT_FROM_RAW = f"""
 SELECT sample_id, station_id, fecha, {MEASURES}, valor, sitio, {LABEL} AS label
 FROM ({CLEAN_SAMPLES}) JOIN ({daily_weather(REBUILT_READINGS)}) USING (station_id, fecha)

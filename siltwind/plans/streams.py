@@ -8,7 +8,7 @@ from siltwind.schemas import DAILY_WEATHER, MEASURES, STATION_DAY, STATION_TIME
 from siltwind.sources.inputs import read_table, stream_table
 from siltwind.storage.lake import Lake
 from siltwind.storage.scratch import new_folder
-from siltwind.streaming import closing, daily, labelling, replies
+from siltwind.streaming import closing, daily, labelling, model_input, replies
 
 
 def ingested_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,5 +58,12 @@ def labelled_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.finish().read("labelled")
 
 
+def current_model_input(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both raw feeds streamed into the labelled model input, whichever side arrives first."""
+    feeds = (stream_table(spark, data_dir, name) for name in ("lab_payloads", "sensor_payloads"))
+    run = model_input.join_feeds(*feeds, new_folder(spark, "stream"))
+    return run.finish().read("model_input")
+
+
 def _source_and_folder(spark: SparkSession, data_dir: str, table: str) -> tuple[DataFrame, str]:
     return stream_table(spark, data_dir, table), new_folder(spark, "stream")

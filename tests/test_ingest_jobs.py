@@ -5,13 +5,20 @@ import logging
 from datetime import date, datetime
 
 from siltwind.jobs.history import clean_exports, clean_history
+from siltwind.jobs.imports import import_model_files
 from siltwind.jobs.model_input import build_training_sets, publish_model_input
 from siltwind.jobs.readings import repair_readings
-from siltwind.jobs.samples import adopt_samples, clean_samples, land_lab_replies, merge_lab_results
+from siltwind.jobs.samples import (
+    adopt_samples,
+    clean_samples,
+    fetch_samples,
+    land_lab_replies,
+    merge_lab_results,
+)
 from siltwind.plans.model_input_sql import LABELLED_SAMPLES
 from siltwind.plans.shared_sql import HAS_ALL_MEASURES, MEASURES
 from siltwind.sources.inputs import read_table
-from siltwind.sources.services import fetch_lab_replies
+from siltwind.sources.services import LabRequest, live_lab_service, recorded_lab_service
 from tests.support import assert_same_table, input_table, run_sql, values
 
 
@@ -35,6 +42,7 @@ def test_landing_keeps_the_newest_readable_reply_unchanged(spark, lake):
         reply(4, 1, [], page=2),
         reply(5, 1, '{"detail": "expired"}', page=3),
         reply(6, 9, [], parameter=309),
+        reply(7, 9, '{"results": [{"id": 1}]}, "error": "x"'),
     ]
     replies = input_table(spark, "lab_payloads", rows)
     assert values(land_lab_replies(lake, replies, parameter=309), "payload_id") == [(6,)]
@@ -43,20 +51,40 @@ def test_landing_keeps_the_newest_readable_reply_unchanged(spark, lake):
     assert values(lake.quarantine("lab_replies").read(), "origin_id", "reason", "content") == [
         (3, "invalid_json", "<html>"),
         (5, "no_results", '{"detail": "expired"}'),
+        (7, "invalid_json", rows[6]["body"]),
     ]
 
 
-def test_fetched_pages_can_be_landed_and_cleaned(spark, lake):
-    def fetch(station_id, matrix, parameter, page):
-        found = {"id": 10 * station_id + page, "representar_valor": parameter}
-        body = json.dumps({"results": [found | {"limite_deteccion": False}]})
-        return body if page <= station_id else None
+def test_a_live_laboratory_is_asked_once_per_page_with_the_bounds(spark, lake):
+    calls = spark.sparkContext.accumulator(0)
+
+    def fetch(station_id, page, request):
+        calls.add(1)
+        found = {"id": 10 * station_id + page, "representar_valor": request.parameter}
+        found |= {"limite_deteccion": False, "muestra": {"fecha": str(request.start)}}
+        return None if found["id"] == 21 else json.dumps({"results": [found]})
 
     stations = input_table(spark, "weather_stations", [{"station_id": n} for n in range(3)])
-    replies = fetch_lab_replies(stations, fetch)
-    assert values(land_lab_replies(lake, replies), "station_id", "page") == [(1, 1), (2, 1), (2, 2)]
-    samples = clean_samples(lake, replies)
-    assert values(samples, "sample_id", "valor") == [(11, 308), (21, 308), (22, 308)]
+    source = live_lab_service(stations, lambda station_id, _: [1, 5][:station_id], fetch, 2)
+    day = date(2022, 3, 1)
+    samples = fetch_samples(lake, source, LabRequest(start=day))
+    assert values(samples, "sample_id", "valor", "fecha") == [(11, 308, day), (25, 308, day)]
+    assert values(lake.raw_lab_pages.read(), "station_id", "page") == [(1, 1), (2, 5)]
+    assert values(lake.quarantine("lab_replies").read(), "station_id") == [(2,)]
+    assert calls.value == 3
+
+
+def test_fetching_cleans_only_the_answers_within_the_bounds(spark, lake):
+    rows = [
+        reply(1, 1, [result(1, 10), result(9, 90)]),
+        reply(2, 2, [result(1, 11), result(2, 20, day="2022-01-02"), result(3, 30, day="soon")]),
+        reply(3, 3, "<html>"),
+        reply(4, 4, [result(1, 12, day="2022-01-02")], page=7),
+    ]
+    source = recorded_lab_service(input_table(spark, "lab_payloads", rows))
+    assert values(fetch_samples(lake, source), "sample_id", "valor") == [(1, 12), (2, 20), (3, 30)]
+    bounded = fetch_samples(lake, source, LabRequest(end=date(2022, 1, 1)))
+    assert values(bounded, "sample_id", "valor") == [(1, 11)]
 
 
 def test_cleaning_settles_versions_before_it_drops_flags(spark, lake, caplog):
@@ -89,6 +117,36 @@ def test_merging_replaces_whole_rows_and_can_be_repeated(spark, lake):
     assert values(lake.merged_samples.read()) == before
 
 
+def test_an_older_reply_merged_later_changes_nothing(spark, lake):
+    for number, hour, value, action in ((1, 5, 200, "inserted"), (2, 1, 100, "kept")):
+        replies = input_table(spark, "lab_payloads", [reply(number, hour, [result(1, value)])])
+        assert values(merge_lab_results(lake, replies), "valor", "action") == [(200, action)]
+
+
+def test_model_files_are_paired_by_index_and_strays_are_reported(spark, lake, tmp_path):
+    documents = {
+        "model_input": [
+            {"sitio": {"2": "", "1": " Peña "}, "fecha": {"1": "2020-01-05", "2": 86_400_000}},
+            {"valor": {"3": 1e-7}},
+        ],
+        "train_features": [{"temp_out": {"2": None, "1": 0.1, "4": 4}, "wind_speed_hi": {"1": 30.0}}],
+        "train_labels": [{"2": 0}, {"5": 1, "1": 1}, "cut short"],
+        "test_features": [{"temp_out": {"3": -2.5}}],
+        "test_labels": [{"3": 0}],
+    }
+    for name, lines in documents.items():
+        (tmp_path / name).write_text("\n".join(map(json.dumps, lines)))
+    rows = import_model_files(lake, str(tmp_path)).drop("hum_out", "rainfall_mm", "wind_speed_avg")
+    assert values(rows) == [
+        (1, date(2020, 1, 5), 0.1, 30, None, " Peña ", 1, "train"),
+        (2, date(1970, 1, 2), None, None, None, "", 0, "train"),
+        (3, None, -2.5, None, 1e-7, None, 0, "test"),
+    ]
+    strays = lake.quarantine("unpaired_indexes").read()
+    assert values(strays, "origin_row", "reason") == [(4, "no_label"), (5, "no_features")]
+    assert values(lake.quarantine("label_files").read(), "reason") == [("invalid_json",)]
+
+
 def test_history_stops_at_the_cutoff_and_quarantines_with_reasons(spark, lake):
     columns = {
         "Date": ["2020-01-01", "2020-01-01", "2020-01-02", "2020-02-30", "2020-01-01"],
@@ -134,7 +192,7 @@ def test_repair_keeps_every_row_somewhere_and_leaves_nothing_to_repair(spark, la
 def test_model_input_files_are_in_date_order(spark, lake, medium_data, tmp_path):
     tables = (read_table(spark, medium_data, name) for name in ("dust_samples", "weather_readings"))
     publish_model_input(lake, *tables)
-    parts = sorted((tmp_path / "lake" / "model_input").glob("*.json"))
+    parts = sorted((tmp_path / "lake" / "model_input").glob("*/*.json"))
     rows = [json.loads(line) for part in parts for line in part.read_text().splitlines()]
     assert len(parts) > 1
     assert [row["position"] for row in rows] == list(range(len(rows)))
@@ -148,7 +206,7 @@ def test_training_sets_hold_the_complete_samples(spark, lake, troubled_data, cap
     sets = build_training_sets(lake, *tables)
     sql = f"SELECT sample_id, {MEASURES}, label FROM ({LABELLED_SAMPLES}) WHERE {HAS_ALL_MEASURES}"
     assert_same_table(sets.drop("split"), run_sql(sql, troubled_data))
-    test_alone = spark.read.parquet(f"{lake.sets.path}/split=test")
+    test_alone = spark.read.parquet(f"{lake.sets.folder()}/split=test")
     assert values(test_alone.groupBy("label").count()) == [
         (label, (3 * n + 5) // 10) for label, n in values(sets.groupBy("label").count())
     ]

@@ -25,6 +25,7 @@ SQL_OF_PLAN = {
     laboratory.scan_lab_results: laboratory_sql.ALL_RESULTS,
     laboratory.land_lab_results: laboratory_sql.LANDED_PAGES,
     laboratory.clean_samples: laboratory_sql.CLEAN_SAMPLES,
+    laboratory.fetched_samples: laboratory_sql.FETCHED_SAMPLES,
     laboratory.merge_late_results: laboratory_sql.MERGED_SAMPLES,
     laboratory.results_by_scope: laboratory_sql.RESULTS_BY_SCOPE,
     laboratory.result_delays: laboratory_sql.RESULT_DELAYS,
@@ -81,6 +82,7 @@ SQL_OF_PLAN = {
     streams.current_samples: laboratory_sql.CURRENT_SAMPLES,
     streams.daily_weather: readings_sql.DAILY_WEATHER,
     streams.labelled_samples: model_input_sql.TRAINING_ROWS,
+    streams.current_model_input: model_input_sql.MODEL_INPUT_OF_REPLIES,
 }
 
 

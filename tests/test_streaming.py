@@ -1,8 +1,8 @@
 """Streams end with the batch answer, whatever the arrival order, batch sizes and crashes."""
 
+import json
 import random
-from collections import Counter
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,14 +10,14 @@ from pyspark.errors import StreamingQueryException
 
 from siltwind.jobs.training import predict_days
 from siltwind.ml.datasets import examples
-from siltwind.ml.models import fit_forest, save_model
+from siltwind.ml.models import Forest, fit_forest, save_model
 from siltwind.operators.daily import daily_weather
 from siltwind.plans import laboratory_sql, model_input_sql, polling_sql, readings_sql, streams
 from siltwind.sources.inputs import read_table, stream_table
 from siltwind.sources.station_replies import parse_readings
 from siltwind.storage.batches import BatchTable
 from siltwind.storage.files import MissingInputError
-from siltwind.streaming import closing, daily, labelling, replies
+from siltwind.streaming import closing, daily, labelling, model_input, replies
 from tests.support import assert_same_table, land_file, run_sql, values
 
 
@@ -29,12 +29,9 @@ def rough_ride(spark, small_data, tmp_path, monkeypatch):
     replayed with some of its output in place.
     """
 
-    def ride(table, start, crash_after, in_load_order=False):
+    def ride(table, start, crash_after):
         rows = pq.read_table(f"{small_data}/{table}.parquet")
-        if in_load_order:
-            rows = rows.sort_by(rows.column_names[0])
-        else:
-            rows = rows.take(random.Random(0).sample(range(len(rows)), len(rows)))
+        rows = rows.take(random.Random(0).sample(range(len(rows)), len(rows)))
         third, landing, write = len(rows) // 3, tmp_path / "landing", BatchTable.write
 
         def run():
@@ -99,7 +96,7 @@ def test_late_readings_update_their_day_once(rough_ride, small_data):
 
 def test_streamed_scores_equal_batch_scores(spark, rough_ride, small_data, lake):
     archive = examples(read_table(spark, small_data, "model_archive"))
-    save_model(spark, fit_forest(archive, max_depth=4, n_trees=5), lake.model_folder)
+    save_model(spark, fit_forest(archive, Forest(max_depth=4, n_trees=5)), lake.model_folder)
     run = rough_ride(
         "weather_readings",
         lambda source, folder: daily.score_days(source, lake.model_folder, folder),
@@ -122,31 +119,64 @@ def test_samples_are_labelled_or_kept_apart(spark, rough_ride, small_data):
     assert_holds(run.read("without_weather"), unmatched, small_data)
 
 
-def test_days_close_as_if_readings_came_one_by_one(spark, rough_ride, small_data):
-    run = rough_ride("weather_readings", closing.close_days, "published", in_load_order=True)
-
-    first_open, counted, diverted = {}, Counter(), []
-    table = pq.read_table(f"{small_data}/weather_readings.parquet").sort_by("reading_id")
-    for reading in table.to_pylist():
-        station, time = reading["station_id"], reading["date_time"]
-        if time is None:
-            diverted.append((reading["reading_id"], "no_time"))
-        elif time.date() < first_open.get(station, time.date()):
-            diverted.append((reading["reading_id"], "late"))
-        else:
-            counted[station, time.date()] += 1
-            reached = (time - closing.GRACE).date()
-            first_open[station] = max(first_open.get(station, reached), reached)
-    days = [
-        (station, day, "published" if day < first_open[station] else "open", n)
-        for (station, day), n in sorted(counted.items())
-    ]
-
-    assert {reason for _, reason in diverted} == {"late", "no_time"}
-    assert values(run.read("diverted"), "reading_id", "reason") == diverted
-    report = closing.day_report(run)
-    assert values(report.where("n_readings > 0"), *report.columns[:4]) == days
+def test_a_shuffled_backlog_closes_the_same_days_in_one_batch_or_in_many(
+    spark, rough_ride, small_data
+):
+    report = closing.day_report(rough_ride("weather_readings", closing.close_days, "gathered"))
     assert_same_table(report, streams.closed_days(spark, small_data))
+    assert_holds(report, readings_sql.DAILY_WEATHER, small_data)
+    assert values(report.where("status = 'open'").groupBy("station_id").count(), "count")[-1] <= (2,)
+
+
+def test_days_close_once_despite_wrong_clocks_late_readings_and_a_crash(spark, tmp_path, monkeypatch):
+    def round_with(*hours):
+        times = (datetime(2022, 1, 1) + timedelta(hours=h) if h is not None else None for h in hours)
+        land_file(tmp_path, "weather_readings", [{"station_id": 1, "date_time": t} for t in times])
+        source = stream_table(spark, str(tmp_path), "weather_readings")
+        return closing.close_days(source, str(tmp_path / "stream"))
+
+    def crash_before_the_marks(table, batch, rows, write=BatchTable.write):
+        if table.path.endswith("marks"):
+            raise ConnectionError
+        return write(table, batch, rows)
+
+    in_2099, a_day_ahead = 24 * (date(2099, 1, 1) - date(2022, 1, 1)).days, 36
+    assert round_with(*range(12), *[in_2099] * 3, a_day_ahead).read("published").isEmpty()
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(BatchTable, "write", crash_before_the_marks)
+        round_with(*range(12, 36))
+    run = round_with(5, None, -24, *range(37, 60))
+    assert values(closing.day_report(run), "fecha", "status", "n_readings", "n_late") == [
+        (date(2021, 12, 31), "missed", 0, 1),
+        (date(2022, 1, 1), "published", 24, 1),
+        (date(2022, 1, 2), "published", 24, 0),
+        (date(2022, 1, 3), "open", 12, 0),
+        (date(2099, 1, 1), "open", 3, 0),
+    ]
+    assert values(run.read("diverted"), "reason") == [("late",), ("late",), ("no_time",)]
+
+
+def test_the_model_input_follows_whichever_side_changes(spark, tmp_path):
+    # Made-up replies. Readings are of the first two days of 1970.
+    def after(hour, results=(), readings=()):
+        delivery = {"payload_id": hour, "station_id": 1, "fetched_at": datetime(2022, 1, 1, hour)}
+        results = [
+            {"id": n, "representar_valor": value, "limite_deteccion": value is None}
+            | {"muestra": {"fecha": f"1970-01-0{day}"}}
+            for n, day, value in results
+        ]
+        body = {"results": results, "sensors": [{"data": [{"ts": ts} for ts in readings]}]}
+        reply = delivery | {"matriz": 8, "parametro": 308, "body": json.dumps(body)}
+        names = ("lab_payloads", "sensor_payloads")
+        for name in names:
+            land_file(tmp_path, name, [reply])
+        feeds = (stream_table(spark, str(tmp_path), name) for name in names)
+        run = model_input.join_feeds(*feeds, str(tmp_path / "stream")).finish()
+        return values(run.read("model_input"), "sample_id", "n_readings", "label")
+
+    assert after(1, [(7, 1, 200), (8, 2, 10), (9, 1, 10)], [0]) == [(7, 1, 1), (9, 1, 0)]
+    assert after(2, [], [0, 60, 86_400]) == [(7, 2, 1), (8, 1, 0), (9, 2, 0)]
+    assert after(3, [(7, 2, 20), (8, 3, 10), (9, 1, None)]) == [(7, 1, 0)]
 
 
 def test_a_stream_refuses_output_whose_checkpoint_is_gone(spark, small_data, tmp_path):
