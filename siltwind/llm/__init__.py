@@ -2,6 +2,6 @@
 
 Document operators take a DataFrame with an integer ``doc_id`` and a ``text``. Unless an operator
 says otherwise, a null text is an empty one, and other columns are ignored whatever their names.
-Operators that compare or place documents need ``doc_id`` to be a key, and leave out rows where it
-is null. Nothing else in the library depends on this package.
+Results that are keyed by ``doc_id`` leave out the rows where it is null, and filters let such rows
+pass. Nothing else in the library depends on this package.
 """

@@ -169,7 +169,9 @@ class Codec:
         successor = np.roll(tokens, -1)
         successor[offsets[1:] - 1] = -1
         where = {"word": batches.owners(offsets), "pos": batches.places(offsets)}
-        self.database.register("letters", pa.table(where | {"token": tokens, "successor": successor}))
+        self.database.register(
+            "letters", pa.table(where | {"token": tokens, "successor": successor})
+        )
         found = self.database.execute(query).fetchnumpy()
         return batches.as_lists(found["token"], batches.offsets_of(np.bincount(found["word"])))
 

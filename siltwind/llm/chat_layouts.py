@@ -115,7 +115,9 @@ def to_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFra
                 raise ValueError(f"{claims[paths]} and {layout.name} both fit {sorted(paths)}")
     known = sorted(frozenset().union(*claims))
     depth = 1 + max(path.count(".") for path in known)
-    registry = F.map_from_arrays(F.lit([_fingerprint(p) for p in claims]), F.lit([*claims.values()]))
+    registry = F.map_from_arrays(
+        F.lit([_fingerprint(p) for p in claims]), F.lit([*claims.values()])
+    )
 
     # The parsed record waits in the column that it is turned into, so no other name is taken.
     record = F.col("turns")
@@ -134,7 +136,7 @@ def to_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFra
 
 
 def unmapped_schemas(converted: DataFrame, depth: int = 4) -> DataFrame:
-    """For declaring new layouts: the ``paths`` of the records without turns, and their ``count``."""
+    """For declaring new layouts: the ``paths`` of records without turns, and their ``count``."""
     paths = F.sort_array(field_paths(F.try_parse_json("record"), depth)).alias("paths")
     return converted.where(F.col("turns").isNull()).groupBy(paths).count()
 
@@ -158,7 +160,7 @@ def field_paths(value: Column, depth: int) -> Column:
 
 
 def gather_turns(rows: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
-    """``conv_id``, ``part`` and ``turns`` from rows of ``conv_id``, ``turn``, ``role`` and ``text``.
+    """``conv_id``, ``part`` and ``turns`` from ``conv_id``, ``turn``, ``role`` and ``text``.
 
     A long conversation comes in parts of consecutive turn numbers, so that none is gathered whole.
     Null roles and texts are empty. Turns without a number come last, ties go by role and then

@@ -51,9 +51,9 @@ class Template:
     def render(self, chats: DataFrame) -> DataFrame:
         """Add ``text`` and ``loss_spans`` to rows with ``turns``, replacing columns so named.
 
-        A span has the ``start`` and exclusive ``end``, in code points, of the text of one turn whose
-        role is trained on. Null roles and texts are empty. No turns give an empty text, and null
-        turns a null one. The texts of a conversation's parts, joined in order, are its text.
+        A span has the ``start`` and exclusive ``end``, in code points, of the text of one turn
+        whose role is trained on. Null roles and texts are empty. No turns give an empty text, and
+        null turns a null one. The texts of a conversation's parts, joined in order, are its text.
         """
 
         def rendered(turn: Column) -> Column:

@@ -44,5 +44,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether no node with a smaller neighbour has a second neighbour."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    nodes = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("degree"))
+    nodes = ends.groupBy("node").agg(
+        F.max("is_high").alias("is_high"), F.count("*").alias("degree")
+    )
     return nodes.where((F.col("is_high") == 1) & (F.col("degree") > 1)).isEmpty()

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from siltwind.llm.batches import id_and_text
 from siltwind.llm.groups import with_group_totals
-from siltwind.llm.membership import not_among
+from siltwind.llm.membership import among, not_among
 from siltwind.llm.scratch import settle, settle_result
 
 WIDEST_DIGIT = 1 << 24
@@ -35,8 +35,8 @@ def duplicate_groups(
     """One row per document: ``doc_id``, ``keep_id``, ``group_size`` and ``kept``.
 
     Of equal texts the one with the smallest id is kept. Null and empty texts are equal; a text of
-    white space alone is not empty. A text never equals a longer one that begins with it. An empty
-    table gives no rows.
+    white space alone is not empty. A text never equals a longer one that begins with it. Repeated
+    rows each count and give repeated results. An empty table gives no rows.
 
     Args:
         normalize: compare ``normalized_texts`` rather than the texts as they are.
@@ -53,9 +53,10 @@ def duplicate_groups(
 
 
 def without_duplicates(docs: DataFrame, normalize: bool = True) -> DataFrame:
-    """The documents that ``duplicate_groups`` keeps, with all their columns unchanged."""
-    dropped = duplicate_groups(docs, normalize).where(~F.col("kept")).select("doc_id")
-    return not_among(docs, dropped)
+    """The documents that ``duplicate_groups`` keeps, unchanged. A repeated row stays once."""
+    contested = duplicate_groups(docs, normalize).where(F.col("group_size") > 1)
+    firsts = among(docs, contested.where("kept").select("doc_id")).dropDuplicates(["doc_id"])
+    return not_among(docs, contested.select("doc_id")).union(firsts)
 
 
 def _partition(texts: DataFrame, width: int, growth: int) -> DataFrame:

@@ -23,7 +23,7 @@ from siltwind.llm import jaccard_candidates, parity_sketches
 from siltwind.llm.batches import as_binaries, byte_view, id_and_text, text_slices
 from siltwind.llm.components import smallest_reachable
 from siltwind.llm.groups import salted_look_up, with_group_totals
-from siltwind.llm.membership import not_among, possibly_among
+from siltwind.llm.membership import among, not_among, possibly_among
 from siltwind.llm.scratch import settle, settle_result
 from siltwind.operators.partitioning import for_heavy_groups
 
@@ -34,9 +34,10 @@ def similarity_classes(docs: DataFrame, n_words: int = 5, threshold: float = 0.8
     """One row per document: ``doc_id``, ``n_shingles`` and ``component_id``.
 
     Two documents link if the Jaccard similarity of their sets of distinct shingles is at least
-    ``threshold``, and ``component_id`` is the smallest id that links lead to. A text with fewer than
-    ``n_words`` words is one shingle. A text that is null or has no word has no shingle and links
-    with nothing, not even its copies. An empty table gives no rows.
+    ``threshold``, and ``component_id`` is the smallest id that links lead to. A text with fewer
+    than ``n_words`` words is one shingle. A text that is null or has no word has no shingle and
+    links with nothing, not even its copies. Repeated rows give repeated results, and an empty table
+    gives no rows.
     """
     sizes = id_and_text(docs).select("doc_id", _set_size(n_words).alias("n_shingles"))
     classes = sizes.join(later_members(docs, n_words, threshold), "doc_id", "left")
@@ -75,6 +76,19 @@ def similar_pairs(
     )
 
 
+def link_counts(pairs: DataFrame) -> DataFrame:
+    """From ``similar_pairs``: each linked ``doc_id`` and its ``n_links``, copies included."""
+    copies = pairs.where("equal").select("doc_id", F.col("other_id").alias("first"))
+    between = pairs.where(~F.col("equal")).select(F.col("doc_id").alias("first"), "other_id")
+    both_ways = between.union(between.select("other_id", "first"))
+    firsts = both_ways.select("first").union(copies.select("first")).distinct()
+    members = copies.union(firsts.select("first", "first"))
+    sizes = members.groupBy(F.col("first").alias("other_id")).count()
+    reach = both_ways.union(firsts.select("first", "first")).join(sizes, "other_id")
+    totals = reach.groupBy("first").agg((F.sum("count") - 1).alias("n_links"))
+    return salted_look_up(members, totals, "first", "doc_id").drop("first")
+
+
 def _links(
     docs: DataFrame, n_words: int, similarity: float, tile_shingles: int, every_link: bool
 ) -> DataFrame:
@@ -84,7 +98,7 @@ def _links(
     texts, threshold = id_and_text(docs), Fraction(similarity).limit_denominator()
     blocks = settle(jaccard_candidates.shared_blocks(texts, n_words, threshold), "shared-blocks")
     ids = settle(blocks.select("doc_id").distinct(), "suspects")
-    suspects = possibly_among(texts, ids).join(ids, "doc_id", "semi")
+    suspects = among(texts, ids)
     sets = settle(suspects.select("doc_id", _shingle_set(n_words).alias("shingles")), "sets")
 
     size = (F.length("shingles") / 8).cast("long").alias("size")
@@ -108,7 +122,7 @@ def _links(
     links = links.union(tried.where("similar").select("leader", "doc_id"))
     copies = firsts.where(is_copy).select("doc_id", "other_id", F.lit(True).alias("equal"))
     ends = F.greatest("one", "other"), F.least("one", "other")
-    return copies.union(links.select(*ends, F.lit(False)))
+    return copies.union(links.where(F.col("one") != F.col("other")).select(*ends, F.lit(False)))
 
 
 def _try_leaders(followers: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:

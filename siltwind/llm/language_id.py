@@ -31,7 +31,7 @@ LANGUAGES_HELD_BY_TASK = 64
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Sorted languages, their log priors, and a languages-by-buckets matrix of log probabilities."""
+    """Sorted languages, their log priors, and log probabilities by language and bucket."""
 
     languages: tuple[str, ...]
     log_priors: np.ndarray

@@ -15,13 +15,22 @@ def possibly_among(rows: DataFrame, ids: DataFrame, key: str = "doc_id") -> Data
     return _filtered(rows, ids, key, "left_semi")
 
 
+def among(rows: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
+    """Exactly the rows whose key is in the one column of ``ids``, unchanged."""
+    return _joined(possibly_among(rows, ids, key), ids, key, "left_semi")
+
+
 def not_among(rows: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Exactly the rows whose key is not in the one column of ``ids``, with their columns in order."""
-    doubtful, ids = possibly_among(rows, ids, key), ids.toDF(key)
-    cleared = doubtful.join(ids, doubtful[key] == ids[key], "left_anti")
+    """Exactly the rows whose key is not in the one column of ``ids``, unchanged."""
+    cleared = _joined(possibly_among(rows, ids, key), ids, key, "left_anti")
     return _filtered(rows, ids, key, "left_anti").union(cleared)
 
 
+def _joined(rows: DataFrame, ids: DataFrame, key: str, how: str) -> DataFrame:
+    ids = ids.toDF(key)
+    return rows.join(ids, rows[key] == ids[key], how)
+
+
 def _filtered(rows: DataFrame, ids: DataFrame, key: str, how: str) -> DataFrame:
     word, bits = _place(ids[0])
     words = ids.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))

@@ -38,7 +38,7 @@ MATCHES = "query_id long, vec_id long, score double"
 
 @dataclass(frozen=True)
 class MultiIndex:
-    """Two codebooks, each cell's size, and ``entries`` of ``vec_id``, ``embedding`` and ``cell``."""
+    """Two codebooks, cell sizes, and ``entries`` of ``vec_id``, ``embedding`` and ``cell``."""
 
     codebooks: Codebooks
     cell_sizes: np.ndarray
@@ -55,7 +55,8 @@ def build(vectors: DataFrame, fit_rows: int = 20_000, seed: int = 0) -> MultiInd
 
     Vectors that are null, zero or hold a null or non-finite component are left out, as are those
     whose length is not the most common one. The codebooks are fitted by k-means on at most
-    ``fit_rows`` drawn vectors. An empty table gives an index that finds nothing.
+    ``fit_rows`` drawn vectors. A repeated row counts once, here and as a query. An empty table
+    gives an index that finds nothing.
     """
     lengths = _usable(vectors).groupBy(F.size("embedding").alias("n")).count()
     commonest = lengths.orderBy(F.desc("count"), "n").first()
@@ -72,7 +73,7 @@ def build(vectors: DataFrame, fit_rows: int = 20_000, seed: int = 0) -> MultiInd
         first, second = _centroid_distances(_matrix(embeddings, dimension), codebooks)
         return pa.array(first.argmin(axis=1) * wanted + second.argmin(axis=1), pa.int32())
 
-    entries = settle(usable.withColumn("cell", cell_of("embedding")), "multi-index")
+    entries = settle(usable.distinct().withColumn("cell", cell_of("embedding")), "multi-index")
     sizes = entries.groupBy("cell").count().toArrow()
     cell_sizes = np.bincount(sizes["cell"].to_numpy(), sizes["count"].to_numpy(), wanted**2)
     return MultiIndex(codebooks, cell_sizes.astype(np.int64), entries)
@@ -95,7 +96,7 @@ def search(index: MultiIndex, queries: DataFrame, k: int, n_entries: int) -> Dat
         for batch in batches:
             yield from _visits(batch, *layout.value, shard_size, max(n_entries, k + 1))
 
-    asked = _usable(spread(queries), dimension)
+    asked = spread(_usable(queries, dimension).distinct())
     visits = asked.mapInArrow(route, f"{asked.schema.toDDL()}, shard long, cells array<int>")
     visits = settle(visits, "visits")
 
@@ -210,7 +211,8 @@ def _nearest(queries: pa.Table, entries: pa.Table, allowed, dimension: int, k: i
 
 def _top(matches: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    ranked = matches.select("query_id", rank.alias("rank"), "vec_id", "score")
+    return ranked.where(F.col("rank") <= k)
 
 
 def _usable(vectors: DataFrame, dimension: int | None = None) -> DataFrame:

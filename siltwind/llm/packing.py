@@ -26,6 +26,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int)
     Each row has ``doc_id``, ``piece`` from 0, the ``start`` among its document's ids, its
     ``length``, and the ``ids`` as little-endian unsigned 32-bit integers. All pieces but a
     document's first are full. A null or empty text is one piece that holds ``end_id`` alone.
+    Repeated rows give repeated pieces, each of which ``pack`` gives a place of its own.
     """
     definition = tokenizer.read_definition(tokenizer_path)
     specials = tokenizer.special_strings(definition)
@@ -61,11 +62,11 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
         raise ValueError(f"{histogram[0]} pieces have no length from 1 to {capacity}")
 
     # The patterns, and so the slots, number a small multiple of the capacity.
-    slots = F.broadcast(pieces.sparkSession.createDataFrame(_slots(packing_patterns.plan(histogram))))
+    slots = pieces.sparkSession.createDataFrame(_slots(packing_patterns.plan(histogram)))
     ranked = with_row_number(stored, "rank", ["doc_id", "piece"], by=["length"])
     rank, nth = F.col("rank"), F.col("rank") - F.col("first_rank")
-    placed = ranked.join(slots, "length").where((nth >= 0) & (rank < F.col("stop_rank")))
-    return placed.select(
+    placed = ranked.join(F.broadcast(slots), "length")
+    return placed.where((nth >= 0) & (rank < F.col("stop_rank"))).select(
         "row.*",
         (F.col("first_sequence") + F.call_function("div", nth, "copies")).alias("sequence_id"),
         (F.col("first_offset") + nth % F.col("copies") * F.col("length")).alias("offset"),
@@ -75,12 +76,13 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 def sequences(packed: DataFrame) -> DataFrame:
     """One row per ``sequence_id``: its ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
     in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
+    joined = F.aggregate("pieces.ids", F.lit(b""), lambda done, ids: F.concat(done, ids))
     return (
         packed.groupBy("sequence_id")
         .agg(in_order)
         .select(
             "sequence_id",
-            F.aggregate("pieces.ids", F.lit(b""), lambda done, ids: F.concat(done, ids)).alias("ids"),
+            joined.alias("ids"),
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.offset").alias("offsets"),
         )

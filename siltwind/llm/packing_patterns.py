@@ -29,7 +29,8 @@ def plan(histogram: np.ndarray) -> Counter[Pattern]:
     repeats = fit_repeats(patterns, histogram)
     used = np.argsort(-repeats, kind="stable")[: np.count_nonzero(repeats)]
     roundings = (np.floor(repeats[used] + nudge).clip(0) for nudge in ROUNDING_NUDGES)
-    return min((_filled(patterns[used], whole, histogram) for whole in roundings), key=Counter.total)
+    plans = (_filled(patterns[used], whole, histogram) for whole in roundings)
+    return min(plans, key=Counter.total)
 
 
 def full_patterns(histogram: np.ndarray) -> np.ndarray:

@@ -86,7 +86,7 @@ def curve_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     ``grown_shard`` is null, as runs along a curve are cut anew when a shard is added.
     """
     docs, law = read_corpus_table(spark, data_dir), "rows"
-    checksums = docs.select("doc_id", F.crc32(whole_text()).alias("text_crc32"))
+    checksums = docs.select("doc_id", F.crc32(whole_text()).alias("text_crc32")).distinct()
     placed = sharding.place(docs, SHARD_DIMENSIONS, N_SHARDS, law).join(checksums, "doc_id")
     constants = {"law": F.lit(law), "grown_shard": F.lit(None).cast("int")}
     columns = ("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
@@ -95,7 +95,8 @@ def curve_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it is longer than a training sequence."""
-    counts = token_counts.count_tokens(read_corpus_table(spark, data_dir), vocabulary_file(TOKENIZER))
+    docs = read_corpus_table(spark, data_dir)
+    counts = token_counts.count_tokens(docs, vocabulary_file(TOKENIZER))
     return counts.withColumn("over_limit", F.col("n_tokens") > SEQUENCE_TOKENS)
 
 

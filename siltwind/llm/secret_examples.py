@@ -22,7 +22,7 @@ ASSIGNMENTS = ('{} = "{}"', "{} = '{}'", "{}={}", "{} = {}", "{}: {}", '"{}": "{
 SECRET_PLACES = ("{}", "{}", "{}.", '"{}"', "({})", "use {} to log in", "Authorization: Bearer {}")
 URL_SCHEMES = ("postgres", "mysql", "https", "redis", "amqp")
 KEY_PREFIXES = ("ghp_", "sk-", "sk_live_", "xoxb-", "glpat-", "hf_", "AIza")
-PLACEHOLDERS = ("None", "null", "true", "", "********", "<hidden>", "${TOKEN}", "os.environ", "input()")
+PLACEHOLDERS = ("None", "null", "true", "", "********", "<hidden>", "${TOKEN}", "input()")
 MENTIONS = ("the {} is {}", "your {} {}", "a {} for {}", "{}, {}", "{}. {}", "{} {}")
 ORNAMENTS = ("!!", "***", "###", "$$$", "%%%", "&&&", " |", ";", "?")
 
@@ -92,7 +92,8 @@ def _password(chance: random.Random, vocabulary: list[str]) -> str:
     if chance.random() < 0.4:
         return _string(chance, BASE62, 8, 18)
     words = (_cased(chance, word) for word in chance.choices(vocabulary, k=chance.randint(2, 3)))
-    return chance.choice(["", "", "", "-", "_", "!", "$"]).join(words) + _string(chance, DIGITS, 0, 4)
+    glue = chance.choice(["", "", "", "-", "_", "!", "$"])
+    return glue.join(words) + _string(chance, DIGITS, 0, 4)
 
 
 def _harmless(chance: random.Random, vocabulary: list[str]) -> str:

@@ -1,7 +1,7 @@
 """Tokens of texts, and the features by which the secret tagger sees them.
 
-A token is a run of letters and digits, or one punctuation mark. Its features describe its own shape,
-the shapes and words around it, and whether its file looks like prose, data or configuration.
+A token is a run of letters and digits, or one punctuation mark. Its features describe its own
+shape, the shapes and words around it, and whether its file looks like prose, data or configuration.
 """
 
 import string
@@ -53,7 +53,8 @@ class Tokens:
 
     def code_points_before(self, tokens: np.ndarray, byte_positions: np.ndarray) -> np.ndarray:
         """Byte positions at some tokens as places among the code points of their texts."""
-        inner, first = np.flatnonzero((self.data & 0xC0) == 0x80), self.text_starts[self.text[tokens]]
+        inner = np.flatnonzero((self.data & 0xC0) == 0x80)
+        first = self.text_starts[self.text[tokens]]
         extra = np.searchsorted(inner, byte_positions) - np.searchsorted(inner, first)
         return byte_positions - first - extra
 

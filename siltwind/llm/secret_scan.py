@@ -22,7 +22,8 @@ from siltwind.llm.secret_features import N_FEATURES, Tokens
 # By kind: a pattern whose last group is the secret, and the fewest characters that count as one.
 PATTERNS = {
     "assign": (
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
+        r"([A-Za-z0-9+/_.=-]+)",
         8,
     ),
     "access": (r"(AKIA[A-Z0-9]+)", 16),
@@ -45,7 +46,9 @@ def fit_tagger(docs: DataFrame, n_examples: int = 6_000, seed: int = 0) -> crf.T
     texts = docs.select("doc_id", whole_text().alias("text"))
     room = F.greatest(F.length("text") - EXCERPT_CHARACTERS + 1, F.lit(1))
     excerpt = F.substring("text", F.pmod(F.hash("doc_id"), room) + 1, EXCERPT_CHARACTERS)
-    drawn = bounded_sample(texts.select("doc_id", excerpt.alias("text")), "doc_id", n_examples, seed)
+    drawn = bounded_sample(
+        texts.select("doc_id", excerpt.alias("text")), "doc_id", n_examples, seed
+    )
     # The outer words may have been cut, and half a secret must not be taught as harmless.
     excerpts = [" ".join(row.text.split(" ")[1:-1]) for row in drawn.collect()]
     return fit_on_excerpts(excerpts or [""], n_examples, seed)
@@ -54,7 +57,9 @@ def fit_tagger(docs: DataFrame, n_examples: int = 6_000, seed: int = 0) -> crf.T
 def fit_on_excerpts(excerpts: list[str], n_examples: int, seed: int) -> crf.Tagger:
     """Fit on the excerpts, with planted secrets and the patterns' matches as the labels."""
     chance = random.Random(seed)
-    examples = [secret_examples.planted(excerpts[n % len(excerpts)], chance) for n in range(n_examples)]
+    examples = [
+        secret_examples.planted(excerpts[n % len(excerpts)], chance) for n in range(n_examples)
+    ]
     tokens = Tokens(pa.array([text for text, _ in examples]))
     starts = tokens.code_points_before(np.arange(len(tokens.starts)), tokens.starts)
     tags = np.full(len(starts), crf.OUTSIDE)

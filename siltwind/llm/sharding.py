@@ -20,8 +20,6 @@ from siltwind.operators.ordering import with_preceding
 from siltwind.session import side_by_side
 from siltwind.storage.scratch import materialize, scratch_scope
 
-PLACEMENT = ("size", "curve", "shard", "slot")
-
 
 def text_size() -> Column:
     """What a document takes in a shard: its UTF-8 bytes and one separator."""
@@ -39,8 +37,8 @@ def place(
 
     Documents follow the curve, and by id where they share a point of it, so a point with many
     documents is spread over shards like any other stretch. Slots count from 0 without gaps. Nulls
-    come first in their dimension and NaN last. With fewer documents than shards some shards stay
-    empty, and an empty table gives no rows. No text is shuffled.
+    come first in their dimension and NaN last. A repeated row is placed once. With fewer documents
+    than shards some shards stay empty, and an empty table gives no rows. No text is shuffled.
 
     Args:
         dimensions: columns of numbers, strings, dates or times.
@@ -54,18 +52,21 @@ def place(
         raise ValueError("give 1 to 16 bits a dimension, and at most 63 in all")
     docs = docs.where(F.col("doc_id").isNotNull())
     curve = _curve(docs, dimensions, bits).alias("curve")
-    points = settle(docs.select("doc_id", text_size().alias("size"), curve), "curve-points")
+    points = docs.select("doc_id", text_size().alias("size"), curve)
+    points = settle(points.distinct(), "curve-points")
 
     weight = F.col("size") if law == "bytes" else F.lit(1)
     total = points.agg(F.sum(weight)).first()[0] or 1
-    ranked = with_preceding(points, ["curve", "doc_id"], totals={"rank": F.lit(1), "before": weight})
+    ranked = with_preceding(
+        points, ["curve", "doc_id"], totals={"rank": F.lit(1), "before": weight}
+    )
     middle = (2 * F.col("before") + weight).cast("decimal(26)")
     shard = F.call_function("div", middle * n_shards, F.lit(2 * total)).cast("int")
     cut = settle(ranked.withColumn("shard", shard), "curve-runs")
 
     firsts = cut.groupBy("shard").agg(F.min("rank").alias("first_rank"))
-    slotted = cut.join(F.broadcast(firsts), "shard")
-    return slotted.withColumn("slot", F.col("rank") - F.col("first_rank")).select("doc_id", *PLACEMENT)
+    slot = (F.col("rank") - F.col("first_rank")).alias("slot")
+    return cut.join(F.broadcast(firsts), "shard").select("doc_id", "size", "curve", "shard", slot)
 
 
 def write_shards(docs: DataFrame, placement: DataFrame, path: str) -> None:
@@ -74,13 +75,14 @@ def write_shards(docs: DataFrame, placement: DataFrame, path: str) -> None:
     The columns ``shard`` and ``slot`` replace any of the documents' own.
     """
     last_shard = placement.agg(F.max("shard")).first()[0] or 0
-    placed = docs.drop("shard", "slot").join(placement.select("doc_id", "shard", "slot"), "doc_id")
+    once = docs.drop("shard", "slot").dropDuplicates(["doc_id"])
+    placed = once.join(placement.select("doc_id", "shard", "slot"), "doc_id")
     ordered = placed.repartitionById(last_shard + 1, "shard").sortWithinPartitions("shard", "slot")
     ordered.write.mode("errorifexists").partitionBy("shard").parquet(path)
 
 
 def shard_bounds(docs: DataFrame, placement: DataFrame, dimensions: Sequence[str]) -> DataFrame:
-    """A manifest: per ``shard``, the structs ``low`` and ``high`` with each dimension's extremes."""
+    """A manifest: per ``shard``, the structs ``low`` and ``high`` of the dimensions."""
     values = docs.select("doc_id", F.struct(*dimensions).alias("at"))
     shards = values.join(placement.select("doc_id", "shard"), "doc_id").groupBy("shard")
     return shards.agg(

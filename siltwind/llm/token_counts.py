@@ -22,7 +22,7 @@ from siltwind.llm.scratch import settle
 
 BROADCAST_BYTES = 32 << 20
 BYTES_PER_ENTRY = 16
-TERMS = "doc_id long, n_bytes long, counted long, pretoken binary, uses long"
+TERMS = "doc_id long, text_hash int, n_bytes long, counted long, pretoken binary, uses long"
 
 
 def count_tokens(
@@ -31,8 +31,8 @@ def count_tokens(
     """One row per document: ``doc_id``, its UTF-8 ``n_bytes`` and its ``n_tokens``.
 
     Counts are those of the tokenizer on the whole text, without added tokens; a special string in
-    a text is one token. Null and empty texts count 0, and an empty table gives no rows.
-    ``broadcast_bytes`` has no bearing on the result.
+    a text is one token. Null and empty texts count 0, repeated rows give repeated results, and an
+    empty table gives no rows. ``broadcast_bytes`` has no bearing on the result.
     """
     definition = tokenizer.read_definition(tokenizer_path)
     specials = tokenizer.special_strings(definition)
@@ -47,13 +47,22 @@ def count_tokens(
             for part, numbered in zip(block, texts):
                 yield from _terms(part, numbered, distinct, known)
 
-    terms = id_and_text(docs).mapInArrow(terms_of, TERMS)
+    terms = id_and_text(docs).withColumn("text_hash", F.hash("text")).mapInArrow(terms_of, TERMS)
     # A document's subtotal joins under a key of its own, which is not UTF-8 and so matches nothing.
     own_key = F.concat(F.lit(b"\xff"), F.col("doc_id").cast("string").cast("binary"))
     keyed = terms.withColumn("pretoken", F.coalesce("pretoken", own_key))
     tokens = F.coalesce(F.col("uses") * F.col("pieces"), "counted")
-    by_document = keyed.join(pieces.drop("uses"), "pretoken", "left").groupBy("doc_id")
-    return by_document.agg(F.sum("n_bytes").alias("n_bytes"), F.sum(tokens).alias("n_tokens"))
+    totals = (
+        keyed.join(pieces.drop("uses"), "pretoken", "left")
+        .groupBy("doc_id", "text_hash")
+        .agg(
+            F.max("n_bytes").alias("n_bytes"),
+            F.call_function("div", F.sum(tokens), F.count("counted")).alias("n_tokens"),
+            F.count("counted").alias("n_rows"),
+        )
+    )
+    repeated = totals.withColumn("copy", F.explode(F.sequence(F.lit(1), "n_rows")))
+    return repeated.select("doc_id", "n_bytes", "n_tokens")
 
 
 def piece_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -94,14 +103,15 @@ def _terms(
     numbers, offsets = list_view(numbered)
     pairs, uses = np.unique(owners(offsets).astype(np.int64) << 32 | numbers, return_counts=True)
     row, number = pairs >> 32, pairs & 0xFFFFFFFF
-    pieces, names = known[number], ["doc_id", "n_bytes", "counted", "pretoken", "uses"]
+    pieces, keys = known[number], docs.select(["doc_id", "text_hash"])
+    names = [*keys.column_names, "n_bytes", "counted", "pretoken", "uses"]
 
     counted = np.bincount(row, uses * pieces, len(docs)).astype(np.int64)
     n_bytes = pc.binary_length(docs["text"]).cast(pa.int64())
     nothing = pa.nulls(len(docs), pa.binary()), pa.nulls(len(docs), pa.int64())
-    yield pa.record_batch([docs["doc_id"], n_bytes, counted, *nothing], names)
+    yield pa.record_batch([*keys.columns, n_bytes, counted, *nothing], names)
 
     rare = np.flatnonzero(pieces == 0)
-    zeros = np.zeros(len(rare), np.int64)
-    rest = [docs["doc_id"].take(row[rare]), zeros, zeros, distinct.take(number[rare]), uses[rare]]
+    nothing = [pa.nulls(len(rare), pa.int64())] * 2
+    rest = [*keys.take(row[rare]).columns, *nothing, distinct.take(number[rare]), uses[rare]]
     yield pa.record_batch(rest, names)

@@ -39,4 +39,6 @@ def ranks_path():
 def ranked_encoding(ranks_path):
     lines = map(bytes.split, Path(ranks_path).read_bytes().splitlines())
     ranks = {b64decode(piece): int(rank) for piece, rank in lines}
-    return tiktoken.Encoding("", pat_str=pretokens.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "", pat_str=pretokens.PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )

@@ -8,8 +8,9 @@ from hypothesis import strategies as st
 from pyspark.sql import DataFrame, SparkSession
 
 # Names that operators use for their own columns, and that a corpus may have as well.
-CLASHING = """bits cell component_id curve digit ids keep_id kept key lang_pred layout length n_tokens
-    offset piece rank rest row salt score secrets sequence_id shard size slot turns uses word""".split()
+CLASHING = """bits cell component_id curve digit ids keep_id kept key lang_pred layout length
+    n_tokens offset piece rank rest row salt score secrets sequence_id shard size slot turns uses
+    word""".split()
 
 SYLLABLES = "an ble ed en er es he in ing ly nd on or ou re sh st th tion wh".split()
 
@@ -17,7 +18,9 @@ SYLLABLES = "an ble ed en er es he in ing ly nd on or ou re sh st th tion wh".sp
 def prose(n_words: int, seed: int) -> str:
     """Words that look a little like English."""
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices(SYLLABLES, k=chance.randint(1, 4))) for _ in range(n_words))
+    return " ".join(
+        "".join(chance.choices(SYLLABLES, k=chance.randint(1, 4))) for _ in range(n_words)
+    )
 
 
 ODD_TEXTS = [
@@ -49,5 +52,8 @@ TRICKY_TEXTS = st.lists(
 def documents(spark: SparkSession, texts: Sequence[str | None], **columns: Sequence) -> DataFrame:
     """The texts in three partitions, with their places as ids and with all the clashing columns."""
     table = {name: pa.array(["clash"] * len(texts), pa.string()) for name in (*CLASHING, "lang")}
-    table |= {"doc_id": pa.array(range(len(texts)), pa.int64()), "text": pa.array(texts, pa.string())}
+    table |= {
+        "doc_id": pa.array(range(len(texts)), pa.int64()),
+        "text": pa.array(texts, pa.string()),
+    }
     return spark.createDataFrame(pa.table(table | columns)).repartition(3, "doc_id")

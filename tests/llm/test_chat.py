@@ -23,7 +23,10 @@ RECORDS = [
     ("messages", {"messages": [{"role": r, "content": t} for r, t in EXCHANGE]}, EXCHANGE),
     (
         "messages",
-        {"meta": {"a": [1]}, "messages": [{"content": t, "name": "n", "role": r} for r, t in EXCHANGE]},
+        {
+            "meta": {"a": [1]},
+            "messages": [{"content": t, "name": "n", "role": r} for r, t in EXCHANGE],
+        },
         EXCHANGE,
     ),
     (
@@ -46,8 +49,16 @@ RECORDS = [
         {"conversations": [{"from": "human", "value": "Why?"}, {"from": "gpt", "value": "So."}]},
         EXCHANGE,
     ),
-    ("dialog", {"dialog": {"turns": [{"author": {"role": r}, "text": t} for r, t in EXCHANGE]}}, EXCHANGE),
-    ("instruction", {"system": None, "instruction": "Why?", "input": "", "output": "So."}, EXCHANGE),
+    (
+        "dialog",
+        {"dialog": {"turns": [{"author": {"role": r}, "text": t} for r, t in EXCHANGE]}},
+        EXCHANGE,
+    ),
+    (
+        "instruction",
+        {"system": None, "instruction": "Why?", "input": "", "output": "So."},
+        EXCHANGE,
+    ),
     (
         "instruction",
         {"instruction": "Add.", "input": "1 2", "output": None},
@@ -69,7 +80,9 @@ def test_fingerprints_select_the_mapping(spark):
     texts = [*(json.dumps(record) for _, record, _ in RECORDS), None, "", '{"prompt": "cut']
     converted = chat_layouts.to_turns(records(spark, texts))
     rows = converted.orderBy("doc_id").collect()
-    assert [(row.layout, row.turns) for row in rows[:-3]] == [(name, turns) for name, _, turns in RECORDS]
+    assert [(row.layout, row.turns) for row in rows[:-3]] == [
+        (name, turns) for name, _, turns in RECORDS
+    ]
     assert {(row.fingerprint, row.layout, row.turns) for row in rows[-3:]} == {(None, None, None)}
     assert rows[0].fingerprint == rows[1].fingerprint != rows[3].fingerprint
     assert values(chat_layouts.unmapped_schemas(converted)) == [
@@ -88,9 +101,18 @@ def test_a_new_layout_is_a_declaration_and_must_not_be_ambiguous(spark):
 
 
 def test_rows_are_gathered_in_order_and_in_bounded_parts(spark):
-    turns = [(0, None, None), (1, "a", "x"), (1, "a", "x"), (1, "b", "w"), (2, "a", "y"), (None, "a", "z")]
+    turns = [
+        (0, None, None),
+        (1, "a", "x"),
+        (1, "a", "x"),
+        (1, "b", "w"),
+        (2, "a", "y"),
+        (None, "a", "z"),
+    ]
     rows = spark.createDataFrame(turns[::-1], "turn long, role string, text string")
-    gathered = chat_layouts.gather_turns(rows.withColumns({"conv_id": F.lit(1), "part": F.lit(9)}), 2)
+    gathered = chat_layouts.gather_turns(
+        rows.withColumns({"conv_id": F.lit(1), "part": F.lit(9)}), 2
+    )
     assert [part for _, _, part in values(gathered)] == [
         [("", ""), ("a", "x"), ("a", "x"), ("b", "w")],
         [("a", "y")],
@@ -99,30 +121,55 @@ def test_rows_are_gathered_in_order_and_in_bounded_parts(spark):
 
 
 def test_the_rendered_text_and_its_mask(spark):
-    chats = [(1, "", [("user", r"a\b</turn>"), ("assistant", r"🙂\1"), (None, None)]), (2, "", []), (3, "", None)]
-    text = "<turn>user<text>a\\b\\3</turn>\n<turn>assistant<text>🙂\\01</turn>\n<turn><text></turn>\n"
+    chats = [
+        (1, "", [("user", r"a\b</turn>"), ("assistant", r"🙂\1"), (None, None)]),
+        (2, "", []),
+        (3, "", None),
+    ]
+    text = "<turn>user<text>a\\b\\3</turn>\n<turn>assistant<text>🙂\\01</turn>\n"
+    text += "<turn><text></turn>\n"
     rendered = Template().render(spark.createDataFrame(chats, CHATS))
     start = text.index("🙂")
-    assert values(rendered.drop("turns")) == [(1, text, [(start, start + 4)]), (2, "", []), (3, None, None)]
+    assert values(rendered.drop("turns")) == [
+        (1, text, [(start, start + 4)]),
+        (2, "", []),
+        (3, None, None),
+    ]
 
 
-@pytest.mark.parametrize("template", [Template(), Template("<|im_start|>", "<|im_sep|>", "<|im_end|>")])
+@pytest.mark.parametrize(
+    "template", [Template(), Template("<|im_start|>", "<|im_sep|>", "<|im_end|>")]
+)
 def test_no_text_can_forge_a_turn(spark, template):
     chance, bits = random.Random(0), [*template.markers, *"\\\\0123<>\n🙂", "turn>", "assistant"]
 
     def hostile():
         return "".join(chance.choices(bits, k=chance.randrange(8)))
 
-    chats = [[(chance.choice(["assistant", hostile()]), hostile()) for _ in range(4)] for _ in range(300)]
+    chats = [
+        [(chance.choice(["assistant", hostile()]), hostile()) for _ in range(4)] for _ in range(300)
+    ]
     chats.append([("assistant", text or "") for text in ODD_TEXTS])
-    output = template.render(spark.createDataFrame([(n, "", chat) for n, chat in enumerate(chats)], CHATS))
-    read = output.select("conv_id", template.read_turns(output.text), template.loss_text(output.text, output.loss_spans))
+    output = template.render(
+        spark.createDataFrame([(n, "", chat) for n, chat in enumerate(chats)], CHATS)
+    )
+    read = output.select(
+        "conv_id",
+        template.read_turns(output.text),
+        template.loss_text(output.text, output.loss_spans),
+    )
     assert values(read) == [
-        (n, chat, "".join(text for role, text in chat if role == "assistant")) for n, chat in enumerate(chats)
+        (
+            n,
+            chat,
+            "".join(text for role, text in chat if role == "assistant"),
+        ) for n, chat in enumerate(chats)
     ]
 
 
-@pytest.mark.parametrize("markers", [("###", "<b>", "<c>"), ("<a>", "<a>", "<c>"), ("<1>", "<b>", "<c>")])
+@pytest.mark.parametrize(
+    "markers", [("###", "<b>", "<c>"), ("<a>", "<a>", "<c>"), ("<1>", "<b>", "<c>")]
+)
 def test_markers_that_could_be_confused_are_refused(markers):
     with pytest.raises(ValueError, match="overlap"):
         Template(*markers)

@@ -2,8 +2,9 @@
 
 import random
 import re
+from collections import Counter
 from fractions import Fraction
-from itertools import combinations
+from itertools import chain, combinations
 
 import duckdb
 import numpy as np
@@ -20,7 +21,9 @@ from tests.support import assert_same_table, values
 
 def shingles(text, n_words):
     words = (text or "").encode().lower().split()
-    return {tuple(words[at : at + n_words]) for at in range(max(len(words) - n_words + 1, bool(words)))}
+    return {
+        tuple(words[at : at + n_words]) for at in range(max(len(words) - n_words + 1, bool(words)))
+    }
 
 
 def brute_force_links(texts, n_words, threshold):
@@ -62,9 +65,18 @@ def edited_copies():
 
 @pytest.mark.parametrize(("normalize", "first_width", "growth"), [(True, 64, 64), (False, 1, 32)])
 def test_radix_groups_are_the_equal_texts(spark, normalize, first_width, growth):
-    around_digit_ends = ["x" * n + end for n in (1, 33, 63, 64, 4_160) for end in ("", "", "\0", "é", "è")]
+    around_digit_ends = [
+        "x" * n + end for n in (1, 33, 63, 64, 4_160) for end in ("", "", "\0", "é", "è")
+    ]
     long = ODD_TEXTS[-1]
-    texts = [*ODD_TEXTS, "Two\n words", *around_digit_ends, long, long + "!", long.replace(" ", "\t")]
+    texts = [
+        *ODD_TEXTS,
+        "Two\n words",
+        *around_digit_ends,
+        long,
+        long + "!",
+        long.replace(" ", "\t"),
+    ]
     keys = [re.sub(r"[ \t-\r]+", " ", text or "") if normalize else text or "" for text in texts]
     groups = exact_dedup.duplicate_groups(documents(spark, texts), normalize, first_width, growth)
     assert values(groups) == [
@@ -122,13 +134,19 @@ def test_no_link_is_lost_between_small_tiles(spark):
     docs, links = documents(spark, texts), brute_force_links(texts, 3, Fraction("0.85"))
     labels = brute_force_components(len(texts), links)
     later = jaccard_join.later_members(docs, 3, 0.85, tile_shingles=300)
-    assert values(later) == [(doc_id, label) for doc_id, label in enumerate(labels) if doc_id != label]
+    assert values(later) == [
+        (doc_id, label) for doc_id, label in enumerate(labels) if doc_id != label
+    ]
 
     sets = [shingles(text, 3) for text in texts]
     first = [sets.index(own) for own in sets]
-    assert values(jaccard_join.similar_pairs(docs, 3, 0.85, tile_shingles=300)) == sorted(
-        (high, low, first[high] == low) for high, low in links if first[low] == low and first[high] in (high, low)
+    pairs = jaccard_join.similar_pairs(docs, 3, 0.85, tile_shingles=300)
+    assert values(pairs) == sorted(
+        (high, low, first[high] == low)
+        for high, low in links
+        if first[low] == low and first[high] in (high, low)
     )
+    assert dict(values(jaccard_join.link_counts(pairs))) == Counter(chain(*links))
 
 
 def test_components_of_a_shuffled_chain_and_a_hub(spark):

@@ -30,7 +30,9 @@ def test_a_saturated_filter_still_gives_exact_results(spark, monkeypatch):
 
 
 def test_a_sample_has_its_size_whatever_the_partitioning(spark):
-    one, other = (bounded_sample(spark.range(0, 5_000, 1, n), "id", 20, 0).collect() for n in (1, 5))
+    one, other = (
+        bounded_sample(spark.range(0, 5_000, 1, n), "id", 20, 0).collect() for n in (1, 5)
+    )
     assert len(one) == 20 and one == other
 
 

@@ -35,7 +35,9 @@ def ngrams(text):
 
 def test_scores_are_the_posteriors_of_plain_naive_bayes(spark, model):
     taught = [(lang, text) for lang, text in TAUGHT if lang and text]
-    counts = {lang: sum((ngrams(t) for own, t in taught if own == lang), Counter()) for lang, _ in taught}
+    counts = {
+        lang: sum((ngrams(t) for own, t in taught if own == lang), Counter()) for lang, _ in taught
+    }
     seen = set().union(*counts.values())
     texts, expected = ["Wind", "THE", "den, 12", "φυ", "e"], []
     for text in texts:
@@ -50,7 +52,9 @@ def test_scores_are_the_posteriors_of_plain_naive_bayes(spark, model):
         }
         best = max(odds, key=odds.get)
         expected.append((best, pytest.approx(odds[best] / sum(odds.values()), rel=1e-3)))
-    found = values(language_id.identify(documents(spark, texts), model), "doc_id", "lang_pred", "score")
+    found = values(
+        language_id.identify(documents(spark, texts), model), "doc_id", "lang_pred", "score"
+    )
     assert [row[1:] for row in found] == expected
 
 

@@ -12,8 +12,13 @@ from tests.support import data_folder, values
 
 
 def vectors(spark, rows):
-    columns = {"vec_id": pa.array(range(len(rows)), pa.int64()), "embedding": pa.array(rows, pa.list_(pa.float64()))}
-    return spark.createDataFrame(pa.table(columns | dict.fromkeys(("cell", "shard"), columns["vec_id"])))
+    columns = {
+        "vec_id": pa.array(range(len(rows)), pa.int64()),
+        "embedding": pa.array(rows, pa.list_(pa.float64())),
+    }
+    return spark.createDataFrame(
+        pa.table(columns | dict.fromkeys(("cell", "shard"), columns["vec_id"]))
+    )
 
 
 def brute_force(matrix, queries, k):
@@ -40,7 +45,9 @@ def test_a_full_search_is_exact_although_a_third_of_the_rows_are_one_vector(spar
     matrix = np.random.default_rng(1).normal(size=(4_500, 7))
     matrix[::3] = matrix[0]
     rows = vectors(spark, matrix.tolist())
-    found = multi_index.search(multi_index.build(rows), rows.where("vec_id % 10 = 0"), 5, len(matrix))
+    found = multi_index.search(
+        multi_index.build(rows), rows.where("vec_id % 10 = 0"), 5, len(matrix)
+    )
     assert values(found) == list(brute_force(matrix, range(0, len(matrix), 10), 5))
 
 

@@ -60,7 +60,8 @@ def test_patterns_find_the_perfect_packing_that_best_fit_misses():
 def test_odd_texts_can_be_read_back_from_their_sequences(spark, tokenizer_path, library_ids):
     pieces = packing.cut_pieces(documents(spark, ODD_TEXTS), tokenizer_path, capacity=64, end_id=2)
     placed = packing.pack(pieces, capacity=64)
-    rows, joined = sorted(placed.collect()), dict(values(packing.sequences(placed), "sequence_id", "ids"))
+    rows = sorted(placed.collect())
+    joined = dict(values(packing.sequences(placed), "sequence_id", "ids"))
     count_sequences(rows, 64)
     read = defaultdict(list)
     for row in rows:
@@ -78,14 +79,17 @@ def test_ties_and_other_columns_do_not_depend_on_partitioning(spark):
 
 
 def test_no_documents_pack_into_nothing_and_misfits_are_refused(spark, tokenizer_path):
-    assert values(packing.pack(packing.cut_pieces(documents(spark, []), tokenizer_path, 8, 2), 8)) == []
+    nothing = packing.cut_pieces(documents(spark, []), tokenizer_path, 8, 2)
+    assert values(packing.pack(nothing, 8)) == []
     with pytest.raises(ValueError, match="3 pieces"):
         packing.pack(documents(spark, [""] * 4, piece=[0] * 4, length=[None, 0, 8, 9]), 8)
 
 
-def test_the_corpus_is_packed_within_half_a_percent_of_the_bound(spark, medium_data, corpus, library_ids):
+def test_the_corpus_is_packed_close_to_the_bound(spark, medium_data, corpus, library_ids):
     ids = {doc_id: np.array([*library_ids(text), 2], "<u4") for doc_id, text in corpus.items()}
     rows, n_tokens = plans.packed_pieces(spark, medium_data).collect(), sum(map(len, ids.values()))
     assert sum(row.length for row in rows) == n_tokens
-    assert all(row.ids_crc32 == zlib.crc32(ids[row.doc_id][row.start :][: row.length]) for row in rows)
+    assert all(
+        row.ids_crc32 == zlib.crc32(ids[row.doc_id][row.start :][: row.length]) for row in rows
+    )
     assert count_sequences(rows, 1024) <= 1.005 * math.ceil(n_tokens / 1024)

@@ -92,7 +92,9 @@ def test_odd_texts_are_encoded_and_come_back(spark, ranks_path, ranked_encoding)
 def test_ids_that_cannot_be_decoded_give_null(spark, ranks_path, ranked_encoding):
     half_a_character = ranked_encoding.encode_single_token(b"\xc3")
     ids = [None, packed([half_a_character]), packed([5, 2**32 - 1]), b"\x05\x00"]
-    decoded = byte_bpe.decode(spark.createDataFrame(enumerate(ids), "doc_id long, ids binary"), ranks_path)
+    decoded = byte_bpe.decode(
+        spark.createDataFrame(enumerate(ids), "doc_id long, ids binary"), ranks_path
+    )
     assert values(decoded, "doc_id", "decoded") == list(enumerate([b"", b"\xc3", None, None]))
 
 
