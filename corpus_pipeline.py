@@ -2,8 +2,13 @@
 
 Each stage is a function of ``(spark, docs, sf_dir)`` and works on all that the stage before it
 kept. All but the last return documents, with the columns that they were given.
+
+Null and empty texts go in the first stage, and repeated rows in the second. Documents without an id
+pass the filters, but cannot be packed. An empty corpus gives an empty result.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,5 +55,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, with a Parquet table after each of them."""
     docs = plans.read_corpus_table(spark, sf_dir)
     for name, stage in STAGES:
-        docs = settle_result(spark, name, lambda: stage(spark, docs, sf_dir))
+        docs = settle_result(spark, name, partial(stage, spark, docs, sf_dir))
     return docs
