@@ -146,7 +146,9 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Follow an input table's new files, going on from the last checkpoint."""
     folder = f"{args.root}/streams/{args.stream}"
     if args.stream == "model-input":
-        feeds = (stream_table(spark, args.data, name) for name in ("lab_payloads", "sensor_payloads"))
+        feeds = (
+            stream_table(spark, args.data, name) for name in ("lab_payloads", "sensor_payloads")
+        )
         model_input.join_feeds(*feeds, folder, args.every).finish()
         return
     score_days = partial(daily.score_days, model_folder=Lake(spark, args.root).model_folder)

@@ -28,7 +28,7 @@ def constant_array(values: Sequence[float], element: T.DataType) -> Column:
 
 
 def quote_numbers(body: Column, key: str | None = None) -> Column:
-    """Put JSON numbers, or those under one key, in quotes: ``12.50`` is then not read as ``12.5``."""
+    """Quote JSON numbers, or those under one key, so that ``12.50`` is not read as ``12.5``."""
     before = rf'("{key}"\s*+:\s*+)' if key else UP_TO_NUMBER
     return F.regexp_replace(body, before + NUMBER, '$1"$2"')
 

@@ -97,7 +97,7 @@ def on_days(moment: Column, first: date, last: date) -> Column:
 
 
 def near_days(moment: Column, days: Collection[date]) -> Column:
-    """Like ``on_days`` for scattered days. One span per month keeps a stray day from widening it."""
+    """Like ``on_days`` for scattered days, with one span for each month that has any."""
     months = (list(month) for _, month in groupby(sorted(days), lambda day: day.replace(day=1)))
     return any_of([on_days(moment, month[0], month[-1]) for month in months])
 

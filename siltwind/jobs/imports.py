@@ -30,7 +30,7 @@ INPUT_COLUMNS = {"fecha": DATE, **DAILY_MEASURES, "valor": DOUBLE, "sitio": STRI
 def import_model_files(lake: Lake, folder: str, whole_files: bool = False) -> DataFrame:
     """Replace the model input and both sets with the files under a folder.
 
-    The folder holds ``model_input`` and, for each split, ``<split>_features`` and ``<split>_labels``,
+    The folder holds ``model_input`` and each split's ``<split>_features`` and ``<split>_labels``,
     each a file or a folder of files. A document is one line or, with ``whole_files``, one file.
     Unreadable documents are quarantined, and so are indexes that lack their features or a label of
     0 or 1. Of the documents that repeat an index, one counts.

@@ -48,7 +48,7 @@ def store_sets(
 
 
 def replace_sets(lake: Lake, split_rows: DataFrame) -> DataFrame:
-    """Store labelled, split rows. An empty set gets a folder too, unlike one that has gone missing."""
+    """Store labelled, split rows. An empty set gets a folder too, unlike a missing one."""
     sets, folder = lake.sets.replace(split_rows), lake.sets.folder()
     for split in SPLITS:
         files.write_text(lake.spark, f"{folder}/split={split}/{files.SUCCESS_MARKER}", "")

@@ -24,7 +24,7 @@ BACKTEST = record(year=INT, **dict.fromkeys(COUNTS, BIGINT), accuracy=DOUBLE)
 
 
 def backtest(examples: DataFrame, forest: Forest, delay_days: int = LAB_DELAY_DAYS) -> DataFrame:
-    """Predict each year by a forest fitted on the rows dated ``delay_days`` or more before it began.
+    """Predict each year by a forest fitted on rows dated ``delay_days`` or more before it.
 
     A year whose training rows lack either label is counted, but has no confusion counts.
     """

@@ -86,7 +86,8 @@ def merge_lab_results(
     action = F.when(F.col("known").isNull(), "inserted")
     action = action.when(F.col("known") <= F.struct(*DELIVERY), "updated").alias("action")
     actions = incoming.join(known, "sample_id", "left").select("sample_id", action)
-    return table.read().drop(*DELIVERY).join(actions, "sample_id", "left").fillna({"action": "kept"})
+    merged = table.read().drop(*DELIVERY)
+    return merged.join(actions, "sample_id", "left").fillna({"action": "kept"})
 
 
 def _replace_samples(lake: Lake, replies: DataFrame) -> DataFrame:

@@ -50,7 +50,9 @@ def value_bins(rows: DataFrame, n_bins: int) -> Bucketizer:
 def _bin_size(counts: DataFrame, n_rows: int, n_bins: int) -> Column:
     """Each feature's rows per bin, once the values that fill a bin alone are set aside."""
     place = F.row_number().over(Window.partitionBy("feature").orderBy(F.desc("count")))
-    commonest = counts.select("count", "feature", place.alias("place")).where(F.col("place") < n_bins)
+    commonest = counts.select("count", "feature", place.alias("place")).where(
+        F.col("place") < n_bins
+    )
     left = dict.fromkeys(MEASURES, (n_rows, n_bins))
     for count, feature, _ in sorted(commonest.collect(), reverse=True):
         rows, bins = left[feature]

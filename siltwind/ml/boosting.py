@@ -3,7 +3,8 @@
 Boosting is sequential, and MLlib runs a Spark job for every level of every tree: a third of a
 million jobs for the standard grid. So here Spark bins and counts each fold's rows, and gives each
 fold, depth and learning rate to a task, which takes the same steps as ``GBTClassifier`` on the same
-bins, up to the choice between equally good splits. Every row is scored, but a fit learns from at most ``fit_rows`` of them.
+bins, up to the choice between equally good splits. Every row is scored, but a fit learns from at
+most ``fit_rows`` of them.
 """
 
 import math
@@ -43,7 +44,9 @@ def held_out_margins(
     """
     settings, sizes = list(product(sorted(max_depths)[::-1], learning_rates)), set(n_trees)
     n_blocks = math.ceil(rows.count() / n_folds / fit_rows)
-    counting = [partial(_fold_cells, rows, fold, n_bins, fit_rows, n_blocks) for fold in range(n_folds)]
+    counting = [
+        partial(_fold_cells, rows, fold, n_bins, fit_rows, n_blocks) for fold in range(n_folds)
+    ]
     cells = reduce(DataFrame.union, side_by_side(rows.sparkSession, counting))
 
     def fit(counts: pa.Table) -> pa.Table:

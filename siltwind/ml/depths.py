@@ -117,7 +117,9 @@ def _paths(nodes: DataFrame, n_levels: int) -> DataFrame:
             "trial",
             "tree",
             F.posexplode(
-                F.transform(paths, lambda ids: F.transform(ids, lambda n: F.col("nodes")[n]["node"]))
+                F.transform(
+                    paths, lambda ids: F.transform(ids, lambda n: F.col("nodes")[n]["node"])
+                )
             ).alias("leaf", "path"),
         )
     )

@@ -25,7 +25,7 @@ def accuracy(predicted: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def confusion_counts() -> list[Column]:
-    """The aggregates ``tp``, ``fp``, ``fn``, ``tn`` and ``accuracy`` over rows with a prediction."""
+    """The aggregates ``tp``, ``fp``, ``fn``, ``tn`` and ``accuracy`` over predicted rows."""
     label, prediction = F.col("label"), F.col("prediction")
     cells = {"tp": (1, 1), "fp": (0, 1), "fn": (1, 0), "tn": (0, 0)}
     counts = (

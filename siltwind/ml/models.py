@@ -46,7 +46,7 @@ IMPORTANCES = record(feature=STRING, importance=DOUBLE, rank=INT)
 
 @dataclass(frozen=True)
 class Forest:
-    """The parameters of a random forest. A forest of one tree learns from all rows, not a bootstrap.
+    """The parameters of a random forest. A single tree learns from all rows, not a bootstrap.
 
     A feature with no more distinct values than ``n_bins`` can be split between any two of them.
     """
@@ -62,7 +62,9 @@ class Forest:
     @classmethod
     def single_tree(cls, **parameters) -> "Forest":
         """One tree that by default weighs all features, on fine bins."""
-        return cls(**{"max_features": len(MEASURES), "n_trees": 1, "n_bins": TREE_BINS} | parameters)
+        return cls(
+            **{"max_features": len(MEASURES), "n_trees": 1, "n_bins": TREE_BINS} | parameters
+        )
 
     def estimator(self) -> RandomForestClassifier:
         """MLlib's learner for these parameters."""

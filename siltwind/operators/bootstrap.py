@@ -58,7 +58,9 @@ def trend_bands_by_measure(
 ) -> DataFrame:
     """``trend_bands`` for each site and ``measure`` at once, with the ``n_pairs`` behind each."""
     named = materialize(samples.select("sitio", "sample_id", "valor", *measures), "samples")
-    long = named.unpivot(["sitio", "sample_id", F.col("valor").alias("y")], [*measures], "name", "x")
+    long = named.unpivot(
+        ["sitio", "sample_id", F.col("valor").alias("y")], [*measures], "name", "x"
+    )
     points = long.withColumn("series", F.concat("name", F.lit(":"), "sitio")).drop("name", "sitio")
     bands = _bands(points, n_resamples, n_points, confidence, seed, CHUNK_ROWS)
     names = F.split("series", ":", 2)
@@ -66,7 +68,12 @@ def trend_bands_by_measure(
 
 
 def _bands(
-    points: DataFrame, n_resamples: int, n_points: int, confidence: float, seed: int, chunk_rows: int
+    points: DataFrame,
+    n_resamples: int,
+    n_points: int,
+    confidence: float,
+    seed: int,
+    chunk_rows: int,
 ) -> DataFrame:
     usable = F.col("series").isNotNull() & is_finite(F.col("x")) & is_finite(F.col("y"))
     points = points.where(usable)

@@ -57,7 +57,7 @@ def daily_totals(readings: DataFrame, **extra: Column) -> DataFrame:
 
 
 def add_daily_totals(totals: DataFrame, *extra: str) -> DataFrame:
-    """Combine ``daily_totals`` rows of a station and day into one, adding up ``extra`` columns too."""
+    """Combine ``daily_totals`` rows of a station and day into one; ``extra`` columns add up."""
     parts = [f"{name}_{part}" for name in AVERAGED_MEASURES for part in ("sum", "count")]
     means = {name: F.try_divide(f"{name}_sum", f"{name}_count") for name in AVERAGED_MEASURES}
     return (

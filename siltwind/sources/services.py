@@ -106,7 +106,7 @@ def live_lab_service(
     fetch: Callable[[int, int, LabRequest], str | None],
     connections: int = 8,
 ) -> LabSource:
-    """Answer by calling ``list_pages(station_id, request)`` and ``fetch(station_id, page, request)``.
+    """Answer with ``list_pages(station_id, request)`` and ``fetch(station_id, page, request)``.
 
     Both run on the executors, and the pages of one station are shared among all ``connections``.
     ``fetch`` returns the body or ``None``. An exception fails the task, which Spark then retries.
@@ -116,7 +116,9 @@ def live_lab_service(
         def pages_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 ids = batch["station_id"]
-                pages = [(station, page) for station in ids for page in list_pages(station, request)]
+                pages = [
+                    (station, page) for station in ids for page in list_pages(station, request)
+                ]
                 yield pd.DataFrame(pages, columns=PAGE_KEYS)
 
         def bodies_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -18,6 +18,7 @@ from siltwind.schemas import (
     DATE,
     DOUBLE,
     INT,
+    SAMPLES,
     STATION_DAY,
     STRING,
     record,
@@ -33,7 +34,7 @@ SAMPLE_DAYS = record(station_id=BIGINT, fecha=DATE, sample_id=BIGINT)
 
 # A row that is not ``present`` awaits its weather or has been withdrawn.
 JOINED = record(
-    *record(sample_id=BIGINT), *DAILY_WEATHER, valor=DOUBLE, sitio=STRING, label=INT, present=BOOLEAN
+    SAMPLES["sample_id"], *DAILY_WEATHER, valor=DOUBLE, sitio=STRING, label=INT, present=BOOLEAN
 )
 
 
@@ -66,7 +67,9 @@ def join_feeds(
         touched = materialize(results.select("sample_id").union(of_days.select("sample_id")), "ids")
         samples = lab.results.read_near(touched).join(touched, "sample_id", "left_semi")
         samples = materialize(samples, "samples")
-        rows = with_label(with_weather(samples, weather.daily.read_near(samples), "left"), threshold)
+        rows = with_label(
+            with_weather(samples, weather.daily.read_near(samples), "left"), threshold
+        )
         present = ~F.col("limite_deteccion") & F.col("n_readings").isNotNull()
         joined.write(batch, rows.withColumn("present", present))
 

@@ -47,11 +47,9 @@ def values(rows: DataFrame, *columns: str) -> list[tuple]:
 def run_sql(sql: str, folder: str | Path) -> pa.Table:
     """DuckDB's answer to a query over the folder's input tables."""
     with duckdb.connect() as database:
-        for name in INPUT_TABLES:
-            path = Path(folder) / f"{name}.parquet"
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+        for path in Path(folder).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         return pa.table(database.sql(sql).arrow())
 
 

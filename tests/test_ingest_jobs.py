@@ -129,7 +129,9 @@ def test_model_files_are_paired_by_index_and_strays_are_reported(spark, lake, tm
             {"sitio": {"2": "", "1": " Peña "}, "fecha": {"1": "2020-01-05", "2": 86_400_000}},
             {"valor": {"3": 1e-7}},
         ],
-        "train_features": [{"temp_out": {"2": None, "1": 0.1, "4": 4}, "wind_speed_hi": {"1": 30.0}}],
+        "train_features": [
+            {"temp_out": {"2": None, "1": 0.1, "4": 4}, "wind_speed_hi": {"1": 30.0}}
+        ],
         "train_labels": [{"2": 0}, {"5": 1, "1": 1}, "cut short"],
         "test_features": [{"temp_out": {"3": -2.5}}],
         "test_labels": [{"3": 0}],

@@ -86,7 +86,7 @@ def test_deeper_trees_fit_better_and_then_generalize_worse(spark, medium_data, p
 
 
 def test_the_validation_curve_ends_at_the_fully_grown_tree(spark, medium_data, split, pass_mark):
-    curve = modelling.depth_curve(spark, medium_data).where("supported").sort("max_depth").toPandas()
+    curve = modelling.depth_curve(spark, medium_data).orderBy("max_depth").dropna().toPandas()
     folds = modelling.tree_fold_scores(spark, medium_data).toPandas()
     assert curve.train_mean.is_monotonic_increasing and curve.test_mean.max() >= pass_mark
     assert set(curve.n_rows) == {folds.n_rows.sum()} == {split.count()}
@@ -228,7 +228,9 @@ def test_the_review_counts_the_tuned_winners_own_predictions(spark, lake, split)
     tree = training.tune_tree(split, n_draws=2, n_folds=2).where("rank = 1").first()
     assert correct["tree"] / test.count() == tree.test_accuracy
     best = cells[cells.model == "forest"].iloc[0]
-    forest = models.fit_forest(split.where("split = 'train'"), grid.forest(best.max_depth, best.max_features, 42))
+    forest = models.fit_forest(
+        split.where("split = 'train'"), grid.forest(best.max_depth, best.max_features, 42)
+    )
     assert correct["forest"] == models.predict(forest, test).where("label = prediction").count()
 
 

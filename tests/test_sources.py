@@ -233,7 +233,11 @@ def test_a_repeated_key_beside_a_mistyped_value_is_still_valid(spark):
     body = '{"note":1,"note":2,"sensors":[{"data":[{"ts":"soon"},{"ts":%s}]}]}'
     rows = [{"payload_id": n, "body": body % ts} for n, ts in enumerate(("60", "NaN"))]
     parsed = parse_readings(input_table(spark, "sensor_payloads", rows))
-    assert values(parsed, "payload_id", "reason") == [(0, None), (0, "no_time"), (1, "invalid_json")]
+    assert values(parsed, "payload_id", "reason") == [
+        (0, None),
+        (0, "no_time"),
+        (1, "invalid_json"),
+    ]
 
 
 def test_a_numeric_display_value_keeps_its_digits(spark):

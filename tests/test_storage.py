@@ -87,7 +87,9 @@ def test_readings_take_one_file_a_month_however_many_tasks_write_them(spark, tmp
 
 
 def test_merges_add_up_across_compactions_and_replays(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path / "table"), COUNTS, ("key",), "key DIV 10", most_layers=2)
+    table = KeyedTable(
+        spark, str(tmp_path / "table"), COUNTS, ("key",), "key DIV 10", most_layers=2
+    )
     assert values(table.read()) == []
     expected = {}
     changes = [{1: 1, 20: 1}, {20: 2, 3: 1}, {}, {3: 4}, {1: 8}, {1: 1, 4: 1}]

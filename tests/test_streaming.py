@@ -125,12 +125,17 @@ def test_a_shuffled_backlog_closes_the_same_days_in_one_batch_or_in_many(
     report = closing.day_report(rough_ride("weather_readings", closing.close_days, "gathered"))
     assert_same_table(report, streams.closed_days(spark, small_data))
     assert_holds(report, readings_sql.DAILY_WEATHER, small_data)
-    assert values(report.where("status = 'open'").groupBy("station_id").count(), "count")[-1] <= (2,)
+    still_open = report.where("status = 'open'").groupBy("station_id").count()
+    assert values(still_open, "count")[-1] <= (2,)
 
 
-def test_days_close_once_despite_wrong_clocks_late_readings_and_a_crash(spark, tmp_path, monkeypatch):
+def test_days_close_once_despite_wrong_clocks_late_readings_and_a_crash(
+    spark, tmp_path, monkeypatch
+):
     def round_with(*hours):
-        times = (datetime(2022, 1, 1) + timedelta(hours=h) if h is not None else None for h in hours)
+        times = (
+            datetime(2022, 1, 1) + timedelta(hours=h) if h is not None else None for h in hours
+        )
         land_file(tmp_path, "weather_readings", [{"station_id": 1, "date_time": t} for t in times])
         source = stream_table(spark, str(tmp_path), "weather_readings")
         return closing.close_days(source, str(tmp_path / "stream"))

@@ -42,7 +42,9 @@ def best_split(points, labels):
     return min(tried)[1:] if tried else None
 
 
-@pytest.mark.parametrize("forest", [Forest(n_trees=4), Forest.single_tree()], ids=["forest", "tree"])
+@pytest.mark.parametrize(
+    "forest", [Forest(n_trees=4), Forest.single_tree()], ids=["forest", "tree"]
+)
 def test_a_deep_fit_cut_short_is_what_mllib_fits_under_that_limit(split, forest):
     depths = [2, 10, 14]
     with models.prepared(train_rows(split)) as train:
@@ -66,7 +68,8 @@ def test_a_folds_own_features_have_no_part_in_its_tree(split):
 @pytest.mark.parametrize(("depth", "n_trees", "fit_rows"), [(3, 12, 10_000), (2, 3, 500)])
 def test_the_boosting_search_scores_a_fold_as_mllib_does(split, depth, n_trees, fit_rows):
     folded = split.withColumn("fold", F.expr("int(split = 'train')"))
-    cells = held_out_margins(folded, 1, [depth], [n_trees], [0.1], models.ENSEMBLE_BINS, fit_rows).toPandas()
+    cells = held_out_margins(folded, 1, [depth], [n_trees], [0.1], models.ENSEMBLE_BINS, fit_rows)
+    cells = cells.toPandas()
     searched = np.repeat(1 / (1 + np.exp(-2 * cells.score)), cells.n_positive + cells.n_negative)
     train = train_rows(split).orderBy(ticket(0)).limit(fit_rows)
     fitted = models.predict(models.fit_boosting(train, depth, n_trees), folded.where("fold = 0"))
