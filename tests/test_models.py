@@ -227,7 +227,7 @@ def test_the_review_counts_the_tuned_winners_own_predictions(spark, lake, split)
     assert len(cells) == 8 and cells.n.sum() == 2 * test.count()
     tree = training.tune_tree(split, n_draws=2, n_folds=2).where("rank = 1").first()
     assert correct["tree"] / test.count() == tree.test_accuracy
-    best = cells[cells.model == "forest"].iloc[0]
+    best = next(cells[cells.model == "forest"].itertuples())
     forest = models.fit_forest(
         split.where("split = 'train'"), grid.forest(best.max_depth, best.max_features, 42)
     )

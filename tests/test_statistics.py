@@ -8,7 +8,7 @@ import pytest
 from siltwind.ml.datasets import with_label
 from siltwind.ml.metrics import confusion_matrix, roc_auc
 from siltwind.operators import statistics
-from siltwind.operators.bootstrap import draws_of_chunk, trend_bands
+from siltwind.operators.bootstrap import draws_of_chunk, trend_bands, trend_bands_by_measure
 from siltwind.operators.distributions import density_curves
 from siltwind.operators.readings import QUANTILES
 from siltwind.plans import exploration, readings
@@ -123,3 +123,22 @@ def test_bands_agree_with_plain_resampling(spark, medium_data, in_small_chunks):
             p01, p05, p95, p99 = np.percentile(lines, [1, 5, 95, 99], axis=1)
             inside += list(band.lower.between(p01, p05) & band.upper.between(p95, p99))
     assert np.mean(inside) >= 0.98
+
+
+def test_each_measure_that_varies_gets_its_own_band(spark):
+    rows = [
+        {"sample_id": n, "sitio": site, "valor": 2.0 * n + 1, "temp_out": n, "rainfall_mm": 0.0}
+        | {"wind_speed_hi": 10 - n if n else None}
+        for n in range(5)
+        for site in ("a:b", None)
+    ]
+    bands = trend_bands_by_measure(input_table(spark, "model_archive", rows), n_points=2)
+    assert values(bands) == [
+        ("a:b", measure, point, n_pairs, x, *[pytest.approx(on_the_line)] * 3)
+        for measure, point, n_pairs, x, on_the_line in [
+            ("temp_out", 0, 5, 0, 1),
+            ("temp_out", 1, 5, 4, 9),
+            ("wind_speed_hi", 0, 4, 6, 9),
+            ("wind_speed_hi", 1, 4, 9, 3),
+        ]
+    ]
