@@ -14,7 +14,11 @@ from pyspark.sql import functions as F
 
 from siltwind.llm import batches, packing_patterns, pretokens, tokenizer
 from siltwind.llm.scratch import settle
-from siltwind.operators.ordering import with_row_number
+from siltwind.operators.ordering import with_preceding
+from siltwind.operators.partitioning import task_count
+
+# Pieces may carry their ids, so they are sorted in blocks that are sized by tokens, not by rows.
+TOKENS_PER_BLOCK = 1 << 22
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 SLOTS = ("length", "first_rank", "stop_rank", "copies", "first_sequence", "first_offset")
@@ -63,7 +67,11 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
     # The patterns, and so the slots, number a small multiple of the capacity.
     slots = pieces.sparkSession.createDataFrame(_slots(packing_patterns.plan(histogram)))
-    ranked = with_row_number(stored, "rank", ["doc_id", "piece"], by=["length"])
+    n_tokens = int(histogram @ np.arange(capacity + 1))
+    n_blocks = task_count(pieces.sparkSession, n_tokens, TOKENS_PER_BLOCK, TOKENS_PER_BLOCK)
+    ranked = with_preceding(
+        stored, ["doc_id", "piece"], ["length"], totals={"rank": F.lit(1)}, n_blocks=n_blocks
+    )
     rank, nth = F.col("rank"), F.col("rank") - F.col("first_rank")
     placed = ranked.join(F.broadcast(slots), "length")
     return placed.where((nth >= 0) & (rank < F.col("stop_rank"))).select(

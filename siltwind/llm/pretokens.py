@@ -62,6 +62,8 @@ def numbered(
         coded.append(pretokens.values.dictionary_encode())
         offsets.append(pretokens.offsets.to_numpy())
     coded = pa.chunked_array(coded).unify_dictionaries().chunks
+    # A worker outlives its task, and Arrow would go on holding the hash tables' memory.
+    pa.default_memory_pool().release_unused()
     return coded[0].dictionary, [as_lists(part.indices, at) for part, at in zip(coded, offsets)]
 
 
