@@ -20,7 +20,7 @@ from siltwind.llm import pretokens, tokenizer
 from siltwind.llm.batches import id_and_text, in_blocks, list_view, owners
 from siltwind.llm.scratch import settle
 
-BROADCAST_BYTES = 32 << 20
+BROADCAST_BYTES = 64 << 20
 BYTES_PER_ENTRY = 16
 TERMS = "doc_id long, text_hash int, n_bytes long, counted long, pretoken binary, uses long"
 
@@ -89,11 +89,14 @@ def piece_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
 
 def _most_used(pieces: DataFrame, n_bytes: int) -> pa.Table:
-    """The pre-tokens from the lowest power of two in uses at which they fit into ``n_bytes``."""
-    level = F.floor(F.log2("uses"))
-    sizes = pieces.groupBy(level).agg(F.sum(F.length("pretoken") + BYTES_PER_ENTRY)).collect()
-    fitting = [low for low, _ in sizes if sum(size for at, size in sizes if at >= low) <= n_bytes]
-    return pieces.where(level.isin(fitting)).select("pretoken", "pieces").toArrow()
+    """The pre-tokens whose share of all uses, as a share of ``n_bytes``, pays for their entry.
+
+    The shares add up to one, so these fit into ``n_bytes``. They are the same pre-tokens in a small
+    corpus as in a large one of the same kind.
+    """
+    allowance = F.col("uses") / (pieces.agg(F.sum("uses")).first()[0] or 1) * n_bytes
+    chosen = pieces.where(allowance >= F.length("pretoken") + BYTES_PER_ENTRY)
+    return chosen.select("pretoken", "pieces").toArrow()
 
 
 def _terms(
