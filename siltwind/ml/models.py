@@ -8,10 +8,15 @@ import json
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.classification import (
+    GBTClassifier,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +27,7 @@ from siltwind.functions.labels import has_all_measures, predicted_label
 from siltwind.ml.bins import BIN_COLUMNS, value_bins
 from siltwind.operators.partitioning import spread
 from siltwind.schemas import DOUBLE, INT, MEASURES, STRING, record
+from siltwind.session import side_by_side
 from siltwind.storage import files, versions
 from siltwind.storage.scratch import materialize
 from siltwind.storage.tables import small_table
@@ -37,6 +43,10 @@ TREE_BINS = 256
 
 ROWS_PER_PARTITION = 50_000
 PARALLEL_FITS = 8
+TREES_PER_GROVE = 13
+
+# MLlib adds each partition's number to the seed, so the seeds of two groves must lie far apart.
+GROVE_SEED_STEP = 1_000_003
 
 # Declares both classes, so that a model fitted on only one still gives two probabilities.
 TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -66,6 +76,15 @@ class Forest:
             **{"max_features": len(MEASURES), "n_trees": 1, "n_bins": TREE_BINS} | parameters
         )
 
+    def groves(self) -> list["Forest"]:
+        """Small forests of about equal size, each with its own seed, that together are this one."""
+        n_groves = math.ceil(self.n_trees / TREES_PER_GROVE)
+        sizes = (len(range(first, self.n_trees, n_groves)) for first in range(n_groves))
+        return [
+            replace(self, n_trees=size, seed=self.seed + number * GROVE_SEED_STEP)
+            for number, size in enumerate(sizes)
+        ]
+
     def estimator(self) -> RandomForestClassifier:
         """MLlib's learner for these parameters."""
         return RandomForestClassifier(
@@ -112,9 +131,16 @@ def fit_prepared(
 
 
 def fit_forest(rows: DataFrame, forest: Forest = Forest()) -> PipelineModel:
-    """A random forest, by default of a hundred trees that grow as deep as MLlib lets them."""
+    """A random forest, by default of a hundred trees that grow as deep as MLlib lets them.
+
+    MLlib plans a fit's nodes in one thread, which for deep trees leaves most cores waiting. Trees
+    are independent, so they are fitted in groves side by side and then joined into one model.
+    """
+    spark = rows.sparkSession
     with prepared(rows) as train:
-        return fit_prepared(forest.estimator(), train)
+        fits = [partial(fit_prepared, grove.estimator(), train) for grove in forest.groves()]
+        groves = [model.stages[-1] for model in side_by_side(spark, fits, PARALLEL_FITS)]
+    return PipelineModel([_assembler(MEASURES), _joined(spark, groves)])
 
 
 def fit_tree(rows: DataFrame, max_depth: int = 3, n_bins: int = TREE_BINS) -> PipelineModel:
@@ -197,5 +223,22 @@ def model_details(spark: SparkSession, folder: str) -> dict:
     return json.loads(files.read_text(spark, f"{version}/details.json"))
 
 
+def _joined(
+    spark: SparkSession, groves: Sequence[RandomForestClassificationModel]
+) -> RandomForestClassificationModel:
+    """An ordinary MLlib forest of all the groves' trees. Only the JVM has a constructor for it."""
+    package, first = spark._jvm.org.apache.spark.ml.classification, groves[0]._java_obj
+    trees = [tree for grove in groves for tree in grove._java_obj.trees()]
+    gateway = spark.sparkContext._gateway
+    array = gateway.new_array(package.DecisionTreeClassificationModel, len(trees))
+    for place, tree in enumerate(trees):
+        array[place] = tree
+    whole = package.RandomForestClassificationModel(
+        first.uid(), array, first.numFeatures(), first.numClasses()
+    )
+    forest = groves[0]._copyValues(RandomForestClassificationModel(whole))
+    return forest._set(numTrees=len(trees))
+
+
 def _assembler(features: Sequence[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=[*features], outputCol="features", handleInvalid="keep")

@@ -56,6 +56,23 @@ def test_a_deep_fit_cut_short_is_what_mllib_fits_under_that_limit(split, forest)
             assert found == pytest.approx(fitted)
 
 
+def test_a_forest_of_groves_votes_as_they_do_and_can_be_saved(spark, split, lake):
+    forest = Forest(max_depth=4, n_trees=27)
+    groves = forest.groves()
+    assert [grove.n_trees for grove in groves] == [9, 9, 9]
+
+    def votes(model):
+        return [vote for _, vote in values(models.predict(model, split), "sample_id", "probability")]
+
+    apart = [votes(models.fit_forest(split, grove)) for grove in groves]
+    assert len(set(map(tuple, apart))) == len(groves)
+    models.save_model(spark, models.fit_forest(split, forest), lake.model_folder)
+    loaded = models.load_model(spark, lake.model_folder)
+    assert votes(loaded) == pytest.approx(np.mean(apart, axis=0))
+    whole = loaded.stages[-1]
+    assert (whole.getNumTrees, whole.getMaxDepth(), whole.getSeed()) == (27, 4, forest.seed)
+
+
 def test_a_folds_own_features_have_no_part_in_its_tree(split):
     folded = split.withColumn("fold", F.expr("int(split = 'test')"))
     garbled = folded.withColumn("hum_out", F.expr("IF(fold = 1, hum_out / 3 + 1, hum_out)"))
