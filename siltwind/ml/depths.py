@@ -9,15 +9,25 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siltwind.functions.labels import predicted_label
 from siltwind.ml.models import PARALLEL_FITS, Forest, fit_prepared
+from siltwind.operators.partitioning import for_heavy_groups
+from siltwind.schemas import BIGINT, INT, record
 from siltwind.session import side_by_side
 from siltwind.storage.scratch import scoped_folder
 
+# Shares are whole parts of this. They add up alike in any order, which keeps a tied vote a tie.
+WHOLE_VOTE = 10**13
+
+NODE_COLUMNS = ("leftChild", "rightChild", "prediction", "share")
+MIXED = -1
+
 
 @dataclass(frozen=True)
 class Trial:
@@ -53,73 +63,50 @@ def predict_by_depth(
     votes = (
         spark.read.parquet(f"{folder}/leaves")
         .select("trial", *kept, F.posexplode("leaves").alias("tree", "leaf"))
-        .join(_leaf_shares(nodes, depths), ["trial", "tree", "leaf"])
+        .join(_leaf_shares(nodes, depths).hint("shuffle_hash"), ["trial", "tree", "leaf"])
     )
-    # Decimals add up to the same total in any order, which keeps a tied vote a tie.
-    means = [F.avg(F.col(f"share_{depth}").cast("decimal(15, 14)")) for depth in depths]
+    means = [F.sum(f"share_{depth}") / (F.count("*") * WHOLE_VOTE) for depth in depths]
     return (
         votes.groupBy("trial", *kept)
-        .agg(F.map_from_arrays(F.lit(depths), F.array(*means).cast("array<double>")).alias("means"))
+        .agg(F.map_from_arrays(F.lit(depths), F.array(*means)).alias("means"))
         .select("trial", *kept, F.explode("means").alias("max_depth", "probability"))
         .withColumn("prediction", predicted_label(F.col("probability")))
     )
 
 
 def _leaf_shares(nodes: DataFrame, depths: Sequence[int]) -> DataFrame:
-    """Per leaf and limit, the share of label 1 in the node that would be the leaf under that limit.
+    """Each tree's leaves, numbered from the left, with their share of label 1 under each limit."""
+    positives, negatives = F.get("impurityStats", 1), F.get("impurityStats", 0)
+    share = F.coalesce(F.try_divide(positives, negatives + positives), F.lit(0.0))
+    nodes = nodes.withColumn("share", F.rint(share * WHOLE_VOTE).cast("long"))
+    nodes = nodes.select("trial", "tree", "id", *NODE_COLUMNS)
 
-    That is the leaf's ancestor at the limit, or a higher one: MLlib makes a leaf of any node below
-    which all leaves predict the same class.
-    """
-    path = F.col("path")
-    classes = sum(path[depth]["prediction"] * F.lit(1 << depth) for depth in depths)
-    steps = (
-        _paths(nodes, depths[-1])
-        .withColumn("classes", classes)
-        .select("*", F.posexplode(F.array_distinct(path)).alias("level", "node"))
-        .select("trial", "tree", "leaf", "classes", "level", "node.id", "node.share")
-    )
-    below = Window.partitionBy("trial", "tree", "id")
-    mixed = F.bit_or("classes").over(below) - F.bit_and("classes").over(below)
-    shares = (
-        F.min_by("share", F.when(F.getbit("mixed", F.lit(depth)) == 0, F.col("level")))
-        for depth in depths
-    )
-    by_leaf = steps.withColumn("mixed", mixed).groupBy("trial", "tree", "leaf")
-    return by_leaf.agg(*(share.alias(f"share_{depth}") for share, depth in zip(shares, depths)))
-
-
-def _paths(nodes: DataFrame, n_levels: int) -> DataFrame:
-    """Each leaf, numbered from the left, with its node at every level; a high leaf repeats."""
-    positives, counts = F.get("impurityStats", 1), F.col("impurityStats")
-    children = F.when(F.col("leftChild") >= 0, F.array("leftChild", "rightChild"))
-    node = F.struct(
-        "id",
-        F.col("prediction").cast("long").alias("prediction"),
-        F.coalesce(F.try_divide(positives, counts[0] + positives), F.lit(0.0)).alias("share"),
-    )
-    entry = F.struct(node.alias("node"), children.otherwise(F.array("id")).alias("children"))
+    def leaves_of(key: tuple, tree: pa.Table) -> pa.Table:
+        tree = tree.sort_by("id")
+        shares = {f"share_{depth}": _shares_under_limit(tree, depth) for depth in depths}
+        n_leaves = (len(tree) + 1) // 2
+        ids = {name: pa.repeat(value, n_leaves) for name, value in zip(("trial", "tree"), key)}
+        return pa.table({**ids, "leaf": np.arange(n_leaves, dtype=np.int32), **shares})
 
-    def one_level_down(paths: Column, _: Column) -> Column:
-        def branches(path: Column) -> Column:
-            following = F.col("nodes")[F.element_at(path, -1)]["children"]
-            return F.transform(following, lambda child: F.concat(path, F.array(child)))
+    leaves = record(trial=INT, tree=INT, leaf=INT, **{f"share_{depth}": BIGINT for depth in depths})
+    return for_heavy_groups(nodes, ["trial", "tree"]).applyInArrow(leaves_of, leaves)
 
-        return F.flatten(F.transform(paths, branches))
 
-    root = F.array(F.array(F.lit(0))).cast("array<array<int>>")
-    paths = F.aggregate(F.array_repeat(F.lit(0), n_levels), root, one_level_down)
-    return (
-        nodes.repartition(nodes.sparkSession.sparkContext.defaultParallelism, "trial", "tree")
-        .groupBy("trial", "tree")
-        .agg(F.sort_array(F.collect_list(entry)).alias("nodes"))
-        .select(
-            "trial",
-            "tree",
-            F.posexplode(
-                F.transform(
-                    paths, lambda ids: F.transform(ids, lambda n: F.col("nodes")[n]["node"])
-                )
-            ).alias("leaf", "path"),
-        )
-    )
+def _shares_under_limit(tree: pa.Table, max_depth: int) -> np.ndarray:
+    """For each leaf of one tree, the share in the node that would be the leaf under that limit.
+
+    That is the leaf's ancestor at the limit, or a higher one: MLlib makes a leaf of any node below
+    which all leaves predict the same class.
+    """
+    left, right, agreed, share = (tree[name].to_numpy().copy() for name in NODE_COLUMNS)
+    splits_by_level, level = [], np.array([0])
+    while len(splits := level[left[level] >= 0]):
+        splits_by_level.append(splits)
+        level = np.concatenate([left[splits], right[splits]])
+    for splits in reversed(splits_by_level[:max_depth]):
+        one, other = agreed[left[splits]], agreed[right[splits]]
+        agreed[splits] = np.where(one == other, one, MIXED)
+    for splits in splits_by_level:
+        cut = splits[agreed[splits] != MIXED]
+        share[left[cut]] = share[right[cut]] = share[cut]
+    return share[left < 0]
