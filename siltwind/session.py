@@ -15,6 +15,11 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Copies of one row compress so well that a hot key is slow long before it is large.
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # Few bytes can be many files to write, so small shuffles still go to all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # MLlib shuffles an object for every node of a tree.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    "spark.kryoserializer.buffer.max": "1g",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
