@@ -12,7 +12,7 @@ from siltwind.ml import models, search
 from siltwind.ml.datasets import report_incomplete
 from siltwind.ml.metrics import accuracy, confusion_matrix
 from siltwind.ml.models import TREE_BINS, Forest
-from siltwind.ml.neighbors import nearest_neighbor
+from siltwind.ml.neighbors import nearest_train_row
 from siltwind.ml.search import BoostingGrid, ForestGrid, TreeRanges
 from siltwind.ml.splits import SPLITS, train_rows
 from siltwind.operators.daily import daily_weather
@@ -70,7 +70,7 @@ def compare_models(sets: DataFrame) -> DataFrame:
     train = train_rows(rows)
     families = {
         "tree": lambda: models.predict(models.fit_tree(train), rows),
-        "knn": lambda: nearest_neighbor(rows, train),
+        "knn": lambda: nearest_train_row(rows),
         "forest": lambda: models.predict(models.fit_forest(train), rows),
         "boosting": lambda: models.predict(models.fit_boosting(train), rows),
     }

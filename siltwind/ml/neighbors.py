@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from siltwind.functions.json_text import constant_array
 from siltwind.ml.regions import Boxes, Regions, nearest_points
+from siltwind.ml.splits import train_rows
+from siltwind.operators.partitioning import look_up
 from siltwind.operators.versions import first_per_key
 from siltwind.schemas import BIGINT, DOUBLE, INT, MEASURES, record
 from siltwind.storage.scratch import materialize
@@ -47,10 +49,7 @@ def nearest_neighbor(
         slack: above 1, fewer regions are visited, and every distance is at most that many times
             the true nearest distance.
     """
-    points = candidates.groupBy(*by, *MEASURES).agg(
-        F.min("sample_id").alias("neighbor_id"), F.min_by("label", "sample_id").alias("prediction")
-    )
-    points = materialize(points, "candidates")
+    points = materialize(_distinct_points(candidates, by), "candidates")
     regions = _choose_regions(points, group_rows)
     points = _with_region(points, regions)
     extents = _extents(points)
@@ -80,6 +79,24 @@ def nearest_neighbor(
     )
 
 
+def nearest_train_row(sets: DataFrame) -> DataFrame:
+    """``nearest_neighbor`` among the train rows, for the rows of both splits.
+
+    A train row lies at distance 0 from its own point, so a join on the measures answers it. Only
+    the other rows are searched for.
+    """
+    train = train_rows(sets)
+    own_points = look_up(train, _distinct_points(train), MEASURES, "inner").drop(*MEASURES)
+    searched = nearest_neighbor(sets.where(F.col("split") != "train"), train)
+    return searched.unionByName(own_points.withColumn("distance", F.lit(0.0)))
+
+
+def _distinct_points(candidates: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    return candidates.groupBy(*by, *MEASURES).agg(
+        F.min("sample_id").alias("neighbor_id"), F.min_by("label", "sample_id").alias("prediction")
+    )
+
+
 def _choose_regions(points: DataFrame, group_rows: int) -> Regions:
     """Cut by a few drawn points per region. The cuts even out the work and sway no exact result."""
     n_points = points.count()

@@ -10,7 +10,7 @@ from siltwind.jobs.daily_run import run_daily
 from siltwind.jobs.model_input import store_sets
 from siltwind.ml import metrics, models, rules, validation
 from siltwind.ml.datasets import examples, report_incomplete, with_label
-from siltwind.ml.neighbors import nearest_neighbor
+from siltwind.ml.neighbors import nearest_neighbor, nearest_train_row
 from siltwind.ml.splits import draw_rows, train_rows, with_split
 from siltwind.operators.daily import daily_weather
 from siltwind.schemas import MEASURES, STATION_DAY
@@ -109,8 +109,7 @@ def boosting_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def neighbor_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sample's exact nearest training sample, and its label."""
-    split = _split(spark, data_dir).select(*SAMPLE_COLUMNS, *MEASURES)
-    return nearest_neighbor(split, train_rows(split))
+    return nearest_train_row(_split(spark, data_dir).select(*SAMPLE_COLUMNS, *MEASURES))
 
 
 def days_by_near_sample(spark: SparkSession, data_dir: str, slack: float = 1.1) -> DataFrame:
