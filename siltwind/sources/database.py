@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass, field
-from itertools import pairwise
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,10 +86,15 @@ class Database:
         return {**self.properties, **{name: str(value) for name, value in options.items()}}
 
 
-def ranges(column: str, bounds: Iterable[int]) -> list[str]:
-    """Conditions that cut a whole-number column at the bounds; nulls go with the first."""
-    cuts = sorted(set(bounds))
-    if not cuts:
-        return []
-    between = (f'"{column}" > {low} AND "{column}" <= {high}' for low, high in pairwise(cuts))
-    return [f'"{column}" <= {cuts[0]} OR "{column}" IS NULL', *between, f'"{column}" > {cuts[-1]}']
+def station_day_ranges(bounds: Iterable[tuple[int, date]]) -> list[str]:
+    """Conditions that cut rows, which must have a station and a day, after each of the bounds."""
+    below, above = [], []
+    for station, day in sorted(set(bounds)):
+        same_day = f"CAST('{day}' AS DATE)"
+        for side, sign, day_sign in ((below, "<", "<="), (above, ">", ">")):
+            side.append(
+                f'"station_id" {sign}= {station} '
+                f'AND ("station_id" {sign} {station} OR "fecha" {day_sign} {same_day})'
+            )
+    between = (f"{low} AND {high}" for low, high in zip(above, below[1:]))
+    return [*below[:1], *between, *above[-1:]]

@@ -207,6 +207,26 @@ def machine_in_denver(spark):
     zones.setDefault(original)
 
 
+def test_a_busy_station_is_read_over_several_connections(spark):
+    keys = [(5, day) for day in range(1, 29)] + [(station, 1) for station in (1, 2, 8, 9)]
+    samples = [
+        {"sample_id": n, "station_id": s, "fecha": date(2022, 2, d), "limite_deteccion": False}
+        for n, (s, d) in enumerate(keys)
+    ]
+    readings = [{"station_id": s, "date_time": datetime(2022, 2, d, 12)} for s, d in keys]
+    database = Database.from_session(spark)
+    refresh_tables(
+        database,
+        input_table(spark, "dust_samples", samples),
+        input_table(spark, "weather_readings", readings),
+    )
+    joined = query_daily_join(database).selectExpr("sample_id", "spark_partition_id() AS part")
+    ids, parts = zip(*values(joined))
+    assert ids == tuple(range(len(keys)))
+    assert len(set(parts)) <= database.connections
+    assert max(map(parts.count, parts)) <= 2 * len(keys) / database.connections
+
+
 def test_the_database_gets_wall_clock_times_in_any_machine_zone(spark, machine_in_denver):
     time, database = datetime(2022, 7, 1, 0, 30, 0, 5), Database.from_session(spark)
     readings = input_table(spark, "weather_readings", [{"date_time": time}, {}])
