@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from siltwind.jobs.readings import repair_readings
-from siltwind.operators import daily, readings
+from siltwind.operators import arrivals, daily, readings
 from siltwind.operators.ordering import first_rows, nulls_last
 from siltwind.schemas import STATION_TIME
 from siltwind.sources.inputs import read_table
 from siltwind.storage.lake import Lake
+from siltwind.streaming.closing import WITNESSES
+
+COMPARED_GRACE_HOURS = (0, 3, 6, 12, 24, 72)
 
 
 def daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,5 +55,11 @@ def measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.measure_quantiles(_readings(spark, data_dir))
 
 
+def grace_period_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each station's days would wait, and how much they would miss, by grace period."""
+    feed = read_table(spark, data_dir, "reading_arrivals")
+    return arrivals.grace_period_report(feed, COMPARED_GRACE_HOURS, WITNESSES)
+
+
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "weather_readings")

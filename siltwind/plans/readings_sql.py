@@ -65,3 +65,32 @@ FROM (
 GROUP BY 1, 2
 HAVING n_after < n_before
 """
+
+GRACE_PERIOD_COSTS = """
+WITH timed AS (
+    SELECT station_id, arrived_at, date_time, date_time::DATE AS fecha
+    FROM reading_arrivals
+    WHERE date_time IS NOT NULL
+), days AS (
+    SELECT *, unnest([0, 3, 6, 12, 24, 72]) AS grace_hours
+    FROM (SELECT DISTINCT station_id, fecha FROM timed)
+), closings AS (
+    SELECT grace_hours, d.station_id, d.fecha, min(w.arrived_at, 3)[3] AS closed_at
+    FROM days d
+    LEFT JOIN (FROM timed WHERE fecha <= arrived_at::DATE + 1) w
+        ON w.station_id = d.station_id AND w.date_time >= d.fecha + to_hours(24 + grace_hours)
+    GROUP BY ALL
+), outcomes AS (
+    SELECT grace_hours, station_id, fecha, closed_at, count(*) AS received,
+           count(*) FILTER (arrived_at > closed_at) AS late
+    FROM timed JOIN closings USING (station_id, fecha)
+    GROUP BY ALL
+)
+SELECT grace_hours, station_id, count(*) AS n_days, count(*) FILTER (closed_at IS NULL) AS n_open,
+       count(*) FILTER (late > 0) AS n_incomplete, sum(received)::BIGINT AS n_readings,
+       sum(late)::BIGINT AS n_late,
+       median(trunc(epoch(closed_at) - epoch(fecha + 1)) / 3600) FILTER (late < received)
+           AS median_wait_hours
+FROM outcomes
+GROUP BY ALL
+"""

@@ -68,6 +68,13 @@ INPUT_TABLES = {
     ),
     "history_documents": record(document_id=BIGINT, station_id=BIGINT, body=STRING),
     "history_exports": record(export_id=BIGINT, station_id=BIGINT, body=STRING),
+    "reading_arrivals": record(
+        arrival_id=BIGINT,
+        station_id=BIGINT,
+        arrived_at=TIMESTAMP,
+        date_time=TIMESTAMP,
+        **READING_MEASURES,
+    ),
 }
 
 LAB_BODY = record(

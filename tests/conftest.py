@@ -17,6 +17,7 @@ NEVER_NULL = {
     "parametro",
     "page",
     "fetched_at",
+    "arrived_at",
     "start_ts",
     "end_ts",
     "model_archive.fecha",

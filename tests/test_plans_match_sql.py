@@ -54,6 +54,7 @@ SQL_OF_PLAN = {
     readings.reading_days: readings_sql.READING_DAYS,
     readings.reading_gaps: readings_sql.READING_GAPS,
     readings.repair_double_loads: readings_sql.DOUBLE_LOADS,
+    readings.grace_period_costs: readings_sql.GRACE_PERIOD_COSTS,
     model_input.labelled_samples: model_input_sql.LABELLED_SAMPLES,
     model_input.samples_with_any_weather: model_input_sql.SAMPLES_WITH_ANY_WEATHER,
     model_input.weather_coverage: model_input_sql.WEATHER_COVERAGE,
