@@ -62,7 +62,8 @@ def test_a_forest_of_groves_votes_as_they_do_and_can_be_saved(spark, split, lake
     assert [grove.n_trees for grove in groves] == [9, 9, 9]
 
     def votes(model):
-        return [vote for _, vote in values(models.predict(model, split), "sample_id", "probability")]
+        predicted = values(models.predict(model, split), "sample_id", "probability")
+        return [vote for _, vote in predicted]
 
     apart = [votes(models.fit_forest(split, grove)) for grove in groves]
     assert len(set(map(tuple, apart))) == len(groves)
