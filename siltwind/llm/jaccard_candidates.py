@@ -96,9 +96,8 @@ def _packed(
 
 def _keep_shared(bucket: pa.Table) -> pa.Table:
     blocks = {
-        name: byte_view(
-            bucket[name].combine_chunks()
-        )[0].view(kind) for name, kind in PACKED.items()
+        name: byte_view(bucket[name].combine_chunks())[0].view(kind)
+        for name, kind in PACKED.items()
     }
     shared = blocks.pop("shared") | _repeats(blocks["key"])[0]
     return pa.table({name: column[shared] for name, column in blocks.items()})
