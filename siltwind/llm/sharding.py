@@ -1,9 +1,10 @@
 """Sharding along a Hilbert curve through several metadata columns.
 
 Neighbours on the curve are close in every dimension. Cutting it into runs therefore gives each
-shard a narrow range of each column, and a filter on any of them can skip files.
+shard, and each file of a shard, a narrow range of each column, so a filter on any can skip files.
 """
 
+import json
 from bisect import bisect_right
 from collections.abc import Mapping, Sequence
 from functools import partial
@@ -11,14 +12,18 @@ from typing import Literal
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import FractionalType, TimestampType
+from pyspark.sql.types import FractionalType, StructType, TimestampType
 
 from siltwind.llm.scratch import settle
 from siltwind.operators.ordering import with_preceding
 from siltwind.session import side_by_side
+from siltwind.storage import files
 from siltwind.storage.scratch import materialize, scratch_scope
+from siltwind.storage.tables import no_rows
+
+FILE_BYTES = 256 << 20
 
 
 def text_size() -> Column:
@@ -33,12 +38,13 @@ def place(
     law: Literal["rows", "bytes"] = "bytes",
     bits: int = 8,
 ) -> DataFrame:
-    """One row per document: ``doc_id``, ``size``, ``curve``, ``shard`` and ``slot``.
+    """One row per document: ``doc_id``, ``size``, ``curve``, ``position``, ``shard`` and ``slot``.
 
     Documents follow the curve, and by id where they share a point of it, so a point with many
-    documents is spread over shards like any other stretch. Slots count from 0 without gaps. Nulls
-    come first in their dimension and NaN last. A repeated row is placed once. With fewer documents
-    than shards some shards stay empty, and an empty table gives no rows. No text is shuffled.
+    documents is spread over shards like any other stretch. The position is the sum of the sizes
+    before a document, and slots count from 0 in each shard. Nulls come first in their dimension and
+    NaN last. A repeated row is placed once. With fewer documents than shards some shards stay
+    empty, and an empty table gives no rows. No text is shuffled.
 
     Args:
         dimensions: columns of numbers, strings, dates or times.
@@ -55,49 +61,75 @@ def place(
     points = docs.select("doc_id", text_size().alias("size"), curve)
     points = settle(points.distinct(), "curve-points")
 
-    weight = F.col("size") if law == "bytes" else F.lit(1)
-    total = points.agg(F.sum(weight)).first()[0] or 1
-    ranked = with_preceding(
-        points, ["curve", "doc_id"], totals={"rank": F.lit(1), "before": weight}
-    )
-    middle = (2 * F.col("before") + weight).cast("decimal(26)")
+    weights = {"rank": F.lit(1), "position": F.col("size")}
+    before = "position" if law == "bytes" else "rank"
+    total = points.agg(F.sum(weights[before])).first()[0] or 1
+    ranked = with_preceding(points, ["curve", "doc_id"], totals=weights)
+    middle = (2 * F.col(before) + weights[before]).cast("decimal(26)")
     shard = F.call_function("div", middle * n_shards, F.lit(2 * total)).cast("int")
     cut = settle(ranked.withColumn("shard", shard), "curve-runs")
 
     firsts = cut.groupBy("shard").agg(F.min("rank").alias("first_rank"))
     slot = (F.col("rank") - F.col("first_rank")).alias("slot")
-    return cut.join(F.broadcast(firsts), "shard").select("doc_id", "size", "curve", "shard", slot)
+    placed = cut.join(F.broadcast(firsts), "shard")
+    return placed.select("doc_id", "size", "curve", "position", "shard", slot)
 
 
-def write_shards(docs: DataFrame, placement: DataFrame, path: str) -> None:
-    """Write one Parquet file per shard, in slot order, to a folder that does not exist yet.
+def write_shards(
+    docs: DataFrame,
+    placement: DataFrame,
+    dimensions: Sequence[str],
+    path: str,
+    file_bytes: int = FILE_BYTES,
+) -> DataFrame:
+    """Write the placed documents to a folder that does not exist yet, and return its manifest.
 
-    The columns ``shard`` and ``slot`` replace any of the documents' own.
+    ``documents/shard=N`` holds a shard as Parquet files whose names and rows are in slot order. A
+    file is one task's work and exceeds ``file_bytes`` of text by less than a document, however
+    large its shard is. ``manifest`` is written last. It has each ``file`` with its ``shard``,
+    ``n_rows`` and the structs ``low`` and ``high`` of the dimensions, nulls aside.
+
+    The columns ``shard`` and ``slot`` replace any of the documents' own. A repeated row is written
+    once, and an empty table gives an empty manifest.
     """
-    last_shard = placement.agg(F.max("shard")).first()[0] or 0
-    once = docs.drop("shard", "slot").dropDuplicates(["doc_id"])
-    placed = once.join(placement.select("doc_id", "shard", "slot"), "doc_id")
-    ordered = placed.repartitionById(last_shard + 1, "shard").sortWithinPartitions("shard", "slot")
-    ordered.write.mode("errorifexists").partitionBy("shard").parquet(path)
-
-
-def shard_bounds(docs: DataFrame, placement: DataFrame, dimensions: Sequence[str]) -> DataFrame:
-    """A manifest: per ``shard``, the structs ``low`` and ``high`` of the dimensions."""
-    values = docs.select("doc_id", F.struct(*dimensions).alias("at"))
-    shards = values.join(placement.select("doc_id", "shard"), "doc_id").groupBy("shard")
-    return shards.agg(
-        *(
-            F.struct(*(extreme(F.col("at")[name]).alias(name) for name in dimensions)).alias(side)
-            for side, extreme in (("low", F.min), ("high", F.max))
-        )
+    if file_bytes < 1:
+        raise ValueError("a file must hold at least one byte")
+    spark, path = docs.sparkSession, files.plain_path(path)
+    run = F.col("shard") + F.call_function("div", "position", F.lit(file_bytes))
+    places = placement.select("doc_id", "shard", "slot", run.cast("int").alias("run"))
+    last_run = places.agg(F.max("run")).first()[0] or 0
+    rows = docs.drop("shard", "slot").select("doc_id", F.struct("*").alias("row"))
+    ordered = (
+        rows.dropDuplicates(["doc_id"])
+        .join(places, "doc_id")
+        .repartitionById(last_run + 1, "run")
+        .sortWithinPartitions("shard", "slot")
+        .select("row.*", "slot", "shard")
     )
+    ordered.write.mode("errorifexists").partitionBy("shard").parquet(f"{path}/documents")
+    files.write_text(spark, f"{path}/schema.json", ordered.schema.json())
+    written = spark.read.schema(ordered.schema).parquet(f"{path}/documents")
+    _manifest(written, dimensions).write.mode("errorifexists").parquet(f"{path}/manifest")
+    return spark.read.parquet(f"{path}/manifest")
 
 
-def shards_to_read(bounds: DataFrame, ranges: Mapping[str, tuple]) -> DataFrame:
-    """The shards of a manifest that may hold rows within inclusive ranges of some dimensions."""
+def read_shards(spark: SparkSession, path: str, ranges: Mapping[str, tuple]) -> DataFrame:
+    """The written documents that lie within inclusive ranges of some dimensions.
+
+    Files that the manifest rules out are neither listed nor opened. A null lies in no range, and
+    without ranges all documents are read. Raises ``MissingInputError`` if there is no manifest.
+    """
+    files.require(spark, f"{path}/manifest", "manifest of shards")
+    manifest, within = spark.read.parquet(f"{path}/manifest"), F.lit(True)
     for name, (low, high) in ranges.items():
-        bounds = bounds.where((F.col("high")[name] >= low) & (F.col("low")[name] <= high))
-    return bounds.select("shard")
+        manifest = manifest.where((F.col("high")[name] >= low) & (F.col("low")[name] <= high))
+        within &= F.col(name).between(low, high)
+    chosen = [f"{path}/documents/{file}" for (file,) in manifest.select("file").collect()]
+    schema = StructType.fromJson(json.loads(files.read_text(spark, f"{path}/schema.json")))
+    if not chosen:
+        return no_rows(spark, schema)
+    reader = spark.read.schema(schema).option("basePath", f"{path}/documents")
+    return reader.parquet(*chosen).where(within)
 
 
 def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -121,6 +153,18 @@ def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
     return index
 
 
+def _manifest(written: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    file = F.substring_index(F.input_file_name(), "/", -2).alias("file")
+    rows = written.select(file, "shard", F.struct(*dimensions).alias("at"))
+    return rows.groupBy("file", "shard").agg(
+        F.count("*").alias("n_rows"),
+        *(
+            F.struct(*(extreme(F.col("at")[name]).alias(name) for name in dimensions)).alias(side)
+            for side, extreme in (("low", F.min), ("high", F.max))
+        ),
+    )
+
+
 def _curve(docs: DataFrame, dimensions: Sequence[str], bits: int) -> Column:
     values = [_comparable(docs, name) for name in dimensions]
     with scratch_scope(docs.sparkSession):

@@ -8,9 +8,9 @@ from hypothesis import strategies as st
 from pyspark.sql import DataFrame, SparkSession
 
 # Names that operators use for their own columns, and that a corpus may have as well.
-CLASHING = """bits cell component_id curve digit ids keep_id kept key lang_pred layout length
-    n_tokens offset piece rank rest row salt score secrets sequence_id shard size slot turns uses
-    word""".split()
+CLASHING = """bits cell component_id curve digit familiarity file ids keep_id kept key lang_pred
+    layout length n_tokens offset piece position rank rest row run salt score secrets sequence_id
+    shard size slot turns uses word""".split()
 
 SYLLABLES = "an ble ed en er es he in ing ly nd on or ou re sh st th tion wh".split()
 

@@ -5,9 +5,11 @@ from collections import Counter
 from datetime import date
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from siltwind.llm import plans, sharding
+from siltwind.storage.files import MissingInputError
 from tests.llm.support import ODD_TEXTS, documents
 from tests.support import values
 
@@ -52,15 +54,33 @@ def test_even_bytes_in_files_that_filters_can_skip(spark, tmp_path):
         sizes[row.shard] += row.size
     assert all(abs(sizes[shard] - sizes.total() / 16) <= 1_000 for shard in range(16))
 
-    sharding.write_shards(docs, placement, str(tmp_path / "shards"))
-    written = spark.read.parquet(str(tmp_path / "shards"))
-    assert len(written.inputFiles()) == 16
-    assert values(written, "doc_id", "text") == values(docs, "doc_id", "text")
-    bounds = sharding.shard_bounds(docs, placement, ["x", "y"])
+    path = str(tmp_path / "shards")
+    manifest = sharding.write_shards(docs, placement, ["x", "y"], path, file_bytes=20_000).collect()
+    in_files = []
+    for entry in sorted(manifest, key=lambda entry: (entry.shard, entry.file)):
+        rows = pq.ParquetFile(f"{path}/documents/{entry.file}").read().to_pylist()
+        assert len(rows) == entry.n_rows and sum(len(row["text"]) + 1 for row in rows) < 21_000
+        in_files += [(entry.shard, row["slot"], row["doc_id"]) for row in rows]
+    assert in_files == values(placement, "shard", "slot", "doc_id")
+
     for name, high in (("x", 150**3), ("y", 150)):
-        chosen = values(sharding.shards_to_read(bounds, {name: (0, high)}))
-        assert len(chosen) <= 7
-        assert chosen == values(written.where(written[name] <= high).select("shard").distinct())
+        found = sharding.read_shards(spark, path, {name: (0, high)})
+        assert len(found.inputFiles()) < len(manifest) / 3
+        expected = docs.where(docs[name] <= high)
+        assert values(found, "doc_id", "text", "row") == values(expected, "doc_id", "text", "row")
+
+
+@pytest.mark.parametrize("texts", [[], [None, "", "a", "a"]], ids=["empty", "odd"])
+def test_written_shards_read_back_with_their_columns(spark, tmp_path, texts):
+    docs, path = documents(spark, texts), str(tmp_path / "shards")
+    with pytest.raises(MissingInputError):
+        sharding.read_shards(spark, path, {})
+    repeated = docs.union(docs)
+    sharding.write_shards(repeated, sharding.place(repeated, ["text"], 2), ["text"], path)
+    whole = sharding.read_shards(spark, path, {})
+    assert values(whole, "doc_id", "text") == list(enumerate(texts))
+    beyond = sharding.read_shards(spark, path, {"text": ("x", "z")})
+    assert beyond.isEmpty() and beyond.dtypes == whole.dtypes
 
 
 @pytest.mark.parametrize("n_docs", [0, 2])
