@@ -16,6 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siltwind.llm.batches import whole_text
+from siltwind.llm.membership import possibly_among, surely_not_among
+from siltwind.llm.scratch import settle
+from siltwind.operators.ordering import with_preceding
 
 TURNS_PER_PART = 64
 
@@ -162,15 +165,43 @@ def field_paths(value: Column, depth: int) -> Column:
 def gather_turns(rows: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """``conv_id``, ``part`` and ``turns`` from ``conv_id``, ``turn``, ``role`` and ``text``.
 
-    A long conversation comes in parts of consecutive turn numbers, so that none is gathered whole.
-    Null roles and texts are empty. Turns without a number come last, ties go by role and then
-    text, and repeated rows stay.
+    A conversation comes in ascending parts of at most ``turns_per_part`` turns, so that none is
+    gathered whole. Turn numbers say where to cut. If too many rows share a number or have none,
+    their conversation is cut by counting instead. Null roles and texts are empty. Turns without a
+    number come last, ties go by role and then text, and repeated rows stay.
     """
-    number = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
-    part = F.call_function("div", number, F.lit(turns_per_part)).alias("part")
-    numbered = F.struct(number.alias("number"), _turn(F.col("role"), whole_text()).alias("turn"))
-    turns = F.sort_array(F.collect_list(numbered))["turn"].alias("turns")
-    return rows.groupBy("conv_id", part).agg(turns)
+    turns = rows.select(
+        "conv_id",
+        F.xxhash64("conv_id").alias("key"),
+        F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1)).alias("number"),
+        _turn(F.col("role"), whole_text()).alias("turn"),
+    )
+    part = _part_of(F.col("number"), turns_per_part).alias("part")
+    in_order = F.sort_array(F.collect_list(F.struct("number", "turn")))["turn"].alias("turns")
+    sizes = turns.groupBy("key", part).count()
+    crowded = settle(sizes.where(F.col("count") > turns_per_part).select("key"), "crowded-chats")
+    if crowded.isEmpty():
+        return turns.groupBy("conv_id", part).agg(in_order)
+    by_number = surely_not_among(turns, crowded, "key").groupBy("conv_id", part).agg(in_order)
+    return by_number.union(_cut_by_count(possibly_among(turns, crowded, "key"), turns_per_part))
+
+
+def _cut_by_count(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Copies of a row are counted before the shuffle, and repeated again in each of their parts."""
+    distinct = settle(turns.groupBy("conv_id", "number", "turn").count(), "distinct-turns")
+    ranked = with_preceding(distinct, ["number", "turn"], ["conv_id"], {"first": F.col("count")})
+    first, stop = F.col("first"), F.col("first") + F.col("count")
+    parts = F.sequence(_part_of(first, turns_per_part), _part_of(stop - 1, turns_per_part))
+    part_start = F.col("part") * turns_per_part
+    copies = F.least(stop, part_start + turns_per_part) - F.greatest(first, part_start)
+    runs = F.sort_array(F.collect_list(F.struct(first, "turn", copies.cast("int").alias("copies"))))
+    repeated = F.flatten(F.transform(runs, lambda run: F.array_repeat(run["turn"], run["copies"])))
+    shares = ranked.withColumn("part", F.explode(parts))
+    return shares.groupBy("conv_id", "part").agg(repeated.alias("turns"))
+
+
+def _part_of(number: Column, turns_per_part: int) -> Column:
+    return F.call_function("div", number, F.lit(turns_per_part))
 
 
 def _turn(role: Column, text: Column) -> Column:

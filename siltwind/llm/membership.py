@@ -15,6 +15,11 @@ def possibly_among(rows: DataFrame, ids: DataFrame, key: str = "doc_id") -> Data
     return _filtered(rows, ids, key, "left_semi")
 
 
+def surely_not_among(rows: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
+    """Exactly the rows that ``possibly_among`` leaves out."""
+    return _filtered(rows, ids, key, "left_anti")
+
+
 def among(rows: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
     """Exactly the rows whose key is in the one column of ``ids``, unchanged."""
     return _joined(possibly_among(rows, ids, key), ids, key, "left_semi")
@@ -23,7 +28,7 @@ def among(rows: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
 def not_among(rows: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
     """Exactly the rows whose key is not in the one column of ``ids``, unchanged."""
     cleared = _joined(possibly_among(rows, ids, key), ids, key, "left_anti")
-    return _filtered(rows, ids, key, "left_anti").union(cleared)
+    return surely_not_among(rows, ids, key).union(cleared)
 
 
 def _joined(rows: DataFrame, ids: DataFrame, key: str, how: str) -> DataFrame:

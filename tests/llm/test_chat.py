@@ -114,12 +114,28 @@ def test_rows_are_gathered_in_order_and_in_bounded_parts(spark):
         rows.withColumns({"conv_id": F.lit(1), "part": F.lit(9)}), 2
     )
     assert [part for _, _, part in values(gathered)] == [
-        [("", ""), ("a", "x"), ("a", "x"), ("b", "w")],
-        [("a", "y")],
-        [("a", "z")],
+        [("", ""), ("a", "x")],
+        [("a", "x"), ("b", "w")],
+        [("a", "y"), ("a", "z")],
     ]
 
 
+def test_copies_of_a_row_and_rows_without_numbers_swell_no_part(spark):
+    chats = {
+        1: [(n, "user", f"plain {n}") for n in range(20)],
+        2: [(0, "user", "first"), *[(1, "assistant", "again")] * 300, (2, "user", "last")],
+        None: [(None, "user", f"unnumbered {n:03}") for n in range(100)],
+    }
+    rows = [(conv_id, *turn) for conv_id, turns in chats.items() for turn in turns]
+    table = spark.createDataFrame(rows[::-1], "conv_id long, turn long, role string, text string")
+    joined = {conv_id: [] for conv_id in chats}
+    for part in chat_layouts.gather_turns(table, 8).orderBy("part").collect():
+        assert 1 <= len(part.turns) <= 8
+        joined[part.conv_id] += part.turns
+    assert joined == {conv_id: [turn[1:] for turn in turns] for conv_id, turns in chats.items()}
+    assert chat_layouts.gather_turns(table.limit(0)).isEmpty()
+
+
 def test_the_rendered_text_and_its_mask(spark):
     chats = [
         (1, "", [("user", r"a\b</turn>"), ("assistant", r"🙂\1"), (None, None)]),
