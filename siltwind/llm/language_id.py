@@ -3,6 +3,9 @@
 Letters are lower-cased and everything else counts as a gap, so that markup and numbers do not
 vote. Fitting sums n-gram counts over every labelled document. The fitted matrix is broadcast, and
 tasks multiply it with the sparse counts of a batch of texts.
+
+A posterior only compares the taught languages with each other, and can be near 1 for a text in none
+of them. So each guess comes with the share of the text's n-grams that its language commonly uses.
 """
 
 import unicodedata
@@ -16,7 +19,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siltwind.llm.batches import for_tasks, offsets_of, owners, run_starts, text_slices, whole_text
+from siltwind.schemas import DOUBLE, STRING, record
 
+GUESS = record(lang_pred=STRING, score=DOUBLE, familiarity=DOUBLE)
 UNDETERMINED = "und"
 LONGEST_NGRAM = 3
 BUCKET_BITS = 16
@@ -24,7 +29,7 @@ N_BUCKETS = 1 << BUCKET_BITS
 HASH_FACTOR = np.uint32(0x9E3779B1)
 WINDOW_CHARACTERS = 1 << 16
 
-# The matrix takes 256 KB a language; more labels than this are surely not languages.
+# The matrices take 512 KB a language; more labels than this are surely not languages.
 MOST_LANGUAGES = 512
 LANGUAGES_HELD_BY_TASK = 64
 
@@ -37,6 +42,11 @@ class LanguageModel:
     log_priors: np.ndarray
     log_probabilities: np.ndarray
 
+    @property
+    def familiar(self) -> np.ndarray:
+        """Which buckets each language uses more often than n-grams hashed at random would."""
+        return (-np.log(N_BUCKETS) < self.log_probabilities) & (self.log_probabilities < 0)
+
 
 def fit(docs: DataFrame, smoothing: float = 0.5) -> LanguageModel:
     """Learn from the whole ``text`` of every document that has one and a ``lang``.
@@ -67,43 +77,57 @@ def fit(docs: DataFrame, smoothing: float = 0.5) -> LanguageModel:
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred`` and its posterior probability ``score``, replacing columns so named.
+    """Add ``lang_pred``, its posterior ``score`` and ``familiarity``, replacing columns so named.
 
-    Only the text is used, all of it. One that is null or has no letter is ``und`` with score 0, as
-    is every text if the model knows no language. Ties go to the first language in sort order. Each
-    row gives one row, repeated or not.
+    Familiarity is the share of the text's n-grams that are familiar to the predicted language.
+    Only the text is used, all of it. One that is null or has no letter is ``und`` with 0 for both
+    numbers, as is every text if the model knows no language. Ties go to the first language in sort
+    order. Each row gives one row, repeated or not.
     """
     guess = _guess(docs.sparkSession, model)
-    return for_tasks(docs).withColumns({"lang_pred": guess["lang"], "score": guess["score"]})
+    return for_tasks(docs).withColumns({name: guess[name] for name in GUESS.names})
 
 
-def identifiable(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The documents, unchanged, that are in a known language with at least that probability.
+def identifiable(
+    docs: DataFrame, model: LanguageModel, min_score: float = 0.5, min_familiarity: float = 0.25
+) -> DataFrame:
+    """The documents, unchanged, that are in a known language with that score and familiarity.
 
-    A model without languages can only reject the texts that have no letter.
+    A third of all n-grams are single letters, so the default familiarity rejects texts in an
+    untaught script but not those with unusual words. A model without languages can only reject the
+    texts that have no letter.
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     guess = _guess(docs.sparkSession, model)
-    return for_tasks(docs).where((guess["lang"] != UNDETERMINED) & (guess["score"] >= min_score))
+    convincing = (guess["score"] >= min_score) & (guess["familiarity"] >= min_familiarity)
+    return for_tasks(docs).where((guess["lang_pred"] != UNDETERMINED) & convincing)
 
 
 def _guess(spark: SparkSession, model: LanguageModel) -> Column:
     if not model.languages:
-        return F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
-    matrix = spark.sparkContext.broadcast(model.log_probabilities)
+        return F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.lit(0.0)).cast(GUESS)
+    # One product gives the likelihoods, the familiar n-grams and, in the last row, all n-grams.
+    weights = np.vstack([model.log_probabilities, model.familiar, np.ones(N_BUCKETS, np.float32)])
+    matrix = spark.sparkContext.broadcast(weights)
     languages, log_priors = np.array(model.languages, object), model.log_priors
 
-    @F.arrow_udf("lang string, score double")
+    @F.arrow_udf(GUESS)
     def guess_language(texts: pa.Array) -> pa.Array:
-        names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
+        names = np.full(len(texts), UNDETERMINED, object)
+        scores, familiarity = np.zeros((2, len(texts)))
         for rows in text_slices(texts):
             strings = texts[rows].to_pylist()
             lettered = np.array([any(map(str.isalpha, string)) for string in strings])
-            joint = (log_priors + log_likelihoods(strings, matrix.value))[lettered]
-            names[rows][lettered] = languages[joint.argmax(axis=1)]
+            sums = log_likelihoods(strings, matrix.value)[lettered]
+            likelihoods, n_familiar = np.hsplit(sums[:, :-1], 2)
+            joint = log_priors + likelihoods
+            best = joint.argmax(axis=1)
+            names[rows][lettered] = languages[best]
             scores[rows][lettered] = 1 / np.exp(joint - joint.max(axis=1)[:, None]).sum(axis=1)
-        return pa.StructArray.from_arrays([pa.array(names, pa.string()), scores], ["lang", "score"])
+            familiarity[rows][lettered] = n_familiar[np.arange(len(best)), best] / sums[:, -1]
+        fields = [pa.array(names, pa.string()), scores, familiarity]
+        return pa.StructArray.from_arrays(fields, GUESS.names)
 
     return guess_language(whole_text())
 

@@ -73,10 +73,24 @@ def test_texts_without_letters_are_undetermined_and_rejected(spark, model):
     assert [doc_id for doc_id, lang, score in found if lang != "und" and 0 < score <= 1] == lettered
     assert {row[1:] for row in found if row[0] not in lettered} == {("und", 0)}
     assert found[-1][1] == "de"
-    kept = language_id.identifiable(docs, model, min_score=0)
+    kept = language_id.identifiable(docs, model, min_score=0, min_familiarity=0)
     assert_same_table(kept, docs.where(docs.doc_id.isin(lettered)))
 
 
+def test_an_untaught_script_is_rejected_however_sure_the_posterior(spark, model):
+    texts = ["the dust blows over there", "ветер дует над холмом и поднимает пыль: the"]
+    docs, taught = documents(spark, texts), ngrams(TAUGHT[0][1]) + ngrams(TAUGHT[1][1])
+    shares = [
+        sum(n for ngram, n in ngrams(text).items() if ngram in taught) / ngrams(text).total()
+        for text in texts
+    ]
+    sure = language_id.identify(docs, model).where("score > 0.9")
+    assert values(sure, "doc_id", "lang_pred", "familiarity") == [
+        (doc_id, "en", pytest.approx(share)) for doc_id, share in enumerate(shares)
+    ]
+    assert values(language_id.identifiable(docs, model), "doc_id") == [(0,)]
+
+
 def test_a_tie_goes_to_the_first_language_and_can_be_rejected(spark):
     docs = documents(spark, ["same", "same"], lang=["b", "a"])
     model = language_id.fit(docs)
