@@ -35,11 +35,12 @@ def with_preceding(
     totals: Mapping[str, Column] | None = None,
     latest: Mapping[str, Column] | None = None,
     n_blocks: int | None = None,
+    stored: DataFrame | None = None,
 ) -> DataFrame:
     """Add columns that summarize the rows before each row in its series.
 
-    The rows are scanned several times, so materialize them first if they are costly. They come
-    back sorted by series and order across partitions.
+    The rows are shuffled once, and come back sorted by series and order across partitions. Before
+    that their keys and values are scanned, so materialize costly rows or give ``stored``.
 
     Args:
         order: ascending sort keys, nulls first, that tell all rows of a series apart.
@@ -47,19 +48,21 @@ def with_preceding(
         totals: new columns with the sum of an expression over earlier rows, 0 without any.
         latest: new columns with an expression's nearest earlier value that is not null.
         n_blocks: how many blocks to use; by default it follows from the row count.
+        stored: a table to scan instead, with the same rows as far as keys and values go.
     """
-    totals, latest = totals or {}, latest or {}
+    totals, latest, stored = totals or {}, latest or {}, rows if stored is None else stored
     parts = [F.col(part) if isinstance(part, str) else part for part in (*by, *order)]
     key = F.struct(*(part.alias(f"k{place}") for place, part in enumerate(parts)))
     series = F.xxhash64(F.lit(0), *by)
-    bounds = _block_bounds(rows, key, series, n_blocks)
+    bounds = _block_bounds(stored, key, series, n_blocks)
     blocked = _with_block(rows, key, bounds)
+    scanned = blocked if stored is rows else _with_block(stored, key, bounds)
 
     # Only a series that holds a bound can reach into another block, so this table has at most two
     # rows per block and is safe to broadcast.
     earlier_blocks = _before(Window.partitionBy("series_hash", *by).orderBy("block"))
     carried = (
-        blocked.where(series.isin({bound.series for bound in bounds}))
+        scanned.where(series.isin({bound.series for bound in bounds}))
         .groupBy("block", *by)
         .agg(
             F.max(series).alias("series_hash"),
@@ -97,10 +100,15 @@ def with_preceding(
 
 
 def with_row_number(
-    rows: DataFrame, name: str, order: Order, by: Sequence[str] = (), start: int = 0
+    rows: DataFrame,
+    name: str,
+    order: Order,
+    by: Sequence[str] = (),
+    start: int = 0,
+    stored: DataFrame | None = None,
 ) -> DataFrame:
-    """Number each series' rows in ``order`` from ``start``, without gaps."""
-    numbered = with_preceding(rows, order, by, totals={name: F.lit(1)})
+    """Number each series' rows in ``order`` from ``start``, by way of ``with_preceding``."""
+    numbered = with_preceding(rows, order, by, totals={name: F.lit(1)}, stored=stored)
     return numbered.withColumn(name, F.col(name) + start)
 
 

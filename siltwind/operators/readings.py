@@ -8,7 +8,6 @@ from siltwind.operators.daily import by_station_day
 from siltwind.operators.ordering import nulls_last, with_preceding, with_row_number
 from siltwind.operators.partitioning import look_up
 from siltwind.schemas import DOUBLE, MEASURES, READING_MEASURES, STATION_TIME
-from siltwind.storage.scratch import materialize
 
 QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 
@@ -49,10 +48,13 @@ def forward_fill(readings: DataFrame) -> DataFrame:
 
 
 def with_serial_numbers(readings: DataFrame) -> DataFrame:
-    """Number readings by time: ``row_id`` from 1 overall, ``station_index`` from 0 per station."""
+    """Number readings by time: ``row_id`` from 1 overall, ``station_index`` from 0 per station.
+
+    Both orders are cut into blocks from the readings' own keys, so nothing is written in between.
+    """
     order = [*nulls_last("date_time"), "reading_id"]
     numbered = with_row_number(readings, "station_index", order, by=["station_id"])
-    return with_row_number(materialize(numbered, "numbered"), "row_id", order, start=1)
+    return with_row_number(numbered, "row_id", order, start=1, stored=readings)
 
 
 def mark_double_loads(readings: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from siltwind.operators.history import cell_quality, fill_no_signal, no_signal_as_null
 from siltwind.operators.ordering import with_preceding
+from siltwind.operators.readings import with_serial_numbers
 from siltwind.schemas import BIGINT, STRING, TIMESTAMP, record
 from siltwind.storage.tables import small_table
 from tests.support import values
@@ -65,6 +66,17 @@ def test_one_huge_series_of_equal_times_is_shared_out_evenly_and_in_order(spark)
     assert list(firsts) == sorted(firsts)
 
 
+def test_two_numberings_take_one_shuffle_each_and_no_copy(spark):
+    readings = spark.range(300).selectExpr(
+        "id AS reading_id", "id % 3 AS station_id", "timestamp_seconds(-id) AS date_time"
+    )
+    numbered = with_serial_numbers(readings)
+    plan = numbered._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange shufflepartitionidpassthrough") == 2 and not numbered.inputFiles()
+    expected = [(number, 300 - number, (299 - number) // 3) for number in range(300)]
+    assert values(numbered, "reading_id", "row_id", "station_index") == expected
+
+
 def logger_cells(spark, cells):
     rows = [
         (1, START + timedelta(hours=place), place // 2, place, *[cell] * 5)
