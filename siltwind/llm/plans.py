@@ -86,8 +86,8 @@ def curve_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     ``grown_shard`` is null, as runs along a curve are cut anew when a shard is added.
     """
     docs, law = read_corpus_table(spark, data_dir), "rows"
-    checksums = docs.select("doc_id", F.crc32(whole_text()).alias("text_crc32")).distinct()
-    placed = sharding.place(docs, SHARD_DIMENSIONS, N_SHARDS, law).join(checksums, "doc_id")
+    docs = docs.withColumn("text_crc32", F.crc32(whole_text()))
+    placed = sharding.place(docs, SHARD_DIMENSIONS, N_SHARDS, law, keep=["text_crc32"])
     constants = {"law": F.lit(law), "grown_shard": F.lit(None).cast("int")}
     columns = ("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
     return placed.withColumns(constants).select(*columns)

@@ -24,6 +24,7 @@ from siltwind.storage.scratch import materialize, scratch_scope
 from siltwind.storage.tables import no_rows
 
 FILE_BYTES = 256 << 20
+PLACEMENT = ("doc_id", "size", "curve", "position", "shard", "slot")
 
 
 def text_size() -> Column:
@@ -37,6 +38,7 @@ def place(
     n_shards: int,
     law: Literal["rows", "bytes"] = "bytes",
     bits: int = 8,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """One row per document: ``doc_id``, ``size``, ``curve``, ``position``, ``shard`` and ``slot``.
 
@@ -44,24 +46,30 @@ def place(
     documents is spread over shards like any other stretch. The position is the sum of the sizes
     before a document, and slots count from 0 in each shard. Nulls come first in their dimension and
     NaN last. A repeated row is placed once. With fewer documents than shards some shards stay
-    empty, and an empty table gives no rows. No text is shuffled.
+    empty, and an empty table gives no rows. The documents are read once, and no text is shuffled.
 
     Args:
         dimensions: columns of numbers, strings, dates or times.
         law: ``rows`` makes counts differ by at most one, ``bytes`` keeps each shard within one
             document of an equal share of the sizes.
         bits: each dimension is cut into ``2 ** bits`` cells of about equal row counts.
+        keep: narrow columns to return as well, unless a result column has their name.
     """
     if law not in ("rows", "bytes") or n_shards < 1:
         raise ValueError("give at least one shard, and 'rows' or 'bytes' as the law")
     if not (1 <= bits <= 16 and 1 <= bits * len(dimensions) <= 63):
         raise ValueError("give 1 to 16 bits a dimension, and at most 63 in all")
-    docs = docs.where(F.col("doc_id").isNotNull())
-    curve = _curve(docs, dimensions, bits).alias("curve")
-    points = docs.select("doc_id", text_size().alias("size"), curve)
-    points = settle(points.distinct(), "curve-points")
+    axes = {f"axis{number}": _comparable(docs, name) for number, name in enumerate(dimensions)}
+    metadata = docs.where(F.col("doc_id").isNotNull()).select(
+        "doc_id",
+        F.struct(text_size().alias("size"), *(c for c in keep if c not in PLACEMENT)).alias("row"),
+        *(value.alias(axis) for axis, value in axes.items()),
+    )
+    metadata = settle(metadata.distinct(), "metadata")
+    curve = _curve(metadata, list(axes), bits).alias("curve")
+    points = settle(metadata.select("doc_id", "row", curve), "curve-points")
 
-    weights = {"rank": F.lit(1), "position": F.col("size")}
+    weights = {"rank": F.lit(1), "position": F.col("row.size")}
     before = "position" if law == "bytes" else "rank"
     total = points.agg(F.sum(weights[before])).first()[0] or 1
     ranked = with_preceding(points, ["curve", "doc_id"], totals=weights)
@@ -72,7 +80,7 @@ def place(
     firsts = cut.groupBy("shard").agg(F.min("rank").alias("first_rank"))
     slot = (F.col("rank") - F.col("first_rank")).alias("slot")
     placed = cut.join(F.broadcast(firsts), "shard")
-    return placed.select("doc_id", "size", "curve", "position", "shard", slot)
+    return placed.select("doc_id", "row.*", "curve", "position", "shard", slot)
 
 
 def write_shards(
@@ -165,17 +173,16 @@ def _manifest(written: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     )
 
 
-def _curve(docs: DataFrame, dimensions: Sequence[str], bits: int) -> Column:
-    values = [_comparable(docs, name) for name in dimensions]
-    with scratch_scope(docs.sparkSession):
-        scales = side_by_side(docs.sparkSession, [partial(_scale, docs, v, bits) for v in values])
+def _curve(rows: DataFrame, axes: Sequence[str], bits: int) -> Column:
+    with scratch_scope(rows.sparkSession):
+        scales = side_by_side(rows.sparkSession, [partial(_scale, rows, a, bits) for a in axes])
 
     @F.arrow_udf("long")
     def curve_index(*columns: pa.Array) -> pa.Array:
         cells = [_quantize(column, *scale) for column, scale in zip(columns, scales)]
         return pa.array(hilbert_index(np.array(cells), bits))
 
-    return curve_index(*values)
+    return curve_index(*axes)
 
 
 def _comparable(docs: DataFrame, name: str) -> Column:
@@ -186,13 +193,13 @@ def _comparable(docs: DataFrame, name: str) -> Column:
     return F.unix_micros(name) if isinstance(kind, TimestampType) else F.col(name)
 
 
-def _scale(docs: DataFrame, value: Column, bits: int) -> tuple[list, list[int]]:
+def _scale(rows: DataFrame, axis: str, bits: int) -> tuple[list, list[int]]:
     """The smallest value of each occupied cell, and those cells.
 
     A value's cell follows from the exact share of all rows below its middle, so it does not depend
     on partitioning, and a column with few values still spans the whole axis.
     """
-    counts = materialize(docs.groupBy(value.alias("value")).count(), "dimension")
+    counts = materialize(rows.groupBy(F.col(axis).alias("value")).count(), "dimension")
     n_rows = counts.agg(F.sum("count")).first()[0] or 1
     ranked = with_preceding(counts, ["value"], totals={"before": F.col("count")})
     cell = F.floor((F.col("before") + F.col("count") / 2) / n_rows * (1 << bits)).alias("cell")

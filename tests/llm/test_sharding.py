@@ -1,6 +1,7 @@
 """Shards are even runs of a true Hilbert curve, and let filters on any dimension skip files."""
 
 import math
+import zlib
 from collections import Counter
 from datetime import date
 
@@ -41,7 +42,9 @@ def test_odd_rows_and_a_crowded_point_are_cut_into_even_counts(spark):
         quality=[0.5, 0.5, math.nan, None] * 12,
         seen=[date(2020, 1, 1)] * 48,
     )
-    rows = runs_of(sharding.place(docs, ["source", "quality", "seen"], 7, "rows"))
+    dimensions, keep = ["source", "quality", "seen"], ["text", "rank", "slot"]
+    rows = runs_of(sharding.place(docs, dimensions, 7, "rows", keep=keep))
+    assert [(row.text, row.rank) for row in sorted(rows)] == [(text, "clash") for text in texts]
     assert sorted(Counter(row.shard for row in rows).values()) == [6] + [7] * 6
     assert [row.size for row in sorted(rows)] == [len((text or "").encode()) + 1 for text in texts]
 
@@ -92,5 +95,7 @@ def test_fewer_documents_than_shards(spark, n_docs):
 def test_the_corpus_fills_sixteen_shards(spark, medium_data, corpus):
     rows = plans.curve_shards(spark, medium_data).collect()
     counts = Counter(row.shard for row in rows)
-    assert sorted(row.doc_id for row in rows) == sorted(corpus)
+    encoded = ((doc_id, (text or "").encode()) for doc_id, text in sorted(corpus.items()))
+    expected = [(doc_id, len(text) + 1, zlib.crc32(text)) for doc_id, text in encoded]
+    assert sorted(row[:3] for row in rows) == expected
     assert sorted(counts) == list(range(16)) and max(counts.values()) - min(counts.values()) <= 1
