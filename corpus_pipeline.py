@@ -17,7 +17,7 @@ from siltwind.llm.scratch import settle_result
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that have no letter, or that no labelled language is likely to fit."""
+    """Drop documents with no letter, in an untaught script, or that no language is likely for."""
     return language_id.identifiable(docs, language_id.fit(docs))
 
 
