@@ -63,7 +63,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         texts = F.transform(spans, lambda span: F.concat_ws(":", *(span[name] for name in fields)))
         return F.array_join(texts, ",")
 
-    return secret_scan.scan(docs, secret_scan.fit_tagger(docs)).select(
+    return secret_scan.scan(docs, secret_scan.fit_tagger(docs), whole_matches=True).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.PATTERNS),
         F.sha2(listed(of_kinds(*secret_scan.PATTERNS)), 256).alias("base_sha256"),

@@ -71,14 +71,15 @@ def fit_on_excerpts(excerpts: list[str], n_examples: int, seed: int) -> crf.Tagg
     return crf.fit(np.array(list(tokens.features())), tags, tokens.offsets, N_FEATURES, seed=seed)
 
 
-def scan(docs: DataFrame, tagger: crf.Tagger) -> DataFrame:
+def scan(docs: DataFrame, tagger: crf.Tagger, whole_matches: bool = False) -> DataFrame:
     """Add ``secrets``, replacing a column so named: an array of ``kind``, ``start`` and ``end``.
 
     Places count code points from 0 and the end is exclusive. Spans are ordered by start and then as
     in ``KINDS``; those of different kinds may overlap. A null or empty text has an empty array.
-    Each row gives one row, repeated or not.
+    Each row gives one row, repeated or not. An assignment's span is its value, or with
+    ``whole_matches`` all that the pattern matches, from the name on.
     """
-    return for_tasks(docs).withColumn("secrets", _secrets(docs.sparkSession, tagger))
+    return for_tasks(docs).withColumn("secrets", _secrets(docs.sparkSession, tagger, whole_matches))
 
 
 def redact(docs: DataFrame, tagger: crf.Tagger, mask: str = "<SECRET>") -> DataFrame:
@@ -97,35 +98,37 @@ def redact(docs: DataFrame, tagger: crf.Tagger, mask: str = "<SECRET>") -> DataF
     return for_tasks(docs).withColumn("text", F.coalesce(masked_text(whole_text()), "text"))
 
 
-def find_spans(texts: pa.Array, tagger: crf.Tagger) -> list[list[Span]]:
+def find_spans(
+    texts: pa.Array, tagger: crf.Tagger, whole_matches: bool = False
+) -> list[list[Span]]:
     """Each text's spans, in order."""
     found: list[list[Span]] = [[] for _ in range(len(texts))]
     for kind, (pattern, _) in PATTERNS.items():
         # Arrow tells quickly which texts match at all, but not where.
         for row in np.flatnonzero(pc.match_substring_regex(texts, pattern)):
-            found[row] += _pattern_spans(texts[row].as_py(), [kind])
+            found[row] += _pattern_spans(texts[row].as_py(), [kind], whole_matches)
     for rows in text_slices(texts):
         for row, start, end in _tagged_spans(texts[rows], tagger):
             found[rows.start + row].append((TAGGED, start, end))
     return [sorted(spans, key=lambda span: span[1]) for spans in found]
 
 
-def _secrets(spark: SparkSession, tagger: crf.Tagger) -> Column:
+def _secrets(spark: SparkSession, tagger: crf.Tagger, whole_matches: bool) -> Column:
     shared = spark.sparkContext.broadcast(tuple(tagger))
 
     @F.arrow_udf("array<struct<kind: string, start: long, end: long>>")
     def secret_spans(texts: pa.Array) -> pa.Array:
-        return pa.array(find_spans(texts, crf.Tagger(*shared.value)), SPANS)
+        return pa.array(find_spans(texts, crf.Tagger(*shared.value), whole_matches), SPANS)
 
     return secret_spans(whole_text())
 
 
-def _pattern_spans(text: str, kinds: Iterable[str]) -> Iterator[Span]:
+def _pattern_spans(text: str, kinds: Iterable[str], whole_matches: bool = False) -> Iterator[Span]:
     for kind in kinds:
         pattern, fewest = PATTERNS[kind]
         for match in re.finditer(pattern, text, re.ASCII):
             if len(match[match.lastindex]) >= fewest:
-                yield kind, *match.span(match.lastindex)
+                yield kind, *match.span(0 if whole_matches else match.lastindex)
 
 
 def _tagged_spans(texts: pa.Array, tagger: crf.Tagger) -> Iterator[tuple[int, int, int]]:
