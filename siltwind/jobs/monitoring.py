@@ -1,7 +1,6 @@
 """Holding estimates against laboratory results that their model could not have known."""
 
 from datetime import date, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +10,10 @@ from siltwind.ml import models
 from siltwind.ml.datasets import with_label
 from siltwind.ml.metrics import confusion_counts
 from siltwind.ml.models import Forest
+from siltwind.ml.stored import StoredForests
 from siltwind.operators.daily import daily_weather, with_weather
 from siltwind.operators.samples import measured
 from siltwind.schemas import BIGINT, DOUBLE, INT, MEASURES, STATION_DAY, record
-from siltwind.session import side_by_side
 from siltwind.sources.inputs import read_table
 from siltwind.storage.scratch import materialize
 from siltwind.storage.tables import small_table
@@ -31,23 +30,25 @@ def backtest(examples: DataFrame, forest: Forest, delay_days: int = LAB_DELAY_DA
     spark, dated = examples.sparkSession, materialize(examples.dropna(subset="fecha"), "examples")
     days = dated.groupBy("fecha", "label").agg(F.count("*").alias("n")).collect()
 
-    def replay(year: int) -> dict:
+    reports, trained, scored = {}, [], []
+    for year in sorted({day.fecha.year for day in days}):
         last_known = date(year, 1, 1) - timedelta(days=delay_days)
         known = [day for day in days if day.fecha <= last_known]
-        report = {
+        reports[year] = {
             "year": year,
             "n_train": sum(day.n for day in known),
             "n_rows": sum(day.n for day in days if day.fecha.year == year),
             "n_positive": sum(day.n * day.label for day in days if day.fecha.year == year),
         }
-        if len({day.label for day in known}) < 2:
-            return report
-        model = models.fit_forest(dated.where(F.col("fecha") <= last_known), forest)
-        predicted = models.predict(model, dated.where(F.year("fecha") == year))
-        return report | predicted.agg(*confusion_counts()).first().asDict()
-
-    replays = [partial(replay, year) for year in sorted({day.fecha.year for day in days})[::-1]]
-    return small_table(spark, side_by_side(spark, replays, models.PARALLEL_FITS)[::-1], BACKTEST)
+        if len({day.label for day in known}) == 2:
+            trained.append(dated.where(F.col("fecha") <= last_known))
+            scored.append(dated.where(F.year("fecha") == year))
+    if trained:
+        predicted = StoredForests.fit(trained, [forest]).predict(scored)
+        by_year = predicted.groupBy(F.year("fecha").alias("year"))
+        for counts in by_year.agg(*confusion_counts()).collect():
+            reports[counts.year] |= counts.asDict()
+    return small_table(spark, list(reports.values()), BACKTEST)
 
 
 def monitor_model(

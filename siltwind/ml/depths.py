@@ -17,16 +17,14 @@ from pyspark.sql import functions as F
 
 from siltwind.functions.labels import predicted_label
 from siltwind.ml.models import PARALLEL_FITS, Forest, fit_prepared
+from siltwind.ml.nodes import shares_under_limits
+from siltwind.ml.stored import WHOLE_VOTE
 from siltwind.operators.partitioning import for_heavy_groups
 from siltwind.schemas import BIGINT, INT, record
 from siltwind.session import side_by_side
 from siltwind.storage.scratch import scoped_folder
 
-# Shares are whole parts of this. They add up alike in any order, which keeps a tied vote a tie.
-WHOLE_VOTE = 10**13
-
 NODE_COLUMNS = ("leftChild", "rightChild", "prediction", "share")
-MIXED = -1
 
 
 @dataclass(frozen=True)
@@ -83,30 +81,12 @@ def _leaf_shares(nodes: DataFrame, depths: Sequence[int]) -> DataFrame:
 
     def leaves_of(key: tuple, tree: pa.Table) -> pa.Table:
         tree = tree.sort_by("id")
-        shares = {f"share_{depth}": _shares_under_limit(tree, depth) for depth in depths}
+        left, *others = (tree[name].to_numpy() for name in NODE_COLUMNS)
+        limited = zip(depths, shares_under_limits(left, *others, depths))
+        shares = {f"share_{depth}": share[left < 0] for depth, share in limited}
         n_leaves = (len(tree) + 1) // 2
         ids = {name: pa.repeat(value, n_leaves) for name, value in zip(("trial", "tree"), key)}
         return pa.table({**ids, "leaf": np.arange(n_leaves, dtype=np.int32), **shares})
 
     leaves = record(trial=INT, tree=INT, leaf=INT, **{f"share_{depth}": BIGINT for depth in depths})
     return for_heavy_groups(nodes, ["trial", "tree"]).applyInArrow(leaves_of, leaves)
-
-
-def _shares_under_limit(tree: pa.Table, max_depth: int) -> np.ndarray:
-    """For each leaf of one tree, the share in the node that would be the leaf under that limit.
-
-    That is the leaf's ancestor at the limit, or a higher one: MLlib makes a leaf of any node below
-    which all leaves predict the same class.
-    """
-    left, right, agreed, share = (tree[name].to_numpy().copy() for name in NODE_COLUMNS)
-    splits_by_level, level = [], np.array([0])
-    while len(splits := level[left[level] >= 0]):
-        splits_by_level.append(splits)
-        level = np.concatenate([left[splits], right[splits]])
-    for splits in reversed(splits_by_level[:max_depth]):
-        one, other = agreed[left[splits]], agreed[right[splits]]
-        agreed[splits] = np.where(one == other, one, MIXED)
-    for splits in splits_by_level:
-        cut = splits[agreed[splits] != MIXED]
-        share[left[cut]] = share[right[cut]] = share[cut]
-    return share[left < 0]

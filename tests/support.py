@@ -2,8 +2,9 @@
 
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -65,6 +66,22 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
         assert got == wanted or all(map(_same, got, wanted)), f"{got} instead of {wanted}"
 
 
+def stage_totals(spark: SparkSession, work: Callable[[], object], metric: str) -> list[int]:
+    """Do the work, and give one of Spark's metrics for each stage that it ran."""
+    context, tag = spark.sparkContext, uuid4().hex
+    context.addJobTag(tag)
+    try:
+        work()
+    finally:
+        context.removeJobTag(tag)
+    jvm_context, tracker = context._jsc.sc(), context.statusTracker()
+    jvm_context.listenerBus().waitUntilEmpty()
+    jobs = jvm_context.statusTracker().getJobIdsForTag(tag)
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    known = (stage for stage in stages if tracker.getStageInfo(stage))
+    return [getattr(jvm_context.statusStore().lastStageAttempt(stage), metric)() for stage in known]
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_exact_fields_first)
 
