@@ -1,9 +1,10 @@
 """Forests grown into a table are MLlib's trees, at a cost that does not follow their number."""
 
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
-from siltwind.jobs import monitoring
+from siltwind.jobs import monitoring, training
 from siltwind.ml import growth, models, stored
 from siltwind.ml.models import Forest
 from siltwind.ml.splits import train_rows, with_split
@@ -70,3 +71,22 @@ def test_a_backtest_fits_all_years_together(spark, split):
     years = in_few_stages(spark, lambda: monitoring.backtest(split, Forest(10)).collect())
     assert [year.accuracy is None for year in years] == [True] + [False] * 7
     assert all(sum(year[4:8]) == year.n_rows and year.accuracy > 0.75 for year in years[1:])
+
+
+@pytest.fixture
+def no_deep_trees_on_the_driver(monkeypatch):
+    fit = RandomForestClassifier.fit
+
+    def shallow_fit(learner, rows):
+        assert learner.getMaxDepth() < 10
+        return fit(learner, rows)
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", shallow_fit)
+
+
+@pytest.mark.usefixtures("no_deep_trees_on_the_driver")
+def test_the_compared_forest_stays_off_the_driver(split, monkeypatch):
+    monkeypatch.setattr(models, "fit_boosting", models.fit_tree)
+    forest = training.compare_models(split).where("model = 'forest'")
+    scores = dict(values(forest, "split", "accuracy"))
+    assert scores["train"] > 0.98 and 0.8 < scores["test"] < 0.95
