@@ -2,14 +2,15 @@
 
 A site's rows are cut into chunks of bounded size that are resampled in different tasks. The chunks
 agree, without talking, on how many of a resample's draws each one makes, so this is the ordinary
-bootstrap with replacement and equal size, however large the site.
+bootstrap with replacement and equal size, however large the site. A site of just one chunk gets its
+band in the task that resamples it, so its resamples, which outnumber its rows, are not shuffled.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siltwind.defaults import SEED
@@ -20,6 +21,7 @@ from siltwind.schemas import MEASURES
 from siltwind.storage.scratch import materialize
 
 CHUNK_ROWS = 1_000
+SITES_PER_BATCH = 200
 
 MOMENTS = ("x", "y", "xx", "xy")
 RESAMPLE_SUMS = (
@@ -78,14 +80,69 @@ def _bands(
     usable = F.col("series").isNotNull() & is_finite(F.col("x")) & is_finite(F.col("y"))
     points = points.where(usable)
     sites = materialize(_site_lines(points), "site-lines")
+    small, large = sites.where(F.col("n") <= chunk_rows), sites.where(F.col("n") > chunk_rows)
+    of_small, of_large = (
+        points.join(large.select("series"), "series", how) for how in ("left_anti", "left_semi")
+    )
+    settings = (n_resamples, n_points, confidence, seed)
+    return _bands_in_one_go(of_small, small, *settings).union(
+        _bands_by_chunks(of_large, large, *settings, chunk_rows)
+    )
+
 
+def _bands_in_one_go(
+    points: DataFrame,
+    sites: DataFrame,
+    n_resamples: int,
+    n_points: int,
+    confidence: float,
+    seed: int,
+) -> DataFrame:
+    def band(site: dict) -> dict[str, np.ndarray]:
+        x, y = (np.subtract(site[name], site[f"{name}_mean"]) for name in "xy")
+        drawn = _resample(x, y, site["n"], 0, site["n"], n_resamples, site["site_seed"])
+        x, y, xx, xy = (drawn[name][drawn["low"] < drawn["high"]] for name in MOMENTS)
+        variance = xx - x * x
+        tilt = (xy - x * y) / np.where(variance == 0, np.nan, variance)
+        return _band(site, tilt, y - tilt * x, n_points, confidence)
+
+    def bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, len(batch), SITES_PER_BATCH):
+                some = batch.slice(first, SITES_PER_BATCH)
+                yield from _band_rows(some, [band(site) for site in some.to_pylist()]).to_batches()
+
+    pairs = F.sort_array(F.collect_list(F.struct("sample_id", "x", "y")))
+    return (
+        for_heavy_groups(points, ["series"])
+        .agg(pairs.alias("pairs"))
+        .select("series", "pairs.x", "pairs.y", _site_seed(seed))
+        .join(sites.hint("shuffle_hash"), "series")
+        .mapInArrow(bands, BAND)
+    )
+
+
+def _bands_by_chunks(
+    points: DataFrame,
+    sites: DataFrame,
+    n_resamples: int,
+    n_points: int,
+    confidence: float,
+    seed: int,
+    chunk_rows: int,
+) -> DataFrame:
+    def band(site: pa.Table, drawn: pa.Table) -> pa.Table:
+        tilt, shift = drawn["tilt"].to_numpy(), drawn["shift"].to_numpy()
+        return _band_rows(site, [_band(site.to_pylist()[0], tilt, shift, n_points, confidence)])
+
+    points = materialize(points, "large-sites")
     ranked = with_row_number(points, "rank", ["sample_id"], by=["series"])
     centred = look_up(ranked, sites, ["series"], "inner").select(
         "series",
         "n",
         "rank",
         F.floor(F.col("rank") / chunk_rows).alias("chunk"),
-        F.shiftrightunsigned(F.xxhash64("series", F.lit(seed)), 1).alias("site_seed"),
+        _site_seed(seed),
         (F.col("x") - F.col("x_mean")).alias("x"),
         (F.col("y") - F.col("y_mean")).alias("y"),
     )
@@ -107,7 +164,7 @@ def _bands(
     return (
         for_heavy_groups(sites, ["series"])
         .cogroup(for_heavy_groups(lines, ["series"]))
-        .applyInArrow(lambda site, drawn: _band(site, drawn, n_points, confidence), BAND)
+        .applyInArrow(band, BAND)
     )
 
 
@@ -148,46 +205,67 @@ def _site_lines(points: DataFrame) -> DataFrame:
     )
 
 
+def _site_seed(seed: int) -> Column:
+    return F.shiftrightunsigned(F.xxhash64("series", F.lit(seed)), 1).alias("site_seed")
+
+
 def _resample_chunk(rows: pa.Table, n_resamples: int, chunk_rows: int) -> pa.Table:
-    """One chunk's part of each resample's means of x, y, x² and xy, and of its range of x."""
     site, n, chunk, seed = (rows[name][0].as_py() for name in ("series", "n", "chunk", "site_seed"))
     rows = rows.sort_by("rank")
+    x, y = rows["x"].to_numpy(), rows["y"].to_numpy()
+    drawn = _resample(x, y, n, chunk, chunk_rows, n_resamples, seed)
+    return pa.table({"series": pa.repeat(site, len(drawn["resample"])), **drawn})
+
+
+def _resample(
+    x: np.ndarray, y: np.ndarray, n: int, chunk: int, chunk_rows: int, n_resamples: int, seed: int
+) -> dict[str, np.ndarray]:
+    """One chunk's part of each resample's means of x, y, x² and xy, and of its range of x."""
     draws = draws_of_chunk(chunk, n, chunk_rows, n_resamples, seed)
-    picks = np.random.default_rng([seed, chunk, chunk + 1]).integers(len(rows), size=draws.sum())
-    x, y = rows["x"].to_numpy()[picks], rows["y"].to_numpy()[picks]
+    picks = np.random.default_rng([seed, chunk, chunk + 1]).integers(len(x), size=draws.sum())
+    x, y = x[picks], y[picks]
     resamples = np.flatnonzero(draws)
     starts = (np.cumsum(draws) - draws)[resamples]
     means = (np.add.reduceat(values, starts) / n for values in (x, y, x * x, x * y))
-    return pa.table(
-        {
-            "series": pa.repeat(site, len(resamples)),
-            "resample": resamples,
-            "low": np.minimum.reduceat(x, starts),
-            "high": np.maximum.reduceat(x, starts),
-            **dict(zip(MOMENTS, means)),
-        }
-    )
+    return {
+        "resample": resamples,
+        "low": np.minimum.reduceat(x, starts),
+        "high": np.maximum.reduceat(x, starts),
+        **dict(zip(MOMENTS, means)),
+    }
 
 
-def _band(sites: pa.Table, lines: pa.Table, n_points: int, confidence: float) -> pa.Table:
-    """Percentiles, at each point, over one site's resampled lines."""
-    (site,) = sites.to_pylist()
+def _band(
+    site: dict, tilt: np.ndarray, shift: np.ndarray, n_points: int, confidence: float
+) -> dict[str, np.ndarray]:
+    """Percentiles, at each point, over one site's resampled lines; ``unknown`` without any."""
     x = np.linspace(site["low"], site["high"], n_points)
     offset = x - site["x_mean"]
-    drawn = site["y_mean"] + lines["shift"].to_numpy() + np.outer(offset, lines["tilt"].to_numpy())
-    tail = (1 - confidence) / 2
-    if len(lines):
-        lower, upper = np.quantile(drawn, [tail, 1 - tail], axis=1)
-    else:
-        lower = upper = pa.nulls(n_points, pa.float64())
-    return pa.table(
-        {
-            "series": pa.repeat(site["series"], n_points),
-            "point": np.arange(n_points, dtype=np.int32),
-            "n_pairs": np.full(n_points, site["n"]),
-            "x": x,
-            "fitted": site["y_mean"] + site["slope"] * offset,
-            "lower": lower,
-            "upper": upper,
-        }
-    )
+    lower = upper = np.zeros(n_points)
+    if len(tilt):
+        drawn = np.outer(offset, tilt)
+        drawn += site["y_mean"] + shift
+        # Sorting rows this short is several times faster than the selection in np.quantile.
+        drawn.sort(axis=1)
+        tail = (1 - confidence) / 2
+        places = np.array([tail, 1 - tail]) * (len(tilt) - 1)
+        below, above = (drawn[:, rounded(places).astype(int)] for rounded in (np.floor, np.ceil))
+        between = below + (above - below) * (places % 1)
+        lower, upper = np.where(np.isnan(drawn[:, -1:]), np.nan, between).T
+    return {
+        "point": np.arange(n_points, dtype=np.int32),
+        "n_pairs": np.full(n_points, site["n"]),
+        "x": x,
+        "fitted": site["y_mean"] + site["slope"] * offset,
+        "lower": lower,
+        "upper": upper,
+        "unknown": np.full(n_points, len(tilt) == 0),
+    }
+
+
+def _band_rows(sites: pa.Table | pa.RecordBatch, bands: list[dict[str, np.ndarray]]) -> pa.Table:
+    columns = {name: np.concatenate([band[name] for band in bands]) for name in bands[0]}
+    unknown = columns.pop("unknown")
+    limits = {name: pa.array(columns[name], mask=unknown) for name in ("lower", "upper")}
+    series = sites["series"].take(np.arange(len(sites)).repeat(len(bands[0]["point"])))
+    return pa.table({"series": series} | columns | limits)

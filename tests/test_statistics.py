@@ -14,7 +14,7 @@ from siltwind.operators.readings import QUANTILES
 from siltwind.plans import exploration, readings
 from siltwind.schemas import MEASURES
 from siltwind.sources.inputs import read_table
-from tests.support import input_table, values
+from tests.support import input_table, stage_totals, values
 
 
 def test_constant_columns_have_no_correlation_and_scale_to_zero(spark):
@@ -142,3 +142,15 @@ def test_each_measure_that_varies_gets_its_own_band(spark):
             ("wind_speed_hi", 1, 4, 9, 3),
         ]
     ]
+
+
+def test_the_resamples_of_small_sites_are_not_shuffled(spark):
+    samples = spark.range(500).selectExpr(
+        "id AS sample_id", "string(id % 50) AS sitio", "id AS wind_speed_hi", "sin(id) AS valor"
+    )
+    bands = []
+    shuffled = stage_totals(
+        spark, lambda: bands.extend(trend_bands(samples).collect()), "shuffleWriteRecords"
+    )
+    assert len(bands) == 50 * 100 and all(row.lower < row.upper for row in bands)
+    assert sum(shuffled) < 5 * 500
