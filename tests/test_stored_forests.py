@@ -9,6 +9,7 @@ from siltwind.ml import growth, models, stored
 from siltwind.ml.models import Forest
 from siltwind.ml.splits import train_rows, with_split
 from siltwind.ml.stored import StoredForests
+from siltwind.plans import modelling
 from siltwind.storage.scratch import materialize
 from tests.support import stage_totals, values
 
@@ -90,3 +91,20 @@ def test_the_compared_forest_stays_off_the_driver(split, monkeypatch):
     forest = training.compare_models(split).where("model = 'forest'")
     scores = dict(values(forest, "split", "accuracy"))
     assert scores["train"] > 0.98 and 0.8 < scores["test"] < 0.95
+
+
+@pytest.fixture(scope="module")
+def archive_folder(split, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("archive")
+    archive = split.withColumn("valor", F.col("label") * 200.0)
+    archive.write.parquet(str(folder / "model_archive.parquet"))
+    return str(folder)
+
+
+@pytest.mark.usefixtures("no_deep_trees_on_the_driver")
+def test_a_fully_grown_forest_scores_every_sample_from_its_table(spark, split, archive_folder):
+    rows = modelling.forest_predictions(spark, archive_folder).toPandas()
+    assert sorted(rows.sample_id) == list(range(split.count()))
+    assert rows.probability_1.between(0, 1).all()
+    scores = (rows.label == rows.prediction).groupby(rows.split).mean()
+    assert scores["train"] > 0.98 and 0.8 < scores["test"] < 0.95
