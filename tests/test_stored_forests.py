@@ -5,7 +5,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from siltwind.jobs import monitoring, training
-from siltwind.ml import growth, models, stored, validation
+from siltwind.ml import growth, models, search, stored, validation
 from siltwind.ml.models import Forest
 from siltwind.ml.splits import train_rows, with_split
 from siltwind.ml.stored import StoredForests
@@ -115,3 +115,11 @@ def test_out_of_bag_trees_are_fitted_together(spark, split):
     train, test = rows[rows.split == "train"], rows[rows.split == "test"]
     assert set(test.n_voters) == {100} and 34 <= train.n_voters.mean() <= 40
     assert rows.oob_accuracy[0] == pytest.approx((test.label == test.prediction).mean(), abs=0.05)
+
+
+def test_the_forest_search_fits_all_folds_and_widths_together(spark, split):
+    grid = search.ForestGrid(n_trees=4)
+    found = in_few_stages(spark, lambda: search.search_forests(train_rows(split), grid))
+    valid = [candidate for candidate in found if candidate["status"] == "ok"]
+    assert [len(candidate["fold_accuracy"]) for candidate in valid] == [10] * 20
+    assert 0.78 < search.winner(found)["mean_accuracy"] < 0.95
