@@ -4,7 +4,8 @@ import pytest
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
-from siltwind.jobs import monitoring, training
+from siltwind.defaults import AS_OF
+from siltwind.jobs import daily_run, monitoring, training
 from siltwind.ml import growth, models, search, stored, validation
 from siltwind.ml.models import Forest
 from siltwind.ml.splits import train_rows, with_split
@@ -123,3 +124,24 @@ def test_the_forest_search_fits_all_folds_and_widths_together(spark, split):
     valid = [candidate for candidate in found if candidate["status"] == "ok"]
     assert [len(candidate["fold_accuracy"]) for candidate in valid] == [10] * 20
     assert 0.78 < search.winner(found)["mean_accuracy"] < 0.95
+
+
+@pytest.fixture
+def forests_on_the_driver(monkeypatch):
+    fit, sizes = RandomForestClassifier.fit, []
+
+    def recorded_fit(learner, rows):
+        if learner.getNumTrees() > 1:
+            sizes.append(learner.getNumTrees())
+        return fit(learner, rows)
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", recorded_fit)
+    return sizes
+
+
+def test_the_daily_run_brings_only_the_winning_forest_to_the_driver(
+    spark, small_data, lake, forests_on_the_driver
+):
+    grid = search.ForestGrid([2], [1, 2], n_trees=3)
+    scores = daily_run.run_daily(spark, small_data, lake.root, AS_OF, grid=grid, n_folds=2)
+    assert scores.count() == 2 and forests_on_the_driver == [3]
