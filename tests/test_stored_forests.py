@@ -145,3 +145,9 @@ def test_the_daily_run_brings_only_the_winning_forest_to_the_driver(
     grid = search.ForestGrid([2], [1, 2], n_trees=3)
     scores = daily_run.run_daily(spark, small_data, lake.root, AS_OF, grid=grid, n_folds=2)
     assert scores.count() == 2 and forests_on_the_driver == [3]
+
+
+def test_the_review_brings_only_the_winning_forest_to_the_driver(split, forests_on_the_driver):
+    grid = search.ForestGrid([2, 4], [1, 5], n_trees=3)
+    cells = training.review_tuned_models(split, n_draws=1, tree_folds=2, grid=grid, forest_folds=2)
+    assert cells.count() == 8 and forests_on_the_driver == [3]
