@@ -151,3 +151,10 @@ def test_the_review_brings_only_the_winning_forest_to_the_driver(split, forests_
     grid = search.ForestGrid([2, 4], [1, 5], n_trees=3)
     cells = training.review_tuned_models(split, n_draws=1, tree_folds=2, grid=grid, forest_folds=2)
     assert cells.count() == 8 and forests_on_the_driver == [3]
+
+
+@pytest.mark.usefixtures("no_deep_trees_on_the_driver")
+def test_the_trees_of_the_folds_stay_off_the_driver(split):
+    folds = validation.tree_fold_scores(split).collect()
+    assert len(folds) == 5 and sum(fold.n_rows for fold in folds) == split.count()
+    assert 0.72 < folds[0].mean_accuracy < 0.9
