@@ -158,3 +158,11 @@ def test_the_trees_of_the_folds_stay_off_the_driver(split):
     folds = validation.tree_fold_scores(split).collect()
     assert len(folds) == 5 and sum(fold.n_rows for fold in folds) == split.count()
     assert 0.72 < folds[0].mean_accuracy < 0.9
+
+
+@pytest.mark.usefixtures("no_deep_trees_on_the_driver")
+def test_importances_are_summed_from_the_table(spark, archive_folder):
+    ranked = modelling.feature_importances(spark, archive_folder).orderBy("rank").collect()
+    shares = {row.feature: row.importance for row in ranked}
+    assert list(shares)[:2] == ["wind_speed_hi", "hum_out"] and shares["wind_speed_avg"] == 0
+    assert sum(shares.values()) == pytest.approx(1)
