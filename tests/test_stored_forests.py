@@ -166,3 +166,10 @@ def test_importances_are_summed_from_the_table(spark, archive_folder):
     shares = {row.feature: row.importance for row in ranked}
     assert list(shares)[:2] == ["wind_speed_hi", "hum_out"] and shares["wind_speed_avg"] == 0
     assert sum(shares.values()) == pytest.approx(1)
+
+
+@pytest.mark.usefixtures("no_deep_trees_on_the_driver")
+def test_the_trees_of_the_curve_stay_off_the_driver(split):
+    stump, full, beyond = sorted(validation.depth_curve(split, [1, 30, 31], n_folds=2).collect())
+    assert stump.train_mean < 0.9 < full.train_mean and full.test_mean < 0.9
+    assert not beyond.supported
