@@ -173,3 +173,11 @@ def test_the_trees_of_the_curve_stay_off_the_driver(split):
     stump, full, beyond = sorted(validation.depth_curve(split, [1, 30, 31], n_folds=2).collect())
     assert stump.train_mean < 0.9 < full.train_mean and full.test_mean < 0.9
     assert not beyond.supported
+
+
+@pytest.mark.usefixtures("no_deep_trees_on_the_driver")
+def test_the_swept_tree_stays_off_the_driver(split):
+    shallow, full = sorted(validation.depth_sweep(split, [3, 30]).collect())
+    predicted = models.predict(models.fit_tree(train_rows(split)), split.where("split = 'test'"))
+    assert shallow.test_accuracy == predicted.where("label = prediction").count() / shallow.n_test
+    assert full.train_accuracy > 0.99
