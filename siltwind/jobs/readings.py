@@ -1,5 +1,7 @@
 """Taking over an existing readings table, as it is or with its double loads repaired."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,9 +15,10 @@ from siltwind.storage.lake import Lake
 from siltwind.storage.scratch import materialize
 
 
-def adopt_readings(lake: Lake, stored: DataFrame) -> DataFrame:
+def adopt_readings(lake: Lake, stored: DataFrame, in_time_order: bool = False) -> DataFrame:
     """Replace the lake's readings table with a copy of a stored one, for jobs to append to."""
-    return lake.readings.replace(with_origin(without_nan(stored), "stored", "reading_id"))
+    table = replace(lake.readings, in_time_order=in_time_order)
+    return table.replace(with_origin(without_nan(stored), "stored", "reading_id"))
 
 
 def repair_readings(lake: Lake, stored: DataFrame) -> DataFrame:
@@ -24,6 +27,6 @@ def repair_readings(lake: Lake, stored: DataFrame) -> DataFrame:
     Returns, for each day that lost a reading, its rows and rain before and after.
     """
     marked = materialize(mark_double_loads(stored), "double-loads")
-    adopt_readings(lake, marked.where(~F.col("removed")))
+    adopt_readings(lake, marked.where(~F.col("removed")), in_time_order=True)
     lake.removed_readings.replace(with_origin(marked.where("removed"), "stored", "reading_id"))
     return double_load_report(marked)
