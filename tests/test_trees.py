@@ -131,3 +131,14 @@ def test_rules_on_tied_data_are_the_brute_force_rules(spark, seed):
 def test_equal_rows_with_both_labels_stay_one_leaf(spark):
     rules = rules_table(spark, fit_rules(archive(spark, [(1, 1, 1, 1, 1, 0), (1, 1, 1, 1, 1, 1)])))
     assert values(rules) == [(1, 0, None, None, 2, 1, 0)]
+
+
+def test_partitions_grow_in_size_before_they_grow_in_number(spark, monkeypatch):
+    monkeypatch.setattr(models, "ROWS_PER_PARTITION", 10)
+    rows = spark.range(400).selectExpr("id AS sample_id", "0 AS label")
+    rows = rows.withColumns(dict.fromkeys(MEASURES, F.col("sample_id")))
+    with models.prepared(rows) as train:
+        assert train.rdd.getNumPartitions() == 6
+    monkeypatch.setattr(models, "MOST_PARTITION_ROWS", 50)
+    with models.prepared(rows) as train:
+        assert train.rdd.getNumPartitions() == 8
