@@ -181,3 +181,9 @@ def test_the_swept_tree_stays_off_the_driver(split):
     predicted = models.predict(models.fit_tree(train_rows(split)), split.where("split = 'test'"))
     assert shallow.test_accuracy == predicted.where("label = prediction").count() / shallow.n_test
     assert full.train_accuracy > 0.99
+
+
+def test_a_stored_tree_ranks_features_as_mllib_does(split):
+    tree = Forest.single_tree(max_depth=5)
+    expected = models.fit_forest(split, tree).stages[-1].featureImportances.toArray()
+    assert models.fit_forest(split, tree, as_table=True).importances() == pytest.approx(expected)
