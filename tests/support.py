@@ -28,6 +28,19 @@ def input_table(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> Data
     return small_table(spark, list(rows), INPUT_TABLES[name])
 
 
+def dusty_samples(spark: SparkSession, n_rows: int) -> DataFrame:
+    """Made-up labelled samples, in which gusts bring dust and humidity lays it."""
+    return spark.range(n_rows, numPartitions=2).selectExpr(
+        "id AS sample_id",
+        "pmod(hash(id, 1), 900) / 30 AS temp_out",
+        "double(pmod(hash(id, 2), 80)) AS hum_out",
+        "greatest(pmod(hash(id, 3), 200) - 140, 0) / 10 AS rainfall_mm",
+        "double(pmod(hash(id, 4), 12)) AS wind_speed_avg",
+        "double(pmod(hash(id, 5), 100)) AS wind_speed_hi",
+        "int(wind_speed_hi - hum_out / 2 + pmod(hash(id, 6), 60) > 80) AS label",
+    )
+
+
 def land_file(folder: Path, name: str, rows: Iterable[Mapping] | pa.Table) -> None:
     """Add one more file to an input table, dated after the earlier ones."""
     table_folder = folder / f"{name}.parquet"
