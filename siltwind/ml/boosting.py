@@ -3,11 +3,11 @@
 Boosting is sequential, and MLlib runs a Spark job for every level of every tree: a third of a
 million jobs for the standard grid. So here Spark bins and counts each fold's rows, and gives each
 fold, depth and learning rate to a task, which takes the same steps as ``GBTClassifier`` on the same
-bins, up to the choice between equally good splits. Every row is scored, but a fit learns from at
-most ``fit_rows`` of them.
+bins, up to the choice between equally good splits. A fit's cost follows the occupied cells of bins,
+not the rows. A fold with more cells than a task should hold is fitted by MLlib after all.
 """
 
-import math
+import pickle
 from collections.abc import Iterator, Sequence
 from functools import partial, reduce
 from itertools import product
@@ -17,16 +17,31 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from siltwind.ml import models
 from siltwind.ml.bins import BIN_COLUMNS, value_bins
-from siltwind.ml.splits import ticket
+from siltwind.ml.growth import Batches, narrow
+from siltwind.ml.metrics import score_counts
+from siltwind.ml.splits import fold_parts, ticket
+from siltwind.schemas import BIGINT, DOUBLE, INT, record
 from siltwind.session import side_by_side
 from siltwind.storage.scratch import materialize
 
-MARGINS = (
-    "fold int, max_depth int, n_trees int, learning_rate double, "
-    "score double, n_positive bigint, n_negative bigint"
+MARGINS = record(
+    fold=INT,
+    max_depth=INT,
+    n_trees=INT,
+    learning_rate=DOUBLE,
+    score=DOUBLE,
+    n_positive=BIGINT,
+    n_negative=BIGINT,
 )
 
+# The most cells of a fold that are fitted in a task.
+TASK_CELLS = 3_000_000
+
+# Well above the rounding error of a split's merit, for each training row.
+ROUNDING_PER_ROW = 1e-11
+
 
 def held_out_margins(
     rows: DataFrame,
@@ -35,42 +50,60 @@ def held_out_margins(
     n_trees: Sequence[int],
     learning_rates: Sequence[float],
     n_bins: int,
-    fit_rows: int,
+    fit_rows: int | None = None,
+    pooled: bool = False,
 ) -> DataFrame:
-    """Per candidate and ``fold``, how many held-out rows of each class get which ``score``.
+    """Per candidate, ``fold`` and distinct ``score``, the held-out rows of each class that get it.
+
+    A smaller ensemble is the beginning of a larger one, so all sizes come from one fit.
 
-    A smaller ensemble is the beginning of a larger one, so all sizes come from one fit. A fold
-    larger than ``fit_rows`` is scored in blocks of about that size, each by a task of its own.
+    Args:
+        fit_rows: if given, a fit learns from only that many drawn rows of the other folds.
+        pooled: lets neighbouring scores whose rows are all of one class count as the lowest of
+            them. That leaves far fewer rows, and exactly the same ROC area.
     """
     settings, sizes = list(product(sorted(max_depths)[::-1], learning_rates)), set(n_trees)
-    n_blocks = math.ceil(rows.count() / n_folds / fit_rows)
-    counting = [
-        partial(_fold_cells, rows, fold, n_bins, fit_rows, n_blocks) for fold in range(n_folds)
-    ]
-    cells = reduce(DataFrame.union, side_by_side(rows.sparkSession, counting))
 
-    def fit(counts: pa.Table) -> pa.Table:
-        counts = counts.sort_by([(name, "ascending") for name in BIN_COLUMNS])
-        depth, rate = settings[counts["setting"][0].as_py()]
-        tested = np.flatnonzero(np.add(counts["n_positive"], counts["n_negative"]))
-        scored = counts.select(["fold", "n_positive", "n_negative"]).take(tested)
-        return pa.concat_tables(
-            scored.append_column("max_depth", [np.full(len(tested), depth, np.int32)])
-            .append_column("n_trees", [np.full(len(tested), size, np.int32)])
-            .append_column("learning_rate", [np.full(len(tested), rate, float)])
-            .append_column("score", [margins[tested]])
-            for size, margins in enumerate(staged_margins(counts, depth, rate, max(sizes)), start=1)
-            if size in sizes
+    def prepare(fold: int, train: DataFrame, held_out: DataFrame) -> tuple[bool, DataFrame]:
+        if fit_rows is not None:
+            train = materialize(train.orderBy(ticket(fold)).limit(fit_rows), "fit-rows")
+        cells = materialize(_fold_cells(train, held_out, fold, n_bins), "fold-cells")
+        if (cells.agg(F.sum("n_cells")).first()[0] or 0) <= TASK_CELLS:
+            return True, cells
+        fits = (
+            _margins_by_mllib(train, held_out, depth, size, rate, n_bins)
+            for (depth, rate), size in product(settings, sizes)
         )
+        return False, reduce(DataFrame.union, fits)
 
-    task = ((F.col("setting") * n_folds + F.col("fold")) * n_blocks + F.col("block")).cast("int")
-    return (
-        cells.withColumn("setting", F.explode(F.lit(list(range(len(settings))))))
-        .withColumn("task", task)
-        .repartitionById(len(settings) * n_folds * n_blocks, "task")
-        .groupBy("task")
-        .applyInArrow(fit, MARGINS)
-    )
+    def fit(packs: pa.Table) -> pa.Table:
+        fold, (depth, rate) = packs["fold"][0].as_py(), settings[packs["setting"][0].as_py()]
+        pieces = [pa.table(pickle.loads(pack)) for pack in packs["cells"].to_pylist()]
+        counts = pa.concat_tables(pieces, promote_options="permissive")
+        counts = counts.sort_by([(name, "ascending") for name in BIN_COLUMNS])
+        classes = np.array([counts["n_positive"].to_numpy(), counts["n_negative"].to_numpy()], int)
+        tested, scored = np.flatnonzero(classes.any(axis=0)), []
+        for size, margins in enumerate(staged_margins(counts, depth, rate, max(sizes)), start=1):
+            if size in sizes:
+                scores, sums = _by_score(margins[tested], classes[:, tested], pooled)
+                keys = [*np.int32([fold, depth, size]), float(rate)]
+                columns = [*(np.full(len(scores), key) for key in keys), scores, *sums]
+                scored.append(pa.table(columns, names=MARGINS.names))
+        return pa.concat_tables(scored)
+
+    calls = [partial(prepare, fold, *part) for fold, part in enumerate(fold_parts(rows, n_folds))]
+    folds = side_by_side(rows.sparkSession, calls)
+    margins = [table for fits_a_task, table in folds if not fits_a_task]
+    if cells := [table for fits_a_task, table in folds if fits_a_task]:
+        margins.append(
+            reduce(DataFrame.union, cells)
+            .withColumn("setting", F.explode(F.lit(list(range(len(settings))))))
+            .withColumn("task", F.col("setting") * n_folds + F.col("fold"))
+            .repartitionById(len(settings) * n_folds, "task")
+            .groupBy("task")
+            .applyInArrow(fit, MARGINS)
+        )
+    return reduce(DataFrame.union, margins)
 
 
 def staged_margins(
@@ -80,51 +113,138 @@ def staged_margins(
     bins = np.array([counts[name].to_numpy() for name in BIN_COLUMNS], np.intp)
     weight, positive = (np.asarray(counts[name], float) for name in ("n_train", "n_train_positive"))
     # The first tree fits the labels as -1 and 1 at full weight; the others fit the loss's slope.
-    margin, residual, step = 0.0, 2 * positive - weight, 1.0
+    cells, margin, residual, step = _Cells(bins, weight), 0.0, 2 * positive - weight, 1.0
+    highest, scale = 4 * positive, 2 * weight
     for _ in range(n_trees):
-        margin = margin + step * _leaf_means(bins, weight, residual, max_depth)
+        leaf, means = cells.fit_tree(residual, max_depth)
+        margin = (step * means)[leaf] + margin
         yield margin
-        residual, step = 4 * positive - 2 * weight * (1 + np.tanh(margin)), learning_rate
-
-
-def _fold_cells(rows: DataFrame, fold: int, n_bins: int, fit_rows: int, n_blocks: int) -> DataFrame:
-    """Training and held-out counts per block and cell, on bins that the fold had no part in."""
-    held_out, positive = F.col("fold") == fold, F.col("label") == 1
-    train = materialize(rows.where(~held_out).orderBy(ticket(fold)).limit(fit_rows), "fit-rows")
-    own_block = F.array(F.pmod(F.hash(*BIN_COLUMNS), F.lit(n_blocks)))
-    blocks = F.when(held_out, own_block).otherwise(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
-    binned = value_bins(train, n_bins).transform(train.union(rows.where(held_out)))
-    counts = binned.withColumn("block", F.explode(blocks)).groupBy("block", *BIN_COLUMNS)
-    return counts.agg(
-        F.count_if(~held_out).alias("n_train"),
-        F.count_if(~held_out & positive).alias("n_train_positive"),
-        F.count_if(held_out & positive).alias("n_positive"),
-        F.count_if(held_out & ~positive).alias("n_negative"),
-    ).withColumn("fold", F.lit(fold))
-
-
-def _leaf_means(
-    bins: np.ndarray, weight: np.ndarray, residual: np.ndarray, max_depth: int
-) -> np.ndarray:
-    """Grow a least-squares tree, and give each cell its leaf's mean."""
-    cells, n_bins = np.arange(len(weight)), bins.max() + 1
-    node, n_nodes = np.zeros_like(cells), 1
-    for _ in range(max_depth):
-        slots = node * n_bins + bins
-        left_weight, left_sum = (
-            np.stack([np.bincount(row, amount, n_nodes * n_bins) for row in slots])
-            .reshape(len(bins), n_nodes, n_bins)
-            .swapaxes(0, 1)
-            .cumsum(axis=2)
-            for amount in (weight, residual)
-        )
-        right_weight, right_sum = left_weight[..., -1:] - left_weight, left_sum[..., -1:] - left_sum
-        merit = left_sum**2 / left_weight.clip(1) + right_sum**2 / right_weight.clip(1)
-        merit = np.where(left_weight * right_weight > 0, merit, -1).reshape(n_nodes, -1)
-        feature, cut = np.divmod(merit.argmax(axis=1), n_bins)
-        splits = merit.max(axis=1) >= 0
-        cut[~splits] = n_bins
-        left = np.arange(n_nodes) + splits.cumsum() - splits
-        node = left[node] + (bins.take((feature * len(cells))[node] + cells) > cut[node])
-        n_nodes += splits.sum()
-    return (np.bincount(node, residual) / np.bincount(node, weight).clip(1))[node]
+        residual, step = highest - (np.tanh(margin) + 1) * scale, learning_rate
+
+
+def _fold_cells(train: DataFrame, held_out: DataFrame, fold: int, n_bins: int) -> DataFrame:
+    """Packs of training and held-out counts per cell, on bins that the fold had no part in."""
+
+    def pack(batches: Batches) -> Batches:
+        for batch in batches:
+            columns = {name: narrow(np.asarray(batch[name], int)) for name in batch.schema.names}
+            yield pa.record_batch({"n_cells": [len(batch)], "cells": [pickle.dumps(columns)]})
+
+    is_held_out, positive = F.col("fold") == fold, F.col("label") == 1
+    binned = value_bins(train, n_bins).transform(train.union(held_out))
+    counts = binned.groupBy(*BIN_COLUMNS).agg(
+        F.count_if(~is_held_out).alias("n_train"),
+        F.count_if(~is_held_out & positive).alias("n_train_positive"),
+        F.count_if(is_held_out & positive).alias("n_positive"),
+        F.count_if(is_held_out & ~positive).alias("n_negative"),
+    )
+    return counts.mapInArrow(pack, "n_cells long, cells binary").withColumn("fold", F.lit(fold))
+
+
+def _margins_by_mllib(
+    train: DataFrame, held_out: DataFrame, depth: int, size: int, rate: float, n_bins: int
+) -> DataFrame:
+    """One candidate's ``held_out_margins`` on one fold, with the cells spread over the cluster."""
+    scored = models.predict(models.fit_boosting(train, depth, size, rate, n_bins), held_out)
+    certain = F.lit(float(np.nextafter(1, 0)))
+    margin = F.atanh(F.greatest(-certain, F.least(2 * F.col("probability") - 1, certain)))
+    counts = score_counts(scored.withColumn("margin", margin), "margin", "label", ["fold"])
+    candidate = {"max_depth": depth, "n_trees": size, "learning_rate": float(rate)}
+    counts = counts.withColumns({name: F.lit(value) for name, value in candidate.items()})
+    return materialize(counts.select(*MARGINS.names), "margins")
+
+
+def _by_score(scores: np.ndarray, classes: np.ndarray, pooled: bool) -> tuple:
+    """The distinct scores in order, and for each class the sum of its counts by score."""
+    order = scores.argsort()
+    starts = np.flatnonzero(np.diff(scores[order], prepend=-np.inf))
+    scores, classes = scores[order[starts]], np.add.reduceat(classes[:, order], starts, axis=1)
+    if pooled:
+        only_class = np.sign(classes[0]) - np.sign(classes[1])
+        starts = np.flatnonzero((only_class == 0) | (np.diff(only_class, prepend=0) != 0))
+        scores, classes = scores[starts], np.add.reduceat(classes, starts, axis=1)
+    return scores, classes
+
+
+class _Cells:
+    """A fold's cells, laid out for fitting one least-squares tree after another.
+
+    Histograms are by node, feature and bin, with weights as real and residuals as imaginary parts.
+    """
+
+    def __init__(self, bins: np.ndarray, weight: np.ndarray):
+        self.n_bins, self.amounts = int(bins.max()) + 1, weight.astype(complex)
+        self.rounding = ROUNDING_PER_ROW * weight.sum()
+        # A code holds all bins of a cell, each with a clear bit above it that an overflow sets.
+        self.span = 1 << (self.n_bins - 1).bit_length()
+        kind = np.min_scalar_type(-((2 * self.span) ** len(bins)))
+        self.shifts = (np.arange(len(bins)) * self.span.bit_length()).astype(kind)
+        self.codes = (bins.astype(kind) << self.shifts[:, None]).sum(axis=0, dtype=kind)
+        self.overflows = (self.span << self.shifts).sum(dtype=kind)
+        # A root is summed by the combinations within two sets of features: two passes, not five.
+        self.combinations = []
+        for features in (slice(0, None, 2), slice(1, None, 2)):
+            own = self.codes & ((self.span - 1) << self.shifts[features]).sum(dtype=kind)
+            _, first, combination = np.unique(own, return_index=True, return_inverse=True)
+            self.combinations.append((features, bins[features].take(first, axis=1), combination))
+        self.root = np.array([[np.bincount(row, weight, self.n_bins) for row in bins]], complex)
+
+    def fit_tree(self, residual: np.ndarray, max_depth: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each cell's leaf, and each leaf's mean.
+
+        Only the lighter side of a split moves to a new node and is counted. The other side keeps
+        the parent's node, and what is left of its histogram.
+        """
+        self.amounts.imag = residual
+        node, sums = np.zeros(len(residual), np.intp), self._root_sums(residual)
+        for depth in range(1, max_depth + 1):
+            push, is_tied = self._best_splits(sums)
+            if is_tied.any():
+                # Counted afresh, so that the rounding of a subtraction never decides a tie.
+                own = np.flatnonzero(is_tied.take(node))
+                place = (is_tied.cumsum() - 1)[node[own]]
+                sums[is_tied] = self._sums(own, place, is_tied.sum())
+                push[is_tied], _ = self._best_splits(sums[is_tied])
+            splits, pushed = push != 0, (push[node] if depth > 1 else push) + self.codes
+            moving = np.flatnonzero(pushed & self.overflows != 0)
+            place = (splits.cumsum() - 1)[node[moving]]
+            node[moving] = place + len(sums)
+            if depth < max_depth:
+                moved = self._sums(moving, place, splits.sum())
+                sums[splits] -= moved
+                sums = np.concatenate([sums, moved])
+        totals = np.zeros(2 * len(sums), complex)
+        np.add.at(totals, node, self.amounts)
+        return node, totals.imag / totals.real.clip(1)
+
+    def _root_sums(self, residual: np.ndarray) -> np.ndarray:
+        sums = self.root.copy()
+        for features, bins, combination in self.combinations:
+            combined = np.bincount(combination, residual)
+            sums.imag[0, features] = [np.bincount(row, combined, self.n_bins) for row in bins]
+        return sums
+
+    def _sums(self, cells: np.ndarray, place: np.ndarray, n_nodes: int) -> np.ndarray:
+        codes, amounts, first_slot = self.codes[cells], self.amounts[cells], place * self.n_bins
+        sums = np.zeros((len(self.shifts), n_nodes * self.n_bins), complex)
+        for of_feature, shift in zip(sums, self.shifts):
+            slot = ((codes >> shift) & (self.span - 1)).astype(np.intp)
+            slot += first_slot
+            np.add.at(of_feature, slot, amounts)
+        return sums.reshape(len(sums), n_nodes, self.n_bins).swapaxes(0, 1)
+
+    def _best_splits(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each node, what makes the codes of its lighter side overflow; 0 if it cannot split.
+
+        Also whether another split is as good, to within rounding.
+        """
+        left = sums.cumsum(axis=2)
+        right = left[..., -1:] - left
+        merit = left.imag**2 / np.maximum(left.real, 1) + right.imag**2 / np.maximum(right.real, 1)
+        merit = np.where(sums.real * right.real > 0, merit, -np.inf).reshape(len(sums), -1)
+        nodes, best = np.arange(len(sums)), merit.argmax(axis=1)
+        (feature, cut), most = np.divmod(best, self.n_bins), merit[nodes, best]
+        left_moves = left.real[nodes, feature, cut] < right.real[nodes, feature, cut]
+        push = np.where(left_moves, -1 - cut, self.span - 1 - cut) * (most >= 0)
+        n_best = np.count_nonzero(merit > (most - self.rounding)[:, None], axis=1)
+        return push.astype(self.codes.dtype) << self.shifts[feature], n_best > 1
