corr_by_site: shuffle small sites' samples, not their partial sums

Symptom: Correlating 60 MB of samples and readings by site shuffles 215 MB.
Evidence: The weather join scatters each site over the tasks, and each task sent 21 rows of partial sums for every site it saw: 2.9 million rows and 178 MB for 471,000 samples.
Fix: Write the joined columns to a scratch table and count each site's rows. Small sites are brought together and summed up in place, in a number of tasks that follows the row count. Large sites keep their partial sums, so none lands in one task.
Effect: at 1 GB of input CPU 376 -> 327 s, shuffle 2.94 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.67 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 797 -> 92 MB; at 6 GB of input CPU 1757 -> 864 s, shuffle 19.73 -> 3.38 GB, spill 14.77 -> 0.00 GB, read 2.56 -> 4.02 GB, longest task 48 -> 6 s, peak JVM execution memory of a task 2768 -> 235 MB; with hot keys, at 1 GB of input CPU 304 -> 336 s, shuffle 2.96 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.72 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 864 -> 92 MB.

@@ -1,6 +1,7 @@
 """Profiles, correlations, trend lines and z-scores, each from one aggregation."""
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, StructField
 
 from siltwind.functions.numbers import finite, is_finite, nan_to_null, without_noise
+from siltwind.operators.partitioning import task_count
 from siltwind.schemas import MEASURES
+from siltwind.storage.scratch import materialize
+
+# The size of a task that correlates small groups, in rows times pairs of columns.
+FEWEST_TASK_PAIRS = 100_000
+MOST_TASK_PAIRS = 500_000
+NAMED_LARGE_GROUPS = 1_000
 
 
 def profile(table: DataFrame) -> DataFrame:
@@ -84,8 +92,14 @@ def pair_statistics(
 def correlation_matrix(
     rows: DataFrame, variables: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Each group's full correlation matrix in long form. One half is computed and then mirrored."""
-    half = pair_statistics(rows, list(combinations_with_replacement(variables, 2)), by)
+    """Each group's full correlation matrix in long form. One half is computed and then mirrored.
+
+    With ``by``, the columns in use are first written to a scratch table, to size up the groups.
+    """
+    pairs = list(combinations_with_replacement(variables, 2))
+    used = rows.select(*dict.fromkeys([*by, *variables]))
+    parts = _small_and_large_groups(used, by, len(pairs)) if by else [used]
+    half = reduce(DataFrame.unionByName, (pair_statistics(part, pairs, by) for part in parts))
     both_ways = F.array_distinct(F.array(F.array("x", "y"), F.array("y", "x")))
     on_diagonal, correlation = F.col("x") == F.col("y"), F.col("correlation")
     return half.withColumn("names", F.explode(both_ways)).select(
@@ -131,3 +145,23 @@ def standardize(rows: DataFrame, columns: Sequence[str] = MEASURES) -> DataFrame
 
     summaries = column_summaries(rows, columns)
     return rows.withColumns({name: z_score(name, summaries[name]) for name in columns})
+
+
+def _small_and_large_groups(rows: DataFrame, by: Sequence[str], n_pairs: int) -> list[DataFrame]:
+    """The rows of small groups, partitioned by group, and those of large groups where they lie.
+
+    A scattered group costs a shuffled row of moments for each pair and task. One with fewer rows
+    than that is cheaper to bring together first, while a large one stays shared among the tasks.
+    """
+    rows, group = materialize(rows, "variables"), F.xxhash64(*by)
+    spark, n_rows = rows.sparkSession, rows.count()
+    n_tasks = max(2, task_count(spark, n_rows * n_pairs, FEWEST_TASK_PAIRS, MOST_TASK_PAIRS))
+    largest = (
+        rows.groupBy(group.alias("group"))
+        .count()
+        .where(F.col("count") > n_pairs * n_tasks)
+        .orderBy(F.desc("count"), "group")
+        .take(NAMED_LARGE_GROUPS)
+    )
+    large = group.isin([row.group for row in largest])
+    return [rows.where(~large).repartition(n_tasks, *by), rows.where(large)]

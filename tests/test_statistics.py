@@ -14,7 +14,7 @@ from siltwind.operators.readings import QUANTILES
 from siltwind.plans import exploration, readings
 from siltwind.schemas import MEASURES
 from siltwind.sources.inputs import read_table
-from tests.support import input_table, stage_totals, values
+from tests.support import assert_same_table, input_table, stage_totals, values
 
 
 def test_constant_columns_have_no_correlation_and_scale_to_zero(spark):
@@ -35,6 +35,34 @@ def test_constant_columns_have_no_correlation_and_scale_to_zero(spark):
     ]
 
 
+def test_small_sites_are_shuffled_as_rows_and_a_large_one_as_moments(spark):
+    # Made-up samples over 8 partitions: 250 sites with one in each, and one site with the rest.
+    rows = spark.range(20_000, numPartitions=8).selectExpr(
+        "least(id % 2500, 250) AS site", *(f"hash(id, '{name}') AS {name}" for name in MEASURES)
+    )
+    found = []
+
+    def correlate():
+        found.extend(values(statistics.correlation_matrix(rows, MEASURES, ["site"])))
+
+    assert sum(stage_totals(spark, correlate, "shuffleWriteRecords")) < 5_000
+    expected = rows.toPandas().groupby("site").corr().stack().sort_index()
+    assert [row[:3] for row in found] == list(expected.index)
+    assert [row[4] for row in found] == pytest.approx(list(expected))
+
+
+def test_grouped_correlations_keep_null_sites_repeats_and_odd_values(spark):
+    # Made-up samples, of a site that is small and of one that is large by their repeats.
+    points = [(1.0, 2.0), (2.0, 5.0), (4.0, 3.0), (math.nan, 1.0), (3.0, math.inf), (None, None)]
+    for small, large in [(None, ""), ("", None)]:
+        rows = [(small, *point) for point in points] + [(large, *point) for point in points] * 9
+        table = spark.createDataFrame([*rows, ("c", 1.0, None)], "site string, a double, b double")
+        matrix = statistics.correlation_matrix(table, ["a", "b"], ["site"])
+        direct = statistics.pair_statistics(table, [(x, y) for x in "ab" for y in "ab"], ["site"])
+        assert_same_table(matrix, direct.select(matrix.columns))
+    assert statistics.correlation_matrix(table.limit(0), ["a", "b"], ["site"]).isEmpty()
+
+
 def test_reports_keep_their_rows_on_empty_tables(spark):
     profile = statistics.profile(input_table(spark, "dust_samples", []))
     assert values(profile, "n_rows", "n_present") == [(0, 0)] * 6
